@@ -1,7 +1,5 @@
 """Small statistics as column expressions."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,26 +15,3 @@ def sorted_quantile(values: Column | str, level: float) -> Column:
     lower = F.get(values, F.floor(position).cast("int"))
     upper = F.get(values, F.ceil(position).cast("int"))
     return lower + (upper - lower) * (position - F.floor(position))
-
-
-def correlation_p_value(r: Column, n: Column) -> Column:
-    """Two-sided probability of a Pearson correlation `r` over `n` pairs, for n of 3 or more.
-
-    With whole degrees of freedom Student's t has a finite series in 1 - r² (Abramowitz and
-    Stegun, 26.7.3 and 26.7.4), which is summed here from its last term by Horner's rule.
-    """
-    freedom = (n - 2).cast("int")
-    odd = freedom % 2
-    terms = F.floor(freedom / 2).cast("int")
-    strength = F.abs(r)
-    unexplained = 1 - r * r
-    series = F.aggregate(
-        F.sequence(terms, F.lit(1), F.lit(-1)),
-        F.lit(0.0),
-        lambda rest, term: 1 + rest * unexplained * (1 - 1 / (2 * term + odd)),
-    )
-    series = F.when(terms > 0, series).otherwise(0.0)
-    central = F.when(odd == 0, strength * series).otherwise(
-        2 / math.pi * (F.asin(strength) + strength * F.sqrt(unexplained) * series)
-    )
-    return F.when(r.isNotNull(), F.greatest(1 - central, F.lit(0.0)))

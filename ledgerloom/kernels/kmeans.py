@@ -7,6 +7,10 @@ import numpy as np
 
 SEED_TRIALS = 3
 MAX_ITERATIONS = 1000
+# Centres that move less than this have only been touched by floating-point noise.
+SETTLED = 1e-11
+# The closeness of an unused centre to any point.
+OUT_OF_REACH = -1e300
 
 
 def _seeds(points, weights, count, restarts, random):
@@ -28,12 +32,15 @@ def _seeds(points, weights, count, restarts, random):
     return np.stack(seeds, axis=1)
 
 
-def _refill(labels, count, points, centres):
-    """Give every empty cluster the point that lies farthest out in a cluster of several."""
-    remoteness = ((points - centres[labels]) ** 2).sum(axis=1)
-    for cluster in np.setdiff1d(np.arange(count), labels):
-        has_company = np.bincount(labels, minlength=count)[labels] > 1
-        labels[np.where(has_company, remoteness, -1).argmax()] = cluster
+def _assign(points, centres):
+    """Each point's nearest centre. A centre left without any takes the point farthest from its own."""
+    closeness = centres @ points.T - (centres**2).sum(axis=1, keepdims=True) / 2
+    labels = closeness.argmax(axis=0)
+    for empty in np.flatnonzero(np.bincount(labels, minlength=len(centres)) == 0):
+        remoteness = (points**2).sum(axis=1) / 2 - closeness.max(axis=0)
+        has_company = np.bincount(labels)[labels] > 1
+        labels[np.where(has_company, remoteness, -np.inf).argmax()] = empty
+    return labels
 
 
 def cluster(
@@ -43,35 +50,36 @@ def cluster(
 
     The points must be distinct and centred, and at least as many as the largest count.
     """
-    most = max(counts)
-    starts = _seeds(points, weights, most, restarts, np.random.default_rng(seed))
-    centres = np.tile(points[starts], (len(counts), 1, 1))
-    run_counts = np.repeat(counts, restarts)
-    slots = np.arange(most)
-    in_use = slots < run_counts[:, None]
-    weighted = np.column_stack([points * weights[:, None], weights])
+    slots, run_counts = np.arange(max(counts))[:, None], np.repeat(counts, restarts)
+    starts = _seeds(points, weights, len(slots), restarts, np.random.default_rng(seed))
+    # Arrays are laid out by slot, then run. A run with fewer clusters leaves its last slots unused.
+    centres = np.tile(points[starts.T], (1, len(counts), 1))
+    explained = np.zeros(len(run_counts))
+    lifted = np.column_stack([points, np.ones(len(points))])
+    weighted = lifted * weights[:, None]
+    scratch = np.empty((len(slots) * len(run_counts), len(points)))
 
-    labels = np.full((len(centres), len(points)), -1)
-    explained = np.zeros(len(centres))
-    moving = np.arange(len(centres))
+    moving = np.arange(len(run_counts))
     for _ in range(MAX_ITERATIONS):
-        current = centres[moving]
-        closeness = (current.reshape(-1, points.shape[1]) @ points.T).reshape(len(moving), most, -1)
-        closeness -= np.where(in_use[moving], (current**2).sum(axis=2) / 2, np.inf)[:, :, None]
-        assigned = closeness.argmax(axis=1)
-        members = assigned[:, None, :] == slots[:, None]
-        for run in np.flatnonzero((members.any(axis=2) != in_use[moving]).any(axis=1)):
-            _refill(assigned[run], run_counts[moving[run]], points, current[run])
-            members[run] = assigned[run] == slots[:, None]
+        current, in_use = centres[:, moving], slots < run_counts[moving]
+        bias = np.where(in_use, np.einsum("srj,srj->sr", current, current) / -2, OUT_OF_REACH)
+        planes = np.concatenate([current, bias[:, :, None]], axis=2).reshape(bias.size, -1)
+        members = np.matmul(planes, lifted.T, out=scratch[: bias.size]).reshape(*bias.shape, -1)
+        np.equal(members, members.max(axis=0), out=members)
+        sums = (members.reshape(bias.size, -1) @ weighted).reshape(*bias.shape, -1)
+        totals, sizes = sums[:, :, :-1], sums[:, :, -1]
 
-        sums = (members.reshape(-1, len(points)) @ weighted).reshape(len(moving), most, -1)
-        means = sums[:, :, :-1] / np.maximum(sums[:, :, -1:], 1)
+        has_tie, has_empty = sizes.sum(axis=0) > weights.sum(), (in_use & (sizes == 0)).any(axis=0)
+        for run in np.flatnonzero(has_tie | has_empty):
+            sums[:, run] = (_assign(points, current[in_use[:, run], run]) == slots) @ weighted
+
+        means = totals / np.maximum(sizes, 1)[:, :, None]
         # The total spread is fixed, so the run that explains most of it has the least inertia.
-        centres[moving], explained[moving] = means, (means * sums[:, :, :-1]).sum(axis=(1, 2))
-        changed = (assigned != labels[moving]).any(axis=1)
-        labels[moving] = assigned
-        moving = moving[changed]
+        centres[:, moving], explained[moving] = means, np.einsum("srj,srj->r", means, totals)
+        shift = means - current
+        moving = moving[np.einsum("srj,srj->r", shift, shift) > SETTLED**2]
         if not len(moving):
             break
-    best = explained.reshape(len(counts), restarts).argmax(axis=1)
-    return labels[np.arange(len(counts)) * restarts + best]
+
+    best = np.arange(len(counts)) * restarts + explained.reshape(-1, restarts).argmax(axis=1)
+    return np.stack([_assign(points, centres[:k, run]) for k, run in zip(counts, best)])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import comparable, round_half_even
-from ledgerloom.functions.statistics import correlation_p_value
+from ledgerloom.kernels import pearson
 from ledgerloom.kernels.arrays import flatten
 from ledgerloom.operators.skew import spread
 from ledgerloom.settings import DEFAULTS, Settings
@@ -27,13 +27,6 @@ _PAIR_COLUMNS = (
 )
 
 
-def _unit_rows(series: np.ndarray) -> np.ndarray:
-    """Centre each row and scale it to length 1; a constant row becomes NaN."""
-    centred = series - series.mean(axis=1, keepdims=True)
-    length = np.sqrt(np.einsum("ij,ij->i", centred, centred))
-    return centred / np.where(np.ptp(series, axis=1) > 0, length, np.nan)[:, None]
-
-
 def _correlate_tiles(rows: pa.Table, lags: Sequence[int], min_overlap: int) -> pa.Table:
     """Correlate the categories of one tile with each other, or those of two tiles crosswise."""
     day_count = rows["day_count"][0].as_py()
@@ -44,10 +37,7 @@ def _correlate_tiles(rows: pa.Table, lags: Sequence[int], min_overlap: int) -> p
     tile = rows["tile"].to_numpy()
     first, second = np.nonzero((tile[:, None] != tile) | (np.ptp(tile) == 0))
     lags = [lag for lag in lags if day_count - lag >= min_overlap]
-    products = [
-        _unit_rows(series[:, : day_count - lag]) @ _unit_rows(series[:, lag:]).T for lag in lags
-    ]
-    r = np.concatenate([product[first, second] for product in products])
+    r = np.concatenate([pearson.correlations(series, lag)[first, second] for lag in lags])
     lag_days = np.repeat(lags, len(first))
     return pa.table(
         {
@@ -56,7 +46,7 @@ def _correlate_tiles(rows: pa.Table, lags: Sequence[int], min_overlap: int) -> p
             "category_b": rows["category"].take(np.tile(second, len(lags))),
             "lag_days": lag_days.astype(np.int32),
             "overlap_days": day_count - lag_days,
-            "r": pa.array(np.clip(r, -1, 1), mask=np.isnan(r)),
+            "r": pa.array(r, mask=np.isnan(r)),
         }
     )
 
@@ -128,10 +118,15 @@ def with_significance(links: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     There is no correction for the many tests, so read these as leads and not as findings.
     """
+
+    @F.arrow_udf("double")
+    def p_value(r: pa.Array, n: pa.Array) -> pa.Array:
+        found = pearson.p_values(r.to_numpy(zero_copy_only=False), n.to_numpy())
+        return pa.array(found, mask=np.isnan(found))
+
     is_significant = F.coalesce(F.col("p_value") < settings.significance, F.lit(False))
-    return links.withColumn(
-        "p_value", correlation_p_value(F.col("r"), F.col("overlap_days"))
-    ).withColumn("is_significant", is_significant)
+    tested = links.withColumn("p_value", p_value("r", "overlap_days"))
+    return tested.withColumn("is_significant", is_significant)
 
 
 def _strongest(links: DataFrame, count: int, *ties: str) -> DataFrame:

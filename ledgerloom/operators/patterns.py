@@ -4,10 +4,13 @@ Every ledger has its own categories and needs its own models, which rules out ML
 call. Spark reduces each ledger to its sparse matrix and fits the ledgers in parallel.
 
 A ledger's day vectors travel as *slabs*. A slab covers some of its categories: the `offsets` of the
-days with expenses in them, those days' sum in `cents`, and their `coordinates`, row by row. Vectors
-are scaled but not centred, which changes no distance and keeps the empty days at zero.
+days with expenses in them, those days' sum in `cents`, and their `coordinates`, row by row, in which
+`unit` is one standard deviation. They are not centred, which changes no distance and keeps the empty
+days at zero.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,6 +28,10 @@ from ledgerloom.vocabulary import PATTERN_NAMES
 SLABS_PER_TASK = 2048
 MERGED_SLABS_PER_TASK = 16
 
+_SLAB_COLUMNS = (
+    "ledger_id bigint, first_day date, day_count int, slab_no bigint, unit double, "
+    "offsets array<int>, cents array<double>, coordinates array<double>"
+)
 _PARTITION_COLUMNS = (
     "ledger_id bigint, k int, first_day date, day_count int, inertia double, silhouette double, "
     "labels array<int>, distances array<double>"
@@ -36,9 +43,9 @@ def _side_by_side(slabs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets, lengths = flatten(slabs["offsets"])
     days, rows = np.unique(offsets, return_inverse=True)
     values, sizes = flatten(slabs["coordinates"])
-    widths = sizes // lengths
+    widths, units = sizes // lengths, np.repeat(slabs["unit"].to_numpy(), sizes)
     order = np.argsort(slabs["slab_no"].to_numpy())
-    slab_rows, slab_values = split(rows, lengths), split(values, sizes)
+    slab_rows, slab_values = split(rows, lengths), split(values / units, sizes)
     coordinates = np.zeros((len(days), widths.sum()))
     for slab, left in zip(order, starts_of(widths[order])):
         block = slab_values[slab].reshape(-1, widths[slab])
@@ -54,36 +61,42 @@ def _merge_slabs(slabs: pa.Table) -> pa.Table:
     arrays = {"offsets": days, "cents": cents, "coordinates": rotated.ravel()}
     return pa.table(
         {name: slabs[name][:1] for name in ("ledger_id", "first_day", "day_count")}
-        | {"slab_no": slabs["parent"][:1]}
+        | {"slab_no": slabs["parent"][:1], "unit": [1.0]}
         | {name: nest(values, [len(values)]) for name, values in arrays.items()}
     )
 
 
+def _category_slabs(matrix: DataFrame) -> DataFrame:
+    return with_scalers(matrix).select(
+        "ledger_id",
+        "first_day",
+        "day_count",
+        (F.col("category_no").cast("bigint") - 1).alias("slab_no"),
+        (F.col("scale") * 100).alias("unit"),
+        "offsets",
+        "cents",
+        F.col("cents").alias("coordinates"),
+    )
+
+
 def _slabs(matrix: DataFrame, slabs_per_task: int) -> DataFrame:
     """The matrix as slabs, few enough per ledger for one task.
 
     Each category starts as a slab. Where a ledger has too many, they are merged in a tree. Its
     depth takes one small query to find, and is nil unless some ledger is that wide.
     """
-    slabs = with_scalers(matrix).withColumns(
-        {
-            "slab_no": F.col("category_no").cast("bigint") - 1,
-            "coordinates": F.transform("cents", lambda value: value / 100 / F.col("scale")),
-        }
-    )
-    columns = ["ledger_id", "first_day", "day_count", "slab_no", "offsets", "cents", "coordinates"]
     slab_count = matrix.agg(F.max("category_count")).first()[0] or 0
     if slab_count <= slabs_per_task:
-        return slabs.select(*columns)
+        return _category_slabs(matrix)
 
     is_wide = F.col("category_count") > slabs_per_task
-    merged, fan_in = slabs.where(is_wide).select(*columns), slabs_per_task
+    merged, fan_in = _category_slabs(matrix.where(is_wide)), slabs_per_task
     while slab_count > fan_in:
         children = merged.withColumn("parent", position_block("slab_no", fan_in))
         groups = spread(children, "ledger_id", "parent").groupBy("ledger_id", "parent")
-        merged = groups.applyInArrow(_merge_slabs, merged.schema)
-        slab_count, fan_in = -(-slab_count // fan_in), MERGED_SLABS_PER_TASK
-    return slabs.where(~is_wide).select(*columns).unionByName(merged)
+        merged = groups.applyInArrow(_merge_slabs, _SLAB_COLUMNS)
+        slab_count, fan_in = math.ceil(slab_count / fan_in), MERGED_SLABS_PER_TASK
+    return _category_slabs(matrix.where(~is_wide)).unionByName(merged)
 
 
 def _partition_days(slabs: pa.Table, settings: Settings) -> pa.Table:

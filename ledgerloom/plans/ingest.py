@@ -20,6 +20,11 @@ def store_transactions(rows: DataFrame, output: str) -> DataFrame:
     return write_table(typed, tables.TRANSACTIONS.path(output), partition_by="txn_month")
 
 
+def ingest_rows(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load the table `ledger_rows` into the typed table."""
+    return store_transactions(tables.LEDGER_ROWS.read(spark, source), output)
+
+
 def ingest_csv_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load a folder of CSV exports into the typed table, once all their headers have passed."""
     return store_transactions(read_csv_exports(spark, source), output)

@@ -41,8 +41,7 @@ def calibration_params(spark: SparkSession, folder: str, as_of: datetime = AS_OF
 
 def threshold_param_upsert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The parameter sheets with only the large-event threshold refreshed."""
-    run = scratch_run(spark, folder, as_of)
-    return run.write(PARAM_ROWS.name, Calibration(run).threshold_sheets())
+    return calibration.refresh_threshold(scratch_run(spark, folder, as_of))
 
 
 def calibration_cluster_model(

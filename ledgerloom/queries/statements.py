@@ -30,12 +30,18 @@ def names() -> list[str]:
     return sorted(_selects())
 
 
+def _preceded_by(steps: dict[str, str], select: str) -> str:
+    # Materializing keeps DuckDB from reordering joins across steps, whose sizes it misjudges.
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text}\n)" for name, text in steps.items())
+    return f"WITH {tables}\nSELECT * FROM (\n{select}\n)" if steps else select
+
+
 def complete(select: str) -> str:
     """A SELECT together with everything it builds on, so that it needs only the input tables."""
-    steps = [f"{name} AS (\n{text}\n)" for name, text in _needed_by(select, {}).items()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{select}\n)" if steps else select
+    return _preceded_by(_needed_by(select, {}), select)
 
 
-def statement(name: str) -> str:
-    """The complete statement of the given name."""
-    return complete(_selects()[name])
+def statement(name: str, **inputs: str) -> str:
+    """The complete statement of that name; `table="other"` has it read another in a table's place."""
+    replaced = {table: statement(other) for table, other in inputs.items()}
+    return _preceded_by(replaced, complete(_selects()[name]))

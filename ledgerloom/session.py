@@ -17,6 +17,12 @@ SESSION_OPTIONS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat many small plan fragments. These let each be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Checkpointed stages are dropped once nothing uses them, which matters for endless streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

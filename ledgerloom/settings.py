@@ -74,11 +74,21 @@ class Settings:
 DEFAULTS = Settings()
 
 
+def _like(default: object, value: object, name: str) -> object:
+    """A value from a settings file in the type of its default."""
+    if isinstance(default, tuple) and isinstance(value, list):
+        return tuple(_like(default[0], item, name) for item in value)
+    accepted = (int, Decimal) if isinstance(default, float | Decimal) else (type(default),)
+    if type(value) not in accepted:
+        raise ValueError(f"{name} must be of the same kind as its default, {getattr(DEFAULTS, name)}")
+    return type(default)(value)
+
+
 def load_settings(path: str) -> Settings:
     """Read a TOML file whose keys override the defaults, such as `payday = 10`."""
     given = tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
     unknown = sorted(given.keys() - {field.name for field in fields(Settings)})
     if unknown:
         raise ValueError(f"unknown settings in {path}: {', '.join(unknown)}")
-    typed = {name: type(getattr(DEFAULTS, name))(value) for name, value in given.items()}
+    typed = {name: _like(getattr(DEFAULTS, name), value, name) for name, value in given.items()}
     return replace(DEFAULTS, **typed)
