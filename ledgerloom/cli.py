@@ -66,7 +66,7 @@ def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    feed = Feed(spark, args.source, args.output, args.settings, args.files_per_batch)
+    feed = Feed(spark, args.source, args.output, args.settings, args.files_per_batch, args.stored)
     if args.name == "goal-progress":
         job = live.goal_progress(feed, current_month(args.as_of))
     else:
@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--as-of", required=True, **as_of)
         options.add_argument("--settings", **settings)
         options.add_argument("--typed", help="output folder of an ingest, to read instead of cells")
-        options.add_argument("--resume", action="store_true", help="skip this date's finished tables")
+        options.add_argument("--resume", action="store_true", help="skip finished tables")
 
     for name, job in INGEST_JOBS.items():
         command(name, _summary(job), _run_ingest)
@@ -128,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--as-of", **as_of)
     options.add_argument("--settings", **settings)
+    options.add_argument("--stored", help="output folder of the batch jobs, to take sheets from")
     options.add_argument("--files-per-batch", type=int, help="largest batch, in input files")
     options.add_argument("--every", help="keep running with a batch this often: '5 minutes'")
 

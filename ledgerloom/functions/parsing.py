@@ -8,26 +8,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import EXACT_NUMBER, MONEY
-from ledgerloom.functions.text import WHITE_SPACE, trimmed
+from ledgerloom.functions.text import WHITE_SPACE
 
 # Characters of the currency sign and the thousands separator, dropped wherever they stand.
 CURRENCY_MARKS = "NT$,"
 
 _DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-_NUMBER = rf"^{_DIGITS}(?:[eE][+-]?[0-9]+)?\z"
-_SHORT_EXPONENT_NUMBER = rf"^{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
+_NUMBER = _DIGITS + r"(?:[eE][+-]?[0-9]+)?"
+_SHORT_EXPONENT_NUMBER = _DIGITS + r"(?:[eE][+-]?0*[0-9]{1,4})?"
 
 _YEAR_1678_TO_2261 = r"(?:2[01][0-9]{2}|1[7-9][0-9]{2}|16[89][0-9]|167[89]|22[0-5][0-9]|226[01])"
 _DATE = _YEAR_1678_TO_2261 + r"[-/][0-9]{1,2}[-/][0-9]{1,2}"
-_TIME = r"[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
-_PADDED_TIMESTAMP = rf"(?U)^\s*({_DATE}(?:[ T]{_TIME})?)\s*\z"
+_TIMESTAMP = _DATE + r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
 
 
-def _decimal(text: Column, decimal_type: str) -> Column:
+def _matching(cell: Column | str, pattern: str) -> Column:
+    """The cell without its padding if all the rest matches the pattern, else null."""
+    return F.nullif(F.regexp_extract(cell, rf"(?U)^\s*({pattern})\s*\z", 1), F.lit(""))
+
+
+def _decimal(text: Column | str, decimal_type: str) -> Column:
     """Plain decimal text as `decimal_type`, or null if it is no number or does not fit."""
-    usual = F.regexp_substr(text, F.lit(_SHORT_EXPONENT_NUMBER)).try_cast(decimal_type)
+    usual = _matching(text, _SHORT_EXPONENT_NUMBER).try_cast(decimal_type)
     # The decimal cast would spend minutes on `1e-99999999` and rejects `0e99`; both are zero.
-    vanishing = F.regexp_substr(text, F.lit(_NUMBER)).try_cast("double") == 0
+    vanishing = _matching(text, _NUMBER).try_cast("double") == 0
     return F.coalesce(usual, F.when(vanishing, F.lit(0).cast(decimal_type)))
 
 
@@ -38,15 +42,14 @@ def parse_amount(cell: Column | str) -> Column:
 
 def parse_exact_number(cell: Column | str) -> Column:
     """A cell of a stored sheet as an exact decimal: a plain number below 1e16, padding allowed."""
-    return _decimal(trimmed(cell), EXACT_NUMBER)
+    return _decimal(cell, EXACT_NUMBER)
 
 
 def parse_number(cell: Column | str) -> Column:
     """The cells that `parse_exact_number` accepts, as doubles."""
-    return F.when(parse_exact_number(cell).isNotNull(), trimmed(cell).try_cast("double"))
+    return F.when(parse_exact_number(cell).isNotNull(), _matching(cell, _NUMBER).try_cast("double"))
 
 
 def parse_timestamp(cell: Column | str) -> Column:
     """A year-first date such as `2025/3/7` or `2025-03-07 9:05` as a local time without a zone."""
-    text = F.nullif(F.regexp_extract(cell, _PADDED_TIMESTAMP, 1), F.lit(""))
-    return F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
+    return F.replace(_matching(cell, _TIMESTAMP), F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")

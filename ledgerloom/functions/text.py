@@ -14,9 +14,16 @@ def or_empty(cell: Column | str) -> Column:
     return F.coalesce(cell, F.lit(""))
 
 
-def trimmed(cell: Column | str) -> Column:
+def _is_surely_visible(character: Column) -> Column:
+    return (character > max(WHITE_SPACE)) | character.between("!", "~")
+
+
+def trimmed(cell: str) -> Column:
     """The cell without Unicode white space at either end, with null read as empty text."""
-    return F.btrim(or_empty(cell), F.lit(WHITE_SPACE))
+    # Looking at the two end characters costs less than half of a trim, and settles most cells.
+    first, last = F.substring(cell, 1, 1), F.substring(cell, -1, 1)
+    is_bare = _is_surely_visible(first) & _is_surely_visible(last)
+    return F.coalesce(F.when(is_bare, F.col(cell)), F.btrim(cell, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def occurrences(cells: Column | str, text: Column) -> Column:

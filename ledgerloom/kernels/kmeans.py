@@ -33,7 +33,7 @@ def _seeds(points, weights, count, restarts, random):
 
 
 def _assign(points, centres):
-    """Each point's nearest centre. A centre left without any takes the point farthest from its own."""
+    """Each point's nearest centre. A centre left without any takes the most remote point."""
     closeness = centres @ points.T - (centres**2).sum(axis=1, keepdims=True) / 2
     labels = closeness.argmax(axis=0)
     for empty in np.flatnonzero(np.bincount(labels, minlength=len(centres)) == 0):

@@ -1,7 +1,7 @@
 """The matrix of days by categories on which correlation and clustering work.
 
 Categories are free text, so a ledger can have any number of them. The matrix is therefore kept as
-one sparse row per category, and only narrow summaries of those rows are ever grouped by ledger.
+one sparse row per category, and only the frequent ones' names are ever sorted per ledger.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,27 +59,26 @@ def category_matrix(histories: DataFrame, all_habitual_days: bool = False) -> Da
     category has expenses, in order, and `amounts` their sums; all other days are 0. `category_no`
     numbers the ledger's `category_count` categories from 1 by name.
     """
-    ledger = Window.partitionBy("ledger_id")
-    is_frequent = F.col("is_frequent")
-    spanning = histories if all_habitual_days else histories.where(is_frequent)
-    first_day = F.min("first_spend").over(ledger)
-    layout = spanning.select(
-        "ledger_id",
-        "category",
-        F.count_if(is_frequent).over(ledger.orderBy("category")).cast("int").alias("category_no"),
-        F.count_if(is_frequent).over(ledger).alias("category_count"),
-        first_day.alias("first_day"),
-        (F.datediff(F.max("last_spend").over(ledger), first_day) + 1).alias("day_count"),
-    )
-    return (
-        histories.where(is_frequent)
-        .join(layout.hint("shuffle_hash"), ["ledger_id", "category"])
-        .select(
-            *layout.columns,
-            F.transform("spends.day", lambda day: F.datediff(day, "first_day")).alias("offsets"),
-            F.col("spends.amount").alias("amounts"),
+    frequent = histories.where(F.col("is_frequent"))
+    first_day = F.min("first_spend")
+    day_count = F.datediff(F.max("last_spend"), first_day) + 1
+    runs = (
+        (histories if all_habitual_days else frequent)
+        .groupBy("ledger_id")
+        .agg(
+            F.count_if("is_frequent").alias("category_count"),
+            first_day.alias("first_day"),
+            day_count.alias("day_count"),
         )
     )
+    category_no = F.row_number().over(Window.partitionBy("ledger_id").orderBy("category"))
+    names = frequent.select("ledger_id", "category", category_no.alias("category_no"))
+    layout = names.join(runs.hint("shuffle_hash"), "ledger_id")
+    return frequent.join(layout.hint("shuffle_hash"), ["ledger_id", "category"]).select(
+        *layout.columns,
+        F.transform("spends.day", lambda day: F.datediff(day, "first_day")).alias("offsets"),
+        F.col("spends.amount").alias("amounts"),
+    )
 
 
 def with_scalers(matrix: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def with_scalers(matrix: DataFrame) -> DataFrame:
 def matrix_cells(matrix: DataFrame, *keep: str) -> DataFrame:
     """Spell the matrix out: `amount` and the `keep` columns for every ledger, day and category."""
     position, offsets = F.col("position"), F.col("offsets")
-    # Each expense day stands for itself and the empty days after it, the first for those before too.
+    # Each expense day stands for itself and the empty days after it; the first starts at day 0.
     stretch = F.sequence(
         F.when(position == 0, 0).otherwise(F.col("offset")),
         F.coalesce(F.get(offsets, position + 1), F.col("day_count")) - 1,

@@ -57,7 +57,7 @@ def correlate(
     min_overlap: int = 1,
     tile_size: int = CATEGORIES_PER_TILE,
 ) -> DataFrame:
-    """Pearson's `r` of `category_a` on a day with `category_b` `lag_days` later, zero days included.
+    """Pearson's `r` of `category_a` on a day with `category_b` `lag_days` later, over all days.
 
     Covers every ordered pair, a category with itself too, in the ledgers with two categories or
     more, for each lag that leaves `min_overlap` days. `r` is null if either side is constant.

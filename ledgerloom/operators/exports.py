@@ -137,7 +137,7 @@ def _section(
 ) -> DataFrame:
     return rows.select(
         "ledger_id",
-        F.lit(list(SECTION_DECIMALS).index(name)).alias("section_no"),
+        F.lit(vocabulary.SECTIONS.index(name)).alias("section_no"),
         F.col(order).alias("item_no"),
         F.lit(name).alias("section_name"),
         item.alias("item"),

@@ -1,5 +1,6 @@
 """Monthly goals: setting them from the month before, choosing those to show, and tracking them."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -195,11 +196,14 @@ def goal_measures(entries: DataFrame, month: date) -> DataFrame:
     )
 
 
-def goal_progress(goals: DataFrame, measures: DataFrame, how: str = "left") -> DataFrame:
+def goal_progress(
+    goals: DataFrame, measures: DataFrame, how: str = "left", keep: Sequence[str] = ()
+) -> DataFrame:
     """Set each goal against its measure; with `how="inner"`, only the goals that have one.
 
     `progress_ratio` is 0 without a target. A balance goal can be reached but not exceeded, so its
-    ratio stops at 1; the other two are limits, which can be overrun (`is_over_limit`).
+    ratio stops at 1; the other two are limits, which can be overrun (`is_over_limit`). `keep`
+    names further columns of the goals to pass on.
     """
     kind, target = F.col("goal_type"), F.col("target_value")
     category = F.when(kind == CATEGORY_GOAL, trimmed("category")).otherwise("")
@@ -217,12 +221,13 @@ def goal_progress(goals: DataFrame, measures: DataFrame, how: str = "left") -> D
             value.alias("progress_value"),
             F.least(ratio, F.when(kind == BALANCE_GOAL, 1.0)).alias("progress_ratio"),
             F.coalesce(is_over, F.lit(False)).alias("is_over_limit"),
+            *keep,
         )
     )
 
 
 def attainment_history(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The balance and category goals that each past month would have had, and whether it met them."""
+    """The balance and category goals that each past month would have had, and if it met them."""
     spent = {f"spent_{number}": name for number, name in enumerate(settings.goal_categories)}
     sums = [
         total_where((F.col("txn_type") == EXPENSE) & (F.col("category") == name)).alias(column)
@@ -246,7 +251,8 @@ def attainment_history(transactions: DataFrame, settings: Settings = DEFAULTS) -
         *[goal(CATEGORY_GOAL, name, _category_target, column) for column, name in spent.items()],
     )
     actual, target = F.col("actual_value"), F.col("target_value")
-    is_met = F.when(F.col("goal_type") == BALANCE_GOAL, actual >= target).otherwise(actual <= target)
+    is_floor = F.col("goal_type") == BALANCE_GOAL
+    is_met = F.when(is_floor, actual >= target).otherwise(actual <= target)
     return (
         months.withColumn("before", F.lag(F.struct(*measured)).over(in_order))
         .where(F.col("before").isNotNull())

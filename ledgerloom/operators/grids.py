@@ -10,7 +10,7 @@ from ledgerloom.vocabulary import SHEET_COLUMNS
 
 
 def header_columns() -> list[Column]:
-    """Aggregates over a sheet: the cells (`header`) and position (`header_row_no`) of its top row."""
+    """Aggregates over a sheet: its top row's cells (`header`) and position (`header_row_no`)."""
     return [F.min_by("cells", "row_no").alias("header"), F.min("row_no").alias("header_row_no")]
 
 
@@ -27,7 +27,9 @@ def resolve_transaction_sheets(grids: DataFrame) -> DataFrame:
     layouts = (
         grids.groupBy("ledger_id")
         .agg(*header_columns())
-        .withColumns({"positions": positions, "missing_columns": missing, "doubled_columns": doubled})
+        .withColumns(
+            {"positions": positions, "missing_columns": missing, "doubled_columns": doubled}
+        )
         .withColumn("is_valid", F.size("missing_columns") + F.size("doubled_columns") == 0)
         .drop("header")
     )

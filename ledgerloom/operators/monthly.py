@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import dates
 from ledgerloom.functions.numeric import TOTAL, plain_text, total_or_zero, total_where
 from ledgerloom.operators.series import fill_gaps
+from ledgerloom.operators.skew import rank_in_ledger
 from ledgerloom.operators.spending import discretionary_expenses
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import EXPENSE, INCOME
@@ -88,34 +89,29 @@ def category_expenses(rows: DataFrame) -> DataFrame:
     )
 
 
-def _rank_no() -> Column:
-    order = Window.partitionBy("ledger_id").orderBy(F.col("amount").desc(), "category")
-    return F.row_number().over(order)
-
-
 def _share(amount: Column, expense: Column) -> Column:
     return F.when(expense > 0, amount.cast("double") / expense.cast("double")).otherwise(0.0)
 
 
 def category_ranking(rows: DataFrame) -> DataFrame:
     """Expense categories, largest first, each with its `share` (0 unless the total is positive)."""
-    expense = F.sum("amount").over(Window.partitionBy("ledger_id"))
-    return category_expenses(rows).withColumns(
-        {"share": _share(F.col("amount"), expense), "rank_no": _rank_no()}
-    )
+    amount = F.col("amount")
+    ranked = rank_in_ledger(category_expenses(rows), -amount, "category", "rank_no")
+    share = _share(amount, -F.col("ledger_total")).alias("share")
+    return ranked.select("ledger_id", "category", amount, share, "rank_no")
 
 
 def discretionary_ranking(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The ranking among only those categories in which an owner could cut back."""
-    expenses = category_expenses(discretionary_expenses(rows, settings))
-    return expenses.withColumn("rank_no", _rank_no())
+    return category_ranking(discretionary_expenses(rows, settings)).drop("share")
 
 
 def top_categories(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The head of the category ranking."""
+    """The head of the category ranking. Spark cuts each partition to it before the shuffle."""
+    order = Window.partitionBy("ledger_id").orderBy(F.col("amount").desc(), "category")
     return (
         category_expenses(rows)
-        .select("ledger_id", _rank_no().alias("rank_no"), "category", "amount")
+        .select("ledger_id", F.row_number().over(order).alias("rank_no"), "category", "amount")
         .where(F.col("rank_no") <= settings.top_categories)
     )
 
@@ -150,7 +146,7 @@ def _with_advice_codes(summaries: DataFrame, settings: Settings) -> DataFrame:
 
 
 def advice(summaries: DataFrame, ledgers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Advice on one month: on the balance (`seq` 1) and, given any expense, the top category (2)."""
+    """Advice on one month's balance (`seq` 1) and, given any expense, on its top category (2)."""
 
     def piece(seq: int, code: str, category: Column, amount: Column, share: Column) -> Column:
         return F.struct(
@@ -166,15 +162,12 @@ def advice(summaries: DataFrame, ledgers: DataFrame, settings: Settings = DEFAUL
         piece(2, "category_advice", F.col("top_category"), F.col("top_amount"), F.col("top_share")),
     )
     wording = F.map_from_arrays(F.lit(list(ADVICE)), F.lit(list(ADVICE.values())))
-    percent = plain_text(F.bround(F.col("share") * 100), 0)
+    money, percent = plain_text(F.col("amount"), 2), plain_text(F.bround(F.col("share") * 100), 0)
     return (
         _with_advice_codes(ledgers.join(summaries, "ledger_id", "left"), settings)
         .select("ledger_id", F.inline(pieces))
         .where(F.col("advice_code").isNotNull())
-        .withColumn(
-            "message",
-            F.printf(wording[F.col("advice_code")], "category", plain_text(F.col("amount"), 2), percent),
-        )
+        .withColumn("message", F.printf(wording[F.col("advice_code")], "category", money, percent))
     )
 
 

@@ -1,4 +1,4 @@
-"""Smoothed parameters. A fresh estimate only nudges the stored one, so one odd month does no harm."""
+"""Smoothed parameters. A fresh estimate only nudges the stored one, which damps an odd month."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -20,7 +20,7 @@ _SMOOTHED = f"decimal(18,{PARAM_DECIMALS})"
 
 
 def blend(fresh: Column, stored: Column, settings: Settings = DEFAULTS) -> Column:
-    """The exact weighted mean of two decimals, rounded half-even; `fresh` alone if none is stored."""
+    """The exact weighted mean of two decimals, rounded half-even; `fresh` if none is stored."""
     mean = fresh * F.lit(settings.smoothing) + stored * F.lit(1 - settings.smoothing)
     return F.bround(F.coalesce(mean, fresh), PARAM_DECIMALS).cast(_SMOOTHED)
 

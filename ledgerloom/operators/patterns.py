@@ -4,9 +4,9 @@ Every ledger has its own categories and needs its own models, which rules out ML
 call. Spark reduces each ledger to its sparse matrix and fits the ledgers in parallel.
 
 A ledger's day vectors travel as *slabs*. A slab covers some of its categories: the `offsets` of the
-days with expenses in them, those days' sum in `cents`, and their `coordinates`, row by row, in which
-`unit` is one standard deviation. They are not centred, which changes no distance and keeps the empty
-days at zero.
+days with expenses in them, those days' sum in `cents`, and their `coordinates`, row by row, in
+which `unit` is one standard deviation. They are not centred, which changes no distance and keeps
+the empty days at zero.
 """
 
 import math
@@ -100,7 +100,7 @@ def _slabs(matrix: DataFrame, slabs_per_task: int) -> DataFrame:
 
 
 def _partition_days(slabs: pa.Table, settings: Settings) -> pa.Table:
-    """Cluster one ledger's days for every possible k. Identical days count as one weighted point."""
+    """Cluster one ledger's days for every possible k. Identical days are one weighted point."""
     day_count = slabs["day_count"][0].as_py()
     days, cents, coordinates = _side_by_side(slabs)
     row_of_day = np.full(day_count, len(days))

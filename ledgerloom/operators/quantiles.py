@@ -17,11 +17,11 @@ from ledgerloom.operators.skew import magnitude_band, total_before
 def amount_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often (`n`) each `amount` occurs per key, with the `band` that it falls in."""
     counts = rows.groupBy(*keys, "amount").agg(F.count("*").alias("n"))
-    return counts.withColumn("band", F.coalesce(magnitude_band(F.col("amount")), F.lit(0)))
+    return counts.withColumn("band", magnitude_band(F.col("amount")))
 
 
-def _touches_position(first: Column, size: Column) -> Column:
-    """Whether a run of `size` sorted values from rank `first` holds a neighbour of `position`."""
+def _holds_a_neighbour(first: Column, size: Column) -> Column:
+    """Whether a run of `size` sorted values from rank `first` holds a neighbour of the quantile."""
     return (first <= F.col("upper_rank")) & (first + size > F.col("lower_rank"))
 
 
@@ -34,23 +34,27 @@ def locate_bands(counts: DataFrame, keys: Sequence[str], level: Decimal) -> Data
     numerator, denominator = level.as_integer_ratio()
     steps = (F.col("value_count") - 1) * numerator
     lower_rank = F.call_function("div", steps, F.lit(denominator))
-    past_lower = steps % denominator
+    past_lower = (steps % denominator).cast("int")
+    all_bands = Window.partitionBy(*keys).orderBy("band")
+    all_bands = all_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         counts.groupBy(*keys, "band")
         .agg(F.sum("n").alias("band_size"), F.max("amount").alias("max_amount"))
         .withColumns(
             {
                 "offset": total_before("band_size", keys, "band"),
-                "value_count": F.sum("band_size").over(Window.partitionBy(*keys)),
-                "max_amount": F.max("max_amount").over(Window.partitionBy(*keys)),
+                "value_count": F.sum("band_size").over(all_bands),
+                "max_amount": F.max("max_amount").over(all_bands),
             }
         )
         .withColumns(
-            {"lower_rank": lower_rank, "upper_rank": lower_rank + (past_lower > 0).cast("int")}
+            {
+                "lower_rank": lower_rank,
+                "upper_rank": lower_rank + F.least(past_lower, F.lit(1)),
+                "fraction": past_lower * F.lit(Decimal(1) / denominator),
+            }
         )
-        .where(_touches_position(F.col("offset"), F.col("band_size")))
-        .withColumn("fraction", past_lower.cast("int") * F.lit(Decimal(1) / denominator))
-        .drop("band_size")
+        .where(_holds_a_neighbour(F.col("offset"), F.col("band_size")))
     )
 
 
@@ -64,7 +68,7 @@ def interpolate(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     lower, upper = F.min("amount"), F.max("amount")
     return (
         candidates.withColumn("first", first)
-        .where(_touches_position(F.col("first"), F.col("n")))
+        .where(_holds_a_neighbour(F.col("first"), F.col("n")))
         .groupBy(*keys)
         .agg(
             F.max("value_count").alias("value_count"),

@@ -12,14 +12,18 @@ def by_day() -> WindowSpec:
 
 
 def fill_gaps(rows: DataFrame, period: str, unit: str, fill: Mapping[str, Column]) -> DataFrame:
-    """Add the missing periods between each ledger's first and last row.
+    """Add the missing periods between each ledger's first (`series_start`) and last row.
 
     `rows` has one row per ledger and date in the column `period`; `unit` is `day` or `month`. Added
     rows take their values from `fill` and are null elsewhere. Each row emits the gap that follows
     it, which needs no calendar table and no join.
     """
     step = F.expr(f"interval 1 {unit}")
-    following = F.lead(period).over(Window.partitionBy("ledger_id").orderBy(period))
+    in_order = Window.partitionBy("ledger_id").orderBy(period)
+    bounds = {
+        "series_start": F.first_value(period).over(in_order),
+        "gap_end": F.coalesce(F.lead(period).over(in_order) - step, F.col(period)),
+    }
     is_given = F.col("filled_period") == F.col(period)
     values = [
         F.when(is_given, F.col(name)).otherwise(fill.get(name)).alias(name)
@@ -27,9 +31,9 @@ def fill_gaps(rows: DataFrame, period: str, unit: str, fill: Mapping[str, Column
         if name not in ("ledger_id", period)
     ]
     return (
-        rows.withColumn("gap_end", F.coalesce(following - step, F.col(period)))
+        rows.withColumns(bounds)
         .withColumn("filled_period", F.explode(F.sequence(period, "gap_end", step)))
-        .select("ledger_id", F.col("filled_period").alias(period), *values)
+        .select("ledger_id", F.col("filled_period").alias(period), "series_start", *values)
     )
 
 

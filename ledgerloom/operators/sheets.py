@@ -44,9 +44,9 @@ def param_texts(param_rows: DataFrame, **wanted: str) -> DataFrame:
 
 def metric_texts(metric_rows: DataFrame) -> DataFrame:
     """One row per ledger with a column of text for each metric, null where the sheet has none."""
-    return metric_rows.groupBy("ledger_id").agg(
-        *[_entry("metric", "metric_value", name).alias(to) for to, name in vocabulary.METRICS.items()]
-    )
+    wanted = vocabulary.METRICS
+    texts = [_entry("metric", "metric_value", name).alias(to) for to, name in wanted.items()]
+    return metric_rows.groupBy("ledger_id").agg(*texts)
 
 
 def stored_thresholds(param_rows: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def stored_thresholds(param_rows: DataFrame) -> DataFrame:
 
 
 def model_comparison(metric_rows: DataFrame) -> DataFrame:
-    """The stored error of each forecaster (0 if unreadable), and whether it is the stored winner."""
+    """Each forecaster's stored error (0 if unreadable), and whether it is the stored winner."""
     errors = [f"mae_{forecaster}" for forecaster in vocabulary.FORECASTERS]
     numbers = {name: F.coalesce(parse_number(name), F.lit(0.0)) for name in errors}
     return compare_models(metric_texts(metric_rows).withColumns(numbers))
@@ -70,6 +70,20 @@ def diagnostic_section(diagnostic_rows: DataFrame, section_name: str) -> DataFra
     return diagnostic_rows.where(F.col("section_name") == section_name)
 
 
+def diagnostic_entries(diagnostic_rows: DataFrame) -> DataFrame:
+    """The rows of all known sections, with `value_num` beside the text; `22.8%` reads as 22.8."""
+    number = parse_number(F.regexp_replace("item_value", r"(?U)%\s*\z", ""))
+    return diagnostic_rows.where(F.col("section_name").isin(*vocabulary.SECTIONS)).select(
+        "ledger_id",
+        "row_no",
+        "section_name",
+        or_empty("item").alias("item"),
+        F.col("item_value").alias("value_text"),
+        number.alias("value_num"),
+        or_empty("note").alias("note"),
+    )
+
+
 def _coefficients(diagnostic_rows: DataFrame) -> DataFrame:
     return diagnostic_section(diagnostic_rows, vocabulary.COEFFICIENT_SECTION).select(
         "ledger_id",
@@ -83,10 +97,9 @@ def _coefficients(diagnostic_rows: DataFrame) -> DataFrame:
 def coefficient_ranking(diagnostic_rows: DataFrame) -> DataFrame:
     """The stored coefficients in chart order: most negative first, unreadable ones last."""
     coef = F.col("coef")
-    coefficients = _coefficients(diagnostic_rows).drop("size")
-    return rank_in_ledger(coefficients, coef, "row_no", "chart_position").withColumn(
-        "is_negative", F.coalesce(coef < 0, F.lit(False))
-    )
+    ranked = rank_in_ledger(_coefficients(diagnostic_rows), coef, "row_no", "chart_position")
+    is_negative = F.coalesce(coef < 0, F.lit(False)).alias("is_negative")
+    return ranked.select("ledger_id", "row_no", "feature", coef, "chart_position", is_negative)
 
 
 def weekend_leads(diagnostic_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import is_single_machine
+
 ROWS_PER_BLOCK = 2**16
+MAX_COPIES = 2**16
 BANDS_PER_DOUBLING = 4
 STREAM_SALTS = 16
 
@@ -18,11 +21,12 @@ def position_block(position: str = "row_no", size: int = ROWS_PER_BLOCK) -> Colu
 def magnitude_band(value: Column) -> Column:
     """The band of a number on a signed logarithmic scale; larger numbers never get lower bands.
 
-    All money fits into about 500 bands, and a band spans a fifth of its own magnitude.
+    All money fits into about 500 bands, and a band spans a fifth of its own magnitude. Null lies
+    in a band above all others.
     """
     hundredths = value.cast("double") * 100
     band = F.signum(hundredths) * F.floor(F.log2(1 + F.abs(hundredths)) * BANDS_PER_DOUBLING)
-    return band.cast("int")
+    return F.coalesce(band.cast("int"), F.lit(2**31 - 1))
 
 
 def total_before(weight: Column | str, keys: Sequence[str], order: Column | str) -> Column:
@@ -47,7 +51,8 @@ def join_ledger_facts(
     `block` defaults to the block of `row_no`. `blocks_of` may name a superset of `rows` whose
     blocks are cheaper to list.
     """
-    block = position_block() if block is None else block
+    # Hashing bounds the copies of a ledger's facts, however many blocks its rows lie in.
+    block = F.pmod(F.hash(position_block() if block is None else block), F.lit(MAX_COPIES))
     listed = rows if blocks_of is None else blocks_of
     blocks = listed.select("ledger_id", block.alias("block")).distinct()
     copies = blocks.join(facts.hint("shuffle_hash"), "ledger_id")
@@ -72,26 +77,34 @@ def rank_in_ledger(rows: DataFrame, value: Column, tie_break: str, name: str) ->
     """Number each ledger's rows from 1 by ascending value, nulls last.
 
     Rows are sorted only within their magnitude band; the sizes of the lower bands give the rest.
+    The same pass yields `ledger_total`, the sum of the value over the ledger.
     """
     keys = ["ledger_id", "band"]
-    banded = rows.withColumn("band", F.coalesce(magnitude_band(value), F.lit(2**31 - 1)))
+    banded = rows.withColumn("band", magnitude_band(value))
     offsets = (
         banded.groupBy(*keys)
-        .count()
-        .select(*keys, total_before("count", ["ledger_id"], "band").alias("offset"))
+        .agg(F.count("*").alias("size"), F.sum(value).alias("total"))
+        .select(
+            *keys,
+            total_before("size", ["ledger_id"], "band").alias("offset"),
+            F.sum("total").over(Window.partitionBy("ledger_id")).alias("ledger_total"),
+        )
     )
     in_band = Window.partitionBy(*keys).orderBy(value, tie_break)
-    return (
-        banded.join(offsets.hint("shuffle_hash"), keys)
-        .withColumn(name, (F.col("offset") + F.row_number().over(in_band)).cast("int"))
-        .drop("band", "offset")
+    rank = F.col("offset") + F.row_number().over(in_band)
+    return banded.join(offsets.hint("shuffle_hash"), keys).select(
+        *rows.columns, rank.cast("int").alias(name), "ledger_total"
     )
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys over all shuffle partitions, ahead of work that is heavy per byte.
 
-    Adaptive execution would merge partitions this small and leave most cores idle.
+    Adaptive execution would merge partitions this small and leave most cores idle. A single
+    machine gains nothing from more partitions than it has cores.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_single_machine(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     return rows.repartition(partitions, *keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import TOTAL, total_where
 from ledgerloom.operators import quantiles
-from ledgerloom.operators.series import by_day, fill_gaps
+from ledgerloom.operators.series import fill_gaps
 from ledgerloom.operators.skew import join_ledger_facts, join_ledger_facts_salted, spread
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import EXPENSE
@@ -131,7 +131,7 @@ def daily_spend(totals: DataFrame) -> DataFrame:
     return fill_gaps(spread(totals, "ledger_id"), "day", "day", nothing).select(
         "ledger_id",
         "day",
-        (F.row_number().over(by_day()) - 1).alias("day_idx"),
+        F.datediff("day", "series_start").alias("day_idx"),
         "amount",
         "txn_count",
     )

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numeric import comparable
 from ledgerloom.functions.parsing import parse_number
 from ledgerloom.functions.statistics import array_sum
@@ -176,6 +177,19 @@ def score_series(cells: DataFrame, clusters: DataFrame) -> DataFrame:
     return nearest_patterns(fill_gaps(spread(baskets, "ledger_id"), "day", "day", {}), clusters)
 
 
+def monthly_mix(scored_days: DataFrame) -> DataFrame:
+    """The number and share of each month's days that fall into each stored pattern."""
+    month = ["ledger_id", "month_start"]
+    return (
+        scored_days.withColumn("month_start", month_start("day"))
+        .groupBy(*month, "model_row_no", "cluster_id", "cluster_name")
+        .agg(F.count("*").alias("day_count"))
+        .withColumn(
+            "day_share", F.col("day_count") / F.sum("day_count").over(Window.partitionBy(*month))
+        )
+    )
+
+
 def _ledger_silhouette(days: pa.Table, probe_days: int | None) -> pa.Table:
     groups, group_of_day = np.unique(days["model_row_no"].to_numpy(), return_inverse=True)
     score = None

@@ -61,8 +61,8 @@ class MonthlyClose(Stages):
     @stage
     def new_goals(self) -> DataFrame:
         """The goals for the month that has just begun."""
-        run = self.run
-        return goals.new_goals(self.balances, self.totals, self.metric_rows, run.as_of, run.settings)
+        as_of, settings = self.run.as_of, self.run.settings
+        return goals.new_goals(self.balances, self.totals, self.metric_rows, as_of, settings)
 
     @stage
     def outlook(self) -> DataFrame:

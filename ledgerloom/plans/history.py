@@ -80,7 +80,8 @@ def merge_monthly_totals(
         return F.col("synced_at") >= start if batch_no > first_load else F.lit(True)
 
     resume_at = stored[-1] if stored else first_load
-    months = rows.where(synced_from(resume_at + 1)).select(dates.month_start("synced_at")).distinct()
+    later_rows = rows.where(synced_from(resume_at + 1))
+    months = later_rows.select(dates.month_start("synced_at")).distinct()
     for batch_no in [resume_at, *sorted(_month_no(month) for (month,) in months.collect())]:
         merge_batch(table, rows.where(synced_from(batch_no) & ~synced_from(batch_no + 1)), batch_no)
     return table.read()

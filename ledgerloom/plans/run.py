@@ -54,15 +54,11 @@ class Run:
 
     def current(self, table: Table) -> DataFrame:
         """A stored sheet as it stands: the latest snapshot, or else the one in the source."""
-        return self._snapshot_or_given(table, self.latest(table.name))
+        return self.snapshots.sheet(table, self.source, self.as_of.date())
 
     def previous(self, table: Table) -> DataFrame:
         """A stored sheet as it stood before this run's date, however often that date is run."""
-        day_before = self.as_of.date() - timedelta(days=1)
-        return self._snapshot_or_given(table, self.snapshots.newest(table.name, day_before))
-
-    def _snapshot_or_given(self, table: Table, snapshot: DataFrame | None) -> DataFrame:
-        return self.given(table) if snapshot is None else snapshot.select(*table.schema.names)
+        return self.snapshots.sheet(table, self.source, self.as_of.date() - timedelta(days=1))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace this date's snapshot of a result table and return it as read back."""

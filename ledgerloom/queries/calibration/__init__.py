@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import stored_model
-from ledgerloom.operators.readiness import readiness
+from ledgerloom.operators import cleaning, spending, stored_model
+from ledgerloom.operators.readiness import readiness, staleness
 from ledgerloom.plans import calibration
 from ledgerloom.plans.calibration import Calibration
 from ledgerloom.queries.inputs import AS_OF, analysis, scratch_run
-from ledgerloom.sources.tables import CENTROID_ROWS, METRIC_ROWS, PARAM_ROWS
+from ledgerloom.sources.tables import CENTROID_ROWS, METRIC_ROWS, PARAM_ROWS, SYNCED_LEDGER_ROWS
 
 
 def calibration_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +19,13 @@ def calibration_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return readiness(books.ledgers, books.thresholds, books.daily, books.matrix)
 
 
+def calibration_staleness(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The age of each stored calibration, and how many later expenses exceed its threshold."""
+    transactions = cleaning.parse_rows(SYNCED_LEDGER_ROWS.read(spark, folder), "synced_at")
+    expenses = spending.discretionary_expenses(transactions)
+    return staleness(expenses, PARAM_ROWS.read(spark, folder), as_of.date())
+
+
 def calibration_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Calibrate every ledger into the four stored tables and give its ten metrics."""
     return calibration.calibrate(scratch_run(spark, folder, as_of))

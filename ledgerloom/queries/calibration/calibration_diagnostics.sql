@@ -18,7 +18,8 @@ WITH entries AS (
     FROM top_lagged_correlations
     JOIN lagged_tests USING (ledger_id, category_a, category_b, lag_days)
 )
-SELECT ledger_id, row_number() OVER (PARTITION BY ledger_id ORDER BY section_no, item_no)::INT AS seq,
+SELECT ledger_id,
+       row_number() OVER (PARTITION BY ledger_id ORDER BY section_no, item_no)::INT AS seq,
        section_name, item, round_even(round(value * steps, 7), 0) / steps AS item_value, note,
        TIMESTAMP '2025-07-03 06:00:00' AS updated_at
 FROM entries

@@ -12,7 +12,8 @@ WITH updates AS (
 ), written AS (
     SELECT ledger_id,
            coalesce(last_rows.row_no, coalesce(sheet_end, 0) + count(*)
-               FILTER (last_rows.row_no IS NULL) OVER (PARTITION BY ledger_id ORDER BY seq)) AS row_no,
+               FILTER (last_rows.row_no IS NULL) OVER (PARTITION BY ledger_id ORDER BY seq))
+               AS row_no,
            param_name,
            if(seq = 2, '2025-07-03',
               (round_even(coalesce(threshold * 3 + stored * 7, threshold * 10), 0)::BIGINT * 0.1)

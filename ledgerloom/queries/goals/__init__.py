@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import closed_month, current_month
 from ledgerloom.operators import cleaning, goals, monthly, sheets, spending
@@ -39,14 +40,25 @@ def goal_display_sample(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("ledger_id", "goal_no", "goal_count", "is_displayed")
 
 
-def goal_progress(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every stored goal measured against the live entries booked from this month on."""
+def _live_measures(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
     entries = spending.split_live_entries(
         cleaning.clean_live_entries(tables.LIVE_ENTRIES.read(spark, folder)),
         sheets.stored_thresholds(tables.PARAM_ROWS.read(spark, folder)),
     )
-    measures = goals.goal_measures(entries, current_month(as_of))
-    return goals.goal_progress(tables.GOAL_ROWS.read(spark, folder), measures).drop("is_over_limit")
+    return goals.goal_measures(entries, current_month(as_of))
+
+
+def goal_progress(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every stored goal measured against the live entries booked from this month on."""
+    stored, measures = tables.GOAL_ROWS.read(spark, folder), _live_measures(spark, folder, as_of)
+    return goals.goal_progress(stored, measures).drop("is_over_limit")
+
+
+def goal_board(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The goals that the close sets, as owners see them: wording, progress and display flag."""
+    new = monthly_goals(spark, folder, as_of).where(F.col("is_displayed").isNotNull())
+    shown = ("description", "category", "is_displayed")
+    return goals.goal_progress(new, _live_measures(spark, folder, as_of), keep=shown)
 
 
 def goal_attainment_history(spark: SparkSession, folder: str) -> DataFrame:

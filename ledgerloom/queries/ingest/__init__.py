@@ -30,6 +30,11 @@ def sheet_import(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.import_sheets(spark, folder, fresh_folder(spark, "import"))
 
 
+def unreadable_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows to correct: those whose amount or date is unreadable, as typed, with the reason."""
+    return cleaning.unreadable_rows(LEDGER_ROWS.read(spark, folder))
+
+
 def ledger_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger, how many rows cleaning zeroes, leaves undated or ignores, and how many repeat."""
     return ingest.audit_quality(spark, folder, fresh_folder(spark, "quality"))

@@ -1,4 +1,4 @@
-"""The figures of the closed month, which is the calendar month before `as_of`, and of all months."""
+"""The figures of the closed month (the calendar month before `as_of`), and of all months."""
 
 from datetime import datetime
 

@@ -41,7 +41,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    """The pattern of each ledger's most recent day; `top_category` is the pattern's, not the day's."""
+    """The pattern of each ledger's most recent day, with that pattern's largest category."""
     profiles = patterns.describe_patterns(analysis(spark, folder).centres)
     return profiles.where(F.col("is_latest")).select(
         "ledger_id",
@@ -66,6 +66,11 @@ def stored_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_days(spark, folder).drop("point")
 
 
+def monthly_pattern_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's own days divide among the stored patterns."""
+    return stored_model.monthly_mix(_scored_days(spark, folder))
+
+
 def stored_model_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """How well each stored model still separates its ledger's days."""
     return stored_model.model_silhouettes(_scored_days(spark, folder))

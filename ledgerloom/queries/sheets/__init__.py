@@ -29,6 +29,11 @@ def stored_pattern_shares(spark: SparkSession, folder: str) -> DataFrame:
     return stored_model.pattern_shares(tables.CENTROID_ROWS.read(spark, folder))
 
 
+def stored_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """All four sections of the stored diagnostics, each value also as a number."""
+    return sheets.diagnostic_entries(tables.DIAGNOSTIC_ROWS.read(spark, folder))
+
+
 def stored_coefficient_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The stored forecast coefficients in the order of their chart."""
     return sheets.coefficient_ranking(tables.DIAGNOSTIC_ROWS.read(spark, folder))

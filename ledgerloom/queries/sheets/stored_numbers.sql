@@ -2,7 +2,7 @@
 WITH texts AS (
     SELECT param_value AS cell FROM param_rows
     UNION SELECT metric_value FROM metric_rows
-    UNION SELECT item_value FROM diagnostic_rows
+    UNION SELECT split_part(item_value, '%', 1) FROM diagnostic_rows
     UNION SELECT unnest(cells) FROM centroid_rows
 ), trimmed AS (
     SELECT cell, regexp_replace(cell, '^[\p{Z}\t-\r\x85]+|[\p{Z}\t-\r\x85]+$', '', 'g') AS text

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, parameters, spending
 from ledgerloom.queries.inputs import analysis
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import SYNCED_LEDGER_ROWS
 
 
@@ -17,12 +18,13 @@ def event_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def approx_event_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The threshold as a sketch estimates it, with the exact number of expenses above that."""
     ledgers = analysis(spark, folder)
-    estimates = spending.sketched_thresholds(ledgers.expenses)
+    # A sketch depends on the order of its merges, so it is pinned before anything is counted by it.
+    estimates = materialize(spending.sketched_thresholds(ledgers.expenses))
     return spending.count_events(ledgers.expenses, estimates, blocks_of=ledgers.transactions)
 
 
 def threshold_smoothing_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw and smoothed threshold that a calibration on each first of a month would have left."""
+    """The raw and smoothed threshold that monthly calibrations would have left, month by month."""
     rows = SYNCED_LEDGER_ROWS.read(spark, folder)
     expenses = spending.discretionary_expenses(cleaning.parse_rows(rows, "synced_at"))
     return parameters.replay_thresholds(expenses, rows.agg(F.max("synced_at")).scalar())

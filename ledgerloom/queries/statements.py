@@ -42,6 +42,6 @@ def complete(select: str) -> str:
 
 
 def statement(name: str, **inputs: str) -> str:
-    """The complete statement of that name; `table="other"` has it read another in a table's place."""
+    """The complete statement of that name; with `table="other"` it reads that one as the table."""
     replaced = {table: statement(other) for table, other in inputs.items()}
     return _preceded_by(replaced, complete(_selects()[name]))

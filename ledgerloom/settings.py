@@ -80,7 +80,7 @@ def _like(default: object, value: object, name: str) -> object:
         return tuple(_like(default[0], item, name) for item in value)
     accepted = (int, Decimal) if isinstance(default, float | Decimal) else (type(default),)
     if type(value) not in accepted:
-        raise ValueError(f"{name} must be of the same kind as its default, {getattr(DEFAULTS, name)}")
+        raise ValueError(f"{name} must be like its default, {getattr(DEFAULTS, name)}")
     return type(default)(value)
 
 

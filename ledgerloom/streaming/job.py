@@ -34,7 +34,8 @@ class StreamJob:
 class Feed:
     """The folder `source` in which rows arrive, and the folder `output` in which jobs keep state.
 
-    `files_per_batch` bounds the size of a batch when a backlog has built up.
+    `files_per_batch` bounds the size of a batch when a backlog has built up. `stored` may name the
+    output folder of the batch jobs, whose newest sheets then take the place of those in `source`.
     """
 
     spark: SparkSession
@@ -42,14 +43,17 @@ class Feed:
     output: str
     settings: Settings = DEFAULTS
     files_per_batch: int | None = None
+    stored: str | None = None
 
     def stream(self, table: Table) -> DataFrame:
         """An input table as a stream."""
         return table.read_stream(self.spark, self.source, self.files_per_batch)
 
     def static(self, table: Table) -> DataFrame:
-        """An input table as it stands when the job starts."""
-        return table.read(self.spark, self.source)
+        """A stored sheet as it stands when the job starts."""
+        if self.stored is None:
+            return table.read(self.spark, self.source)
+        return Snapshots(self.spark, self.stored).sheet(table, self.source)
 
     def path(self, job: str, part: str) -> str:
         """Where a job keeps one of its parts."""

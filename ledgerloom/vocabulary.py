@@ -71,6 +71,7 @@ HEALTH_SECTION = "模型健檢"
 COEFFICIENT_SECTION = "Ridge係數排序"
 SAME_DAY_SECTION = "同日類別關聯"
 LAGGED_SECTION = "滯後類別關聯"
+SECTIONS = (HEALTH_SECTION, COEFFICIENT_SECTION, SAME_DAY_SECTION, LAGGED_SECTION)
 
 # Health rates: the column that holds the rate, its item name, and a note on the value to expect.
 HEALTH_ITEMS = (

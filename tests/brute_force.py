@@ -6,8 +6,8 @@ import numpy as np
 def _local_line(values, weights, window, at):
     """The tricube-weighted straight line through the nearest points, evaluated at `at`."""
     length = len(values)
-    nearest = sorted(range(max(at - window, 0), min(at + window + 1, length)), key=lambda x: abs(x - at))
-    nearest = nearest[:window]
+    around = range(max(at - window, 0), min(at + window + 1, length))
+    nearest = sorted(around, key=lambda x: abs(x - at))[:window]
     radius = abs(nearest[-1] - at) + max(window - length, 0) // 2
     points = [
         (x, values[x], (1 - (abs(x - at) / radius) ** 3) ** 3 * weights[x])
@@ -76,7 +76,7 @@ def best_pareto_log_likelihood(excess):
     high = np.full_like(low, np.log(excess.max() * 10))
     for _ in range(45):
         middle = (low + high) / 2
-        pull = ((1 + shape) * excess / (np.exp(middle) + shape * excess)).mean(axis=1, keepdims=True)
+        pull = ((1 + shape) * excess / (np.exp(middle) + shape * excess)).mean(axis=1)[:, None]
         low, high = np.where(pull > 1, middle, low), np.where(pull > 1, high, middle)
     densities = -high - (1 / shape + 1) * np.log1p(shape * excess / np.exp(high))
     return max(densities.mean(axis=1).max(), -np.log(excess.max()))

@@ -64,5 +64,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         differing = np.flatnonzero(~agree)
         assert not len(differing), (
             f"{name} differs in {len(differing)} rows, such as "
-            f"{actual.take(differing[:2]).to_pylist()} for {expected.take(differing[:2]).to_pylist()}"
+            f"{actual.take(differing[:2]).to_pylist()} instead of "
+            f"{expected.take(differing[:2]).to_pylist()}"
         )

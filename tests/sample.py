@@ -48,7 +48,7 @@ def _transactions() -> dict[int, list[tuple]]:
     return {
         UNDATED: [("yesterday", EXPENSE, MEALS, str(amount)) for amount in range(1, 41)],
         ONLY_BILLS: [(_ago(back), EXPENSE, " 固定帳單", "9,000") for back in (0, 30, 120)],
-        CONSTANT: [(_ago(n), EXPENSE, kind, "33.33") for n in range(130) for kind in (MEALS, DRINKS)],
+        CONSTANT: [(_ago(n // 2), EXPENSE, (MEALS, DRINKS)[n % 2], "33.33") for n in range(260)],
         REFUNDED: [*spending(60, [MEALS]), (_ago(9), EXPENSE, MEALS, "-$90,000")],
         ONE_DAY: spending(1, [MEALS, DRINKS], per_day=60),
         WRONG_YEAR: [*spending(70, [MEALS, DRINKS], 2), ("2022-06-11", EXPENSE, MEALS, "50")],
@@ -213,5 +213,6 @@ def write_sample(ordinary: Path, folder: Path) -> None:
     }
     for table, rows in awkward.items():
         added = arrow_table(table, rows)
-        add_file(folder, table, pq.read_table(table.path(str(ordinary)), columns=added.column_names))
+        given = pq.read_table(table.path(str(ordinary)), columns=added.column_names)
+        add_file(folder, table, given)
         add_file(folder, table, added)

@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows
 
 def test_support_counts_rows_and_an_undated_category_stays_out_of_the_matrix(spark):
     rows = [(1, 0, "rare", 1)] * 19 + [(1, None, "undated", 1)] * 20
-    habitual = expenses(spark, rows + [(1, None, "kept", 1)] * 18 + [(1, n, "kept", 2) for n in (3, 5)])
+    rows += [(1, None, "kept", 1)] * 18 + [(1, 3, "kept", 2), (1, 5, "kept", 2)]
+    habitual = expenses(spark, rows)
     histories = categories.category_histories(categories.category_days(habitual))
     own = categories.matrix_cells(categories.category_matrix(histories))
     whole = categories.matrix_cells(categories.category_matrix(histories, all_habitual_days=True))

@@ -22,7 +22,8 @@ def test_only_complete_folds_exist(spark):
 
 def test_flat_forecasts_of_a_tiny_fold(spark):
     settings = Settings(train_days=3, test_days=1)
-    folds = forecasting.walk_forward_folds(model_rows(spark, [9] * 4 + [100, 200, 300, 0]), settings)
+    rows = model_rows(spark, [9] * 4 + [100, 200, 300, 0])
+    folds = forecasting.walk_forward_folds(rows, settings)
     model = forecasting.fit_folds(folds, settings).first()
     assert (model.ewma, model.median, model.intercept) == (168.75, 200, 200)
 
@@ -41,7 +42,8 @@ def test_ridge_equals_least_squares_on_augmented_data(spark):
     assert models.first().coefs == pytest.approx(coefs)
     predicted = forecasting.predict_test_days(models).orderBy("day").toPandas().ridge
     assert list(predicted) == pytest.approx(np.maximum(target[:90].mean() + z[90:] @ coefs, 0))
-    assert forecasting.feature_importance(models).where("abs_rank = 1").first().feature == "IsWeekend"
+    top = forecasting.feature_importance(models).where("abs_rank = 1").first()
+    assert top.feature == "IsWeekend"
 
 
 def test_errors_are_compared_as_reported_and_ties_go_to_the_simpler_model(spark):

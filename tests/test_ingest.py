@@ -9,7 +9,7 @@ import pytest
 from ledgerloom.plans import ingest
 from ledgerloom.sources.tables import InputError
 from tests.builders import values
-from tests.compare import select
+from tests.compare import assert_same_rows, stated
 from tests.sample import CONSTANT, WEEKLY
 
 HEADER = ["ledger_id", "row_no", "Date", "Type", "Category", "Amount", "Memo"]
@@ -22,7 +22,7 @@ def export(path: Path, rows, line_end="\n", encoding="utf-8") -> None:
 
 
 def test_awkward_cells_survive_the_trip_through_files(spark, tmp_path):
-    kinds = [' say "hi", ', "back\\", '\\"', "two\nlines", "cr\r\nlf", "", "#note", '"', "ledger_id"]
+    kinds = [' "hi", ', "back\\", '\\"', "two\nlines", "cr\r\nlf", "", "#note", '"', "ledger_id"]
     rows = [[1, n, "2025/6/1", kind, " 🍰 ", "NT$1,200", kind] for n, kind in enumerate(kinds)]
     export(tmp_path / "in" / "a.csv", [HEADER, *rows])
     table = ingest.ingest_csv_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -68,12 +68,4 @@ def test_quarantine_names_the_columns_at_fault(spark, sample, tmp_path):
 def test_unreadable_rows_are_listed_with_their_reason(spark, sample, tmp_path):
     ingest.audit_quality(spark, sample, str(tmp_path))
     listed = spark.read.parquet(str(tmp_path / "unreadable_rows"))
-    sql = """
-        SELECT ledger_id, row_no, NOT is_readable, day IS NULL
-        FROM clean_amounts JOIN clean_dates USING (ledger_id, row_no)
-        WHERE NOT is_readable OR day IS NULL
-    """
-    assert [
-        (ledger_id, row_no, "amount" in reason, "date" in reason)
-        for ledger_id, row_no, reason in values(listed, "ledger_id", "row_no", "reason")
-    ] == sorted(zip(*select(sample, sql).to_pydict().values()))
+    assert_same_rows(listed.toArrow(), stated(sample, "unreadable_rows"))

@@ -151,7 +151,7 @@ def test_each_month_smooths_from_the_month_before(spark, tmp_path):
     assert [threshold_after(as_of) for as_of in runs] == [130, 130, 151, 151, 130]
 
 
-def test_the_close_of_the_typed_table_writes_what_the_queries_return(spark, sample, result, tmp_path):
+def test_a_close_of_the_typed_table_writes_what_the_queries_return(spark, sample, result, tmp_path):
     ingest.ingest_rows(spark, sample, str(tmp_path))
     run = Run(spark, sample, str(tmp_path), AS_OF, typed=str(tmp_path))
     assert_same_rows(close.close_month(run).toArrow(), result("monthly_close"))

@@ -64,7 +64,8 @@ def test_three_goals_are_shown_and_dormant_ledgers_keep_theirs(result, sample):
     table = result("monthly_goals").to_pandas()
     dormant = select(sample, "SELECT * FROM goal_rows ANTI JOIN all_ledgers USING (ledger_id)")
     assert SHEETS_ONLY in dormant["ledger_id"].to_pylist()
-    assert sorted(table[table.is_displayed.isna()].ledger_id) == sorted(dormant["ledger_id"].to_pylist())
+    kept = table[table.is_displayed.isna()]
+    assert sorted(kept.ledger_id) == sorted(dormant["ledger_id"].to_pylist())
 
     drawn = result("goal_display_sample").to_pandas()
     assert len(drawn) == select(sample, "SELECT * FROM goal_rows").num_rows

@@ -59,7 +59,7 @@ def test_update_insert_and_keep(spark):
 )
 def test_calibration_blends_in_each_estimate(result, sample, name, query, column):
     fresh = result(query).to_pandas().groupby("ledger_id")[column].first().dropna()
-    sql = "SELECT ledger_id, row_no, number FROM param_rows JOIN stored_numbers ON cell = param_value"
+    sql = "SELECT * FROM param_rows JOIN stored_numbers ON cell = param_value"
     stored = select(sample, sql).to_pandas().set_index(["ledger_id", "row_no"]).number
     sheets = result("calibration_params").to_pandas()
     written = sheets[(sheets.param_name == name) & (sheets.action != "kept")]

@@ -51,7 +51,8 @@ def test_unreadable_amounts(spark):
 def test_amounts_agree_with_decimal_arithmetic(spark, cells):
     def by_hand(cell):
         text = re.sub(r"[NT$, ]", "", cell)
-        if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text) or abs(float(text)) >= 1e16:
+        is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text)
+        if not is_number or abs(float(text)) >= 1e16:
             return None
         return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=40))
 

@@ -58,7 +58,8 @@ def test_partitions_are_settled_and_numbered_from_the_cheapest(vectors, amounts,
         to_means = brute_force.distances(z.to_numpy(), z.groupby(labels).mean().to_numpy())
         np.testing.assert_allclose(days.distance, to_means[np.arange(len(z)), labels], atol=1e-9)
         np.testing.assert_allclose(days.distance, to_means.min(axis=1), atol=1e-9)
-        assert amounts[ledger_id].sum(axis=1).groupby(labels).mean().round(9).is_monotonic_increasing
+        mean_totals = amounts[ledger_id].sum(axis=1).groupby(labels).mean()
+        assert mean_totals.round(9).is_monotonic_increasing
 
 
 @pytest.mark.parametrize("k", range(2, 7))
@@ -75,7 +76,8 @@ def test_the_highest_silhouette_is_chosen(result, vectors, partitions):
     assert len(scores) == len(partitions)
     for row in scores.itertuples():
         days = partitions[row.ledger_id, row.k]
-        score = brute_force.silhouette(vectors[row.ledger_id].to_numpy(), days.cluster_no.to_numpy())
+        points, labels = vectors[row.ledger_id].to_numpy(), days.cluster_no.to_numpy()
+        score = brute_force.silhouette(points, labels)
         expected = (len(days), (days.distance**2).sum(), score)
         assert (row.day_count, row.inertia, row.silhouette) == pytest.approx(expected)
     highest = scores.silhouette.round(9).groupby(scores.ledger_id).idxmax()

@@ -60,9 +60,10 @@ def test_the_threshold_reads_only_its_columns_and_filters_in_the_scan(spark, sam
     assert "EqualTo(txn_type," in plan
 
 
-def test_features_and_backtest_add_no_shuffle_to_the_daily_series(spark, sample, as_if_large, capsys):
+def test_the_backtest_adds_no_shuffle_to_the_daily_series(spark, sample, as_if_large, capsys):
     daily, backtest = (
-        plan_of(catalog()[name](spark, sample), capsys) for name in ("daily_spend", "ridge_forecast")
+        plan_of(catalog()[name](spark, sample), capsys)
+        for name in ("daily_spend", "ridge_forecast")
     )
     assert backtest.count(") Exchange") == daily.count(") Exchange")
 
@@ -76,7 +77,8 @@ def test_a_month_of_the_typed_table_is_one_partition(spark, sample, tmp_path, ca
 def test_a_huge_ledger_is_joined_in_many_tasks(spark, as_if_large):
     size = 48 * skew.ROWS_PER_BLOCK
     rows = spark.range(size).selectExpr("1L AS ledger_id", "id AS row_no")
-    joined = skew.join_ledger_facts(rows, spark.range(3).selectExpr("id AS ledger_id", "id AS fact"))
+    facts = spark.range(3).selectExpr("id AS ledger_id", "id AS fact")
+    joined = skew.join_ledger_facts(rows, facts)
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == size
     assert max(per_task) < size / 5

@@ -29,3 +29,10 @@ def test_new_goals_agree_apart_from_wording_and_draw(result, sample):
     new = result("monthly_goals").filter(pc.field("is_displayed").is_valid())
     targets = new.drop_columns(["description", "is_displayed"])
     assert_same_rows(targets, stated(sample, "new_goal_targets"))
+
+
+def test_the_goal_board_measures_the_new_goals(result, sample):
+    sql = statements.statement("stream_goal_progress", goal_rows="new_goal_targets")
+    progress = result("goal_board").drop_columns(["description", "category", "is_displayed"])
+    with connect(sample) as connection:
+        assert_same_rows(progress, connection.sql(sql).to_arrow_table())
