@@ -94,17 +94,26 @@ def _settings_file(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ledgerloom", description="Spending analytics for ledgers.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     as_of = {"type": datetime.fromisoformat, "help": "local time of the run: '2025-07-03 06:00'"}
     settings = {"type": _settings_file, "default": DEFAULTS, "help": "TOML file of changed rules"}
+    spark_option = {"type": _pair, "action": "append", "default": [], "help": "Spark KEY=VALUE"}
 
     def command(name: str, summary: str, run: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.add_argument("--source", required=True, help="folder of the input")
         options.add_argument("--output", required=name != "query", help="folder of the results")
         options.add_argument("--show", type=int, default=10, help="result rows to print")
+        options.add_argument("--conf", **spark_option)
         options.set_defaults(run=run)
         return options
 
@@ -152,7 +161,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("goal-progress needs --as-of to know the month")
 
     try:
-        result = args.run(build_session(), args)
+        result = args.run(build_session(options=dict(args.conf)), args)
     except InputError as error:
         print(f"ledgerloom: {error}", file=sys.stderr)
         return 1

@@ -43,38 +43,57 @@ def _assign(points, centres):
     return labels
 
 
+class _LloydStep:
+    """One assignment step of many runs. Arrays are laid out by cluster slot, then by run."""
+
+    def __init__(self, points, weights, capacity):
+        self.points = points
+        self.total_weight = weights.sum()
+        self.lifted = np.column_stack([points, np.ones(len(points))])
+        self.weighted = self.lifted * weights[:, None]
+        self.scratch = np.empty((capacity, len(points)))
+
+    def __call__(self, centres, in_use):
+        """The weighted sum and the total weight of the points nearest to each centre."""
+        rows = in_use.size
+        # The nearest centre c has the largest c·x - |c|²/2, which one product gives for all.
+        bias = np.where(in_use, np.einsum("srj,srj->sr", centres, centres) / -2, OUT_OF_REACH)
+        planes = np.concatenate([centres, bias[:, :, None]], axis=2).reshape(rows, -1)
+        closeness = np.matmul(planes, self.lifted.T, out=self.scratch[:rows])
+        closeness = closeness.reshape(*in_use.shape, -1)
+        members = np.equal(closeness, closeness.max(axis=0), out=closeness)
+        sums = (members.reshape(rows, -1) @ self.weighted).reshape(*in_use.shape, -1)
+        totals, sizes = sums[:, :, :-1], sums[:, :, -1]
+
+        has_tie = sizes.sum(axis=0) > self.total_weight
+        has_empty = (in_use & (sizes == 0)).any(axis=0)
+        for run in np.flatnonzero(has_tie | has_empty):
+            labels = _assign(self.points, centres[in_use[:, run], run])
+            sums[:, run] = (labels == np.arange(len(centres))[:, None]) @ self.weighted
+        return totals, sizes
+
+
 def cluster(
     points: np.ndarray, weights: np.ndarray, counts: list[int], restarts: int, seed: int
 ) -> np.ndarray:
     """One row of labels per cluster count: the restart with the least inertia.
 
-    The points must be distinct and centred, and at least as many as the largest count.
+    The points must be distinct and centred, and at least as many as the largest count. The weights
+    are whole numbers.
     """
-    slots, run_counts = np.arange(max(counts))[:, None], np.repeat(counts, restarts)
-    starts = _seeds(points, weights, len(slots), restarts, np.random.default_rng(seed))
-    # Arrays are laid out by slot, then run. A run with fewer clusters leaves its last slots unused.
+    run_counts = np.repeat(counts, restarts)
+    in_use = np.arange(max(counts))[:, None] < run_counts
+    starts = _seeds(points, weights, max(counts), restarts, np.random.default_rng(seed))
     centres = np.tile(points[starts.T], (1, len(counts), 1))
+    # The total spread is fixed, so the run that explains most of it has the least inertia.
     explained = np.zeros(len(run_counts))
-    lifted = np.column_stack([points, np.ones(len(points))])
-    weighted = lifted * weights[:, None]
-    scratch = np.empty((len(slots) * len(run_counts), len(points)))
 
+    step = _LloydStep(points, weights, in_use.size)
     moving = np.arange(len(run_counts))
     for _ in range(MAX_ITERATIONS):
-        current, in_use = centres[:, moving], slots < run_counts[moving]
-        bias = np.where(in_use, np.einsum("srj,srj->sr", current, current) / -2, OUT_OF_REACH)
-        planes = np.concatenate([current, bias[:, :, None]], axis=2).reshape(bias.size, -1)
-        members = np.matmul(planes, lifted.T, out=scratch[: bias.size]).reshape(*bias.shape, -1)
-        np.equal(members, members.max(axis=0), out=members)
-        sums = (members.reshape(bias.size, -1) @ weighted).reshape(*bias.shape, -1)
-        totals, sizes = sums[:, :, :-1], sums[:, :, -1]
-
-        has_tie, has_empty = sizes.sum(axis=0) > weights.sum(), (in_use & (sizes == 0)).any(axis=0)
-        for run in np.flatnonzero(has_tie | has_empty):
-            sums[:, run] = (_assign(points, current[in_use[:, run], run]) == slots) @ weighted
-
+        current = centres[:, moving]
+        totals, sizes = step(current, in_use[:, moving])
         means = totals / np.maximum(sizes, 1)[:, :, None]
-        # The total spread is fixed, so the run that explains most of it has the least inertia.
         centres[:, moving], explained[moving] = means, np.einsum("srj,srj->r", means, totals)
         shift = means - current
         moving = moving[np.einsum("srj,srj->r", shift, shift) > SETTLED**2]

@@ -4,7 +4,7 @@ All operators take the gap-free series of `spending.daily_spend` and share one w
 they cost one sort and no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
@@ -20,6 +20,15 @@ LAGS = (1, 7)
 ROLLING_DAYS = (3, 7)
 
 
+def _earlier_days() -> WindowSpec:
+    return by_day().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_cents(daily: DataFrame) -> DataFrame:
+    """Add the amount in `cents` once. Windows that read the same columns are run as one."""
+    return daily if "cents" in daily.columns else daily.withColumn("cents", cents(F.col("amount")))
+
+
 def with_calendar_features(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the weekday (Monday is 0), a weekend flag, and the distances to month end and payday."""
     return daily.withColumns(
@@ -44,7 +53,7 @@ def with_lag_features(daily: DataFrame) -> DataFrame:
 
     lags = {f"lag_{days}": total_or_zero(F.lag("amount", days).over(by_day())) for days in LAGS}
     means = {f"rolling_mean_{days}": trailing_mean(days) for days in ROLLING_DAYS}
-    return daily.withColumn("cents", cents(F.col("amount"))).withColumns(lags | means).drop("cents")
+    return _with_cents(daily).withColumns(lags | means)
 
 
 def with_baselines(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,47 +64,40 @@ def with_baselines(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """
     weeks, least = settings.baseline_weeks, settings.baseline_min_days
     warm_up_days = WEEK * least
-    day_idx, history_days = F.col("day_idx"), F.col("history_days")
-    window = by_day()
+    day_idx, window = F.col("day_idx"), by_day()
+    is_warming_up = day_idx < warm_up_days
+    history_days = F.least((day_idx / WEEK).cast("int"), F.lit(weeks))
 
     same_weekdays = F.array(*[F.lag("cents", WEEK * n).over(window) for n in range(1, weeks + 1)])
     # Only the warm-up needs all earlier days, so this list never outgrows the warm-up.
-    first_days = F.collect_list(F.when(day_idx < warm_up_days, F.col("cents"))).over(
-        window.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    history = F.when(day_idx < warm_up_days, F.sort_array(first_days)).otherwise(
-        F.slice(F.sort_array(same_weekdays), weeks + 1 - history_days, history_days)
-    )
+    first_days = F.collect_list(F.when(is_warming_up, F.col("cents"))).over(_earlier_days())
+    history = F.when(is_warming_up, first_days).otherwise(F.slice(same_weekdays, 1, history_days))
     baseline = F.when(day_idx >= least, sorted_quantile("history", settings.baseline_quantile))
     in_money = F.col("baseline_cents") / 100
     return (
-        daily.withColumns(
-            {
-                "cents": cents(F.col("amount")),
-                "history_days": F.least((day_idx / WEEK).cast("int"), F.lit(weeks)),
-            }
-        )
-        .withColumn("history", history)
+        _with_cents(daily)
+        .withColumn("history", F.sort_array(history))
         .withColumn("baseline_cents", baseline)
         .withColumns(
             {
+                "history_days": history_days,
                 "baseline": in_money,
-                "weekday_baseline": F.when(day_idx >= warm_up_days, in_money),
+                "weekday_baseline": F.when(~is_warming_up, in_money),
                 "is_low_raw": F.when(F.col("cents") < F.col("baseline_cents"), 1).otherwise(0),
             }
         )
-        .drop("cents", "history", "baseline_cents")
+        .drop("history", "baseline_cents")
     )
 
 
 def with_low_spend_streaks(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the baselines, yesterday's flag (`is_low`) and the run of low days up to yesterday."""
-    so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_break = F.max(F.when(F.col("is_low") == 0, F.col("day_idx"))).over(so_far)
+    after_break = F.when(F.col("is_low_raw") == 0, F.col("day_idx") + 1)
+    run_start = F.coalesce(F.max(after_break).over(_earlier_days()), F.lit(0))
     return (
         with_baselines(daily, settings)
-        .withColumn("is_low", F.lag("is_low_raw", 1, 0).over(by_day()))
-        .withColumn("low_spend_streak", F.col("day_idx") - last_break)
+        .withColumn("low_spend_streak", F.col("day_idx") - run_start)
+        .withColumn("is_low", F.least("low_spend_streak", F.lit(1)))
     )
 
 
@@ -127,8 +129,8 @@ def streak_status(streaks: DataFrame) -> DataFrame:
 
 def with_features(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add all nine predictors, with the baselines and flags behind the streak."""
-    lagged = with_lag_features(daily)
-    return with_calendar_features(with_low_spend_streaks(lagged, settings), settings)
+    streaks = with_low_spend_streaks(daily, settings)
+    return with_calendar_features(with_lag_features(streaks), settings)
 
 
 def model_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

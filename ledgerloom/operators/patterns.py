@@ -1,117 +1,48 @@
 """Grouping each ledger's days into spending patterns by k-means on standardized day vectors.
 
 Every ledger has its own categories and needs its own models, which rules out MLlib's one model per
-call. Spark reduces each ledger to its sparse matrix and fits the ledgers in parallel.
-
-A ledger's day vectors travel as *slabs*. A slab covers some of its categories: the `offsets` of the
-days with expenses in them, those days' sum in `cents`, and their `coordinates`, row by row, in
-which `unit` is one standard deviation. They are not centred, which changes no distance and keeps
-the empty days at zero.
+call. Spark reduces each ledger to its day vectors and fits the ledgers in parallel.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import comparable, total_or_zero
 from ledgerloom.functions.statistics import array_sum
 from ledgerloom.kernels import kmeans, silhouette
-from ledgerloom.kernels.arrays import distinct_rows, flatten, nest, split, starts_of
+from ledgerloom.kernels.arrays import nest
 from ledgerloom.operators.categories import with_scalers
+from ledgerloom.operators.day_vectors import SLABS_PER_TASK, DayVectors, from_slabs, to_slabs
 from ledgerloom.operators.skew import join_ledger_facts, position_block, spread
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import PATTERN_NAMES
 
-SLABS_PER_TASK = 2048
-MERGED_SLABS_PER_TASK = 16
-
-_SLAB_COLUMNS = (
-    "ledger_id bigint, first_day date, day_count int, slab_no bigint, unit double, "
-    "offsets array<int>, cents array<double>, coordinates array<double>"
-)
 _PARTITION_COLUMNS = (
     "ledger_id bigint, k int, first_day date, day_count int, inertia double, silhouette double, "
     "labels array<int>, distances array<double>"
 )
 
 
-def _side_by_side(slabs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join slabs on their days: the offsets, cents and coordinates of all days in any of them."""
-    offsets, lengths = flatten(slabs["offsets"])
-    days, rows = np.unique(offsets, return_inverse=True)
-    values, sizes = flatten(slabs["coordinates"])
-    widths, units = sizes // lengths, np.repeat(slabs["unit"].to_numpy(), sizes)
-    order = np.argsort(slabs["slab_no"].to_numpy())
-    slab_rows, slab_values = split(rows, lengths), split(values / units, sizes)
-    coordinates = np.zeros((len(days), widths.sum()))
-    for slab, left in zip(order, starts_of(widths[order])):
-        block = slab_values[slab].reshape(-1, widths[slab])
-        coordinates[slab_rows[slab], left : left + widths[slab]] = block
-    return days, np.bincount(rows, flatten(slabs["cents"])[0]), coordinates
-
-
-def _merge_slabs(slabs: pa.Table) -> pa.Table:
-    """Merge slabs into one that keeps all distances but is no wider than it has days."""
-    days, cents, coordinates = _side_by_side(slabs)
-    points, point_of_day = distinct_rows(coordinates)
-    rotated = np.linalg.qr(points.T, mode="r").T[point_of_day]
-    arrays = {"offsets": days, "cents": cents, "coordinates": rotated.ravel()}
-    return pa.table(
-        {name: slabs[name][:1] for name in ("ledger_id", "first_day", "day_count")}
-        | {"slab_no": slabs["parent"][:1], "unit": [1.0]}
-        | {name: nest(values, [len(values)]) for name, values in arrays.items()}
-    )
-
-
-def _category_slabs(matrix: DataFrame) -> DataFrame:
-    return with_scalers(matrix).select(
-        "ledger_id",
-        "first_day",
-        "day_count",
-        (F.col("category_no").cast("bigint") - 1).alias("slab_no"),
-        (F.col("scale") * 100).alias("unit"),
-        "offsets",
-        "cents",
-        F.col("cents").alias("coordinates"),
-    )
+def _distances_to_means(days: DayVectors, cluster_of_point: np.ndarray) -> np.ndarray:
+    members = (cluster_of_point == np.arange(cluster_of_point.max() + 1)[:, None]) * days.weights
+    means = members @ days.points / members.sum(axis=1, keepdims=True)
+    return np.linalg.norm(days.points - means[cluster_of_point], axis=1)[days.point_of_day]
 
 
-def _slabs(matrix: DataFrame, slabs_per_task: int) -> DataFrame:
-    """The matrix as slabs, few enough per ledger for one task.
-
-    Each category starts as a slab. Where a ledger has too many, they are merged in a tree. Its
-    depth takes one small query to find, and is nil unless some ledger is that wide.
-    """
-    slab_count = matrix.agg(F.max("category_count")).first()[0] or 0
-    if slab_count <= slabs_per_task:
-        return _category_slabs(matrix)
-
-    is_wide = F.col("category_count") > slabs_per_task
-    merged, fan_in = _category_slabs(matrix.where(is_wide)), slabs_per_task
-    while slab_count > fan_in:
-        children = merged.withColumn("parent", position_block("slab_no", fan_in))
-        groups = spread(children, "ledger_id", "parent").groupBy("ledger_id", "parent")
-        merged = groups.applyInArrow(_merge_slabs, _SLAB_COLUMNS)
-        slab_count, fan_in = math.ceil(slab_count / fan_in), MERGED_SLABS_PER_TASK
-    return _category_slabs(matrix.where(~is_wide)).unionByName(merged)
+def _labels_from_cheapest(days: DayVectors, cluster_of_point: np.ndarray) -> np.ndarray:
+    """Each day's cluster, renumbered by ascending mean spending and then by earliest day."""
+    cluster_of_day = cluster_of_point[days.point_of_day]
+    _, earliest_day, sizes = np.unique(cluster_of_day, return_index=True, return_counts=True)
+    mean_spending = np.bincount(cluster_of_day, days.cents_of_day) / sizes
+    return np.argsort(np.lexsort([earliest_day, mean_spending]))[cluster_of_day]
 
 
 def _partition_days(slabs: pa.Table, settings: Settings) -> pa.Table:
-    """Cluster one ledger's days for every possible k. Identical days are one weighted point."""
-    day_count = slabs["day_count"][0].as_py()
-    days, cents, coordinates = _side_by_side(slabs)
-    row_of_day = np.full(day_count, len(days))
-    row_of_day[days] = np.arange(len(days))
-    if len(days) < day_count:
-        coordinates = np.vstack([coordinates, np.zeros(coordinates.shape[1])])
-    points, point_of_row = distinct_rows(coordinates)
-    point_of_day = point_of_row[row_of_day]
-    weights = np.bincount(point_of_day).astype(float)
-    points -= weights @ points / day_count
-
+    """Cluster one ledger's days for every possible k."""
+    days = from_slabs(slabs)
+    points, weights, day_count = days.points, days.weights, len(days.point_of_day)
     counts = [k for k in settings.cluster_counts if k < day_count and k <= len(points)]
     labels = np.empty((len(counts), day_count), dtype=np.int32)
     distances, silhouettes = np.empty(labels.shape), np.empty(0)
@@ -119,15 +50,8 @@ def _partition_days(slabs: pa.Table, settings: Settings) -> pa.Table:
         found = kmeans.cluster(points, weights, counts, settings.cluster_restarts, settings.seed)
         scores = silhouette.scores(points, weights, found, np.arange(len(points)))
         silhouettes = scores @ weights / day_count
-        for row, (k, cluster) in enumerate(zip(counts, found)):
-            members = (cluster == np.arange(k)[:, None]) * weights
-            sizes = members.sum(axis=1)
-            centres = members @ points / sizes[:, None]
-            distances[row] = np.linalg.norm(points - centres[cluster], axis=1)[point_of_day]
-            daily = cluster[point_of_day]
-            earliest_day = np.unique(daily, return_index=True)[1]
-            cheapest_first = np.lexsort([earliest_day, np.bincount(daily[days], cents, k) / sizes])
-            labels[row] = np.argsort(cheapest_first)[daily]
+        labels[:] = [_labels_from_cheapest(days, clusters) for clusters in found]
+        distances[:] = [_distances_to_means(days, clusters) for clusters in found]
 
     lengths = np.full(len(counts), day_count)
     return pa.table(
@@ -157,7 +81,7 @@ def partition_days(
     def partition_ledger(slabs: pa.Table) -> pa.Table:
         return _partition_days(slabs, settings)
 
-    ledgers = spread(_slabs(matrix, slabs_per_task), "ledger_id").groupBy("ledger_id")
+    ledgers = spread(to_slabs(matrix, slabs_per_task), "ledger_id").groupBy("ledger_id")
     return ledgers.applyInArrow(partition_ledger, _PARTITION_COLUMNS)
 
 
@@ -219,7 +143,7 @@ def pattern_centres(matrix: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
-def describe_patterns(centres: DataFrame, *aggregates) -> DataFrame:
+def describe_patterns(centres: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per cluster: its `day_share`, `mean_total`, `top_category` and the given aggregates.
 
     `latest_total` is what the ledger spent on its `latest_day`.

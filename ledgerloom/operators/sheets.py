@@ -90,7 +90,7 @@ def _coefficients(diagnostic_rows: DataFrame) -> DataFrame:
         "row_no",
         or_empty("item").alias("feature"),
         parse_number("item_value").alias("coef"),
-        F.abs(parse_exact_number("item_value")).alias("size"),
+        parse_exact_number("item_value").alias("exact_coef"),
     )
 
 
@@ -108,9 +108,11 @@ def weekend_leads(diagnostic_rows: DataFrame, settings: Settings = DEFAULTS) ->
     A narrow lead means that splitting days into weekdays and weekends no longer describes the
     ledger well. Where the weekend does not lead, or leads a zero, there is no ratio and no alert.
     """
-    by_size = Window.partitionBy("ledger_id").orderBy(F.col("size").desc_nulls_last(), "row_no")
-    entry = F.struct("feature", "size")
-    first, second = F.col("first.size"), F.col("second.size")
+    size = F.abs("coef").alias("size")
+    by_size = Window.partitionBy("ledger_id").orderBy(size.desc_nulls_last(), "row_no")
+    entry = F.struct("feature", size, F.abs("exact_coef").alias("exact_size"))
+    first, second = F.col("first"), F.col("second")
+    is_low = first["exact_size"] < second["exact_size"] * F.lit(settings.min_weekend_lead)
     leads = (
         _coefficients(diagnostic_rows)
         .withColumn("place", F.row_number().over(by_size))
@@ -120,14 +122,14 @@ def weekend_leads(diagnostic_rows: DataFrame, settings: Settings = DEFAULTS) ->
             F.max(F.when(F.col("place") == 1, entry)).alias("first"),
             F.max(F.when(F.col("place") == 2, entry)).alias("second"),
         )
-        .where((F.col("first.feature") == vocabulary.WEEKEND_FEATURE) & (second > 0))
+        .where((first["feature"] == vocabulary.WEEKEND_FEATURE) & (second["size"] > 0))
     )
     ledgers = diagnostic_rows.select("ledger_id").distinct()
     return ledgers.join(leads, "ledger_id", "left").select(
         "ledger_id",
-        F.col("second.feature").alias("runner_up"),
-        (first.cast("double") / second.cast("double")).alias("ratio"),
-        F.coalesce(first < second * F.lit(settings.min_weekend_lead), F.lit(False)).alias("is_low"),
+        second["feature"].alias("runner_up"),
+        (first["size"] / second["size"]).alias("ratio"),
+        F.coalesce(is_low, F.lit(False)).alias("is_low"),
     )
 
 

@@ -11,4 +11,4 @@ WITH texts AS (
 SELECT cell, try_cast(text AS DOUBLE) AS number, try_cast(text AS DECIMAL(28, 12)) AS exact_number
 FROM trimmed
 WHERE regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-  AND abs(number) < 1e16
+  AND (abs(number) < 1e16 OR exact_number IS NOT NULL)

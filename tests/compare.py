@@ -1,5 +1,7 @@
 """Holding Spark results against DuckDB."""
 
+import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -67,3 +69,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             f"{actual.take(differing[:2]).to_pylist()} instead of "
             f"{expected.take(differing[:2]).to_pylist()}"
         )
+
+
+def sorted_amounts(folder: str | Path) -> dict[int, list[float]]:
+    """Each ledger's discretionary amounts, ascending."""
+    sql = "SELECT ledger_id, list(amount::DOUBLE ORDER BY amount) FROM spend_split GROUP BY ALL"
+    return dict(zip(*select(folder, sql).to_pydict().values()))
+
+
+def assert_rank_within(estimate: float, amounts: Sequence[float], slack: float) -> None:
+    """The estimate misses the 95th percentile by that share of the ranks at most."""
+    last = len(amounts) - 1
+    assert amounts[math.floor((0.95 - slack) * last)] <= estimate
+    assert estimate <= amounts[math.ceil((0.95 + slack) * last)]

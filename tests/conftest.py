@@ -1,6 +1,7 @@
 """One Spark session and one set of sample tables for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # On data this small, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         # A zone with daylight saving shows up any step that mistakes local times for instants.
         "spark.sql.session.timeZone": "America/New_York",
@@ -38,6 +41,13 @@ def sample(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def result(spark, sample):
+def result(spark, sample, request):
     """A function from a query's name to its result on the sample, as an Arrow table."""
-    return cache(lambda name: catalog()[name](spark, sample).toArrow())
+    compute = cache(lambda name: catalog()[name](spark, sample).toArrow())
+    if sum("result" in test.fixturenames for test in request.session.items) > len(catalog()) / 2:
+        # Most results will be needed, and computing them side by side is much faster. A query that
+        # fails here is not cached, so it fails again in the tests that ask for it.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            for name in catalog():
+                pool.submit(compute, name)
+    return compute

@@ -154,6 +154,7 @@ def _diagnostic_rows() -> list[tuple]:
         WEEKLY: [("IsWeekend", "30"), ("Lag_1", "0")],
         CONSTANT: [("IsWeekend", "-25"), ("IsWeekend", "25")],
         REFUNDED: [("IsWeekend", "9"), ("Lag_1", None)],
+        ONE_DAY: [("Lag_7", "0"), ("IsWeekend", "9"), ("Lag_1", "1e-30")],
     }
     return [
         (ledger_id, row_no, words.COEFFICIENT_SECTION, *entry)

@@ -8,6 +8,7 @@ import pytest
 from ledgerloom import cli
 from ledgerloom.queries.catalog import catalog
 from ledgerloom.settings import Settings, load_settings
+from ledgerloom.vocabulary import THRESHOLD_PARAM
 from tests.compare import assert_same_rows
 
 
@@ -40,6 +41,19 @@ def test_a_stream_catches_up_and_stops(spark, sample, result, tmp_path):
     assert_same_rows(alerts, result("stream_large_event_alerts"))
 
 
+def test_a_stream_follows_the_thresholds_that_a_job_has_stored(spark, sample, result, tmp_path):
+    stored, live = str(tmp_path / "stored"), tmp_path / "live"
+    cli.main(["refresh-threshold", "--source", sample, "--output", stored, "--as-of", "2025-07-03"])
+    arguments = ["--source", sample, "--output", str(live), "--stored", stored]
+    assert cli.main(["stream", "large-event-alerts", *arguments]) == 0
+    alerts = pq.read_table(live / "large_event_alerts" / "table").to_pandas()
+    sheets = result("threshold_param_upsert").to_pandas()
+    fresh = sheets[(sheets.param_name == THRESHOLD_PARAM) & (sheets.action != "kept")]
+    used = alerts.merge(fresh, on="ledger_id")
+    assert len(used) > 0
+    assert used.threshold.equals(used.param_value.astype(float))
+
+
 def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
     assert cli.main(["audit", "--source", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert "table ledger_rows is missing" in capsys.readouterr().err

@@ -1,6 +1,5 @@
 """Thresholds, the split at them, and the daily series."""
 
-import math
 from decimal import Decimal
 from fractions import Fraction
 
@@ -9,7 +8,7 @@ import pytest
 
 from ledgerloom.operators import quantiles, spending
 from tests.builders import day, expenses, money, values
-from tests.compare import select
+from tests.compare import assert_rank_within, sorted_amounts
 
 
 def amounts_as_expenses(spark, *ledgers):
@@ -62,17 +61,6 @@ def test_series_fills_gaps_and_leaves_out_large_and_undated_expenses(spark):
     ]
 
 
-def assert_rank_within(estimate: float, amounts: list[float], slack: float) -> None:
-    last = len(amounts) - 1
-    assert amounts[math.floor((0.95 - slack) * last)] <= estimate
-    assert estimate <= amounts[math.ceil((0.95 + slack) * last)]
-
-
-def sorted_amounts(folder) -> dict[int, list[float]]:
-    sql = "SELECT ledger_id, list(amount::DOUBLE ORDER BY amount) FROM spend_split GROUP BY ALL"
-    return dict(zip(*select(folder, sql).to_pydict().values()))
-
-
 def test_sketched_threshold_is_close_in_rank_and_its_counts_are_exact(result, sample):
     ledgers = sorted_amounts(sample)
     estimates = result("approx_event_threshold").to_pylist()

@@ -12,8 +12,7 @@ from ledgerloom.sources import tables
 from ledgerloom.streaming import live, synced
 from ledgerloom.streaming.job import Feed
 from tests.builders import add_file
-from tests.compare import assert_same_rows, stated
-from tests.test_spending import assert_rank_within, sorted_amounts
+from tests.compare import assert_rank_within, assert_same_rows, sorted_amounts, stated
 
 
 def forget_last_commit(output: Path) -> None:
@@ -44,6 +43,7 @@ def run_in_pieces(spark, sample, folder: Path, start, table: tables.Table):
 JOBS = {
     "stream_ledger_ingest": (synced.ingest, tables.LEDGER_ROWS),
     "stream_monthly_balance": (synced.monthly_balances, tables.LEDGER_ROWS),
+    "stream_event_threshold": (synced.event_thresholds, tables.LEDGER_ROWS),
     "stream_low_spend_streak": (synced.low_spend_streaks, tables.LEDGER_ROWS),
     "stream_daily_spend": (live.daily_spend, tables.LIVE_ENTRIES),
     "stream_large_event_alerts": (live.large_event_alerts, tables.LIVE_ENTRIES),
@@ -55,15 +55,25 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_row_is_lost_or_counted_twice(spark, sample, tmp_path, name):
-    assert_same_rows(run_in_pieces(spark, sample, tmp_path, *JOBS[name]), stated(sample, name))
+@pytest.fixture(scope="module")
+def in_pieces(spark, sample, tmp_path_factory):
+    """A function from a job's name to its table after `run_in_pieces`; all run side by side."""
+    with ThreadPoolExecutor() as pool:
+        runs = {
+            name: pool.submit(run_in_pieces, spark, sample, tmp_path_factory.mktemp(name), *job)
+            for name, job in JOBS.items()
+        }
+    return lambda name: runs[name].result()
 
 
-def test_tracked_thresholds_stay_within_their_rank_error(spark, sample, result, tmp_path):
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_event_threshold"}))
+def test_no_row_is_lost_or_counted_twice(in_pieces, sample, name):
+    assert_same_rows(in_pieces(name), stated(sample, name))
+
+
+def test_tracked_thresholds_stay_within_their_rank_error(in_pieces, sample, result):
     ledgers = sorted_amounts(sample)
-    in_pieces = run_in_pieces(spark, sample, tmp_path, synced.event_thresholds, tables.LEDGER_ROWS)
-    for estimates in (in_pieces, result("stream_event_threshold")):
+    for estimates in (in_pieces("stream_event_threshold"), result("stream_event_threshold")):
         assert len(estimates) == len(ledgers)
         for row in estimates.to_pylist():
             amounts = ledgers[row["ledger_id"]]
