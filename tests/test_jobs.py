@@ -15,10 +15,12 @@ from ledgerloom.operators import sheets
 from ledgerloom.plans import calibration, close, cycle, ingest, report
 from ledgerloom.plans.run import Run
 from ledgerloom.queries.inputs import AS_OF
+from ledgerloom.queries.statements import statement
 from ledgerloom.sources import tables
 from ledgerloom.sources.tables import InputError
+from ledgerloom.vocabulary import LEVEL_PARAM, THRESHOLD_PARAM
 from tests.builders import add_file
-from tests.compare import INPUT_TABLES, assert_same_rows, select, stated
+from tests.compare import INPUT_TABLES, assert_same_rows, connect, select, stated
 from tests.sample import WEEKLY
 
 NEXT_MONTH = datetime(2025, 8, 3, 6)
@@ -67,7 +69,7 @@ def test_resuming_leaves_finished_tables_alone(restarted_cycle):
     assert files_in(run.output) == before
 
 
-def test_the_close_reads_the_calibration_that_was_just_written(restarted_cycle, result):
+def test_the_close_reads_the_calibration_that_was_just_written(restarted_cycle, result, sample):
     run, digest = restarted_cycle
     digest, metrics = by_ledger(digest), by_ledger(result("calibration_run"))
     for name in ("best_model", "top_feature"):
@@ -75,10 +77,12 @@ def test_the_close_reads_the_calibration_that_was_just_written(restarted_cycle,
     # One ledger repeats the rate's name in a hand-kept row further down, whose junk value wins.
     assert digest.event_target.equals(metrics.monthly_rate.round().mask(metrics.index == WEEKLY))
 
-    params = by_ledger(written(run, "param_rows")).query("action != 'kept'")
-    thresholds = params[params.param_name == vocabulary.THRESHOLD_PARAM].param_value.astype(float)
-    # One ledger's threshold is written as 1e16, which is too large to be read as a stored number.
-    assert digest.threshold_param.dropna().equals(thresholds[thresholds < 1e16])
+    with connect(sample) as connection:
+        connection.from_arrow(written(run, "param_rows")).create_view("param_rows")
+        stored = by_ledger(connection.sql(statement("stored_key_values")).to_arrow_table())
+    for column, name in (("threshold_param", THRESHOLD_PARAM), ("trend_level", LEVEL_PARAM)):
+        numbers = stored[stored.entry_name == name].value_num
+        assert digest[column].equals(numbers.reindex(digest.index))
 
     entries = by_ledger(written(run, "diagnostics")).sort_values("seq")
     ranked = entries[entries.section_name == vocabulary.COEFFICIENT_SECTION].groupby("ledger_id")
@@ -140,9 +144,9 @@ def test_metric_sheets_lose_stale_rows_and_keep_the_hand_kept_ones(result, sampl
 
 
 def test_each_month_smooths_from_the_month_before(spark, tmp_path):
-    source, name = tmp_path / "source", vocabulary.THRESHOLD_PARAM
+    source = tmp_path / "source"
     add_file(source, tables.LEDGER_ROWS, [(1, 1, "", vocabulary.EXPENSE, "", "200")])
-    add_file(source, tables.PARAM_ROWS, [(1, 1, name, "100", "")])
+    add_file(source, tables.PARAM_ROWS, [(1, 1, THRESHOLD_PARAM, "100", "")])
 
     def threshold_after(as_of):
         sheet = calibration.refresh_threshold(Run(spark, str(source), str(tmp_path / "out"), as_of))
