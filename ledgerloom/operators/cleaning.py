@@ -1,5 +1,9 @@
 """From cells as typed to transactions, and an account of what could not be read."""
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,13 @@ def clean_dates(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ts", parse_timestamp("txn_date")).withColumn("day", F.to_date("ts"))
 
 
+def rows_naming_month(rows: DataFrame, month: date) -> DataFrame:
+    """A cheap superset of the rows dated in a month, by a text filter that reaches the scan."""
+    numbers = sorted({f"{month.month}", f"{month.month:02}"})
+    spellings = [f"{month.year}{separator}{number}" for separator in "-/" for number in numbers]
+    return rows.where(reduce(or_, map(F.col("txn_date").contains, spellings)))
+
+
 def parse_rows(rows: DataFrame, *keep: str) -> DataFrame:
     """Like `clean_transactions`, except that a missing type stays null.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
 from ledgerloom.functions.numeric import TOTAL, plain_text, total_or_zero, total_where
+from ledgerloom.operators.cleaning import clean_transactions, rows_naming_month
 from ledgerloom.operators.series import fill_gaps
 from ledgerloom.operators.skew import rank_in_ledger
 from ledgerloom.operators.spending import discretionary_expenses
@@ -29,15 +30,11 @@ ADVICE = {
 }
 
 
-def month_transactions(transactions: DataFrame, month: date) -> DataFrame:
-    """The transactions dated in the month that starts on `month`, its whole last day included.
-
-    On the table that ingestion writes, only that month's partition is read.
-    """
-    if "txn_month" in transactions.columns:
-        return transactions.where(F.col("txn_month") == dates.month_label(F.lit(month)))
+def month_transactions(sheet_rows: DataFrame, month: date) -> DataFrame:
+    """As transactions, the sheet rows dated on any day of the month that starts on `month`."""
+    candidates = clean_transactions(rows_naming_month(sheet_rows, month))
     # One null-safe comparison parses each date once, where a range would parse it three times.
-    return transactions.where(dates.month_start("day").eqNullSafe(F.lit(month)))
+    return candidates.where(dates.month_start("day").eqNullSafe(F.lit(month)))
 
 
 def dated_by_month(transactions: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:

@@ -10,37 +10,24 @@ from ledgerloom.plans import calibration
 from ledgerloom.plans.run import Run
 from ledgerloom.plans.stages import Stages, stage
 from ledgerloom.sources import tables
-from ledgerloom.sources.scratch import materialize
 
 OVERVIEW = "overview"
 
 
-class MonthlyClose(Stages):
-    """The tables of closing the month before the run's date, not yet written.
-
-    The stored sheets are used however old they are. Opening them here checks all inputs at once.
-    """
+class ClosedMonth(Stages):
+    """What follows from the transactions of the month before the run's date."""
 
     def __init__(self, run: Run) -> None:
         super().__init__(keep=["totals", "new_goals"])
         self.run = run
         self.month = dates.closed_month(run.as_of)
         self.analysis = run.analysis(keep=["habitual"])
-        self.param_rows = run.current(tables.PARAM_ROWS)
         self.metric_rows = run.current(tables.METRIC_ROWS)
-        self.centroid_rows = run.current(tables.CENTROID_ROWS)
-        self.outlook_rows = run.given(tables.OUTLOOK_ROWS)
-        written = run.latest(calibration.DIAGNOSTICS)
-        if written is None:
-            self.diagnostic_rows = run.given(tables.DIAGNOSTIC_ROWS)
-        else:
-            self.diagnostic_rows = exports.diagnostic_sheets(written)
 
     @stage
     def totals(self) -> DataFrame:
         """The month's sum per ledger, type and category, from which all its figures follow."""
-        rows = monthly.month_transactions(self.analysis.transactions, self.month)
-        return monthly.monthly_totals(rows)
+        return monthly.monthly_totals(self.run.month_transactions(self.month))
 
     @stage
     def balances(self) -> DataFrame:
@@ -64,6 +51,24 @@ class MonthlyClose(Stages):
         as_of, settings = self.run.as_of, self.run.settings
         return goals.new_goals(self.balances, self.totals, self.metric_rows, as_of, settings)
 
+
+class MonthlyClose(ClosedMonth):
+    """All tables of the close, not yet written.
+
+    The stored sheets are used however old they are. Opening them here checks all inputs at once.
+    """
+
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
+        self.param_rows = run.current(tables.PARAM_ROWS)
+        self.centroid_rows = run.current(tables.CENTROID_ROWS)
+        self.outlook_rows = run.given(tables.OUTLOOK_ROWS)
+        written = run.latest(calibration.DIAGNOSTICS)
+        if written is None:
+            self.diagnostic_rows = run.given(tables.DIAGNOSTIC_ROWS)
+        else:
+            self.diagnostic_rows = exports.diagnostic_sheets(written)
+
     @stage
     def outlook(self) -> DataFrame:
         """The one-year outlook in its sections."""
@@ -146,10 +151,6 @@ def close_month(run: Run) -> DataFrame:
 
 def renew_goals(run: Run) -> DataFrame:
     """Only the goals step of the close: write the goals table and return it as read back."""
-    analysis, month = run.analysis(), dates.closed_month(run.as_of)
-    metric_rows, old_goals = run.current(tables.METRIC_ROWS), run.previous(tables.GOAL_ROWS)
-    rows = monthly.month_transactions(analysis.transactions, month)
-    totals = materialize(monthly.monthly_totals(rows))
-    balances = monthly.balances(totals, analysis.ledgers, month)
-    new = materialize(goals.new_goals(balances, totals, metric_rows, run.as_of, run.settings))
-    return run.write(tables.GOAL_ROWS.name, goals.replace_goals(old_goals, new))
+    old_goals = run.previous(tables.GOAL_ROWS)
+    renewed = goals.replace_goals(old_goals, ClosedMonth(run).new_goals)
+    return run.write(tables.GOAL_ROWS.name, renewed)

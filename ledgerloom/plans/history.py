@@ -1,6 +1,6 @@
 """Jobs over all months at once: running category totals, and closing the past."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from ledgerloom.sources import files, tables
 from ledgerloom.sources.batches import KeyedTable
 from ledgerloom.sources.snapshots import write_table
 
+# The batch number of the first load. Later batches carry the number of their month.
+FIRST_LOAD = 0
+
 _TOTALS = (
     "ledger_id bigint, month_start date, txn_type string, category string, "
     f"amount {TOTAL}, txn_count bigint, last_synced_at timestamp_ntz"
@@ -24,8 +27,8 @@ def _month_no(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
-def _month_of(month_no: int) -> date:
-    return date(month_no // 12, month_no % 12 + 1, 1)
+def _synced_from(month_no: int) -> Column:
+    return F.col("synced_at") >= dates.local_time(datetime(month_no // 12, month_no % 12 + 1, 1))
 
 
 def _synced_totals(rows: DataFrame) -> DataFrame:
@@ -72,18 +75,15 @@ def merge_monthly_totals(
     """
     rows = tables.SYNCED_LEDGER_ROWS.read(spark, source)
     table = totals_table(spark, output)
-    stored = table.changes.batches()
-    first_load = stored[0] if stored else _month_no(first_load_before) - 1
-
-    def synced_from(batch_no: int) -> Column:
-        start = F.lit(_month_of(batch_no)).cast("timestamp_ntz")
-        return F.col("synced_at") >= start if batch_no > first_load else F.lit(True)
-
-    resume_at = stored[-1] if stored else first_load
-    later_rows = rows.where(synced_from(resume_at + 1))
-    months = later_rows.select(dates.month_start("synced_at")).distinct()
-    for batch_no in [resume_at, *sorted(_month_no(month) for (month,) in months.collect())]:
-        merge_batch(table, rows.where(synced_from(batch_no) & ~synced_from(batch_no + 1)), batch_no)
+    resume_at = max(table.changes.batches(), default=FIRST_LOAD)
+    if resume_at == FIRST_LOAD:
+        resume_at = _month_no(first_load_before)
+        merge_batch(table, rows.where(~_synced_from(resume_at)), FIRST_LOAD)
+
+    months = rows.where(_synced_from(resume_at)).select(dates.month_start("synced_at")).distinct()
+    for month_no in sorted(_month_no(month) for (month,) in months.collect()):
+        batch = rows.where(_synced_from(month_no) & ~_synced_from(month_no + 1))
+        merge_batch(table, batch, month_no)
     return table.read()
 
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_label
+from ledgerloom.operators import monthly
 from ledgerloom.operators.cleaning import parse_rows
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.session import run_together
@@ -44,6 +47,13 @@ class Run:
             transactions = parse_rows(self.given(tables.LEDGER_ROWS))
         return Analysis(transactions, self.settings, keep)
 
+    def month_transactions(self, month: date) -> DataFrame:
+        """The transactions of one month, reading as little of the others as the input allows."""
+        if self.typed:
+            typed = tables.TRANSACTIONS.read(self.spark, self.typed)
+            return typed.where(F.col("txn_month") == month_label(F.lit(month)))
+        return monthly.month_transactions(self.given(tables.LEDGER_ROWS), month)
+
     def given(self, table: Table) -> DataFrame:
         """A table of the source folder."""
         return table.read(self.spark, self.source)

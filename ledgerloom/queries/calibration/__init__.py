@@ -15,8 +15,8 @@ from ledgerloom.sources.tables import CENTROID_ROWS, METRIC_ROWS, PARAM_ROWS, SY
 
 def calibration_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Which analyses each ledger has enough sound data for; fits and writes nothing."""
-    books = analysis(spark, folder, keep=["thresholds", "habitual"])
-    return readiness(books.ledgers, books.thresholds, books.daily, books.matrix)
+    steps = analysis(spark, folder, keep=["thresholds", "habitual"])
+    return readiness(steps.ledgers, steps.thresholds, steps.daily, steps.matrix)
 
 
 def calibration_staleness(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -53,5 +53,5 @@ def top_lagged_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ledger with its two best same-day links and its best lagged one."""
-    links = analysis(spark, folder)
-    return correlations.headlines(links.ledgers, links.top_same_day_links, links.top_lagged_links)
+    steps = analysis(spark, folder)
+    return correlations.headlines(steps.ledgers, steps.top_same_day_links, steps.top_lagged_links)

@@ -8,8 +8,8 @@ from ledgerloom.queries.inputs import analysis
 
 def event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many large expenses each ledger has per month."""
-    ledgers = analysis(spark, folder)
-    return events.event_rates(ledgers.expenses, ledgers.thresholds)
+    steps = analysis(spark, folder)
+    return events.event_rates(steps.expenses, steps.thresholds)
 
 
 def tail_fit(spark: SparkSession, folder: str) -> DataFrame:

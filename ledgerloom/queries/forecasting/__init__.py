@@ -56,9 +56,9 @@ def ridge_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The three forecasters' errors and the winner; a series too short for a fold has neither."""
-    ledgers = analysis(spark, folder, keep=["day_totals"])
-    with_series = ledgers.day_totals.select("ledger_id").distinct()
-    scores = with_series.join(ledgers.scores, "ledger_id", "left").fillna({"fold_count": 0})
+    steps = analysis(spark, folder, keep=["day_totals"])
+    with_series = steps.day_totals.select("ledger_id").distinct()
+    scores = with_series.join(steps.scores, "ledger_id", "left").fillna({"fold_count": 0})
     return forecasting.compare_models(scores, "fold_count")
 
 

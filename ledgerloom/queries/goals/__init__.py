@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import closed_month, current_month
-from ledgerloom.operators import cleaning, goals, monthly, sheets, spending
+from ledgerloom.functions.dates import current_month
+from ledgerloom.operators import cleaning, goals, sheets, spending
 from ledgerloom.plans.close import renew_goals
-from ledgerloom.queries.inputs import AS_OF, scratch_run, transactions
+from ledgerloom.queries.inputs import AS_OF, closed_rows, scratch_run, transactions
 from ledgerloom.queries.monthly import monthly_balance
 from ledgerloom.sources import tables
 
@@ -25,8 +25,7 @@ def event_count_goal(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_goals(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Caps at 90% of last month's spending, in the goal categories where it reached 1000."""
-    rows = monthly.month_transactions(transactions(spark, folder), closed_month(as_of))
-    return goals.category_goals(rows)
+    return goals.category_goals(closed_rows(spark, folder, as_of))
 
 
 def monthly_goals(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,7 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.dates import closed_month
 from ledgerloom.operators.cleaning import parse_rows
+from ledgerloom.operators.monthly import month_transactions
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.plans.run import Run
 from ledgerloom.sources.scratch import fresh_folder
@@ -28,3 +30,8 @@ def analysis(spark: SparkSession, folder: str, keep: Collection[str] = ()) -> An
 def scratch_run(spark: SparkSession, folder: str, as_of: datetime) -> Run:
     """A run that starts from the folder's stored sheets and writes into a new scratch folder."""
     return Run(spark, folder, fresh_folder(spark, "run"), as_of)
+
+
+def closed_rows(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    """The folder's transactions of the calendar month before `as_of`."""
+    return month_transactions(LEDGER_ROWS.read(spark, folder), closed_month(as_of))

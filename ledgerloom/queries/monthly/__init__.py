@@ -5,52 +5,44 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import closed_month
-from ledgerloom.operators import cleaning, monthly
+from ledgerloom.operators import monthly
 from ledgerloom.plans import history
-from ledgerloom.queries.inputs import AS_OF, analysis, transactions
+from ledgerloom.queries.inputs import AS_OF, analysis, closed_rows
 from ledgerloom.sources.scratch import fresh_folder
-from ledgerloom.sources.tables import LEDGER_ROWS
-
-
-def _closed_rows(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
-    return monthly.month_transactions(transactions(spark, folder), closed_month(as_of))
 
 
 def closed_month_transactions(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Every ledger's statement: all rows dated in the closed month, of any type."""
-    cleaned = cleaning.clean_transactions(LEDGER_ROWS.read(spark, folder))
-    return monthly.month_transactions(cleaned, closed_month(as_of)).drop("day")
+    return closed_rows(spark, folder, as_of).drop("day")
 
 
 def monthly_balance(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Income, expense and balance of the closed month, for every ledger."""
-    books, month = analysis(spark, folder), closed_month(as_of)
-    rows = monthly.month_transactions(books.transactions, month)
-    return monthly.balances(rows, books.ledgers, month)
+    ledgers = analysis(spark, folder).ledgers
+    return monthly.balances(closed_rows(spark, folder, as_of), ledgers, closed_month(as_of))
 
 
 def category_ranking(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The closed month's expense categories, largest first, with their shares."""
-    return monthly.category_ranking(_closed_rows(spark, folder, as_of))
+    return monthly.category_ranking(closed_rows(spark, folder, as_of))
 
 
 def discretionary_ranking(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The closed month's categories in which an owner could cut back, largest first."""
-    return monthly.discretionary_ranking(_closed_rows(spark, folder, as_of))
+    return monthly.discretionary_ranking(closed_rows(spark, folder, as_of))
 
 
 def top_categories(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The closed month's eight largest expense categories, for the bar chart."""
-    return monthly.top_categories(_closed_rows(spark, folder, as_of))
+    return monthly.top_categories(closed_rows(spark, folder, as_of))
 
 
 def monthly_advice(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """One or two sentences of advice on the closed month's balance and largest category."""
-    books = analysis(spark, folder)
-    rows = monthly.month_transactions(books.transactions, closed_month(as_of))
-    return monthly.advice(monthly.month_summaries(monthly.monthly_totals(rows)), books.ledgers)
+    summaries = monthly.month_summaries(monthly.monthly_totals(closed_rows(spark, folder, as_of)))
+    return monthly.advice(summaries, analysis(spark, folder).ledgers)
 
 
 def monthly_totals_merge(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

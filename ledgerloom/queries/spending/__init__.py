@@ -17,10 +17,10 @@ def event_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_event_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The threshold as a sketch estimates it, with the exact number of expenses above that."""
-    ledgers = analysis(spark, folder)
+    steps = analysis(spark, folder)
     # A sketch depends on the order of its merges, so it is pinned before anything is counted by it.
-    estimates = materialize(spending.sketched_thresholds(ledgers.expenses))
-    return spending.count_events(ledgers.expenses, estimates, blocks_of=ledgers.transactions)
+    estimates = materialize(spending.sketched_thresholds(steps.expenses))
+    return spending.count_events(steps.expenses, estimates, blocks_of=steps.transactions)
 
 
 def threshold_smoothing_replay(spark: SparkSession, folder: str) -> DataFrame:

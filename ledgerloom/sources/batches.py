@@ -47,8 +47,9 @@ class BatchLog:
 class KeyedTable:
     """The latest row per key. A batch writes only the keys that it changes.
 
-    Reading lays the changes over the last full copy. A new copy is written after `compact_every`
-    batches, which bounds the cost of a read; older folders are then no longer needed.
+    Reading lays the changes over the last full copy. Every `compact_every` batches, a batch first
+    copies the table as it stood before it. That bounds the cost of a read, and from then on no
+    folder with a lower number is needed, not even to replay that batch.
     """
 
     def __init__(
@@ -65,14 +66,15 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def _layers(self, before: float) -> tuple[list[int], list[int]]:
-        copy = [number for number in self._copies.batches() if number < before][-1:]
-        newer_than = copy[0] if copy else float("-inf")
-        return copy, [number for number in self.changes.batches() if newer_than < number < before]
+        copy = [number for number in self._copies.batches() if number <= before][-1:]
+        since = copy[0] if copy else float("-inf")
+        return copy, [number for number in self.changes.batches() if since <= number < before]
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The table as it stands, or as it stood before the given batch."""
         copy, changes = self._layers(before)
-        rows = self._copies.read(copy).unionByName(self.changes.read(changes))
+        copied = self._copies.read(copy).withColumn(BATCH, F.col(BATCH) - 1)
+        rows = copied.unionByName(self.changes.read(changes))
         if len(copy) + len(changes) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
@@ -80,9 +82,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Store the new values of some keys. Batches must come in order, but may be repeated."""
+        _, uncompacted = self._layers(batch_no)
+        if len(uncompacted) >= self._compact_every:
+            self._copies.write(self.read(before=batch_no), batch_no)
         self.changes.write(rows, batch_no)
-        earlier_changes = self._layers(batch_no)[1]
-        if len(earlier_changes) + 1 >= self._compact_every:
-            latest = self.changes.read([batch_no]).drop(BATCH)
-            untouched = self.read(before=batch_no).join(latest, self.keys, "left_anti")
-            self._copies.write(untouched.unionByName(latest), batch_no)

@@ -17,9 +17,11 @@ from tests.sample import SHEETS_ONLY
 
 def test_the_closed_month_crosses_years_and_includes_its_leap_day(spark):
     assert dates.closed_month(datetime(2025, 1, 1)) == date(2024, 12, 1)
-    rows = expenses(spark, [(1, offset, "meals", offset) for offset in (30, 31, 59, 60)])
+    inside = ["2024-02-01", " 2024/2/29 23:59:59", "2024-2/9", "2024/02-09"]
+    outside = ["2024-01-31 23:59", "2024-03-01", "2024-02-30", "2023-02-01", "in 2024-02", None]
+    rows = sheet(spark, tables.LEDGER_ROWS, [(1, *row) for row in enumerate(inside + outside)])
     february = monthly.month_transactions(rows, dates.closed_month(date(2024, 3, 31)))
-    assert values(february, "amount") == [(31,), (59,)]
+    assert values(february, "row_no") == [(row_no,) for row_no in range(len(inside))]
 
 
 def test_advice_on_the_largest_category(spark):

@@ -1,12 +1,15 @@
 """Plans that hold at any size: pushdown, no single task, and no ledger in one place."""
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import monthly, quantiles, skew
+from ledgerloom.operators import quantiles, skew
 from ledgerloom.plans import ingest
+from ledgerloom.plans.run import Run
 from ledgerloom.queries.catalog import catalog
 from ledgerloom.queries.inputs import AS_OF
 from ledgerloom.settings import DEFAULTS
@@ -68,10 +71,19 @@ def test_the_backtest_adds_no_shuffle_to_the_daily_series(spark, sample, as_if_l
     assert backtest.count(") Exchange") == daily.count(") Exchange")
 
 
-def test_a_month_of_the_typed_table_is_one_partition(spark, sample, tmp_path, capsys):
-    typed = ingest.ingest_rows(spark, sample, str(tmp_path))
-    plan = plan_of(monthly.month_transactions(typed, AS_OF.date().replace(day=1)), capsys)
-    assert re.search(r"PartitionFilters: .*txn_month#\d+ = 2025-07", plan)
+def test_both_steps_of_the_threshold_share_one_scan(spark, sample, capsys):
+    thresholds = catalog()["event_threshold"](spark, sample)
+    thresholds.collect()
+    executed = plan_of(thresholds, capsys).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+
+
+def test_a_month_is_picked_out_in_the_scan(spark, sample, tmp_path, capsys):
+    run, june = Run(spark, sample, str(tmp_path), AS_OF), date(2025, 6, 1)
+    assert "StringContains(txn_date,2025/6)" in plan_of(run.month_transactions(june), capsys)
+    ingest.ingest_rows(spark, sample, str(tmp_path))
+    plan = plan_of(replace(run, typed=str(tmp_path)).month_transactions(june), capsys)
+    assert re.search(r"PartitionFilters: .*txn_month#\d+ = 2025-06", plan)
 
 
 def test_a_huge_ledger_is_joined_in_many_tasks(spark, as_if_large):

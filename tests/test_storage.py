@@ -22,13 +22,17 @@ def test_a_keyed_table_gives_the_latest_rows_through_replays_and_compaction(spar
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], compact_every=3)
     assert table.read().count() == 0
     expected = {}
-    for batch_no in (8, 9, 10, 10, 11):
+    for batch_no in (8, 9, 10, 10, 11, 11, 12):
         change = {"every": batch_no, f"only {batch_no}": batch_no}
         table.upsert(spark.createDataFrame(change.items(), PAIRS), batch_no)
         expected |= change
         assert values(table.read(), "key", "value") == sorted(expected.items())
-    assert [path.name for path in (tmp_path / "full").iterdir()] == ["batch_no=10"]
-    assert dict(table.read(before=10).collect())["every"] == 9
+    assert [path.name for path in (tmp_path / "full").iterdir()] == ["batch_no=11"]
+
+    for compacted in (8, 9, 10):
+        (tmp_path / "changes" / f"batch_no={compacted}" / "_SUCCESS").unlink()
+    assert dict(table.read().collect()) == expected
+    assert dict(table.read(before=11).collect())["every"] == 10
 
 
 def test_a_batch_that_was_cut_short_is_not_read(spark, tmp_path):
