@@ -3,16 +3,23 @@
 import numpy as np
 
 
-def _unit_rows(series: np.ndarray) -> np.ndarray:
-    centred = series - series.mean(axis=1, keepdims=True)
+def _unit_rows(series: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    centred = (series - (series @ repeats / repeats.sum())[:, None]) * np.sqrt(repeats)
     length = np.sqrt(np.einsum("ij,ij->i", centred, centred))
     return centred / np.where(np.ptp(series, axis=1) > 0, length, np.nan)[:, None]
 
 
-def correlations(series: np.ndarray, lag: int) -> np.ndarray:
-    """Entry (a, b) correlates row a with row b `lag` steps later; NaN if either is constant."""
-    earlier, later = series[:, : series.shape[1] - lag], series[:, lag:]
-    return np.clip(_unit_rows(earlier) @ _unit_rows(later).T, -1, 1)
+def correlations(columns: np.ndarray, column_of_day: np.ndarray, lag: int) -> np.ndarray:
+    """Entry (a, b) correlates series a with series b `lag` days later; NaN if either is constant.
+
+    Each series is a row of `columns`, and days may share a column. Each combination of an earlier
+    and a later column is taken once with its count, so a long run of empty days costs nothing.
+    """
+    width = columns.shape[1]
+    combinations = column_of_day[: len(column_of_day) - lag] * width + column_of_day[lag:]
+    combinations, repeats = np.unique(combinations, return_counts=True)
+    earlier, later = (_unit_rows(columns[:, at], repeats) for at in np.divmod(combinations, width))
+    return np.clip(earlier @ later.T, -1, 1)
 
 
 def p_values(r: np.ndarray, n: np.ndarray) -> np.ndarray:

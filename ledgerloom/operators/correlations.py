@@ -2,24 +2,25 @@
 
 Categories are cut into tiles, and each pair of tiles becomes one small matrix product. An ordinary
 ledger is a single tile; one with thousands of categories spreads over the cluster. No pairs of
-transactions or days are ever formed, only the one result row per pair of categories.
+transactions or days are ever formed, and only the pairs of categories asked for become rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import comparable, round_half_even
+from ledgerloom.functions.numeric import TRUSTED_DECIMALS, comparable, round_half_even
 from ledgerloom.kernels import pearson
 from ledgerloom.kernels.arrays import flatten
 from ledgerloom.operators.skew import spread
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import INSUFFICIENT_DATA
 
-CATEGORIES_PER_TILE = 32
+CATEGORIES_PER_TILE = 64
 
 _PAIR_COLUMNS = (
     "ledger_id bigint, category_a string, category_b string, lag_days int, overlap_days bigint, "
@@ -27,51 +28,77 @@ _PAIR_COLUMNS = (
 )
 
 
-def _correlate_tiles(rows: pa.Table, lags: Sequence[int], min_overlap: int) -> pa.Table:
+@dataclass(frozen=True)
+class Pairs:
+    """Which correlations to compute.
+
+    Each of the `lags` that leaves `min_overlap` days is taken for the ordered pairs whose category
+    numbers are `wanted`. With `strongest`, pairs that cannot be among that many strongest of their
+    ledger are left out early.
+    """
+
+    lags: tuple[int, ...] = (0,)
+    min_overlap: int = 1
+    wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    strongest: int | None = None
+
+
+def _contenders(r: np.ndarray, count: int | None) -> np.ndarray:
+    """The positions of the `count` strongest correlations, and of all that could tie with them."""
+    if count is None or len(r) <= count:
+        return np.arange(len(r))
+    cutoff = np.partition(np.nan_to_num(np.abs(r)), -count)[-count]
+    return np.flatnonzero(np.abs(r) >= cutoff - 2 * 10.0**-TRUSTED_DECIMALS)
+
+
+def _correlate_tiles(rows: pa.Table, pairs: Pairs) -> pa.Table:
     """Correlate the categories of one tile with each other, or those of two tiles crosswise."""
     day_count = rows["day_count"][0].as_py()
     offsets, lengths = flatten(rows["offsets"])
-    series = np.zeros((len(rows), day_count))
-    series[np.repeat(np.arange(len(rows)), lengths), offsets] = flatten(rows["amounts"])[0]
-
-    tile = rows["tile"].to_numpy()
-    first, second = np.nonzero((tile[:, None] != tile) | (np.ptp(tile) == 0))
-    lags = [lag for lag in lags if day_count - lag >= min_overlap]
-    r = np.concatenate([pearson.correlations(series, lag)[first, second] for lag in lags])
-    lag_days = np.repeat(lags, len(first))
+    # Every day with an expense has a column of its own, and all other days share the last one.
+    busy_days, at = np.unique(offsets, return_inverse=True)
+    columns = np.zeros((len(rows), len(busy_days) + 1))
+    columns[np.repeat(np.arange(len(rows)), lengths), at] = flatten(rows["amounts"])[0]
+    column_of_day = np.full(day_count, len(busy_days))
+    column_of_day[busy_days] = np.arange(len(busy_days))
+
+    tile, number = rows["tile"].to_numpy(), rows["category_no"].to_numpy()
+    is_taken = (tile[:, None] != tile) | (np.ptp(tile) == 0)
+    if pairs.wanted:
+        is_taken &= pairs.wanted(number[:, None], number)
+    first, second = np.nonzero(is_taken)
+    lags = np.array([lag for lag in pairs.lags if day_count - lag >= pairs.min_overlap])
+    r = np.concatenate([pearson.correlations(columns, column_of_day, n)[is_taken] for n in lags])
+
+    kept = _contenders(r, pairs.strongest)
+    lag_no, pair_no = np.divmod(kept, max(len(first), 1))
     return pa.table(
         {
-            "ledger_id": pa.repeat(rows["ledger_id"][0], len(r)),
-            "category_a": rows["category"].take(np.tile(first, len(lags))),
-            "category_b": rows["category"].take(np.tile(second, len(lags))),
-            "lag_days": lag_days.astype(np.int32),
-            "overlap_days": day_count - lag_days,
-            "r": pa.array(r, mask=np.isnan(r)),
+            "ledger_id": pa.repeat(rows["ledger_id"][0], len(kept)),
+            "category_a": rows["category"].take(first[pair_no]),
+            "category_b": rows["category"].take(second[pair_no]),
+            "lag_days": lags[lag_no].astype(np.int32),
+            "overlap_days": day_count - lags[lag_no],
+            "r": pa.array(r[kept], mask=np.isnan(r[kept])),
         }
     )
 
 
-def correlate(
-    matrix: DataFrame,
-    lags: Sequence[int],
-    min_overlap: int = 1,
-    tile_size: int = CATEGORIES_PER_TILE,
-) -> DataFrame:
+def correlate(matrix: DataFrame, pairs: Pairs, tile_size: int = CATEGORIES_PER_TILE) -> DataFrame:
     """Pearson's `r` of `category_a` on a day with `category_b` `lag_days` later, over all days.
 
-    Covers every ordered pair, a category with itself too, in the ledgers with two categories or
-    more, for each lag that leaves `min_overlap` days. `r` is null if either side is constant.
+    Ledgers with a single category give nothing. `r` is null if either side is constant.
     """
 
     def tile_of(category_no: str) -> Column:
         return F.floor((F.col(category_no) - 1) / tile_size)
 
     def correlate_tiles(rows: pa.Table) -> pa.Table:
-        return _correlate_tiles(rows, lags, min_overlap)
+        return _correlate_tiles(rows, pairs)
 
     copies = (
         matrix.where(F.col("category_count") > 1)
-        .where(F.col("day_count") >= min(lags) + min_overlap)
+        .where(F.col("day_count") >= min(pairs.lags) + pairs.min_overlap)
         .withColumn("tile", tile_of("category_no"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), tile_of("category_count"))))
         .select(
@@ -80,6 +107,7 @@ def correlate(
             F.greatest("tile", "partner").alias("upper_tile"),
             "tile",
             "category",
+            "category_no",
             "day_count",
             "offsets",
             F.col("amounts").cast("array<double>"),
@@ -90,27 +118,28 @@ def correlate(
     return groups.applyInArrow(correlate_tiles, _PAIR_COLUMNS)
 
 
+def _same_day(matrix: DataFrame, pairs: Pairs) -> DataFrame:
+    return correlate(matrix, pairs).drop("lag_days").withColumnRenamed("overlap_days", "day_count")
+
+
 def correlation_square(matrix: DataFrame) -> DataFrame:
     """The full square of same-day correlations, with 1 on the diagonal."""
     is_diagonal = (F.col("category_a") == F.col("category_b")) & F.col("r").isNotNull()
-    return correlate(matrix, [0]).select(
-        "ledger_id",
-        "category_a",
-        "category_b",
-        F.col("overlap_days").alias("day_count"),
-        F.when(is_diagonal, 1.0).otherwise(F.col("r")).alias("r"),
-    )
+    r = F.when(is_diagonal, 1.0).otherwise(F.col("r"))
+    return _same_day(matrix, Pairs()).withColumn("r", r)
 
 
-def same_day_links(matrix: DataFrame) -> DataFrame:
+def same_day_links(matrix: DataFrame, strongest: int | None = None) -> DataFrame:
     """The same-day correlation of each pair of categories, named in code-point order."""
-    return correlation_square(matrix).where(F.col("category_a") < F.col("category_b"))
+    return _same_day(matrix, Pairs(wanted=np.less, strongest=strongest))
 
 
-def lagged_links(matrix: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def lagged_links(
+    matrix: DataFrame, settings: Settings = DEFAULTS, strongest: int | None = None
+) -> DataFrame:
     """The correlation of each category with each other one some days later."""
-    pairs = correlate(matrix, settings.link_lags, settings.min_overlap_days)
-    return pairs.where(F.col("category_a") != F.col("category_b"))
+    pairs = Pairs(settings.link_lags, settings.min_overlap_days, np.not_equal, strongest)
+    return correlate(matrix, pairs)
 
 
 def with_significance(links: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -140,12 +169,13 @@ def _strongest(links: DataFrame, count: int, *ties: str) -> DataFrame:
 
 def top_same_day_links(matrix: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ledger's strongest same-day links of either sign, numbered by `rank_no`."""
-    return _strongest(same_day_links(matrix), settings.top_links, "category_a", "category_b")
+    links = same_day_links(matrix, settings.top_links)
+    return _strongest(links, settings.top_links, "category_a", "category_b")
 
 
 def top_lagged_links(matrix: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ledger's strongest lagged links over all lags, with `rank_no` and their significance."""
-    links = lagged_links(matrix, settings)
+    links = lagged_links(matrix, settings, settings.top_links)
     strongest = _strongest(links, settings.top_links, "lag_days", "category_a", "category_b")
     return with_significance(strongest, settings)
 

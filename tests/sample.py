@@ -52,7 +52,7 @@ def _transactions() -> dict[int, list[tuple]]:
         REFUNDED: [*spending(60, [MEALS]), (_ago(9), EXPENSE, MEALS, "-$90,000")],
         ONE_DAY: spending(1, [MEALS, DRINKS], per_day=60),
         WRONG_YEAR: [*spending(70, [MEALS, DRINKS], 2), ("2022-06-11", EXPENSE, MEALS, "50")],
-        MANY_CATEGORIES: spending(40, ["", "🍰", "ｚ", *(f"tag {n}" for n in range(37))], 35),
+        MANY_CATEGORIES: spending(40, ["", "🍰", "ｚ", *(f"tag {n}" for n in range(67))], 55),
         DIRTY: [
             (None, None, None, None),
             ("", "", "", ""),

@@ -52,9 +52,21 @@ def test_a_lag_needs_thirty_overlapping_days(spark):
 @pytest.mark.parametrize("tile_size", [1, 3])
 def test_the_size_of_the_tiles_changes_nothing(spark, tile_size):
     matrix = matrix_of(spark, np.random.default_rng(10).integers(0, 4, (40, 7)))
-    tiled = correlations.correlate(matrix, [0, 2], tile_size=tile_size).toArrow()
+    pairs = correlations.Pairs(lags=(0, 2))
+    tiled = correlations.correlate(matrix, pairs, tile_size).toArrow()
     assert tiled.num_rows == 2 * 7 * 7
-    assert_same_rows(tiled, correlations.correlate(matrix, [0, 2]).toArrow())
+    assert_same_rows(tiled, correlations.correlate(matrix, pairs).toArrow())
+    distinct = correlations.correlate(matrix, correlations.Pairs(wanted=np.less), tile_size)
+    assert distinct.count() == 7 * 6 / 2
+
+
+def test_leaving_out_weak_pairs_early_keeps_every_tie(spark):
+    amounts = np.random.default_rng(11).integers(1, 99, (40, 9))
+    amounts[:, :4] = amounts[:, :1] * [1, 3, 7, 11]
+    matrix = matrix_of(spark, amounts)
+    assert correlations.same_day_links(matrix, strongest=2).count() == 6
+    top = correlations.top_same_day_links(matrix, Settings(top_links=2))
+    assert values(top, "category_a", "category_b") == [("c000", "c001"), ("c000", "c002")]
 
 
 def test_p_values_agree_with_the_integrated_density():
