@@ -120,19 +120,27 @@ def usable_clusters(clusters: DataFrame) -> DataFrame:
 
 
 def day_baskets(cells: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Fold `amount` per ledger, day and category into a map per day, the `basket`.
+    """Fold `amount` per ledger, day and category into an array per day, the `basket`.
 
-    Only the categories of the ledger's model enter it, so a basket is no wider than the model.
+    It follows the categories of the ledger's model, so it is no wider than the model, and it ends
+    with the last one that the day has.
     """
-    wanted = clusters.select("ledger_id", F.explode("categories").alias("category")).distinct()
-    flagged = cells.join(
-        wanted.withColumn("is_wanted", F.lit(True)).hint("shuffle_hash"),
-        ["ledger_id", "category"],
-        "left",
-    )
-    entry = F.when(F.col("is_wanted"), F.struct("category", F.col("amount").cast("double")))
-    return flagged.groupBy("ledger_id", "day").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("basket")
+    columns = F.posexplode("categories").alias("position", "category")
+    positions = clusters.select("ledger_id", columns).distinct()
+    entry = F.struct("position", F.col("amount").cast("double").alias("amount"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("position").isNotNull(), entry)))
+
+    def with_zeros_before(entry: Column, number: Column) -> Column:
+        filled = F.coalesce(F.get("entries", number - 1)["position"] + 1, F.lit(0))
+        zeros = F.array_repeat(F.lit(0.0), entry["position"] - filled)
+        return F.concat(zeros, F.array(entry["amount"]))
+
+    basket = F.flatten(F.transform("entries", with_zeros_before))
+    return (
+        cells.join(positions.hint("shuffle_hash"), ["ledger_id", "category"], "left")
+        .groupBy("ledger_id", "day")
+        .agg(entries.alias("entries"))
+        .select("ledger_id", "day", basket.alias("basket"))
     )
 
 
@@ -142,15 +150,11 @@ def nearest_patterns(baskets: DataFrame, clusters: DataFrame) -> DataFrame:
     Scaling keeps a category from dominating by its size alone. A tie goes to the upper row.
     `point` is the day's scaled vector.
     """
-    spent = F.transform("categories", lambda name: F.coalesce(F.col("basket")[name], F.lit(0.0)))
-    gaps = F.transform(
-        "categories",
-        lambda name, n: F.pow(
-            (F.coalesce(F.col("basket")[name], F.lit(0.0)) - F.col("centres")[n])
-            / F.col("scales")[n],
-            2,
-        ),
-    )
+
+    def spent(position: Column) -> Column:
+        return F.coalesce(F.get("basket", position), F.lit(0.0))
+
+    gaps = F.transform("scales", lambda scale, n: ((spent(n) - F.col("centres")[n]) / scale) ** 2)
     nearest_first = Window.partitionBy("ledger_id", "day").orderBy(
         comparable(F.col("distance")), "row_no"
     )
@@ -166,7 +170,7 @@ def nearest_patterns(baskets: DataFrame, clusters: DataFrame) -> DataFrame:
             "cluster_id",
             "cluster_name",
             "distance",
-            F.zip_with(spent, "scales", lambda amount, scale: amount / scale).alias("point"),
+            F.transform("scales", lambda scale, n: spent(n) / scale).alias("point"),
         )
     )
 
@@ -197,6 +201,7 @@ def _ledger_silhouette(days: pa.Table, probe_days: int | None) -> pa.Table:
         order = np.lexsort([days["day"].to_numpy(), days["distance"].to_numpy(), group_of_day])
         vectors = flatten(days["point"])[0].reshape(len(days), -1)
         points, point_of_day = distinct_rows(vectors[order])
+        # Identical days have the same nearest pattern, so each point has one label.
         labels = np.empty((1, len(points)), dtype=int)
         labels[0, point_of_day] = group_of_day[order]
 

@@ -3,7 +3,7 @@
 import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.tables import LEDGER_ROWS, InputError
@@ -53,11 +53,17 @@ def _declared_schema(header: str, example_file: str) -> str:
     return ", ".join(f"{column} {types.get(column, 'string')}" for column in columns)
 
 
+def _required(key: str) -> Column:
+    complaint = F.concat(F.lit(f"a row has no readable {key} in "), "_metadata.file_path")
+    return F.coalesce(key, F.raise_error(complaint))
+
+
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All exports in a folder as `ledger_rows`. Files may order their columns as they like.
 
     Every file's header is checked here, so a bad one raises `InputError` before anything is
-    written. A row whose `ledger_id` or `row_no` is no number fails the read.
+    written. The cells that a short row lacks are empty. A row without a readable `ledger_id` or
+    `row_no` cannot be placed, and fails the read rather than being dropped.
     """
     layouts = _files_by_header(spark, folder)
     if not layouts:
@@ -65,9 +71,10 @@ def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_layout(header: str, paths: list[str]) -> DataFrame:
         reader = spark.read.schema(_declared_schema(header, min(paths)))
-        rows = reader.options(**DIALECT, mode="FAILFAST").csv(folder)
+        rows = reader.options(**DIALECT).csv(folder)
         if len(layouts) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(paths))
-        return rows.select(*EXPORT_COLUMNS.values())
+        keys = {name: _required(name) for name in ("ledger_id", "row_no")}
+        return rows.withColumns(keys).select(*EXPORT_COLUMNS.values())
 
     return reduce(DataFrame.unionByName, [read_layout(*layout) for layout in layouts.items()])

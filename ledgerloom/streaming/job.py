@@ -23,7 +23,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last stop, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        query = self.writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.table()
 
     def follow(self, interval: str) -> StreamingQuery:

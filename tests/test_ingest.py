@@ -5,8 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from ledgerloom.plans import ingest
+from ledgerloom.sources.csv_exports import read_csv_exports
 from ledgerloom.sources.tables import InputError
 from tests.builders import values
 from tests.compare import assert_same_rows, stated
@@ -40,6 +42,17 @@ def test_each_file_may_have_its_own_layout(spark, tmp_path):
     assert values(table, "row_no", "amount", "txn_month") == [(1, 1, "2025-05"), (2, 2, "undated")]
 
 
+def test_short_and_long_rows_stay_but_a_row_without_a_ledger_is_an_error(spark, tmp_path):
+    export(tmp_path / "a.csv", [HEADER[:6], [1, 1, "d"], [1, 2, "d", "t", "c", "5", "surplus"]])
+    assert values(read_csv_exports(spark, str(tmp_path)), "row_no", "txn_date", "amount") == [
+        (1, "d", None),
+        (2, "d", "5"),
+    ]
+    export(tmp_path / "b.csv", [HEADER[:6], ["one", 3]])
+    with pytest.raises(SparkRuntimeException, match="no readable ledger_id in .*b.csv"):
+        read_csv_exports(spark, str(tmp_path)).collect()
+
+
 def test_a_rerun_leaves_no_stale_month(spark, tmp_path):
     for day in ("2025-05-02", "2025-06-02"):
         export(tmp_path / "in" / "a.csv", [HEADER, [1, 1, day, "x", "c", "1", ""]])
