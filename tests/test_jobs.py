@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -129,6 +130,15 @@ def test_metrics_are_those_of_the_single_analyses(result, sample):
     assert metrics.top_feature.dropna().equals(top)
 
 
+def test_metrics_depend_on_neither_row_order_nor_other_ledgers(spark, sample, result, tmp_path):
+    is_kept = pc.field("ledger_id").isin(sorted(by_ledger(result("calibration_run")).index)[::2])
+    for table in (tables.LEDGER_ROWS, tables.PARAM_ROWS, tables.METRIC_ROWS):
+        rows = pq.read_table(table.path(sample)).filter(is_kept)
+        add_file(tmp_path, table, rows.take(np.random.default_rng(14).permutation(len(rows))))
+    metrics = calibration.calibrate(Run(spark, str(tmp_path), str(tmp_path / "out"), AS_OF))
+    assert_same_rows(metrics.toArrow(), result("calibration_run").filter(is_kept))
+
+
 def test_metric_sheets_lose_stale_rows_and_keep_the_hand_kept_ones(result, sample):
     table = result("calibration_metrics_sheet")
     spared = """
