@@ -31,10 +31,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample(tmp_path_factory) -> str:
+def data_folder() -> Path:
+    """The folder that holds the data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(tmp_path_factory, data_folder) -> str:
     """A folder of input tables: the smallest data set, plus ledgers made to be awkward."""
     folder = tmp_path_factory.mktemp("sample")
-    write_sample(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_sample(data_folder / "sf0.001", folder)
     return str(folder)
 
 
