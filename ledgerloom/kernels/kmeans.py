@@ -1,18 +1,24 @@
 """Weighted k-means (Lloyd, 1982) from k-means++ starts (Arthur and Vassilvitskii, 2007).
 
-All cluster counts and restarts of one ledger advance together as one stack of runs.
+All cluster counts and restarts of one ledger advance together as one stack of runs. Every tie goes
+to the lowest index, so the result depends on the distances alone and not on rounding noise.
 """
 
 import numpy as np
 
 SEED_TRIALS = 3
-MAX_ITERATIONS = 1000
+# Squared distances, and means of them, that differ by no more than this are tied.
+TIED = 1e-9
 # Centres that move less than this have only been touched by floating-point noise.
 SETTLED = 1e-11
 # The closeness of an unused centre to any point.
 OUT_OF_REACH = -1e300
 
 
+def _first_largest(values, axis=0):
+    return (values >= values.max(axis=axis, keepdims=True) - TIED).argmax(axis=axis)
+
+
 def _seeds(points, weights, count, restarts, random):
     """Indexes of `count` far-apart points per restart; any prefix is a start for a smaller k."""
     norms = np.einsum("ij,ij->i", points, points)
@@ -25,7 +31,7 @@ def _seeds(points, weights, count, restarts, random):
         drawn = np.minimum((cumulative <= draws).sum(axis=2), len(points) - 1)
         squared = np.maximum(norms[drawn][:, :, None] + norms - 2 * points[drawn] @ points.T, 0)
         squared = np.minimum(squared, nearest)
-        best = (squared @ weights).argmin(axis=1)
+        best = _first_largest(-squared @ weights / weights.sum(), axis=1)
         seeds.append(drawn[every, best])
         nearest = squared[every, best][:, None]
         chances, trials = nearest * weights, SEED_TRIALS
@@ -35,11 +41,11 @@ def _seeds(points, weights, count, restarts, random):
 def _assign(points, centres):
     """Each point's nearest centre. A centre left without any takes the most remote point."""
     closeness = centres @ points.T - (centres**2).sum(axis=1, keepdims=True) / 2
-    labels = closeness.argmax(axis=0)
+    labels = _first_largest(closeness)
     for empty in np.flatnonzero(np.bincount(labels, minlength=len(centres)) == 0):
         remoteness = (points**2).sum(axis=1) / 2 - closeness.max(axis=0)
         has_company = np.bincount(labels)[labels] > 1
-        labels[np.where(has_company, remoteness, -np.inf).argmax()] = empty
+        labels[_first_largest(np.where(has_company, remoteness, -np.inf))] = empty
     return labels
 
 
@@ -61,7 +67,7 @@ class _LloydStep:
         planes = np.concatenate([centres, bias[:, :, None]], axis=2).reshape(rows, -1)
         closeness = np.matmul(planes, self.lifted.T, out=self.scratch[:rows])
         closeness = closeness.reshape(*in_use.shape, -1)
-        members = np.equal(closeness, closeness.max(axis=0), out=closeness)
+        members = np.greater_equal(closeness, closeness.max(axis=0) - TIED, out=closeness)
         sums = (members.reshape(rows, -1) @ self.weighted).reshape(*in_use.shape, -1)
         totals, sizes = sums[:, :, :-1], sums[:, :, -1]
 
@@ -86,19 +92,20 @@ def cluster(
     starts = _seeds(points, weights, max(counts), restarts, np.random.default_rng(seed))
     centres = np.tile(points[starts.T], (1, len(counts), 1))
     # The total spread is fixed, so the run that explains most of it has the least inertia.
-    explained = np.zeros(len(run_counts))
+    explained = np.full(len(run_counts), -np.inf)
 
     step = _LloydStep(points, weights, in_use.size)
     moving = np.arange(len(run_counts))
-    for _ in range(MAX_ITERATIONS):
-        current = centres[:, moving]
+    while len(moving):
+        current, before = centres[:, moving], explained[moving]
         totals, sizes = step(current, in_use[:, moving])
         means = totals / np.maximum(sizes, 1)[:, :, None]
         centres[:, moving], explained[moving] = means, np.einsum("srj,srj->r", means, totals)
         shift = means - current
-        moving = moving[np.einsum("srj,srj->r", shift, shift) > SETTLED**2]
-        if not len(moving):
-            break
+        has_moved = np.einsum("srj,srj->r", shift, shift) > SETTLED**2
+        # Every real move gains something, so no run returns to a partition and the loop ends.
+        moving = moving[has_moved & (explained[moving] > before)]
 
-    best = np.arange(len(counts)) * restarts + explained.reshape(-1, restarts).argmax(axis=1)
+    per_point = explained.reshape(-1, restarts) / weights.sum()
+    best = np.arange(len(counts)) * restarts + _first_largest(per_point, axis=1)
     return np.stack([_assign(points, centres[:k, run]) for k, run in zip(counts, best)])

@@ -7,7 +7,6 @@ the empty days at zero. Since n days span at most n dimensions, any number of sl
 into one that is no wider than it has days.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.kernels.arrays import distinct_rows, flatten, nest, split, starts_of
 from ledgerloom.operators.categories import with_scalers
-from ledgerloom.operators.skew import position_block, spread
+from ledgerloom.operators.skew import spread
 
 SLABS_PER_TASK = 2048
-MERGED_SLABS_PER_TASK = 16
 
 _SLAB_COLUMNS = (
     "ledger_id bigint, first_day date, day_count int, slab_no bigint, unit double, "
@@ -65,37 +63,26 @@ def _merge_slabs(slabs: pa.Table) -> pa.Table:
     )
 
 
-def _category_slabs(matrix: DataFrame) -> DataFrame:
-    return with_scalers(matrix).select(
+def to_slabs(matrix: DataFrame, slabs_per_task: int = SLABS_PER_TASK) -> DataFrame:
+    """The matrix as one slab per block of categories, each merged in a task of its own.
+
+    A block has `slabs_per_task` categories, or the geometric mean of the ledger's categories and
+    days if that is more. Then all merged slabs of a ledger together are no wider than one block.
+    """
+    balanced = F.ceil(F.sqrt(F.col("category_count") * F.col("day_count")))
+    slab_no = F.col("category_no").cast("bigint") - 1
+    categories = with_scalers(matrix).select(
         "ledger_id",
         "first_day",
         "day_count",
-        (F.col("category_no").cast("bigint") - 1).alias("slab_no"),
+        slab_no.alias("slab_no"),
+        F.floor(slab_no / F.greatest(balanced, F.lit(slabs_per_task))).alias("parent"),
         (F.col("scale") * 100).alias("unit"),
         "offsets",
         "cents",
-        F.col("cents").alias("coordinates"),
     )
-
-
-def to_slabs(matrix: DataFrame, slabs_per_task: int = SLABS_PER_TASK) -> DataFrame:
-    """The matrix as slabs, few enough per ledger for one task.
-
-    Each category starts as a slab. Where a ledger has too many, they are merged in a tree. Its
-    depth takes one small query to find, and is nil unless some ledger is that wide.
-    """
-    slab_count = matrix.agg(F.max("category_count")).first()[0] or 0
-    if slab_count <= slabs_per_task:
-        return _category_slabs(matrix)
-
-    is_wide = F.col("category_count") > slabs_per_task
-    merged, fan_in = _category_slabs(matrix.where(is_wide)), slabs_per_task
-    while slab_count > fan_in:
-        children = merged.withColumn("parent", position_block("slab_no", fan_in))
-        groups = spread(children, "ledger_id", "parent").groupBy("ledger_id", "parent")
-        merged = groups.applyInArrow(_merge_slabs, _SLAB_COLUMNS)
-        slab_count, fan_in = math.ceil(slab_count / fan_in), MERGED_SLABS_PER_TASK
-    return _category_slabs(matrix.where(~is_wide)).unionByName(merged)
+    blocks = spread(categories, "ledger_id", "parent").withColumn("coordinates", F.col("cents"))
+    return blocks.groupBy("ledger_id", "parent").applyInArrow(_merge_slabs, _SLAB_COLUMNS)
 
 
 def from_slabs(slabs: pa.Table) -> DayVectors:

@@ -26,9 +26,13 @@ def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.describe_patterns(analysis(spark, folder, keep=["matrix"]).centres)
+
+
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger's day patterns, named from the cheapest to the dearest."""
-    return patterns.describe_patterns(analysis(spark, folder).centres).select(
+    return _profiles(spark, folder).select(
         "ledger_id",
         "cluster_no",
         "cluster_name",
@@ -42,7 +46,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """The pattern of each ledger's most recent day, with that pattern's largest category."""
-    profiles = patterns.describe_patterns(analysis(spark, folder).centres)
+    profiles = _profiles(spark, folder)
     return profiles.where(F.col("is_latest")).select(
         "ledger_id",
         F.col("latest_day").alias("day"),

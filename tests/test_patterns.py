@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.kernels import kmeans, silhouette
-from ledgerloom.operators import patterns
+from ledgerloom.operators import day_vectors, patterns
 from ledgerloom.vocabulary import PATTERN_NAMES
 from tests import brute_force
 from tests.builders import matrix_of
@@ -149,6 +149,22 @@ def test_merging_the_categories_of_a_wide_ledger_changes_nothing(spark):
     assert_same_rows(merged.toArrow(), whole.toArrow())
 
 
+def test_tied_days_cluster_alike_for_any_block_size_and_beside_any_ledger(spark):
+    tied = [
+        np.array([np.roll([100] * 3 + [0] * (size - 3), turn) for turn in range(size)]).repeat(n, 1)
+        for size, n in zip(range(7, 13), (1, 1, 4, 9, 1, 6))
+    ]
+    crowd = matrix_of(spark, *tied, np.random.default_rng(5).integers(1, 500, (5, 300)))
+
+    def labels(matrix, slabs_per_task):
+        found = patterns.partition_days(matrix, slabs_per_task=slabs_per_task)
+        return sorted(found.where("ledger_id < 6").select("ledger_id", "k", "labels").collect())
+
+    alone = labels(matrix_of(spark, *tied), 2048)
+    assert labels(crowd, 3) == labels(crowd, 50) == alone
+    assert day_vectors.to_slabs(crowd, 3).where("ledger_id = 6").count() == 8
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_no_cluster_is_left_empty_among_few_tied_points(seed):
     random = np.random.default_rng(seed)
