@@ -74,7 +74,7 @@ def category_matrix(histories: DataFrame, all_habitual_days: bool = False) -> Da
     category_no = F.row_number().over(Window.partitionBy("ledger_id").orderBy("category"))
     names = frequent.select("ledger_id", "category", category_no.alias("category_no"))
     layout = names.join(runs.hint("shuffle_hash"), "ledger_id")
-    return frequent.join(layout.hint("shuffle_hash"), ["ledger_id", "category"]).select(
+    return frequent.join(layout, ["ledger_id", "category"]).select(
         *layout.columns,
         F.transform("spends.day", lambda day: F.datediff(day, "first_day")).alias("offsets"),
         F.col("spends.amount").alias("amounts"),

@@ -137,7 +137,7 @@ def day_baskets(cells: DataFrame, clusters: DataFrame) -> DataFrame:
 
     basket = F.flatten(F.transform("entries", with_zeros_before))
     return (
-        cells.join(positions.hint("shuffle_hash"), ["ledger_id", "category"], "left")
+        cells.join(positions, ["ledger_id", "category"], "left")
         .groupBy("ledger_id", "day")
         .agg(entries.alias("entries"))
         .select("ledger_id", "day", basket.alias("basket"))
@@ -155,23 +155,21 @@ def nearest_patterns(baskets: DataFrame, clusters: DataFrame) -> DataFrame:
         return F.coalesce(F.get("basket", position), F.lit(0.0))
 
     gaps = F.transform("scales", lambda scale, n: ((spent(n) - F.col("centres")[n]) / scale) ** 2)
-    nearest_first = Window.partitionBy("ledger_id", "day").orderBy(
-        comparable(F.col("distance")), "row_no"
+    choice = F.struct(
+        comparable(F.col("distance")).alias("rank"),
+        F.col("row_no").alias("model_row_no"),
+        "cluster_id",
+        "cluster_name",
+        "distance",
     )
+    point = F.transform("scales", lambda scale, n: spent(n) / scale)
     return (
-        baskets.join(clusters.hint("shuffle_hash"), "ledger_id")
+        baskets.join(clusters, "ledger_id")
         .withColumn("distance", F.sqrt(array_sum(gaps)))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") == 1)
-        .select(
-            "ledger_id",
-            "day",
-            F.col("row_no").alias("model_row_no"),
-            "cluster_id",
-            "cluster_name",
-            "distance",
-            F.transform("scales", lambda scale, n: spent(n) / scale).alias("point"),
-        )
+        .groupBy("ledger_id", "day")
+        .agg(F.min(choice).alias("nearest"), F.any_value(point).alias("point"))
+        .select("ledger_id", "day", "nearest.*", "point")
+        .drop("rank")
     )
 
 
