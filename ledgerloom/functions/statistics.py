@@ -1,5 +1,7 @@
 """Small statistics as column expressions."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ def array_sum(values: Column) -> Column:
 
 
 def sorted_quantile(values: Column | str, level: float) -> Column:
-    """Linearly interpolated quantile of an ascending array, null for an empty one."""
-    position = level * (F.size(values) - 1)
+    """The exact, linearly interpolated quantile of ascending decimals; null without any."""
+    position = F.lit(Decimal(str(level))) * (F.size(values) - 1)
     lower = F.get(values, F.floor(position).cast("int"))
     upper = F.get(values, F.ceil(position).cast("int"))
-    return lower + (upper - lower) * (position - F.floor(position))
+    return lower + (upper - lower) * (position % 1)

@@ -68,25 +68,24 @@ def with_baselines(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     is_warming_up = day_idx < warm_up_days
     history_days = F.least((day_idx / WEEK).cast("int"), F.lit(weeks))
 
-    same_weekdays = F.array(*[F.lag("cents", WEEK * n).over(window) for n in range(1, weeks + 1)])
+    same_weekdays = F.array(*[F.lag("amount", WEEK * n).over(window) for n in range(1, weeks + 1)])
     # Only the warm-up needs all earlier days, so this list never outgrows the warm-up.
-    first_days = F.collect_list(F.when(is_warming_up, F.col("cents"))).over(_earlier_days())
+    first_days = F.collect_list(F.when(is_warming_up, F.col("amount"))).over(_earlier_days())
     history = F.when(is_warming_up, first_days).otherwise(F.slice(same_weekdays, 1, history_days))
-    baseline = F.when(day_idx >= least, sorted_quantile("history", settings.baseline_quantile))
-    in_money = F.col("baseline_cents") / 100
+    exact = F.when(day_idx >= least, sorted_quantile("history", settings.baseline_quantile))
+    baseline = F.col("exact_baseline").cast("double")
     return (
-        _with_cents(daily)
-        .withColumn("history", F.sort_array(history))
-        .withColumn("baseline_cents", baseline)
+        daily.withColumn("history", F.sort_array(history))
+        .withColumn("exact_baseline", exact)
         .withColumns(
             {
                 "history_days": history_days,
-                "baseline": in_money,
-                "weekday_baseline": F.when(~is_warming_up, in_money),
-                "is_low_raw": F.when(F.col("cents") < F.col("baseline_cents"), 1).otherwise(0),
+                "baseline": baseline,
+                "weekday_baseline": F.when(~is_warming_up, baseline),
+                "is_low_raw": F.when(F.col("amount") < F.col("exact_baseline"), 1).otherwise(0),
             }
         )
-        .drop("history", "baseline_cents")
+        .drop("history", "exact_baseline")
     )
 
 
@@ -129,7 +128,7 @@ def streak_status(streaks: DataFrame) -> DataFrame:
 
 def with_features(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add all nine predictors, with the baselines and flags behind the streak."""
-    streaks = with_low_spend_streaks(daily, settings)
+    streaks = with_low_spend_streaks(_with_cents(daily), settings)
     return with_calendar_features(with_lag_features(streaks), settings)
 
 

@@ -38,6 +38,11 @@ def test_a_purely_weekly_series_has_no_low_day_after_the_warm_up(spark):
     assert max(values(low, "day_idx")) < (28,)
 
 
+def test_one_cent_below_a_huge_baseline_is_low(spark):
+    days = daily_series(spark, ["900000000000000.02"] * 4 + ["900000000000000.01"])
+    assert values(features.with_baselines(days).where("is_low_raw = 1"), "day_idx") == [(4,)]
+
+
 def test_streaks_have_no_limit_and_stay_within_their_ledger(spark):
     falling = list(range(400, 0, -1))
     streaks = features.with_low_spend_streaks(daily_series(spark, falling, falling[:6]))
