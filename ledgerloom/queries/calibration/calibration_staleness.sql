@@ -5,15 +5,15 @@ WITH stamps AS (
 ), thresholds AS (
     SELECT ledger_id, value_num AS stored_threshold
     FROM stored_key_values
-    WHERE sheet = 'params' AND entry_name = '大額事件門檻(P95)'
+    WHERE sheet = 'params' AND entry_name = '大額事件門檻(P95)' AND value_num IS NOT NULL
 ), marked AS (
     SELECT ledger_id, calibrated_on, stored_threshold,
-           coalesce(synced_at::DATE > calibrated_on, true) AS is_new,
-           expenses.amount > stored_threshold AS is_above
+           coalesce(synced_at::DATE > calibrated_on, synced_at IS NOT NULL) AS is_new,
+           coalesce(expenses.amount, 0) > stored_threshold AS is_above
     FROM discretionary_expenses AS expenses
     JOIN ledger_rows USING (ledger_id, row_no)
-    LEFT JOIN stamps USING (ledger_id)
-    LEFT JOIN thresholds USING (ledger_id)
+    FULL JOIN stamps USING (ledger_id)
+    FULL JOIN thresholds USING (ledger_id)
 )
 SELECT ledger_id, calibrated_on, stored_threshold,
        (DATE '2025-07-03' - calibrated_on)::INT AS age_days,
