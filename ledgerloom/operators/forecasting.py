@@ -5,6 +5,8 @@ ridge model predicts each day from the actual days before it. The comparison thu
 asks whether daily features are worth more than a flat monthly budget.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,7 @@ from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import FEATURES, FORECASTERS
 
 TRAIN, TEST = "train", "test"
+PREDICTORS = tuple(FEATURES.values())
 
 # Coefficients that agree to this many decimals rank as equal.
 COEFFICIENT_DECIMALS = 6
@@ -85,9 +88,9 @@ def _scaler(feature_no: int) -> Column:
     )
 
 
-def _ridge_solver(settings: Settings):
+def _ridge_solver(settings: Settings, width: int):
     """A function that solves the penalized normal equations of a whole batch of folds at once."""
-    days, width, penalty = settings.train_days, len(FEATURES), settings.ridge_penalty
+    days, penalty = settings.train_days, settings.ridge_penalty
 
     @F.arrow_udf("array<double>")
     def solve_ridge(training: pa.Array, means: pa.Array, scales: pa.Array) -> pa.Array:
@@ -104,7 +107,9 @@ def _ridge_solver(settings: Settings):
     return solve_ridge
 
 
-def fit_folds(folds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_folds(
+    folds: DataFrame, settings: Settings = DEFAULTS, predictors: Sequence[str] = PREDICTORS
+) -> DataFrame:
     """Fit all three forecasters on the training days of every fold; one row per ledger and fold.
 
     Holds the flat forecasts `ewma` and `median`, the ridge model (`intercept`, and `scalers` and
@@ -112,7 +117,8 @@ def fit_folds(folds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     pruned from the plan, the Python step included.
     """
     target = F.col("cents") / 100
-    inputs = F.array(*[F.col(name).cast("double") for name in FEATURES.values()])
+    inputs = F.array(*[F.col(name).cast("double") for name in predictors])
+    solve_ridge = _ridge_solver(settings, len(predictors))
     test_day = F.when(~F.col("is_training"), F.struct("day", "amount", "inputs"))
     return (
         folds.withColumns(
@@ -127,13 +133,11 @@ def fit_folds(folds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             F.sum(_training(_ewma_weight(settings) * target)).alias("ewma"),
             (F.median(_training(F.col("cents"))) / 100).alias("median"),
             (F.avg(_training(F.col("cents"))) / 100).alias("intercept"),
-            F.array(*[_scaler(number) for number in range(len(FEATURES))]).alias("scalers"),
+            F.array(*[_scaler(number) for number in range(len(predictors))]).alias("scalers"),
             F.collect_list(_training(F.concat("inputs", F.array(target)))).alias("training"),
             F.collect_list(test_day).alias("test_days"),
         )
-        .withColumn(
-            "coefs", _ridge_solver(settings)(F.flatten("training"), "scalers.mean", "scalers.scale")
-        )
+        .withColumn("coefs", solve_ridge(F.flatten("training"), "scalers.mean", "scalers.scale"))
         .drop("training")
     )
 
@@ -155,12 +159,11 @@ def model_terms(models: DataFrame) -> DataFrame:
     )
 
 
-def predict_test_days(models: DataFrame) -> DataFrame:
+def predict_test_days(models: DataFrame, width: int = len(PREDICTORS)) -> DataFrame:
     """Every test day with its actual `amount` and the forecasts `ewma`, `median` and `ridge`."""
     inputs, coefs, scalers = F.col("inputs"), F.col("coefs"), F.col("scalers")
     effects = [
-        coefs[n] * (inputs[n] - scalers[n]["mean"]) / scalers[n]["scale"]
-        for n in range(len(FEATURES))
+        coefs[n] * (inputs[n] - scalers[n]["mean"]) / scalers[n]["scale"] for n in range(width)
     ]
     ridge = F.greatest(sum(effects, F.col("intercept")), F.lit(0.0))
     return models.select("*", F.inline("test_days")).select(
@@ -201,6 +204,26 @@ def backtest(predictions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def review_weekday_buckets(folds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per ledger with a fold: the ridge error as it is, and with one predictor for each weekday.
+
+    The seven take the place of the weekday number and the weekend flag. They are preferred only if
+    their error is lower as reported, to one decimal.
+    """
+    buckets = {f"is_weekday_{n}": (F.col("day_of_week") == n).cast("int") for n in range(7)}
+    others = [name for name in PREDICTORS if name not in ("day_of_week", "is_weekend")]
+
+    def errors(predictors: Sequence[str], name: str) -> DataFrame:
+        models = fit_folds(folds.withColumns(buckets), settings, predictors)
+        scores = backtest(predict_test_days(models, len(predictors)), settings)
+        return scores.select("ledger_id", "fold_count", F.col("mae_ridge").alias(name))
+
+    bucketed = errors([*buckets, *others], "bucket_mae").drop("fold_count")
+    is_better = round_half_even("bucket_mae", 1) < round_half_even("current_mae", 1)
+    both = errors(PREDICTORS, "current_mae").join(bucketed, "ledger_id")
+    return both.withColumn("prefer_buckets", is_better)
+
+
 def compare_models(scores: DataFrame, *keep: str) -> DataFrame:
     """Turn the `mae_<forecaster>` columns and `best_model` into one row per forecaster."""
     rows = [

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import features, forecasting
+from ledgerloom.operators import features, forecasting, sheets
 from ledgerloom.queries.inputs import analysis
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import DIAGNOSTIC_ROWS
 
 _FOLD = ("ledger_id", "fold")
 
@@ -62,6 +63,19 @@ def backtest_scores(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.compare_models(scores, "fold_count")
 
 
+def weekday_bucket_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether seven weekday predictors forecast a ledger better than the weekend split does."""
+    steps = analysis(spark, folder, keep=["day_totals"])
+    leads = sheets.weekend_leads(DIAGNOSTIC_ROWS.read(spark, folder))
+    return (
+        steps.day_totals.select("ledger_id")
+        .distinct()
+        .join(leads.select("ledger_id", F.col("is_low").alias("weekend_alert")), "ledger_id", "left")
+        .join(forecasting.review_weekday_buckets(steps.folds), "ledger_id", "left")
+        .fillna({"weekend_alert": False, "fold_count": 0, "prefer_buckets": False})
+    )
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """What drives each ledger's spending, by the coefficients of its latest ridge model."""
     latest = forecasting.last_fold(analysis(spark, folder).folds)

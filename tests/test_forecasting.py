@@ -59,3 +59,29 @@ def test_a_constant_series_has_no_coefficients_at_all(result):
     terms = result("ridge_coefficients").to_pandas().query(f"ledger_id == {CONSTANT}")
     assert terms.coef.abs().max() < 1e-9
     assert list(terms.query("feature == 'Rolling_Mean_7'").coef) == [0]
+
+
+def test_weekday_buckets_agree_with_a_plain_ridge_fit(result):
+    def error_with_buckets(days):
+        others = days.drop(columns=["ledger_id", "day", "idx", "amount", "day_of_week", "is_weekend"])
+        inputs = np.column_stack([np.eye(7)[days.day_of_week], others.astype(float)])
+        amounts, errors = days.amount.to_numpy(float), []
+        for start in range(0, len(days) - 119, 30):
+            train, test = slice(start, start + 90), slice(start + 90, start + 120)
+            scale = np.where(np.ptp(inputs[train], axis=0), inputs[train].std(axis=0), 1)
+            z, level = (inputs - inputs[train].mean(axis=0)) / scale, amounts[train].mean()
+            gram = z[train].T @ z[train] + np.eye(14)
+            coefs = np.linalg.solve(gram, z[train].T @ (amounts[train] - level))
+            errors += list(abs(np.maximum(z[test] @ coefs + level, 0) - amounts[test]))
+        return np.mean(errors)
+
+    table = result("feature_table").to_pandas().sort_values("idx")
+    ridge = {s["ledger_id"]: s for s in result("backtest_scores").to_pylist() if s["model_no"] == 3}
+    alerted = set(result("weekend_lead_alert").to_pandas().query("is_low").ledger_id)
+    review = result("weekday_bucket_review").to_pylist()
+    assert len(review) == len(ridge) and {row["prefer_buckets"] for row in review} == {True, False}
+    for ledger_id, alert, folds, current, bucketed, is_preferred in map(dict.values, review):
+        expected = error_with_buckets(table[table.ledger_id == ledger_id]) if folds else None
+        assert (alert, folds) == (ledger_id in alerted, ridge[ledger_id]["fold_count"])
+        assert (current, bucketed) == pytest.approx((ridge[ledger_id]["mae"], expected), abs=1e-6)
+        assert is_preferred == (folds > 0 and round(bucketed, 1) < round(current, 1))
