@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import elapsed_days
 from ledgerloom.kernels import pareto
 from ledgerloom.kernels.arrays import flatten, split
+from ledgerloom.operators.quantiles import multiplicity
 from ledgerloom.operators.skew import spread
 
 DAYS_PER_MONTH = 30
@@ -17,12 +18,13 @@ DAYS_PER_MONTH = 30
 BIN_WIDTH = 1e-4
 
 
-def event_rates(expenses: DataFrame, thresholds: DataFrame) -> DataFrame:
+def event_rates(times: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Large events per month over the span of each ledger's expenses, taken as a month at least.
 
-    `span_days` and `monthly_rate` are null for a ledger without any dated expense.
+    `times` holds the `ts` of at least the first and last expense. `span_days` and `monthly_rate`
+    are null for a ledger without any dated expense.
     """
-    spans = expenses.groupBy("ledger_id").agg(
+    spans = times.groupBy("ledger_id").agg(
         elapsed_days(F.min("ts"), F.max("ts")).alias("span_days")
     )
     rate = F.col("event_count") * DAYS_PER_MONTH / F.greatest("span_days", F.lit(DAYS_PER_MONTH))
@@ -41,13 +43,13 @@ def _pooled_excesses(events: DataFrame) -> DataFrame:
     where the likelihood is most sensitive. The maximum has a bin of its own (the null one), and in
     an ordinary ledger so has nearly every other amount.
     """
-    excess = F.col("amount") - F.col("threshold")
+    excess, copies = F.col("amount") - F.col("threshold"), multiplicity(events)
     log_odds = F.log(excess) - F.log(F.col("max_amount") - F.col("amount"))
     ledger = ["ledger_id", "threshold", "max_excess"]
     bins = (
         events.withColumn("max_excess", (F.col("max_amount") - F.col("threshold")).cast("double"))
         .groupBy(*ledger, F.floor(log_odds / BIN_WIDTH).alias("bin"))
-        .agg(F.count("*").alias("n"), F.sum(excess).alias("total"))
+        .agg(F.sum(copies).alias("n"), F.sum(excess * copies).alias("total"))
     )
     relative = F.least(F.col("total") / (F.col("n") * F.col("max_excess")), F.lit(1.0))
     return (

@@ -81,8 +81,14 @@ def metric_sheets(metric_rows: DataFrame, metrics: DataFrame, as_of: datetime) -
     fresh = metrics.select("ledger_id", F.inline(F.array(*rows))).withColumns(
         {"updated_at": F.lit(f"{as_of:%Y-%m-%d %H:%M:%S}"), "is_new": F.lit(True)}
     )
+    return replace_metrics(metric_rows, fresh)
+
+
+def replace_metrics(metric_rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The metric sheets in which `fresh` rows replace all that calibration owns of their ledger."""
     is_owned = F.col("row_no").between(FIRST_METRIC_ROW, LAST_METRIC_ROW)
-    not_calibrated = metric_rows.where(is_owned).join(metrics, "ledger_id", "left_anti")
+    calibrated = fresh.where(F.col("row_no") == FIRST_METRIC_ROW)
+    not_calibrated = metric_rows.where(is_owned).join(calibrated, "ledger_id", "left_anti")
     kept = metric_rows.where(~is_owned).unionByName(not_calibrated)
     return fresh.unionByName(kept.withColumn("is_new", F.lit(False)))
 

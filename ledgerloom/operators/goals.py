@@ -14,6 +14,7 @@ from ledgerloom.operators import monthly
 from ledgerloom.operators.series import fill_gaps
 from ledgerloom.operators.sheets import metric_texts
 from ledgerloom.operators.skew import join_ledger_facts, position_block
+from ledgerloom.operators.spending import is_discretionary
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import BALANCE_GOAL, CATEGORY_GOAL, EVENT_GOAL, EXPENSE, INCOME, METRICS
 
@@ -73,13 +74,13 @@ def category_goals(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _lot(settings: Settings) -> Column:
-    """A goal's ticket in the draw: uniform, and fixed by nothing but the seed and its position."""
-    ticket = F.xxhash64(F.lit(settings.seed).cast("bigint"), "ledger_id", "goal_no")
+    """A goal's ticket in the draw: uniform, and fixed by the seed, its month and its position."""
+    ticket = F.xxhash64(F.lit(settings.seed).cast("bigint"), "ledger_id", "goal_month", "goal_no")
     return F.struct(ticket.alias("ticket"), "goal_no")
 
 
-def _draw_place(settings: Settings) -> Column:
-    return F.row_number().over(Window.partitionBy("ledger_id").orderBy(_lot(settings)))
+def _draw_place(settings: Settings, *within: str) -> Column:
+    return F.row_number().over(Window.partitionBy("ledger_id", *within).orderBy(_lot(settings)))
 
 
 def draw_displayed(goals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -165,11 +166,21 @@ def replace_goals(old: DataFrame, new: DataFrame) -> DataFrame:
     return new.unionByName(kept, allowMissingColumns=True)
 
 
-def goal_measures(entries: DataFrame, month: date) -> DataFrame:
-    """Sum up a table or stream of split live entries, from `month` on, into what goals measure.
+def not_yet_received(written: DataFrame, given: DataFrame) -> DataFrame:
+    """The goals that a close has set, for the ledgers whose own table has none that recent."""
+    received = given.groupBy("ledger_id").agg(F.max("created_at").alias("newest"))
+    is_newer = F.coalesce(F.col("created_at") > F.col("newest"), F.lit(True))
+    new = written.where(F.col("is_displayed").isNotNull())
+    return new.join(received, "ledger_id", "left").where(is_newer).drop("newest")
+
+
+def goal_measures(
+    entries: DataFrame, stored_thresholds: DataFrame, month: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Sum up cleaned live entries, from `month` on, into what goals measure.
 
     Gives a `progress_value` per ledger, `goal_type` and `goal_category`, the latter being empty
-    except for category goals.
+    except for category goals. A threshold meets only the counts of its ledger's distinct amounts.
     """
 
     def measure(goal_type: str, category: Column, value: Column) -> Column:
@@ -185,12 +196,16 @@ def goal_measures(entries: DataFrame, month: date) -> DataFrame:
     measures = F.array(
         measure(BALANCE_GOAL, F.lit(""), signed),
         measure(CATEGORY_GOAL, F.col("category"), F.when(kind == EXPENSE, amount)),
-        measure(EVENT_GOAL, F.lit(""), F.when(F.col("is_large"), one)),
+        measure(EVENT_GOAL, F.lit(""), F.when(is_discretionary(settings), one)),
     )
     return (
         entries.where(F.col("entry_date") >= F.lit(month))
-        .select("ledger_id", F.inline(measures))
+        .select("ledger_id", amount, F.inline(measures))
         .where(F.col("value").isNotNull())
+        .groupBy(*MEASURE_KEYS, F.when(F.col("goal_type") == EVENT_GOAL, amount).alias("amount"))
+        .agg(F.sum("value").alias("value"))
+        .join(stored_thresholds, "ledger_id", "left")
+        .where(amount.isNull() | (amount > F.col("threshold")))
         .groupBy(*MEASURE_KEYS)
         .agg(F.sum("value").cast(TOTAL).alias("progress_value"))
     )
@@ -226,16 +241,55 @@ def goal_progress(
     )
 
 
-def attainment_history(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The balance and category goals that each past month would have had, and if it met them."""
-    spent = {f"spent_{number}": name for number, name in enumerate(settings.goal_categories)}
+def _spent_columns(settings: Settings) -> dict[str, str]:
+    return {f"spent_{number}": name for number, name in enumerate(settings.goal_categories)}
+
+
+def _measured_months(transactions: DataFrame, settings: Settings) -> DataFrame:
+    """Every month from a ledger's first to its last, with its balance and `_spent_columns`."""
+    spent = _spent_columns(settings)
     sums = [
         total_where((F.col("txn_type") == EXPENSE) & (F.col("category") == name)).alias(column)
         for column, name in spent.items()
     ]
-    measured = ["balance", *spent]
     months = monthly.dated_by_month(transactions, [], *monthly.balance_columns(), *sums)
-    months = fill_gaps(months, "month_start", "month", dict.fromkeys(measured, F.lit(0)))
+    return fill_gaps(months, "month_start", "month", dict.fromkeys(["balance", *spent], F.lit(0)))
+
+
+def goal_rotation(
+    transactions: DataFrame, metric_rows: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The goals that closing each month would set for the next, each month with its own draw.
+
+    The rules, numbers and lots are those of `new_goals`; the event goal uses the stored rate.
+    """
+
+    def goal(kind: str, category: str, target: Column) -> Column:
+        fields = {"goal_type": F.lit(kind), "category": F.lit(category), "target_value": target}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    candidates = F.array(
+        goal(BALANCE_GOAL, "", _balance_target(F.col("balance"), settings)),
+        goal(EVENT_GOAL, "", F.col("target_value").cast(TOTAL)),
+        *[
+            goal(CATEGORY_GOAL, name, _category_target(F.col(column), settings))
+            for column, name in _spent_columns(settings).items()
+        ],
+    )
+    goals = F.filter(candidates, lambda candidate: candidate["target_value"].isNotNull())
+    return (
+        _measured_months(transactions, settings)
+        .join(event_count_goals(metric_rows), "ledger_id", "left")
+        .select("ledger_id", F.add_months("month_start", 1).alias("goal_month"), F.posexplode(goals))
+        .withColumn("goal_no", F.col("pos").cast("bigint") + 1)
+        .select("ledger_id", "goal_month", "goal_no", "col.*")
+        .withColumn("is_displayed", _draw_place(settings, "goal_month") <= settings.goals_displayed)
+    )
+
+
+def attainment_history(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The balance and category goals that each past month would have had, and if it met them."""
+    spent, months = _spent_columns(settings), _measured_months(transactions, settings)
     in_order = Window.partitionBy("ledger_id").orderBy("month_start")
 
     def goal(kind: str, category: str, rule, column: str) -> Column:
@@ -254,7 +308,7 @@ def attainment_history(transactions: DataFrame, settings: Settings = DEFAULTS) -
     is_floor = F.col("goal_type") == BALANCE_GOAL
     is_met = F.when(is_floor, actual >= target).otherwise(actual <= target)
     return (
-        months.withColumn("before", F.lag(F.struct(*measured)).over(in_order))
+        months.withColumn("before", F.lag(F.struct("balance", *spent)).over(in_order))
         .where(F.col("before").isNotNull())
         .select("ledger_id", F.col("month_start").alias("goal_month"), F.inline(goals))
         .where(target.isNotNull())

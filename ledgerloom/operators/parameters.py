@@ -1,14 +1,16 @@
 """Smoothed parameters. A fresh estimate only nudges the stored one, which damps an odd month."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom import vocabulary
 from ledgerloom.functions import dates
 from ledgerloom.functions.numeric import EXACT_NUMBER, plain_text
 from ledgerloom.functions.parsing import parse_exact_number
+from ledgerloom.functions.text import or_empty
 from ledgerloom.operators import quantiles
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import CALIBRATED_ON_PARAM
@@ -16,6 +18,16 @@ from ledgerloom.vocabulary import CALIBRATED_ON_PARAM
 PARAM_DECIMALS = 1
 NEW_PARAM_DESCRIPTION = "Maintained by the calibration job."
 
+# The estimates that become parameters, in the order in which missing ones are appended.
+PARAMETERS = {
+    "threshold": vocabulary.THRESHOLD_PARAM,
+    "level": vocabulary.LEVEL_PARAM,
+    "drift": vocabulary.DRIFT_PARAM,
+    "fold_change": vocabulary.WEEKDAY_RATIO_PARAM,
+}
+# Beside a value that a run wrote: what the owner's sheet said there. Null in the owner's own rows.
+SOURCE_VALUE = "source_value"
+
 _SMOOTHED = f"decimal(18,{PARAM_DECIMALS})"
 
 
@@ -43,21 +55,11 @@ def _updates(estimates: DataFrame, names: Mapping[str, str], calibrated_on: date
     )
 
 
-def upsert_parameters(
-    param_rows: DataFrame,
-    estimates: DataFrame,
-    names: Mapping[str, str],
-    calibrated_on: date,
-    settings: Settings = DEFAULTS,
+def _write_updates(
+    param_rows: DataFrame, updates: DataFrame, names: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Blend fresh estimates into the parameter sheets and stamp them with the calibration date.
-
-    `estimates` has one row per calibrated ledger, and `names` maps its columns to parameter names.
-    A null estimate changes nothing. The last row with the exact name is `updated`, a missing name
-    is `inserted` below the sheet, and every other row is `kept`, as the column `action` says.
-    """
-    written = [*names.values(), CALIBRATED_ON_PARAM]
-    last_rows = [F.max(F.when(F.col("param_name") == name, F.col("row_no"))) for name in written]
+    """Put each update into the last row with its name, `names[seq]`, or else below the sheet."""
+    last_rows = [F.max(F.when(F.col("param_name") == name, F.col("row_no"))) for name in names]
     layouts = param_rows.groupBy("ledger_id").agg(
         F.max("row_no").alias("sheet_end"), F.array(*last_rows).alias("last_rows")
     )
@@ -65,29 +67,78 @@ def upsert_parameters(
     existing_row = F.col("last_rows")[F.col("seq")]
     in_order = Window.partitionBy("ledger_id").orderBy("seq")
     new_row = F.coalesce("sheet_end", F.lit(0)) + F.count_if(existing_row.isNull()).over(in_order)
-    placed = (
-        _updates(estimates, names, calibrated_on)
-        .join(layouts, "ledger_id", "left")
-        .withColumn("row_no", F.coalesce(existing_row, new_row))
+    placed = updates.join(layouts, "ledger_id", "left").withColumn(
+        "row_no", F.coalesce(existing_row, new_row)
     )
 
     is_kept, is_inserted = F.col("name").isNull(), F.col("is_stored").isNull()
     blended = blend(F.col("fresh"), parse_exact_number("param_value"), settings)
     new_value = F.coalesce("text", plain_text(blended, PARAM_DECIMALS))
-    description = F.when(is_inserted, NEW_PARAM_DESCRIPTION).otherwise(F.col("description"))
-    action = F.when(is_kept, "kept").when(is_inserted, "inserted").otherwise("updated")
+    cells = {
+        "param_name": F.coalesce("name", "param_name"),
+        "param_value": F.when(is_kept, F.col("param_value")).otherwise(new_value),
+        "description": F.when(is_inserted, NEW_PARAM_DESCRIPTION).otherwise(F.col("description")),
+        "action": F.when(is_kept, "kept").when(is_inserted, "inserted").otherwise("updated"),
+    }
+    if SOURCE_VALUE in param_rows.columns:
+        cells[SOURCE_VALUE] = F.coalesce(SOURCE_VALUE, F.when(~is_kept, or_empty("param_value")))
     return (
         param_rows.withColumn("is_stored", F.lit(True))
         .join(placed, ["ledger_id", "row_no"], "full")
-        .select(
-            "ledger_id",
-            "row_no",
-            F.coalesce("name", "param_name").alias("param_name"),
-            F.when(is_kept, F.col("param_value")).otherwise(new_value).alias("param_value"),
-            description.alias("description"),
-            action.alias("action"),
-        )
+        .select("ledger_id", "row_no", *[cell.alias(name) for name, cell in cells.items()])
+    )
+
+
+def upsert_parameters(
+    param_rows: DataFrame,
+    estimates: DataFrame,
+    names: Mapping[str, str],
+    calibrated_on: date,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Blend fresh estimates into the parameter sheets and stamp them with the calibration date.
+
+    `estimates` has one row per calibrated ledger, and `names` maps its columns to parameter names.
+    A null estimate changes nothing. The last row with the exact name is `updated`, a missing name
+    is `inserted` below the sheet, and every other row is `kept`, as the column `action` says.
+    """
+    updates = _updates(estimates, names, calibrated_on)
+    return _write_updates(param_rows, updates, [*names.values(), CALIBRATED_ON_PARAM], settings)
+
+
+def with_values(param_rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The sheets with maintained parameters set to their `param_value` in `values`, unblended."""
+    names = [*PARAMETERS.values(), CALIBRATED_ON_PARAM]
+    updates = values.select(
+        "ledger_id",
+        (F.array_position(F.lit(names), F.col("param_name")) - 1).alias("seq"),
+        F.col("param_name").alias("name"),
+        F.lit(None).cast(EXACT_NUMBER).alias("fresh"),
+        F.col("param_value").alias("text"),
     )
+    return _write_updates(param_rows, updates, names).drop("action")
+
+
+def carry_forward(param_rows: DataFrame, written: DataFrame) -> DataFrame:
+    """The owners' sheets with those values laid over them that runs have `written` since.
+
+    A sheet that bears the last run's date has received its results and counts as it stands. On any
+    other, a cell that the owner has changed since that run wins over the run's value.
+    """
+    name, typed = F.col("param_name"), or_empty("typed")
+    cells = (
+        param_rows.where(name.isin(*PARAMETERS.values(), CALIBRATED_ON_PARAM))
+        .groupBy("ledger_id", name)
+        .agg(F.max_by("param_value", "row_no").alias("typed"))
+    )
+    has_stamp = F.bool_or((name == CALIBRATED_ON_PARAM) & (typed == F.col("param_value")))
+    carried = (
+        written.where(F.col(SOURCE_VALUE).isNotNull())
+        .join(cells, ["ledger_id", "param_name"], "left")
+        .withColumn("is_received", has_stamp.over(Window.partitionBy("ledger_id")))
+        .where(~F.col("is_received") & (typed == F.col(SOURCE_VALUE)))
+    )
+    return with_values(param_rows, carried)
 
 
 def replay_thresholds(
@@ -118,9 +169,8 @@ def replay_thresholds(
         )
     )
     bands = quantiles.locate_bands(histogram, run, settings.event_quantile)
-    candidates = counts.join(bands.hint("shuffle_hash"), ["ledger_id", "band"]).where(
-        F.col("first_run") <= F.col("run_date")
-    )
+    is_seen = F.col("first_run") <= F.col("run_date")
+    candidates = counts.join(bands, ["ledger_id", "band"]).where(is_seen)
     so_far = F.collect_list("quantile").over(Window.partitionBy("ledger_id").orderBy("run_date"))
     smoothed = F.aggregate(
         "so_far", F.lit(None).cast(_SMOOTHED), lambda stored, fresh: blend(fresh, stored, settings)

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.skew import magnitude_band, total_before
 
 
+def multiplicity(rows: DataFrame) -> Column:
+    """How many expenses a row stands for: its `n` if equal ones have been counted, else one."""
+    return F.col("n") if "n" in rows.columns else F.lit(1)
+
+
 def amount_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often (`n`) each `amount` occurs per key, with the `band` that it falls in."""
-    counts = rows.groupBy(*keys, "amount").agg(F.count("*").alias("n"))
+    counts = rows.groupBy(*keys, "amount").agg(F.sum(multiplicity(rows)).alias("n"))
     return counts.withColumn("band", magnitude_band(F.col("amount")))
 
 

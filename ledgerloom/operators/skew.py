@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.session import is_single_machine
+from ledgerloom.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 2**16
 MAX_COPIES = 2**16
 BANDS_PER_DOUBLING = 4
-STREAM_SALTS = 16
+BROADCAST_LIMIT_SETTING = "spark.ledgerloom.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
+_SHARE_BYTES = 24
 
 
 def position_block(position: str = "row_no", size: int = ROWS_PER_BLOCK) -> Column:
@@ -35,6 +39,45 @@ def total_before(weight: Column | str, keys: Sequence[str], order: Column | str)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
+def fits_broadcast(stored: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure a stored table against the limit in the setting `spark.ledgerloom.broadcastBytes`."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small enough; else its joins shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored, row_bytes) else stored
+
+
+def _hashed_block(block: Column | None) -> Column:
+    """Hashing bounds the copies of a ledger's facts, however many blocks its rows lie in."""
+    return F.hash(position_block() if block is None else block).bitwiseAND(MAX_COPIES - 1)
+
+
+def in_blocks(rows: DataFrame, *columns: str, block: Column | None = None) -> DataFrame:
+    """Shuffle the columns by `ledger_id` and `block`, once for all branches of a plan.
+
+    Spark shares a shuffle only between branches that need exactly the same rows and columns of it.
+    So the columns travel packed, where no branch can prune or filter them.
+    """
+    packed = F.array(F.struct(*columns)).alias("packed")
+    return (
+        rows.where(F.col("ledger_id").isNotNull())
+        .select("ledger_id", _hashed_block(block).alias("block"), packed)
+        .repartition("ledger_id", "block")
+        .select("ledger_id", "block", F.inline_outer("packed"))
+    )
+
+
+def join_block_facts(
+    blocked: DataFrame, facts: DataFrame, how: str = "inner", blocks_of: DataFrame | None = None
+) -> DataFrame:
+    """Like `join_ledger_facts` for rows that have their `block`, as those of `in_blocks` do."""
+    blocks = (blocked if blocks_of is None else blocks_of).select("ledger_id", "block").distinct()
+    return blocked.join(blocks.join(facts, "ledger_id"), ["ledger_id", "block"], how).drop("block")
+
+
 def join_ledger_facts(
     rows: DataFrame,
     facts: DataFrame,
@@ -51,25 +94,33 @@ def join_ledger_facts(
     `block` defaults to the block of `row_no`. `blocks_of` may name a superset of `rows` whose
     blocks are cheaper to list.
     """
-    # Hashing bounds the copies of a ledger's facts, however many blocks its rows lie in.
-    block = F.pmod(F.hash(position_block() if block is None else block), F.lit(MAX_COPIES))
-    listed = rows if blocks_of is None else blocks_of
-    blocks = listed.select("ledger_id", block.alias("block")).distinct()
-    copies = blocks.join(facts.hint("shuffle_hash"), "ledger_id")
-    return (
-        rows.withColumn("block", block)
-        .join(copies.hint("shuffle_hash"), ["ledger_id", "block"], how)
-        .drop("block")
-    )
+    block = _hashed_block(block)
+    listed = (rows if blocks_of is None else blocks_of).withColumn("block", block)
+    return join_block_facts(rows.withColumn("block", block), facts, how, listed)
 
 
-def join_ledger_facts_salted(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Like `join_ledger_facts` for a stream, whose blocks cannot be listed in advance."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
+def join_ledger_facts_salted(
+    rows: DataFrame, facts: DataFrame, rows_per_salt: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Left-join `facts` to a batch of rows that have no positions to make blocks of.
+
+    Each ledger gets as many salts as its share of the batch needs, so an ordinary one gets one. The
+    facts of the ledgers that a small batch does not touch are never shuffled.
+    """
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("salts")
+    shares = materialize(rows.groupBy("ledger_id").agg(salts))
+    salted = shares.where(F.col("salts") > 1)
+    if fits_broadcast(shares, _SHARE_BYTES):
+        shares, salted = F.broadcast(shares), F.broadcast(salted)
+    else:
+        salted = broadcast_if_small(salted, _SHARE_BYTES)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    copies = facts.join(shares, "ledger_id").withColumn("salt", every_salt).drop("salts")
     return (
-        rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
-        .join(facts.withColumn("salt", salts).hint("merge"), ["ledger_id", "salt"], how)
-        .drop("salt")
+        rows.join(salted, "ledger_id", "left")
+        .withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.coalesce("salts", F.lit(1))))
+        .join(copies, ["ledger_id", "salt"], "left")
+        .drop("salt", "salts")
     )
 
 

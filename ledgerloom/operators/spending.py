@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import TOTAL, total_where
 from ledgerloom.operators import quantiles
 from ledgerloom.operators.series import fill_gaps
-from ledgerloom.operators.skew import join_ledger_facts, join_ledger_facts_salted, spread
+from ledgerloom.operators.skew import (
+    join_block_facts,
+    join_ledger_facts,
+    join_ledger_facts_salted,
+    spread,
+)
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import EXPENSE
 
@@ -69,35 +74,27 @@ def count_events(
     )
 
 
-def split_large_events(
-    expenses: DataFrame, thresholds: DataFrame, blocks_of: DataFrame | None = None
-) -> DataFrame:
-    """Add `is_large`, and the ledger's `threshold` and `max_amount`, to every expense.
+def split_large_events(blocked: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add `is_large`, and the ledger's `threshold` and `max_amount`, to expenses `in_blocks`.
 
-    An expense that ties with the threshold is habitual.
+    An expense that ties with the threshold is habitual. If the thresholds come from the same
+    blocks, the whole plan reads and parses its input once.
     """
     limits = thresholds.select("ledger_id", "threshold", "max_amount", "habitual_limit")
     return (
-        join_ledger_facts(expenses, limits, blocks_of=blocks_of)
+        join_block_facts(blocked, limits)
         .withColumn("is_large", F.col("amount") > F.col("habitual_limit"))
         .drop("habitual_limit")
     )
 
 
-def split_live_entries(
-    entries: DataFrame, stored_thresholds: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Add the stored `threshold` and `is_large` to a table or stream of cleaned live entries.
+def split_live_expenses(expenses: DataFrame, stored_thresholds: DataFrame) -> DataFrame:
+    """Add the stored `threshold` and `is_large` to a batch of discretionary live entries.
 
-    Only discretionary expenses can be large, and none is in a ledger without a threshold.
+    None is large in a ledger without a threshold.
     """
-    if entries.isStreaming:
-        joined = join_ledger_facts_salted(entries, stored_thresholds, "left")
-    else:
-        logging_hour = F.unix_date(F.to_date("logged_at")) * 24 + F.hour("logged_at")
-        joined = join_ledger_facts(entries, stored_thresholds, "left", block=logging_hour)
-    is_above = F.coalesce(F.col("amount") > F.col("threshold"), F.lit(False))
-    return joined.withColumn("is_large", is_discretionary(settings) & is_above)
+    is_large = F.coalesce(F.col("amount") > F.col("threshold"), F.lit(False))
+    return join_ledger_facts_salted(expenses, stored_thresholds).withColumn("is_large", is_large)
 
 
 def live_day_totals(split_entries: DataFrame) -> DataFrame:
@@ -111,11 +108,15 @@ def live_day_totals(split_entries: DataFrame) -> DataFrame:
     )
 
 
-def day_totals(habitual: DataFrame) -> DataFrame:
-    """`amount` and `txn_count` per ledger and day that has a habitual expense."""
+def day_totals(habitual: DataFrame, dated_count: str | None = None) -> DataFrame:
+    """`amount` and `txn_count` per ledger and day that has a habitual expense.
+
+    If the rows are sums already, `dated_count` names their numbers of dated expenses.
+    """
+    count = F.sum(dated_count) if dated_count else F.count("day")
     return (
         habitual.groupBy("ledger_id", "day")
-        .agg(F.sum("amount").cast(TOTAL).alias("amount"), F.count("day").alias("txn_count"))
+        .agg(F.sum("amount").cast(TOTAL).alias("amount"), count.alias("txn_count"))
         # Drops the undated group. A test on `day` would be pushed down and parse each date twice.
         .where(F.col("txn_count") > 0)
     )

@@ -12,6 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numeric import TOTAL
 from ledgerloom.operators import (
     categories,
     correlations,
@@ -22,6 +23,7 @@ from ledgerloom.operators import (
     spending,
     trend,
 )
+from ledgerloom.operators.skew import in_blocks
 from ledgerloom.plans.stages import Stages, stage
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -29,6 +31,7 @@ from ledgerloom.settings import DEFAULTS, Settings
 class Analysis(Stages):
     """Every analysis of a table of typed transactions, each as a property.
 
+    Each of the three branches reads the transactions once, and only the columns that it needs.
     `histories` is always kept, because laying out the category matrix reads it twice.
     """
 
@@ -54,21 +57,30 @@ class Analysis(Stages):
         """Each ledger's line between habitual expenses and large events."""
         return spending.event_thresholds(self.expenses, self.settings)
 
+    def split(self, *columns: str) -> DataFrame:
+        """The `amount` and given columns of the expenses, each marked as large or not."""
+        blocked = in_blocks(self.expenses, "amount", *columns)
+        thresholds = spending.event_thresholds(blocked, self.settings)
+        return spending.split_large_events(blocked, thresholds)
+
+    def habitual(self, *columns: str) -> DataFrame:
+        """The `amount` and given columns of the expenses that are not large."""
+        return self.split(*columns).where(~F.col("is_large"))
+
     @stage
-    def split(self) -> DataFrame:
-        """The expenses, each marked as large or not."""
-        expenses = self.expenses.select("ledger_id", "row_no", "ts", "day", "category", "amount")
-        return spending.split_large_events(expenses, self.thresholds, blocks_of=self.transactions)
+    def large_events(self) -> DataFrame:
+        """The amounts of the large expenses."""
+        return self.split().where(F.col("is_large"))
 
     @stage
-    def habitual(self) -> DataFrame:
-        """The expenses that are not large."""
-        return self.split.where(~F.col("is_large")).select("ledger_id", "day", "category", "amount")
+    def event_rates(self) -> DataFrame:
+        """Each ledger's large events per month."""
+        return events.event_rates(self.expenses, self.thresholds)
 
     @stage
     def tails(self) -> DataFrame:
         """The distribution fitted to each ledger's large events."""
-        return events.fit_tails(self.split.where(F.col("is_large")))
+        return events.fit_tails(self.large_events)
 
     @stage
     def event_sizes(self) -> DataFrame:
@@ -78,7 +90,7 @@ class Analysis(Stages):
     @stage
     def day_totals(self) -> DataFrame:
         """Habitual spending on the days that have any."""
-        return spending.day_totals(self.habitual)
+        return spending.day_totals(self.habitual("day"))
 
     @stage
     def daily(self) -> DataFrame:
@@ -128,7 +140,7 @@ class Analysis(Stages):
     @stage
     def cells(self) -> DataFrame:
         """Habitual spending per category and day."""
-        return categories.category_days(self.habitual)
+        return categories.category_days(self.habitual("day", "category"))
 
     @stage
     def histories(self) -> DataFrame:
@@ -170,3 +182,74 @@ class Analysis(Stages):
     def centres(self) -> DataFrame:
         """Mean spending per day pattern and category."""
         return patterns.pattern_centres(self.matrix, self.best_partitions)
+
+
+class SharedAnalysis(Analysis):
+    """The analyses for a job that follows several branches, which then share one `digest`."""
+
+    def __init__(
+        self, transactions: DataFrame, settings: Settings = DEFAULTS, keep: Collection[str] = ()
+    ) -> None:
+        super().__init__(transactions, settings, {"digest", *keep})
+
+    @stage
+    def digest(self) -> DataFrame:
+        """All that the branches need of the expenses, from one pass over them.
+
+        It holds habitual sums per category and day, large events counted per amount, and, where
+        `is_large` is null, the thresholds. More expenses on the same days add no rows to it.
+        """
+        blocked = in_blocks(self.expenses, "amount", "ts", "category")
+        thresholds = spending.event_thresholds(blocked, self.settings)
+        is_large = F.col("is_large")
+        return (
+            spending.split_large_events(blocked, thresholds)
+            .groupBy(
+                "ledger_id",
+                is_large,
+                F.when(~is_large, F.col("category")).alias("category"),
+                F.when(~is_large, F.to_date("ts")).alias("day"),
+                F.when(is_large, F.col("amount")).alias("event_amount"),
+                *[F.when(is_large, F.col(name)).alias(name) for name in ("threshold", "max_amount")],
+            )
+            .agg(
+                F.sum("amount").cast(TOTAL).alias("amount"),
+                F.count("*").alias("txn_count"),
+                F.count("ts").alias("dated_count"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+            )
+            .unionByName(thresholds, allowMissingColumns=True)
+        )
+
+    @stage
+    def thresholds(self) -> DataFrame:
+        """Each ledger's line between habitual expenses and large events."""
+        return self.digest.where(F.col("is_large").isNull()).select(
+            "ledger_id", "expense_count", "threshold", "habitual_limit", "event_count", "max_amount"
+        )
+
+    @stage
+    def large_events(self) -> DataFrame:
+        """The amounts of the large expenses, with their number `n`."""
+        amount, n = F.col("event_amount").alias("amount"), F.col("txn_count").alias("n")
+        large = self.digest.where(F.col("is_large"))
+        return large.select("ledger_id", amount, n, "threshold", "max_amount")
+
+    @stage
+    def event_rates(self) -> DataFrame:
+        """Each ledger's large events per month."""
+        ends = F.explode(F.array("first_ts", "last_ts")).alias("ts")
+        return events.event_rates(self.digest.select("ledger_id", ends), self.thresholds)
+
+    @stage
+    def cells(self) -> DataFrame:
+        """Habitual spending per category and day."""
+        return self.digest.where(~F.col("is_large")).select(
+            "ledger_id", "category", "day", "amount", "txn_count", "dated_count"
+        )
+
+    @stage
+    def day_totals(self) -> DataFrame:
+        """Habitual spending on the days that have any."""
+        return spending.day_totals(self.cells, "dated_count")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import vocabulary
 from ledgerloom.functions import dates
-from ledgerloom.operators import exports, goals, monthly, sheets, stored_model, trend
-from ledgerloom.plans import calibration
+from ledgerloom.operators import goals, monthly, sheets, stored_model, trend
 from ledgerloom.plans.run import Run
 from ledgerloom.plans.stages import Stages, stage
 from ledgerloom.sources import tables
@@ -21,7 +20,7 @@ class ClosedMonth(Stages):
         super().__init__(keep=["totals", "new_goals"])
         self.run = run
         self.month = dates.closed_month(run.as_of)
-        self.analysis = run.analysis(keep=["habitual"])
+        self.analysis = run.analysis()
         self.metric_rows = run.current(tables.METRIC_ROWS)
 
     @stage
@@ -63,11 +62,7 @@ class MonthlyClose(ClosedMonth):
         self.param_rows = run.current(tables.PARAM_ROWS)
         self.centroid_rows = run.current(tables.CENTROID_ROWS)
         self.outlook_rows = run.given(tables.OUTLOOK_ROWS)
-        written = run.latest(calibration.DIAGNOSTICS)
-        if written is None:
-            self.diagnostic_rows = run.given(tables.DIAGNOSTIC_ROWS)
-        else:
-            self.diagnostic_rows = exports.diagnostic_sheets(written)
+        self.diagnostic_rows = run.current(tables.DIAGNOSTIC_ROWS)
 
     @stage
     def outlook(self) -> DataFrame:
@@ -131,7 +126,7 @@ def close_month(run: Run) -> DataFrame:
     short ledger or a damaged sheet never fails the run, and a rerun leaves the same tables.
     """
     close = MonthlyClose(run)
-    old_goals = run.previous(tables.GOAL_ROWS)
+    old_goals = run.given(tables.GOAL_ROWS)
     run.write_all(
         {
             "trend_series": lambda: close.trend_series,
@@ -151,6 +146,6 @@ def close_month(run: Run) -> DataFrame:
 
 def renew_goals(run: Run) -> DataFrame:
     """Only the goals step of the close: write the goals table and return it as read back."""
-    old_goals = run.previous(tables.GOAL_ROWS)
+    old_goals = run.given(tables.GOAL_ROWS)
     renewed = goals.replace_goals(old_goals, ClosedMonth(run).new_goals)
     return run.write(tables.GOAL_ROWS.name, renewed)

@@ -39,29 +39,13 @@ def _synced_totals(rows: DataFrame) -> DataFrame:
 def totals_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored totals per ledger, month, type and category."""
     path = files.child(output, "monthly_totals")
-    return KeyedTable(spark, path, StructType.fromDDL(_TOTALS), monthly.TOTAL_KEYS)
+    schema, by_month = StructType.fromDDL(_TOTALS), F.unix_date("month_start")
+    return KeyedTable(spark, path, schema, monthly.TOTAL_KEYS, by_month)
 
 
 def merge_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
-    """Add a batch of synced rows to the totals, whichever months they are dated in.
-
-    The batch is added to the totals as they stood before it, so replaying it changes nothing.
-    """
-    additions = _synced_totals(rows)
-    stored = table.read(before=batch_no).withColumnsRenamed(
-        {name: f"stored_{name}" for name in ("amount", "txn_count", "last_synced_at")}
-    )
-
-    def added(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"stored_{name}", F.lit(0))
-
-    merged = additions.join(stored, table.keys, "left").select(
-        *table.keys,
-        added("amount").cast(TOTAL).alias("amount"),
-        added("txn_count").alias("txn_count"),
-        F.greatest("last_synced_at", "stored_last_synced_at").alias("last_synced_at"),
-    )
-    table.upsert(merged, batch_no)
+    """Add a batch of synced rows to the totals, reading only the months that they are dated in."""
+    table.accumulate(_synced_totals(rows), batch_no, last_synced_at=F.max)
 
 
 def merge_monthly_totals(

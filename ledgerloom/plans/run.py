@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_label
 from ledgerloom.operators import monthly
 from ledgerloom.operators.cleaning import parse_rows
-from ledgerloom.plans.analysis import Analysis
+from ledgerloom.plans.analysis import SharedAnalysis
+from ledgerloom.plans.stored import StoredSheets
 from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import tables
@@ -39,13 +40,15 @@ class Run:
     def snapshots(self) -> Snapshots:
         return Snapshots(self.spark, self.output)
 
-    def analysis(self, keep: Collection[str] = ()) -> Analysis:
-        """The analyses of the run's transactions."""
+    def transactions(self) -> DataFrame:
+        """All typed transactions."""
         if self.typed:
-            transactions = tables.TRANSACTIONS.read(self.spark, self.typed)
-        else:
-            transactions = parse_rows(self.given(tables.LEDGER_ROWS))
-        return Analysis(transactions, self.settings, keep)
+            return tables.TRANSACTIONS.read(self.spark, self.typed)
+        return parse_rows(self.given(tables.LEDGER_ROWS))
+
+    def analysis(self, keep: Collection[str] = ()) -> SharedAnalysis:
+        """The analyses of the run's transactions."""
+        return SharedAnalysis(self.transactions(), self.settings, keep)
 
     def month_transactions(self, month: date) -> DataFrame:
         """The transactions of one month, reading as little of the others as the input allows."""
@@ -63,12 +66,16 @@ class Run:
         return self.snapshots.newest(name, self.as_of.date())
 
     def current(self, table: Table) -> DataFrame:
-        """A stored sheet as it stands: the latest snapshot, or else the one in the source."""
-        return self.snapshots.sheet(table, self.source, self.as_of.date())
+        """A stored sheet as it was written on this run's date, or else as it stood before."""
+        stored, today = StoredSheets(self.source, self.snapshots), self.as_of.date()
+        is_fresh = stored.was_written_on(table, today)
+        sheet = stored.written(table, today) if is_fresh else self.previous(table)
+        return sheet.select(*table.schema.names)
 
     def previous(self, table: Table) -> DataFrame:
-        """A stored sheet as it stood before this run's date, however often that date is run."""
-        return self.snapshots.sheet(table, self.source, self.as_of.date() - timedelta(days=1))
+        """A stored sheet without the results of this run's date, however often that is run."""
+        yesterday = self.as_of.date() - timedelta(days=1)
+        return StoredSheets(self.source, self.snapshots).sheet(table, yesterday)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace this date's snapshot of a result table and return it as read back."""

@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, spending, stored_model
+from ledgerloom.operators.parameters import SOURCE_VALUE
 from ledgerloom.operators.readiness import readiness, staleness
 from ledgerloom.plans import calibration
+from ledgerloom.plans.analysis import SharedAnalysis
 from ledgerloom.plans.calibration import Calibration
-from ledgerloom.queries.inputs import AS_OF, analysis, scratch_run
+from ledgerloom.queries.inputs import AS_OF, scratch_run, transactions
 from ledgerloom.sources.tables import CENTROID_ROWS, METRIC_ROWS, PARAM_ROWS, SYNCED_LEDGER_ROWS
 
 
 def calibration_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Which analyses each ledger has enough sound data for; fits and writes nothing."""
-    steps = analysis(spark, folder, keep=["thresholds", "habitual"])
+    steps = SharedAnalysis(transactions(spark, folder))
     return readiness(steps.ledgers, steps.thresholds, steps.daily, steps.matrix)
 
 
 def calibration_staleness(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The age of each stored calibration, and how many later expenses exceed its threshold."""
-    transactions = cleaning.parse_rows(SYNCED_LEDGER_ROWS.read(spark, folder), "synced_at")
-    expenses = spending.discretionary_expenses(transactions)
+    synced = cleaning.parse_rows(SYNCED_LEDGER_ROWS.read(spark, folder), "synced_at")
+    expenses = spending.discretionary_expenses(synced)
     return staleness(expenses, PARAM_ROWS.read(spark, folder), as_of.date())
 
 
@@ -43,7 +45,7 @@ def calibration_params(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     """The parameter sheets with threshold, trend level, drift and weekday ratio blended in."""
     run = scratch_run(spark, folder, as_of)
     sheets = Calibration(run, calibration.PARAMETER_STAGES).parameter_sheets()
-    return run.write(PARAM_ROWS.name, sheets)
+    return run.write(PARAM_ROWS.name, sheets).drop(SOURCE_VALUE)
 
 
 def threshold_param_upsert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -15,7 +15,7 @@ def _with_reported_p_value(links: DataFrame) -> DataFrame:
 
 def frequent_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's number of habitual expenses, and whether that is enough to analyse it."""
-    return categories.category_support(analysis(spark, folder).habitual)
+    return categories.category_support(analysis(spark, folder).habitual("day", "category"))
 
 
 def category_day_matrix(spark: SparkSession, folder: str) -> DataFrame:

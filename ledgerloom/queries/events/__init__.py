@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import events
 from ledgerloom.queries.inputs import analysis
 
 
 def event_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many large expenses each ledger has per month."""
-    steps = analysis(spark, folder)
-    return events.event_rates(steps.expenses, steps.thresholds)
+    return analysis(spark, folder).event_rates
 
 
 def tail_fit(spark: SparkSession, folder: str) -> DataFrame:

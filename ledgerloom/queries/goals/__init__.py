@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import current_month
-from ledgerloom.operators import cleaning, goals, sheets, spending
+from ledgerloom.operators import cleaning, goals, sheets
 from ledgerloom.plans.close import renew_goals
 from ledgerloom.queries.inputs import AS_OF, closed_rows, scratch_run, transactions
 from ledgerloom.queries.monthly import monthly_balance
@@ -40,11 +40,9 @@ def goal_display_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _live_measures(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
-    entries = spending.split_live_entries(
-        cleaning.clean_live_entries(tables.LIVE_ENTRIES.read(spark, folder)),
-        sheets.stored_thresholds(tables.PARAM_ROWS.read(spark, folder)),
-    )
-    return goals.goal_measures(entries, current_month(as_of))
+    entries = cleaning.clean_live_entries(tables.LIVE_ENTRIES.read(spark, folder))
+    thresholds = sheets.stored_thresholds(tables.PARAM_ROWS.read(spark, folder))
+    return goals.goal_measures(entries, thresholds, current_month(as_of))
 
 
 def goal_progress(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -63,3 +61,8 @@ def goal_board(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Dat
 def goal_attainment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, whether the goals that the rules would have set were met."""
     return goals.attainment_history(transactions(spark, folder))
+
+
+def monthly_goal_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    """The goals that every month's close would set, with the three shown drawn afresh each time."""
+    return goals.goal_rotation(transactions(spark, folder), tables.METRIC_ROWS.read(spark, folder))

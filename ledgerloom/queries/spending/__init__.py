@@ -33,9 +33,8 @@ def threshold_smoothing_replay(spark: SparkSession, folder: str) -> DataFrame:
 def spend_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every discretionary expense, marked as a large event or as habitual."""
     threshold = F.col("threshold").cast("double")
-    return analysis(spark, folder).split.select(
-        "ledger_id", "row_no", "day", "category", "amount", threshold, "is_large"
-    )
+    split = analysis(spark, folder).split("row_no", "day", "category")
+    return split.select("ledger_id", "row_no", "day", "category", "amount", threshold, "is_large")
 
 
 def daily_spend(spark: SparkSession, folder: str) -> DataFrame:

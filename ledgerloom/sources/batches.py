@@ -4,26 +4,41 @@ Each batch goes into a folder of its own, so a batch that is replayed after a st
 first attempt, and one that was cut short is never read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources import files
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.snapshots import write_table
 from ledgerloom.sources.tables import empty_table
 
-BATCH = "batch_no"
+BATCH, PART, DELETED = "batch_no", "part", "is_deleted"
+
+# Changing this number would hide what existing tables have stored under the old one.
+LEDGER_BUCKETS = 16
+
+
+def by_ledger() -> Column:
+    """A `part` for tables that are read ledger by ledger."""
+    return F.pmod(F.hash("ledger_id"), F.lit(LEDGER_BUCKETS))
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows appended batch by batch, in `<path>/batch_no=<number>/`."""
+    """Rows appended batch by batch, in `<path>/batch_no=<number>/`.
+
+    `part` may be an integer expression with few values, each of which gets a subfolder.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    part: Column | None = None
 
     def _folder(self, batch_no: int) -> str:
         return files.child(self.path, f"{BATCH}={batch_no}")
@@ -33,23 +48,29 @@ class BatchLog:
         return sorted(map(int, files.complete_versions(self.spark, self.path, BATCH)))
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        files.replacing(rows.select(*self.schema.names)).parquet(self._folder(batch_no))
-
-    def read(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its `batch_no`."""
+        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        if self.part is None:
+            files.replacing(rows).parquet(self._folder(batch_no))
+        else:
+            write_table(rows.withColumn(PART, self.part), self._folder(batch_no), PART)
+
+    def read(self, batches: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, each with its `batch_no`; if given, only in `parts`."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not batches:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        reader = self.spark.read.schema(StructType([*schema, StructField(PART, IntegerType())]))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).select(schema.names)
 
 
 class KeyedTable:
-    """The latest row per key. A batch writes only the keys that it changes.
+    """The latest row per key. A batch writes only the keys that it changes or deletes.
 
     Reading lays the changes over the last full copy. Every `compact_every` batches, a batch first
     copies the table as it stood before it. That bounds the cost of a read, and from then on no
-    folder with a lower number is needed, not even to replay that batch.
+    folder with a lower number is needed, not even to replay that batch. With a `part`, which is an
+    expression of the keys, looking up some keys opens only the files of their parts.
     """
 
     def __init__(
@@ -58,31 +79,65 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        part: Column | None = None,
         compact_every: int = 24,
     ) -> None:
-        self.keys = list(keys)
-        self.changes = BatchLog(spark, files.child(path, "changes"), schema)
-        self._copies = BatchLog(spark, files.child(path, "full"), schema)
-        self._compact_every = compact_every
+        self.keys, self.columns = list(keys), schema.names
+        stored = StructType([*schema, StructField(DELETED, BooleanType())])
+        self.changes = BatchLog(spark, files.child(path, "changes"), stored, part)
+        self._copies = BatchLog(spark, files.child(path, "full"), stored, part)
+        self._part, self._compact_every = part, compact_every
 
     def _layers(self, before: float) -> tuple[list[int], list[int]]:
         copy = [number for number in self._copies.batches() if number <= before][-1:]
         since = copy[0] if copy else float("-inf")
         return copy, [number for number in self.changes.batches() if since <= number < before]
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
+    def read(self, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch.
+
+        `matching` may hold some of the key columns, among them those of the part. Only the rows that
+        agree with one of its rows are then read, and unless it is large, no others are shuffled.
+        """
         copy, changes = self._layers(before)
-        copied = self._copies.read(copy).withColumn(BATCH, F.col(BATCH) - 1)
-        rows = copied.unionByName(self.changes.read(changes))
+        wanted = parts = None
+        if matching is not None and (copy or changes):
+            wanted = materialize(matching.distinct())
+            if self._part is not None:
+                parts = wanted.agg(F.collect_set(self._part)).first()[0]
+        copied = self._copies.read(copy, parts).withColumn(BATCH, F.col(BATCH) - 1)
+        rows = copied.unionByName(self.changes.read(changes, parts))
+        if wanted is not None:
+            agrees = [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns]
+            row_bytes = 32 + F.octet_length(F.concat_ws("", *wanted.columns))
+            rows = rows.join(broadcast_if_small(wanted, row_bytes), agrees, "left_semi")
         if len(copy) + len(changes) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.select(*self.changes.schema.names)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Store the new values of some keys. Batches must come in order, but may be repeated."""
+        """Store the new values of some keys, and delete those whose row says `is_deleted`.
+
+        Batches must come in order, but may be repeated.
+        """
         _, uncompacted = self._layers(batch_no)
         if len(uncompacted) >= self._compact_every:
-            self._copies.write(self.read(before=batch_no), batch_no)
-        self.changes.write(rows, batch_no)
+            self._copies.write(self.read(batch_no).withColumn(DELETED, F.lit(False)), batch_no)
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        self.changes.write(flagged, batch_no)
+
+    def accumulate(
+        self, additions: DataFrame, batch_no: int, **merges: Callable[[str], Column]
+    ) -> None:
+        """Add one row per key to the table as it stood before the batch, so a replay counts once.
+
+        Columns are summed unless `merges` names another aggregate for them.
+        """
+        if any(self._layers(batch_no)):
+            additions = materialize(additions.select(*self.columns))
+            stored = self.read(batch_no, matching=additions.select(*self.keys))
+            values = [name for name in self.columns if name not in self.keys]
+            merged = [merges.get(name, F.sum)(name).alias(name) for name in values]
+            additions = additions.unionByName(stored).groupBy(*self.keys).agg(*merged)
+        self.upsert(additions, batch_no)

@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources import files
-from ledgerloom.sources.tables import Table
 
 _KEY = "run_date"
 
@@ -49,10 +48,3 @@ class Snapshots:
         """The newest complete snapshot dated `through` or earlier, if there is one."""
         run_dates = [each for each in self.run_dates(table) if each <= through]
         return self.spark.read.parquet(self.path(table, run_dates[-1])) if run_dates else None
-
-    def sheet(self, table: Table, source: str, through: date = date.max) -> DataFrame:
-        """A stored sheet: its newest snapshot, or without one the table in the folder `source`."""
-        snapshot = self.newest(table.name, through)
-        if snapshot is None:
-            return table.read(self.spark, source)
-        return snapshot.select(*table.schema.names)

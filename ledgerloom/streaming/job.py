@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.plans.stored import StoredSheets
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import files
 from ledgerloom.sources.batches import KeyedTable
@@ -40,7 +41,7 @@ class Feed:
     """The folder `source` in which rows arrive, and the folder `output` in which jobs keep state.
 
     `files_per_batch` bounds the size of a batch when a backlog has built up. `stored` may name the
-    output folder of the batch jobs, whose newest sheets then take the place of those in `source`.
+    output folder of the batch jobs, whose newest results are then laid over the sheets.
     """
 
     spark: SparkSession
@@ -49,6 +50,7 @@ class Feed:
     settings: Settings = DEFAULTS
     files_per_batch: int | None = None
     stored: str | None = None
+    compact_every: int = 24
 
     def stream(self, table: Table) -> DataFrame:
         """An input table as a stream."""
@@ -58,15 +60,23 @@ class Feed:
         """A stored sheet as it stands when the job starts."""
         if self.stored is None:
             return table.read(self.spark, self.source)
-        return Snapshots(self.spark, self.stored).sheet(table, self.source)
+        return StoredSheets(self.source, Snapshots(self.spark, self.stored)).sheet(table)
 
     def path(self, job: str, part: str) -> str:
         """Where a job keeps one of its parts."""
         return files.child(self.output, job, part)
 
-    def keyed_table(self, job: str, schema: StructType, *keys: str) -> KeyedTable:
-        """The result table of a job that keeps the latest row per key."""
-        return KeyedTable(self.spark, self.path(job, "table"), schema, keys)
+    def keyed_table(
+        self,
+        job: str,
+        schema: StructType | str,
+        *keys: str,
+        name: str = "table",
+        part: Column | None = None,
+    ) -> KeyedTable:
+        """A table in which a job keeps the latest row per key; by default its result."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return KeyedTable(self.spark, self.path(job, name), schema, keys, part, self.compact_every)
 
     def _writer(self, job: str, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", self.path(job, "checkpoint"))
@@ -78,13 +88,17 @@ class Feed:
         return StreamJob(writer, lambda: self.spark.read.schema(stream.schema).parquet(path))
 
     def batchwise(
-        self, job: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], to: KeyedTable
+        self,
+        job: str,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        table: Callable[[], DataFrame],
     ) -> StreamJob:
         """A job that hands each batch's new or changed rows to `apply`, which must bear replays."""
         writer = self._writer(job, stream).outputMode("update").foreachBatch(apply)
-        return StreamJob(writer, to.read)
+        return StreamJob(writer, table)
 
     def upserting(self, job: str, aggregate: DataFrame, *keys: str) -> StreamJob:
         """A job that keeps the latest row per key of a streaming aggregate."""
         table = self.keyed_table(job, aggregate.schema, *keys)
-        return self.batchwise(job, aggregate, table.upsert, table)
+        return self.batchwise(job, aggregate, table.upsert, table.read)

@@ -1,4 +1,8 @@
-"""Jobs on the stream of live entries, which they hold against what calibration has stored."""
+"""Jobs on the stream of live entries, which they hold against what calibration has stored.
+
+The stored sheets are digested once, when a job starts. Entries may come any number of days late, so
+running totals are kept in tables, of which a batch reads only the parts that it touches.
+"""
 
 from datetime import date
 
@@ -6,48 +10,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.numeric import total_where
+from ledgerloom.functions.numeric import MONEY, TOTAL, total_where
 from ledgerloom.operators import cleaning, goals, sheets, spending, stored_model
+from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources import tables
-from ledgerloom.sources.batches import KeyedTable
+from ledgerloom.sources.batches import BATCH, BatchLog, by_ledger
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.job import Feed, StreamJob
 
-_DAY_PATTERN = (
-    "ledger_id bigint, entry_date date, model_row_no bigint, cluster_id string, "
-    "cluster_name string, distance double"
+_DAY = "ledger_id bigint, entry_date date"
+_ALERT = (
+    "ledger_id bigint, logged_at timestamp_ntz, entry_date date, category string, "
+    f"amount {MONEY}, threshold double, excess double"
+)
+_DAY_TOTALS = (
+    f"{_DAY}, habitual_amount {TOTAL}, habitual_count bigint, "
+    f"large_amount {TOTAL}, large_count bigint"
 )
+_MEASURE = f"ledger_id bigint, goal_type string, goal_category string, progress_value {TOTAL}"
+_CELL = f"ledger_id bigint, day date, category string, amount {TOTAL}"
+_PATTERN = f"{_DAY}, model_row_no bigint, cluster_id string, cluster_name string, distance double"
 
 # The number of the batch that precedes a stream's first.
 _OPENING_BATCH = -1
 
 
-def _split_entries(feed: Feed) -> DataFrame:
-    entries = cleaning.clean_live_entries(feed.stream(tables.LIVE_ENTRIES))
-    thresholds = sheets.stored_thresholds(feed.static(tables.PARAM_ROWS))
-    return spending.split_live_entries(entries, thresholds, feed.settings)
+def _entries(feed: Feed) -> DataFrame:
+    return cleaning.clean_live_entries(feed.stream(tables.LIVE_ENTRIES))
+
+
+def _expenses(feed: Feed) -> DataFrame:
+    return spending.discretionary_expenses(_entries(feed), feed.settings)
 
 
 def _booked_expenses(feed: Feed) -> DataFrame:
-    is_counted = spending.is_discretionary(feed.settings) & F.col("entry_date").isNotNull()
-    return _split_entries(feed).where(is_counted)
+    return _expenses(feed).where(F.col("entry_date").isNotNull())
+
+
+def _thresholds(feed: Feed) -> DataFrame:
+    return materialize(sheets.stored_thresholds(feed.static(tables.PARAM_ROWS)))
+
+
+def _of_ledgers_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of a batch's ledgers. Unless these are many, no other row is shuffled."""
+    touched = broadcast_if_small(materialize(batch.select("ledger_id").distinct()), 16)
+    return stored.join(touched, "ledger_id", "left_semi")
 
 
 def large_event_alerts(feed: Feed) -> StreamJob:
     """Append an alert for every expense above its ledger's stored threshold."""
-    excess = (F.col("amount") - F.col("threshold")).alias("excess")
-    alerts = (
-        _split_entries(feed)
-        .where(F.col("is_large"))
-        .select("ledger_id", "logged_at", "entry_date", "category", "amount", "threshold", excess)
-    )
-    return feed.appending("large_event_alerts", alerts)
+    job, thresholds = "large_event_alerts", _thresholds(feed)
+    log = BatchLog(feed.spark, feed.path(job, "table"), StructType.fromDDL(_ALERT))
+
+    def alert(expenses: DataFrame, batch_no: int) -> None:
+        large = spending.split_live_expenses(expenses, thresholds).where(F.col("is_large"))
+        log.write(large.withColumn("excess", F.col("amount") - F.col("threshold")), batch_no)
+
+    return feed.batchwise(job, _expenses(feed), alert, lambda: log.read(log.batches()).drop(BATCH))
 
 
 def daily_spend(feed: Feed) -> StreamJob:
     """Keep each ledger's habitual and large spending per day, split at its stored threshold."""
-    totals = spending.live_day_totals(_booked_expenses(feed))
-    return feed.upserting("daily_spend", totals, "ledger_id", "entry_date")
+    job, thresholds, by_day = "daily_spend", _thresholds(feed), F.unix_date("entry_date")
+    table = feed.keyed_table(job, _DAY_TOTALS, "ledger_id", "entry_date", part=by_day)
+
+    def add(expenses: DataFrame, batch_no: int) -> None:
+        split = spending.split_live_expenses(expenses, thresholds)
+        table.accumulate(spending.live_day_totals(split), batch_no)
+
+    return feed.batchwise(job, _booked_expenses(feed), add, table.read)
 
 
 def goal_progress(feed: Feed, month: date) -> StreamJob:
@@ -56,43 +87,46 @@ def goal_progress(feed: Feed, month: date) -> StreamJob:
     The state holds what goals can measure, and a batch rewrites only the goals whose measure it
     changed. All goals open at zero. Each month has a table and a state of its own.
     """
-    job = f"goal_progress_{month:%Y-%m}"
+    job, thresholds = f"goal_progress_{month:%Y-%m}", _thresholds(feed)
     goal_rows = feed.static(tables.GOAL_ROWS)
-    measures = goals.goal_measures(_split_entries(feed), month)
-    at_zero = goals.goal_progress(goal_rows, tables.empty_table(feed.spark, measures.schema))
+    measures = feed.keyed_table(job, _MEASURE, *goals.MEASURE_KEYS, name="sums", part=by_ledger())
+    at_zero = goals.goal_progress(goal_rows, measures.read(before=_OPENING_BATCH))
     table = feed.keyed_table(job, at_zero.schema, "ledger_id", "goal_no")
     if not table.changes.batches():
         table.upsert(at_zero, _OPENING_BATCH)
 
-    def advance(changed: DataFrame, batch_no: int) -> None:
-        # Computing the batch in full commits its state even where no goal needs the result.
-        table.upsert(goals.goal_progress(goal_rows, materialize(changed), "inner"), batch_no)
+    def advance(entries: DataFrame, batch_no: int) -> None:
+        limits = _of_ledgers_in(entries, thresholds)
+        measures.accumulate(goals.goal_measures(entries, limits, month, feed.settings), batch_no)
+        changed = measures.changes.read([batch_no])
+        table.upsert(goals.goal_progress(goal_rows, changed, "inner"), batch_no)
 
-    return feed.batchwise(job, measures, advance, table)
+    return feed.batchwise(job, _entries(feed), advance, table.read)
 
 
 def day_patterns(feed: Feed) -> StreamJob:
     """Keep each day assigned to its nearest stored pattern while its entries are still coming in.
 
-    The state holds habitual spending per day and category. A batch stores the sums that it changed
-    and scores those days again from all their categories.
+    The state holds habitual spending per day and category. A batch adds to those sums and scores
+    its days again from all their categories.
     """
-    job, day = "day_patterns", ["ledger_id", "day"]
-    sums = (
-        _booked_expenses(feed)
-        .groupBy("ledger_id", F.col("entry_date").alias("day"), "category")
-        .agg(total_where(~F.col("is_large")).alias("amount"))
-    )
-    cells = KeyedTable(feed.spark, feed.path(job, "cells"), sums.schema, [*day, "category"])
-    table = feed.keyed_table(job, StructType.fromDDL(_DAY_PATTERN), "ledger_id", "entry_date")
-    stored = materialize(stored_model.cluster_rows(feed.static(tables.CENTROID_ROWS)))
-    clusters = stored_model.usable_clusters(stored)
-
-    def reclassify(changed: DataFrame, batch_no: int) -> None:
-        cells.upsert(changed, batch_no)
-        touched = cells.changes.read([batch_no]).select(*day).distinct()
-        baskets = stored_model.day_baskets(cells.read().join(touched, day, "left_semi"), clusters)
+    job, thresholds, day = "day_patterns", _thresholds(feed), ("ledger_id", "day")
+    cells = feed.keyed_table(job, _CELL, *day, "category", name="cells", part=F.unix_date("day"))
+    table = feed.keyed_table(job, _PATTERN, "ledger_id", "entry_date")
+    stored = stored_model.cluster_rows(feed.static(tables.CENTROID_ROWS))
+    usable = materialize(stored_model.usable_clusters(stored))
+
+    def reclassify(expenses: DataFrame, batch_no: int) -> None:
+        sums = (
+            spending.split_live_expenses(expenses, thresholds)
+            .groupBy("ledger_id", F.col("entry_date").alias("day"), "category")
+            .agg(total_where(~F.col("is_large")).alias("amount"))
+        )
+        cells.accumulate(sums, batch_no)
+        touched = cells.changes.read([batch_no]).select(*day)
+        clusters = _of_ledgers_in(touched, usable)
+        baskets = stored_model.day_baskets(cells.read(matching=touched), clusters)
         patterns = stored_model.nearest_patterns(baskets, clusters)
         table.upsert(patterns.withColumnRenamed("day", "entry_date"), batch_no)
 
-    return feed.batchwise(job, sums, reclassify, table)
+    return feed.batchwise(job, _booked_expenses(feed), reclassify, table.read)

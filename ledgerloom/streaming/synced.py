@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloom.operators import cleaning, features, monthly, spending
-from ledgerloom.operators.skew import join_ledger_facts
-from ledgerloom.sources.batches import BatchLog
+from ledgerloom.operators.skew import in_blocks
+from ledgerloom.settings import Settings
+from ledgerloom.sources.batches import DELETED, by_ledger
 from ledgerloom.sources.tables import LEDGER_ROWS, SYNCED_LEDGER_ROWS
 from ledgerloom.streaming.job import Feed, StreamJob
 
+_EXPENSE_COUNTS = "ledger_id bigint, day date, amount decimal(18,2), n bigint"
 _STREAK_STATUS = (
     "ledger_id bigint, last_day date, day_count bigint, amount decimal(28,2), baseline double, "
     "is_low_raw int, low_spend_streak int, longest_streak int"
@@ -40,27 +41,32 @@ def event_thresholds(feed: Feed) -> StreamJob:
     return feed.upserting("event_thresholds", estimates, "ledger_id")
 
 
+def _streak_status(counts: DataFrame, settings: Settings) -> DataFrame:
+    blocked = in_blocks(counts, "day", "amount", "n", block=F.trunc("day", "month"))
+    split = spending.split_large_events(blocked, spending.event_thresholds(blocked, settings))
+    sums = split.where(~F.col("is_large") & F.col("day").isNotNull()).withColumn(
+        "amount", F.col("amount") * F.col("n")
+    )
+    daily = spending.daily_spend(spending.day_totals(sums, "n"))
+    return features.streak_status(features.with_low_spend_streaks(daily, settings))
+
+
 def low_spend_streaks(feed: Feed) -> StreamJob:
     """Keep each ledger's current and longest low-spend streak equal to the batch result.
 
     One late row can move the threshold and with it any earlier day, so no fixed-size state would
-    do. The expenses are logged instead, and a batch recomputes just the ledgers that it touches.
+    do. The state counts each ledger's expenses by day and amount. A batch reads it back for just
+    the ledgers that it touches, and deletes the status of one that has no habitual day left.
     """
-    job, settings = "low_spend_streaks", feed.settings
-    expenses = _expenses(feed).select("ledger_id", "row_no", "day", "amount")
-    log = BatchLog(feed.spark, feed.path(job, "expenses"), expenses.schema)
-    table = feed.keyed_table(job, StructType.fromDDL(_STREAK_STATUS), "ledger_id")
+    job, settings, keys = "low_spend_streaks", feed.settings, ("ledger_id", "day", "amount")
+    counts = feed.keyed_table(job, _EXPENSE_COUNTS, *keys, name="counts", part=by_ledger())
+    table = feed.keyed_table(job, _STREAK_STATUS, "ledger_id")
 
     def revise(arrived: DataFrame, batch_no: int) -> None:
-        log.write(arrived, batch_no)
-        history = log.read([batch_no])
-        earlier = [number for number in log.batches() if number < batch_no]
-        if earlier:
-            touched = history.select("ledger_id").distinct()
-            history = history.unionByName(join_ledger_facts(log.read(earlier), touched))
-        split = spending.split_large_events(history, spending.event_thresholds(history, settings))
-        daily = spending.daily_spend(spending.day_totals(split.where(~F.col("is_large"))))
-        streaks = features.with_low_spend_streaks(daily, settings)
-        table.upsert(features.streak_status(streaks), batch_no)
-
-    return feed.batchwise(job, expenses, revise, table)
+        counts.accumulate(arrived.groupBy(*keys).agg(F.count("*").alias("n")), batch_no)
+        touched = counts.changes.read([batch_no]).select("ledger_id").distinct()
+        status = _streak_status(counts.read(matching=touched), settings)
+        revised = touched.join(status, "ledger_id", "left")
+        table.upsert(revised.withColumn(DELETED, F.col("last_day").isNull()), batch_no)
+
+    return feed.batchwise(job, _expenses(feed).select(*keys), revise, table.read)

@@ -50,6 +50,14 @@ def add_file(folder, table: tables.Table, rows: pa.Table | list[tuple]) -> None:
     pq.write_table(rows, path / f"part-{len(list(path.iterdir())):03}.parquet")
 
 
+def spoil_files(folder: Path, partition: str) -> None:
+    """Overwrite the files of a partition with made-up junk, so that any read of them fails."""
+    paths = list(folder.rglob(f"{partition}/part-*"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"junk")
+
+
 def expenses(spark, rows):
     """Typed transactions from tuples of ledger, day offset (or None), category and amount."""
     typed = [

@@ -38,7 +38,7 @@ def test_a_stream_catches_up_and_stops(spark, sample, result, tmp_path):
     arguments = ["--source", sample, "--output", str(tmp_path)]
     assert cli.main(["stream", "large-event-alerts", *arguments]) == 0
     alerts = pq.read_table(tmp_path / "large_event_alerts" / "table")
-    assert_same_rows(alerts, result("stream_large_event_alerts"))
+    assert_same_rows(alerts.drop_columns("batch_no"), result("stream_large_event_alerts"))
 
 
 def test_a_stream_follows_the_thresholds_that_a_job_has_stored(spark, sample, result, tmp_path):

@@ -57,7 +57,8 @@ def restarted_cycle(spark, sample, tmp_path_factory):
 
 def test_a_restart_completes_all_tables_and_smooths_only_once(restarted_cycle, result):
     run, digest = restarted_cycle
-    assert_same_rows(written(run, "param_rows"), result("calibration_params"))
+    param_rows = written(run, "param_rows").drop_columns("source_value")
+    assert_same_rows(param_rows, result("calibration_params"))
     assert_same_rows(written(run, "metric_rows"), result("calibration_metrics_sheet"))
     assert_same_rows(written(run, "diagnostics"), result("calibration_diagnostics"))
     assert_same_rows(digest, result("calibrate_then_close"))

@@ -77,9 +77,10 @@ def test_three_goals_are_shown_and_dormant_ledgers_keep_theirs(result, sample):
         assert (shown.sum() == shown.size().clip(upper=3)).all()
 
 
-def test_the_draw_is_uniform_and_depends_only_on_the_seed(spark):
+def test_the_draw_is_uniform_and_depends_only_on_the_seed_and_the_month(spark):
     ledgers = 4000
     rows = spark.range(ledgers * 5).selectExpr("id div 5 AS ledger_id", "id % 5 + 1 AS goal_no")
+    rows = rows.withColumn("goal_month", F.lit(date(2025, 7, 1)))
 
     def draws(goal_rows, seed):
         shown = goals.draw_displayed(goal_rows, Settings(seed=seed)).where("is_displayed")
@@ -92,3 +93,5 @@ def test_the_draw_is_uniform_and_depends_only_on_the_seed(spark):
     assert all(abs(count - ledgers / 10) < 5 * (ledgers * 0.09) ** 0.5 for count in trios.values())
     assert draws(rows.where("ledger_id < 50").repartition(3), 42).items() <= first.items()
     assert draws(rows, 43) != first
+    august = draws(rows.withColumn("goal_month", F.lit(date(2025, 8, 1))), 42)
+    assert abs(len(august.items() & first.items()) - ledgers / 10) < 5 * (ledgers * 0.09) ** 0.5

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import quantiles, skew
 from ledgerloom.plans import ingest
+from ledgerloom.plans.analysis import SharedAnalysis
 from ledgerloom.plans.run import Run
 from ledgerloom.queries.catalog import catalog
 from ledgerloom.queries.inputs import AS_OF
 from ledgerloom.settings import DEFAULTS
+from tests.builders import expenses
 
 
 def plan_of(rows, capsys) -> str:
@@ -78,6 +80,21 @@ def test_both_steps_of_the_threshold_share_one_scan(spark, sample, capsys):
     assert executed.count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["daily_spend", "spend_split", "tail_fit"])
+def test_threshold_and_split_come_from_one_scan(spark, sample, as_if_large, capsys, name):
+    rows = catalog()[name](spark, sample)
+    rows.collect()
+    executed = plan_of(rows, capsys).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+    assert executed.count("- Exchange") <= 11
+
+
+def test_the_digest_of_a_ledger_does_not_grow_with_its_expenses(spark):
+    once = [(1, offset, "meals", amount) for offset in range(20) for amount in (10, 20 + offset)]
+    sizes = [SharedAnalysis(expenses(spark, once * times)).digest.count() for times in (1, 50)]
+    assert sizes == [20 + 2 + 1] * 2
+
+
 def test_a_month_is_picked_out_in_the_scan(spark, sample, tmp_path, capsys):
     run, june = Run(spark, sample, str(tmp_path), AS_OF), date(2025, 6, 1)
     assert "StringContains(txn_date,2025/6)" in plan_of(run.month_transactions(june), capsys)
@@ -96,6 +113,17 @@ def test_a_huge_ledger_is_joined_in_many_tasks(spark, as_if_large):
     assert max(per_task) < size / 5
 
 
+def test_a_ledger_is_salted_by_its_share_of_a_batch(spark, as_if_large):
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS ledger_id", "id")
+    facts = spark.range(-1, 400).selectExpr("id AS ledger_id", "id AS fact")
+    joined = skew.join_ledger_facts_salted(rows, facts, rows_per_salt=100)
+    placed = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(placed) == 30_000 and placed.fact.isna().equals(placed.ledger_id >= 400)
+    tasks = placed.groupby("ledger_id").task.nunique()
+    assert tasks[-1] > 32 and set(tasks.drop(-1)) == {1}
+
+
 def test_only_a_sliver_of_a_huge_ledger_is_sorted_for_its_threshold(spark):
     amount = F.exp(5 + F.randn(1)).cast("decimal(18,2)").alias("amount")
     rows = spark.range(1_000_000).select(F.lit(1).alias("ledger_id"), amount)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.operators import quantiles, spending
+from ledgerloom.operators.skew import in_blocks
 from tests.builders import day, expenses, money, values
 from tests.compare import assert_rank_within, sorted_amounts
 
@@ -25,7 +26,7 @@ def test_threshold_interpolates_and_a_tie_is_habitual(spark):
         (2, 7, 0, 7),
         (3, 5, 0, 5),
     ]
-    large = spending.split_large_events(rows, thresholds).where("is_large")
+    large = spending.split_large_events(in_blocks(rows, "amount"), thresholds).where("is_large")
     assert values(large, "ledger_id", "amount") == [(0, 20), (1, 21)]
 
 
@@ -51,6 +52,7 @@ def test_quantile_is_exact_across_bands_signs_and_ties(spark, level):
 def test_series_fills_gaps_and_leaves_out_large_and_undated_expenses(spark):
     small = [(1, 0, "meals", 10)] * 20 + [(1, 3, "meals", -4), (1, None, "meals", 9)]
     rows = expenses(spark, [*small, (1, 9, "meals", 5000), (2, None, "meals", 1)])
+    rows = in_blocks(rows, "amount", "day")
     split = spending.split_large_events(rows, spending.event_thresholds(rows))
     daily = spending.daily_spend(spending.day_totals(split.where("not is_large")))
     assert values(daily, "ledger_id", "day", "day_idx", "amount", "txn_count") == [

@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns what that statement says."""
 
+from datetime import date
+
 import pyarrow.compute as pc
 import pytest
 
@@ -31,6 +33,14 @@ def test_new_goals_agree_apart_from_wording_and_draw(result, sample):
     assert_same_rows(targets, stated(sample, "new_goal_targets"))
 
 
+def test_every_months_goals_agree_and_the_latest_are_those_of_the_close(result, sample):
+    goals = result("monthly_goal_rotation")
+    assert_same_rows(goals.drop_columns("is_displayed"), stated(sample, "rotating_goal_targets"))
+    july = goals.filter(pc.field("goal_month") == date(2025, 7, 1))
+    closed = result("monthly_goals").filter(pc.field("ledger_id").isin(july["ledger_id"]))
+    assert_same_rows(july, closed.select(july.column_names))
+
+
 def test_the_goal_board_measures_the_new_goals(result, sample):
     sql = statements.statement("stream_goal_progress", goal_rows="new_goal_targets")
     progress = result("goal_board").drop_columns(["description", "category", "is_displayed"])

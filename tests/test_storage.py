@@ -1,5 +1,6 @@
 """Batches that count exactly once, snapshots, and the shared scratch folder."""
 
+import re
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from ledgerloom.plans import history
 from ledgerloom.sources import scratch, tables
 from ledgerloom.sources.batches import KeyedTable
 from ledgerloom.sources.snapshots import Snapshots
-from tests.builders import add_file, values
+from tests.builders import add_file, sheet, spoil_files, values
 from tests.compare import assert_same_rows, stated
 
 PAIRS = "key string, value int"
@@ -35,6 +36,31 @@ def test_a_keyed_table_gives_the_latest_rows_through_replays_and_compaction(spar
     assert dict(table.read(before=11).collect())["every"] == 10
 
 
+def test_a_deleted_key_stays_deleted_through_compaction_until_it_returns(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], compact_every=2)
+    changes = [("a", 1, False), ("a", None, True), ("b", 2, False), ("a", 3, False)]
+    states = []
+    for batch_no, change in enumerate(changes):
+        table.upsert(spark.createDataFrame([change], f"{PAIRS}, is_deleted boolean"), batch_no)
+        states.append(dict(table.read().collect()))
+    assert states == [{"a": 1}, {}, {"b": 2}, {"a": 3, "b": 2}]
+
+
+def test_a_merge_opens_only_the_months_that_it_touches(spark, tmp_path, capsys):
+    def batch(*days):
+        rows = [(1, n, day, "", "", "10", datetime(2025, 7, 1)) for n, day in enumerate(days)]
+        return sheet(spark, tables.SYNCED_LEDGER_ROWS, rows)
+
+    table = history.totals_table(spark, str(tmp_path))
+    history.merge_batch(table, batch("1970-01-05", "1970-02-05"), 0)
+    spoil_files(tmp_path, "part=0")
+    history.merge_batch(table, batch("1970-02-09"), 1)
+    february = table.read(matching=table.changes.read([1]).select("month_start"))
+    assert values(february, "month_start", "amount", "txn_count") == [(date(1970, 2, 1), 20, 2)]
+    february.explain("formatted")
+    assert re.search(r"PartitionFilters: .*part#\d+ = 31", capsys.readouterr().out)
+
+
 def test_a_batch_that_was_cut_short_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"])
     table.upsert(spark.createDataFrame([("a", 1)], PAIRS), 0)

@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.sources import tables
+from ledgerloom.sources.batches import by_ledger
 from ledgerloom.streaming import live, synced
 from ledgerloom.streaming.job import Feed
-from tests.builders import add_file
+from ledgerloom.vocabulary import EXPENSE
+from tests.builders import add_file, spoil_files, values
 from tests.compare import assert_rank_within, assert_same_rows, sorted_amounts, stated
 
 
@@ -80,3 +82,32 @@ def test_tracked_thresholds_stay_within_their_rank_error(in_pieces, sample, resu
             amounts = ledgers[row["ledger_id"]]
             assert (row["expense_count"], float(row["max_amount"])) == (len(amounts), amounts[-1])
             assert_rank_within(row["threshold"], amounts, 0.005)
+
+
+def expense(ledger_id: int, day: str, amount: int) -> list[tuple]:
+    return [(ledger_id, amount, day, EXPENSE, "meals", str(amount))]
+
+
+def test_a_ledger_that_loses_its_last_habitual_day_loses_its_status(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path), str(tmp_path / "out"), compact_every=2)
+
+    def ledgers_after(rows):
+        add_file(tmp_path, tables.LEDGER_ROWS, rows)
+        return values(synced.low_spend_streaks(feed).catch_up(), "ledger_id")
+
+    assert ledgers_after(expense(1, "2025-06-01", 100)) == [(1,)]
+    assert ledgers_after(expense(1, "", 10)) == []
+    forget_last_commit(tmp_path / "out")
+    assert ledgers_after(expense(2, "2025-06-01", 5)) == [(2,)]
+    assert len(list(tmp_path.glob("out/*/*/full/batch_no=2"))) == 2
+
+
+def test_a_batch_reads_only_the_bucket_of_the_ledger_that_it_touches(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path), str(tmp_path / "out"))
+    add_file(tmp_path, tables.LEDGER_ROWS, expense(1, "2025-06-01", 7) + expense(2, "2025-06-01", 9))
+    synced.low_spend_streaks(feed).catch_up()
+    bucket = spark.range(1, 2).toDF("ledger_id").select(by_ledger()).first()[0]
+    spoil_files(tmp_path / "out", f"part={bucket}")
+    add_file(tmp_path, tables.LEDGER_ROWS, expense(2, "2025-06-01", 9))
+    status = synced.low_spend_streaks(feed).catch_up()
+    assert values(status, "ledger_id", "amount") == [(1, 7), (2, 18)]
