@@ -1,12 +1,14 @@
 """CSV exports of the transaction sheets: UTF-8, one header line, quoted as in RFC 4180."""
 
 import csv
-from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.tables import LEDGER_ROWS, InputError
+from ledgerloom.operators.skew import broadcast_if_small
+from ledgerloom.sources.scratch import fresh_folder
+from ledgerloom.sources.tables import InputError
 from ledgerloom.vocabulary import SHEET_COLUMNS
 
 DIALECT = {
@@ -15,6 +17,7 @@ DIALECT = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -22,40 +25,45 @@ DIALECT = {
 # The names that an export must have, and the column of `ledger_rows` that each becomes.
 EXPORT_COLUMNS = {"ledger_id": "ledger_id", "row_no": "row_no", **SHEET_COLUMNS}
 
+_FILE = "_metadata.file_path"
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Each distinct header line with the files that have it. The executors do the reading."""
-    file, line = F.col("_metadata.file_path").alias("file"), F.col("value")
-    lines = spark.read.text(folder).select(
-        file,
-        F.col("_metadata.file_block_start").alias("split"),
-        F.when(line.contains("ledger_id"), line).alias("candidate"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    headers = (
-        lines.where(F.col("split") == 0)
-        .groupBy("file", "candidate")
-        .agg(F.min("position").alias("position"))
-        .groupBy("file")
-        .agg(F.coalesce(F.min_by("candidate", "position"), F.lit("")).alias("header"))
-    )
-    return dict(headers.groupBy("header").agg(F.collect_list("file")).collect())
-
-
-def _declared_schema(header: str, example_file: str) -> str:
-    """The schema of the files with this header; columns that are not needed get filler names."""
-    names = next(csv.reader([header]), [])
+# A session in which every file is one partition, whose first line reaches Python on its own.
+_LINE_BY_LINE = {
+    "spark.sql.files.maxPartitionBytes": str(2**40),
+    "spark.sql.files.openCostInBytes": str(2**40),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
+
+
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `header` of each `file`. The executors stop reading a file after its first line."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for option, value in _LINE_BY_LINE.items():
+        session.conf.set(option, value)
+    lines = session.read.text(folder, lineSep="\n").select(_FILE, "value").toDF("file", "header")
+    path = fresh_folder(spark, "headers")
+    lines.mapInArrow(lambda batches: islice(batches, 1), lines.schema).write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+def _cells(header: str, example_file: str) -> dict[str, Column]:
+    """Where the files with this header have each needed cell, among columns named by position."""
+    names = next(csv.reader([header.removesuffix("\r").replace("\r", " ")]), [])
     faulty = [name for name in EXPORT_COLUMNS if names.count(name) != 1]
     if faulty:
         raise InputError(f"{example_file} needs exactly one column each for {', '.join(faulty)}")
-    types = {field.name: field.dataType.simpleString() for field in LEDGER_ROWS.schema}
-    columns = [EXPORT_COLUMNS.get(name, f"unused_{number}") for number, name in enumerate(names)]
-    return ", ".join(f"{column} {types.get(column, 'string')}" for column in columns)
+    if "\r" in header[:-1]:
+        raise InputError(f"{example_file} must end its lines with LF or CRLF")
+    cells = [F.col(f"cell_{position}") for position in range(len(names))]
+    if header.endswith("\r"):
+        cells[-1] = F.regexp_replace(cells[-1], r"\r\z", "")
+    return {column: cells[names.index(name)] for name, column in EXPORT_COLUMNS.items()}
 
 
 def _required(key: str) -> Column:
-    complaint = F.concat(F.lit(f"a row has no readable {key} in "), "_metadata.file_path")
-    return F.coalesce(key, F.raise_error(complaint))
+    complaint = F.concat(F.lit(f"a row has no readable {key} in "), "file")
+    return F.coalesce(F.col(key).try_cast("bigint"), F.raise_error(complaint))
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,17 +72,29 @@ def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     Every file's header is checked here, so a bad one raises `InputError` before anything is
     written. The cells that a short row lacks are empty. A row without a readable `ledger_id` or
     `row_no` cannot be placed, and fails the read rather than being dropped.
+
+    Lines may end in LF or CRLF. Records are always cut at LF, because Spark would otherwise rewrite
+    the line ends within quotes. So in the last column of a CRLF file, a cell loses a final CR.
     """
-    layouts = _files_by_header(spark, folder)
-    if not layouts:
+    headers = _first_lines(spark, folder)
+    examples = dict(headers.groupBy("header").agg(F.min("file")).collect())
+    if not examples:
         raise InputError(f"there are no CSV exports in {folder}")
-
-    def read_layout(header: str, paths: list[str]) -> DataFrame:
-        reader = spark.read.schema(_declared_schema(header, min(paths)))
-        rows = reader.options(**DIALECT).csv(folder)
-        if len(layouts) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(paths))
-        keys = {name: _required(name) for name in ("ledger_id", "row_no")}
-        return rows.withColumns(keys).select(*EXPORT_COLUMNS.values())
-
-    return reduce(DataFrame.unionByName, [read_layout(*layout) for layout in layouts.items()])
+    layouts = {header: _cells(header, file) for header, file in examples.items()}
+
+    width = max(header.count(",") for header in layouts) + 1
+    reader = spark.read.schema(", ".join(f"cell_{position} string" for position in range(width)))
+    is_blank = F.col("cell_0").eqNullSafe("\r") & F.col("cell_1").isNull()
+    rows = reader.options(**DIALECT).csv(folder).withColumn("file", F.col(_FILE)).where(~is_blank)
+    if len(layouts) == 1:
+        rows = rows.withColumn("header", F.lit(*layouts))
+    else:
+        row_bytes = 32 + F.octet_length("file") + F.octet_length("header")
+        rows = rows.join(broadcast_if_small(headers, row_bytes), "file")
+
+    def cell(column: str) -> Column:
+        choices = [F.when(F.col("header") == key, cells[column]) for key, cells in layouts.items()]
+        return F.coalesce(*choices).alias(column)
+
+    keys = {name: _required(name) for name in ("ledger_id", "row_no")}
+    return rows.select("file", *map(cell, EXPORT_COLUMNS.values())).withColumns(keys).drop("file")

@@ -23,10 +23,12 @@ def export(path: Path, rows, line_end="\n", encoding="utf-8") -> None:
         csv.writer(file, lineterminator=line_end).writerows(rows)
 
 
-def test_awkward_cells_survive_the_trip_through_files(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_awkward_cells_survive_the_trip_through_files(spark, tmp_path, line_end):
     kinds = [' "hi", ', "back\\", '\\"', "two\nlines", "cr\r\nlf", "", "#note", '"', "ledger_id"]
+    kinds += ["lone\rcr", "\r", "\r\n"]
     rows = [[1, n, "2025/6/1", kind, " 🍰 ", "NT$1,200", kind] for n, kind in enumerate(kinds)]
-    export(tmp_path / "in" / "a.csv", [HEADER, *rows])
+    export(tmp_path / "in" / "a.csv", [HEADER, *rows, []], line_end)
     table = ingest.ingest_csv_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert values(table, "row_no", "day", "txn_type", "category", "amount", "txn_month") == [
         (n, date(2025, 6, 1), kind, "🍰", 1200, "2025-06") for n, kind in enumerate(kinds)
@@ -42,6 +44,12 @@ def test_each_file_may_have_its_own_layout(spark, tmp_path):
     assert values(table, "row_no", "amount", "txn_month") == [(1, 1, "2025-05"), (2, 2, "undated")]
 
 
+def test_the_line_end_is_no_part_of_the_last_cell(spark, tmp_path):
+    header = ["Amount", "ledger_id", "row_no", "Date", "Category", "Type"]
+    export(tmp_path / "a.csv", [header, ["", 1, 1, "", "", "x"], ["", 1, 2, "", "", "a,b"]], "\r\n")
+    assert values(read_csv_exports(spark, str(tmp_path)), "txn_type") == [("a,b",), ("x",)]
+
+
 def test_short_and_long_rows_stay_but_a_row_without_a_ledger_is_an_error(spark, tmp_path):
     export(tmp_path / "a.csv", [HEADER[:6], [1, 1, "d"], [1, 2, "d", "t", "c", "5", "surplus"]])
     assert values(read_csv_exports(spark, str(tmp_path)), "row_no", "txn_date", "amount") == [
