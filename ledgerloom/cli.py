@@ -9,12 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import current_month
-from ledgerloom.plans import calibration, close, cycle, history, ingest, report
+from ledgerloom.plans import calibration, close, cycle, history, ingest, report, resync
 from ledgerloom.plans.run import Run
 from ledgerloom.queries.catalog import catalog
 from ledgerloom.session import build_session
 from ledgerloom.settings import DEFAULTS, Settings, load_settings
-from ledgerloom.sources.tables import InputError
+from ledgerloom.sources.tables import LEDGER_ROWS, InputError
 from ledgerloom.streaming import live, synced
 from ledgerloom.streaming.job import Feed
 
@@ -61,6 +61,10 @@ def _run_merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.merge_monthly_totals(spark, args.source, args.output, args.first_load_before)
 
 
+def _run_resync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return resync.resync(LEDGER_ROWS.read(spark, args.source), args.output, args.fetch_no)
+
+
 def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.backfill_closes(spark, args.source, args.output, args.settings)
 
@@ -130,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("merge-totals", _summary(history.merge_monthly_totals), _run_merge)
     options.add_argument("--first-load-before", required=True, type=date.fromisoformat)
 
+    options = command("resync", _summary(resync.resync), _run_resync)
+    options.add_argument("--fetch-no", required=True, type=int, help="ascending number of the fetch")
+
     options = command("backfill", _summary(history.backfill_closes), _run_backfill)
     options.add_argument("--settings", **settings)
 
