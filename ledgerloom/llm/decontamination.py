@@ -22,7 +22,8 @@ from ledgerloom.llm.expressions import (
     text_or_empty,
     words_of,
 )
-from ledgerloom.llm.workspace import broadcast_if_small, fits_broadcast, workspace
+from ledgerloom.llm.workspace import workspace
+from ledgerloom.operators.skew import broadcast_if_small, fits_broadcast
 from ledgerloom.sources.scratch import materialize
 
 # Words are parted by every ASCII character that is neither a letter nor a digit.

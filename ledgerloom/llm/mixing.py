@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import unused_name
 from ledgerloom.llm.expressions import positions, text_or_empty, words_of
-from ledgerloom.llm.workspace import Workspace, broadcast_if_small, workspace
-from ledgerloom.operators.skew import total_before
+from ledgerloom.llm.workspace import Workspace, workspace
+from ledgerloom.operators.skew import broadcast_if_small, total_before
 from ledgerloom.sources.scratch import materialize
 
 # One job tries every midpoint that five bisection steps could reach; four jobs make it 1e-6.

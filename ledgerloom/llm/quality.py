@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import unused_name, with_fields
 from ledgerloom.llm.expressions import let, positions, text_or_empty, words_of
-from ledgerloom.llm.workspace import broadcast_if_small, workspace
-from ledgerloom.operators.skew import total_before
+from ledgerloom.llm.workspace import workspace
+from ledgerloom.operators.skew import broadcast_if_small, total_before
 from ledgerloom.sources.scratch import materialize
 
 MIN_WORDS = 50

@@ -24,8 +24,8 @@ from ledgerloom.llm.documents import DOCUMENT, attach, keyed_texts
 from ledgerloom.llm.expressions import positions
 from ledgerloom.llm.kernels.batches import byte_lengths, portions
 from ledgerloom.llm.kernels.fingerprints import BITS, Ring, linked_roots, simhashes
-from ledgerloom.llm.workspace import Workspace, broadcast_if_small, workspace
-from ledgerloom.operators.skew import spread
+from ledgerloom.llm.workspace import Workspace, workspace
+from ledgerloom.operators.skew import broadcast_if_small, spread
 from ledgerloom.sources.scratch import materialize
 
 _HASHED_TOGETHER = 2**18

@@ -28,8 +28,8 @@ from ledgerloom.llm.expressions import let, or_no_elements, text_or_empty
 from ledgerloom.llm.kernels.batches import byte_lengths, offsets_within, portions
 from ledgerloom.llm.kernels.minimizers import minimizer_runs
 from ledgerloom.llm.kernels.suffix_array import later_copies
-from ledgerloom.llm.workspace import Workspace, broadcast_if_small, workspace
-from ledgerloom.operators.skew import spread
+from ledgerloom.llm.workspace import Workspace, workspace
+from ledgerloom.operators.skew import broadcast_if_small, spread
 from ledgerloom.sources.scratch import materialize
 
 BLOCK_BYTES = 2048

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.llm.workspace import BROADCAST_LIMIT_SETTING
+from ledgerloom.operators.skew import BROADCAST_LIMIT_SETTING
 
 
 @pytest.fixture(scope="session")
