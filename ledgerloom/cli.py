@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--first-load-before", required=True, type=date.fromisoformat)
 
     options = command("resync", _summary(resync.resync), _run_resync)
-    options.add_argument("--fetch-no", required=True, type=int, help="ascending number of the fetch")
+    options.add_argument("--fetch-no", required=True, type=int, help="number of the fetch")
 
     options = command("backfill", _summary(history.backfill_closes), _run_backfill)
     options.add_argument("--settings", **settings)

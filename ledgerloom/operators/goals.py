@@ -280,7 +280,8 @@ def goal_rotation(
     return (
         _measured_months(transactions, settings)
         .join(event_count_goals(metric_rows), "ledger_id", "left")
-        .select("ledger_id", F.add_months("month_start", 1).alias("goal_month"), F.posexplode(goals))
+        .withColumn("goal_month", F.add_months("month_start", 1))
+        .select("ledger_id", "goal_month", F.posexplode(goals))
         .withColumn("goal_no", F.col("pos").cast("bigint") + 1)
         .select("ledger_id", "goal_month", "goal_no", "col.*")
         .withColumn("is_displayed", _draw_place(settings, "goal_month") <= settings.goals_displayed)

@@ -210,7 +210,8 @@ class SharedAnalysis(Analysis):
                 F.when(~is_large, F.col("category")).alias("category"),
                 F.when(~is_large, F.to_date("ts")).alias("day"),
                 F.when(is_large, F.col("amount")).alias("event_amount"),
-                *[F.when(is_large, F.col(name)).alias(name) for name in ("threshold", "max_amount")],
+                F.when(is_large, F.col("threshold")).alias("threshold"),
+                F.when(is_large, F.col("max_amount")).alias("max_amount"),
             )
             .agg(
                 F.sum("amount").cast(TOTAL).alias("amount"),

@@ -67,10 +67,11 @@ def weekday_bucket_review(spark: SparkSession, folder: str) -> DataFrame:
     """Whether seven weekday predictors forecast a ledger better than the weekend split does."""
     steps = analysis(spark, folder, keep=["day_totals"])
     leads = sheets.weekend_leads(DIAGNOSTIC_ROWS.read(spark, folder))
+    alerts = leads.select("ledger_id", F.col("is_low").alias("weekend_alert"))
     return (
         steps.day_totals.select("ledger_id")
         .distinct()
-        .join(leads.select("ledger_id", F.col("is_low").alias("weekend_alert")), "ledger_id", "left")
+        .join(alerts, "ledger_id", "left")
         .join(forecasting.review_weekday_buckets(steps.folds), "ledger_id", "left")
         .fillna({"weekend_alert": False, "fold_count": 0, "prefer_buckets": False})
     )

@@ -96,7 +96,7 @@ class KeyedTable:
     def read(self, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch.
 
-        `matching` may hold some of the key columns, among them those of the part. Only the rows that
+        `matching` may hold some of the key columns, among them those of the part. Only rows that
         agree with one of its rows are then read, and unless it is large, no others are shuffled.
         """
         copy, changes = self._layers(before)

@@ -63,7 +63,7 @@ def test_a_constant_series_has_no_coefficients_at_all(result):
 
 def test_weekday_buckets_agree_with_a_plain_ridge_fit(result):
     def error_with_buckets(days):
-        others = days.drop(columns=["ledger_id", "day", "idx", "amount", "day_of_week", "is_weekend"])
+        others = days[list(FEATURES.values())].drop(columns=["day_of_week", "is_weekend"])
         inputs = np.column_stack([np.eye(7)[days.day_of_week], others.astype(float)])
         amounts, errors = days.amount.to_numpy(float), []
         for start in range(0, len(days) - 119, 30):

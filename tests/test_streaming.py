@@ -104,7 +104,8 @@ def test_a_ledger_that_loses_its_last_habitual_day_loses_its_status(spark, tmp_p
 
 def test_a_batch_reads_only_the_bucket_of_the_ledger_that_it_touches(spark, tmp_path):
     feed = Feed(spark, str(tmp_path), str(tmp_path / "out"))
-    add_file(tmp_path, tables.LEDGER_ROWS, expense(1, "2025-06-01", 7) + expense(2, "2025-06-01", 9))
+    add_file(tmp_path, tables.LEDGER_ROWS, expense(1, "2025-06-01", 7))
+    add_file(tmp_path, tables.LEDGER_ROWS, expense(2, "2025-06-01", 9))
     synced.low_spend_streaks(feed).catch_up()
     bucket = spark.range(1, 2).toDF("ledger_id").select(by_ledger()).first()[0]
     spoil_files(tmp_path / "out", f"part={bucket}")

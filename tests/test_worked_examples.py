@@ -38,7 +38,8 @@ def synced(spark, rows):
 
 def test_outlook_rows_fall_under_the_title_above_them(spark):
     labels = ["stray", " 【A】", "cash", "", "【empty】", "【A】", "debt", "【unclosed"]
-    rows = [(1, n * 50_000, label, " -$5" if label == "debt" else "$5") for n, label in enumerate(labels)]
+    cells = [(label, " -$5" if label == "debt" else "$5") for label in labels]
+    rows = [(1, n * 50_000, *pair) for n, pair in enumerate(cells)]
     found = sheets.outlook_sections(sheet(spark, tables.OUTLOOK_ROWS, rows))
     assert values(found, "section_no", "title", "row_label", "is_negative") == [
         (1, "A", "cash", False),
@@ -69,7 +70,7 @@ def test_the_last_stored_value_wins_and_junk_is_no_number(spark):
 
 def test_diagnostics_read_percentages_and_skip_unknown_sections(spark):
     section = vocabulary.HEALTH_SECTION
-    rows = [(1, 1, section, "rate", "22.8%"), (1, 2, section, "junk", "#REF!"), (1, 3, "?", "x", "1")]
+    rows = [(1, 1, section, "rate", "22.8%"), (1, 2, section, "junk", "#REF!"), (1, 3, "?", "x")]
     entries = sheets.diagnostic_entries(sheet(spark, tables.DIAGNOSTIC_ROWS, rows))
     assert values(entries, "item", "value_num") == [("junk", None), ("rate", 22.8)]
 
@@ -87,8 +88,8 @@ def test_unreadable_rows_name_what_is_wrong(spark):
 
 @pytest.mark.parametrize("kind", [Analysis, SharedAnalysis])
 def test_event_rates_count_whole_days_and_at_least_a_month(spark, kind):
-    rows = [(1, "2025-01-01 23:00", "10"), (1, "2025-01-02 01:00", "99"), (3, "", "1"), (3, "", "2")]
-    rows += [(2, "2025-01-01", "10"), (2, "2025-03-02", "99")]
+    rows = [(1, "2025-01-01 23:00", "10"), (1, "2025-01-02 01:00", "99")]
+    rows += [(2, "2025-01-01", "10"), (2, "2025-03-02", "99"), (3, "", "1"), (3, "", "2")]
     rates = kind(synced(spark, rows)).event_rates
     assert values(rates, *rates.columns) == [(1, 1, 0, 1.0), (2, 1, 60, 0.5), (3, 1, None, None)]
 
@@ -103,11 +104,13 @@ def test_headlines_name_the_best_link_and_fill_the_empty_slots(spark):
 
 def test_goals_are_measured_on_the_entries_of_their_month(spark):
     july, stocks = date(2025, 7, 1), vocabulary.COMMITTED_CATEGORIES[0]
-    booked = [(july, INCOME, "pay", 1000), (july, EXPENSE, stocks, 500), (july, EXPENSE, " tea", 100)]
-    booked += [(july, EXPENSE, "tea", 101)] * 2 + [(date(2025, 6, 30), EXPENSE, "tea", 900)]
+    booked = [(july, INCOME, "pay", 1000), (july, EXPENSE, stocks, 500)]
+    booked += [(july, EXPENSE, " tea", amount) for amount in (100, 101, 101)]
+    booked += [(date(2025, 6, 30), EXPENSE, "tea", 900)]
     entries = sheet(spark, tables.LIVE_ENTRIES, [(1, None, *e[:3], money(e[3])) for e in booked])
     thresholds = spark.createDataFrame([(1, 100.0)], "ledger_id bigint, threshold double")
-    targets = [(BALANCE_GOAL, 99), (EVENT_GOAL, 1), (CATEGORY_GOAL, 604), (CATEGORY_GOAL, 0), ("?", 5)]
+    targets = [(BALANCE_GOAL, 99), (EVENT_GOAL, 1), (CATEGORY_GOAL, 604), (CATEGORY_GOAL, 0)]
+    targets += [("unknown", 5)]
     rows = [(1, n, kind, "", money(target), "tea ") for n, (kind, target) in enumerate(targets)]
     measures = goals.goal_measures(cleaning.clean_live_entries(entries), thresholds, july)
     progress = goals.goal_progress(sheet(spark, tables.GOAL_ROWS, rows), measures)
@@ -143,8 +146,8 @@ def test_days_go_to_the_nearest_stored_pattern_in_scaled_units(spark):
 
 
 def test_each_replayed_run_smooths_what_it_could_have_seen(spark):
-    rows = synced(spark, [(1, "", "100", datetime(2025, 1, 31)), (1, "", "200", datetime(2025, 2, 1))])
-    replay = parameters.replay_thresholds(rows, F.lit(date(2025, 3, 5)))
+    rows = [(1, "", "100", datetime(2025, 1, 31)), (1, "", "200", datetime(2025, 2, 1))]
+    replay = parameters.replay_thresholds(synced(spark, rows), F.lit(date(2025, 3, 5)))
     assert values(replay, "run_date", "raw_threshold", "smoothed_threshold") == [
         (date(2025, 2, 1), 100, 100),
         (date(2025, 3, 1), 195, 128.5),
@@ -169,7 +172,8 @@ def test_every_stored_calibration_has_an_age_even_without_expenses(spark):
     stored = [(n, 1, CALIBRATED_ON_PARAM, "2025-06-23") for n in (1, 2)]
     stored += [(n, 2, THRESHOLD_PARAM, text) for n, text in ((1, "100"), (2, "100"), (4, "junk"))]
     before, after = datetime(2025, 6, 23, 23), datetime(2025, 6, 24)
-    rows = [(1, "", "500", before), (1, "", "100", after), (1, "", "101", after), (3, "", "5", before)]
+    rows = [(1, "", "500", before), (1, "", "100", after), (1, "", "101", after)]
+    rows += [(3, "", "5", before)]
     param_rows = sheet(spark, tables.PARAM_ROWS, stored)
     found = readiness.staleness(synced(spark, rows), param_rows, date(2025, 7, 3))
     assert values(found, "ledger_id", "age_days", "new_expenses", "new_events", "event_share") == [
