@@ -140,7 +140,8 @@ def benchmark_hits(
         prefixes = work.table(_prefixes(shingles, frequencies, share))
         found = work.table(_occurrences(corpus, prefixes, window, share))
 
-        spans = merge_spans(found, DOCUMENT).select(*DOCUMENT, F.struct("start", "stop").alias("span"))
+        span = F.struct("start", "stop").alias("span")
+        spans = merge_spans(found, DOCUMENT).select(*DOCUMENT, span)
         items = found.select(*DOCUMENT, "phrase_id").distinct().join(windows, "phrase_id")
         return materialize(
             spans.unionByName(items.select(*DOCUMENT, "item_id"), allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Restoring text that is disguised by leetspeak, spacing or repeated letters, as a noisy channel."""
+"""Restoring text disguised by leetspeak, spacing or repeated letters, as a noisy channel."""
 
 from collections.abc import Iterator
 

@@ -52,7 +52,7 @@ class Ring:
         return sum((2**width - 1) << (start + at) % self.segments * width for at in offsets)
 
     def key_masks(self, length: int) -> list[tuple[int, int]]:
-        """Starts and masks such that a viable chain of this length agrees under one of the masks."""
+        """Starts and masks such that a viable chain of this length agrees under one of them."""
         within_budget = [
             differing
             for differing in combinations(range(length), min(self.budget(length), length))

@@ -45,7 +45,7 @@ _DROPPED, _CHUNK_END = "\0", "\n"
 
 
 def _readings(written: str, repeat: int, model: CharacterModel) -> dict[str, float]:
-    """What a character may stand for, with the costs. `repeat` is 1 in a pair, 2 in a longer run."""
+    """What a character may stand for, at what cost. `repeat` is 1 in a pair, 2 in a longer run."""
     if written == _CHUNK_END:
         return {_CHUNK_END: 0.0}
     if written == _GAP:

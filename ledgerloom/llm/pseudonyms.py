@@ -139,7 +139,7 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     octets = _numbers(value, r"\d+")
 
     def by_width(one: int, two: int, three: int) -> Column:
-        return F.transform(octets, lambda n: F.when(n < 10, one).when(n < 100, two).otherwise(three))
+        return F.transform(octets, lambda n: F.lit([one, two, three])[F.length(n) - 1])
 
     least = by_width(0, 10, 100)
     new = permute(F.zip_with(octets, least, lambda n, low: n - low), by_width(10, 90, 156))

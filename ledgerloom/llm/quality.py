@@ -114,7 +114,7 @@ def _stratum_key(stratum: str) -> Column:
 
 
 def binomial_tails(strata: DataFrame, rate: float) -> DataFrame:
-    """Per `key` with `n_good` trials: the `p_value` of at most `n_rejected` hits, up to the mean."""
+    """Per `key`, the `p_value` of at most `n_rejected` hits in `n_good` trials, up to the mean."""
     n, k = F.col("n_good"), F.col("n_rejected")
     so_far = Window.partitionBy("key").orderBy(k)
     # The probability of no hit, then the ratio of each probability to the one before.

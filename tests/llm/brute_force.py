@@ -18,7 +18,8 @@ def repeated_substrings(texts, length):
             if data[at : at + length] in seen:
                 is_removed[at : at + length] = [True] * length
             seen.add(data[at : at + length])
-        runs = [list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(data)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         results[doc_id] = ([(run[0], run[-1] + 1) for run in runs], kept)
     return results
@@ -75,7 +76,8 @@ def components(nodes, is_linked):
         frontier = [] if first in least else [first]
         while frontier:
             least.update(dict.fromkeys(frontier, first))
-            frontier = [n for n in nodes if n not in least and any(is_linked(n, m) for m in frontier)]
+            unreached = [node for node in nodes if node not in least]
+            frontier = [node for node in unreached if any(is_linked(node, m) for m in frontier)]
     return least
 
 

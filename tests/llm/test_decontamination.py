@@ -63,4 +63,5 @@ def test_odd_texts_items_and_ids(spark):
 
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [TEN])).collect() == []
-    assert not mark_contamination(documents(spark, [TEN]), benchmark(spark, [])).first().contaminated
+    marked = mark_contamination(documents(spark, [TEN]), benchmark(spark, []))
+    assert not marked.first().contaminated

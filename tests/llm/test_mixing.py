@@ -15,7 +15,8 @@ COLUMNS = "doc_id bigint, source string, text string"
 @pytest.fixture(scope="module")
 def skewed(spark):
     sources = ["web"] * 800 + ["books"] * 150 + ["code"] * 40 + [None] * 10
-    return spark.createDataFrame([(n, s, "w " * (1 + n % 9)) for n, s in enumerate(sources)], COLUMNS)
+    rows = [(n, source, "w " * (1 + n % 9)) for n, source in enumerate(sources)]
+    return spark.createDataFrame(rows, COLUMNS)
 
 
 def test_exponent_meets_the_target_entropy(skewed):

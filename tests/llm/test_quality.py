@@ -34,7 +34,8 @@ def test_binomial_tails_are_exact_even_for_many_trials(spark):
 def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_certify(spark):
     # Good prose has no symbols, good code has up to four per word, and one stratum has few labels.
     rows = [(n, "code", PLAIN + "#" * n) for n in range(400)]
-    rows += [(n, None, PLAIN) for n in range(400, 500)] + [(n, "rare", PLAIN) for n in range(500, 560)]
+    rows += [(n, None, PLAIN) for n in range(400, 500)]
+    rows += [(n, "rare", PLAIN) for n in range(500, 560)]
     labels = [(row[0], 1) for row in rows] + [(0, 1), (None, 1), (600, 0), (600, 1), (601, None)]
     rows += [rows[399]] * 200 + [(600, None, PLAIN + "#" * 21), (601, None, PLAIN + "#" * 20)]
     docs, labels = tables(spark, [*rows, (602, "rare", PLAIN + "#" * 900)], labels)
@@ -54,8 +55,8 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_certify(spark):
 
 
 def test_odd_rows_without_any_labels(spark):
-    texts = [None, "", " \n \n", "a a a a", "a b c a b c d\n\n\nx\nx\r\nx", "😀\xa0é\x0b<|>\x1c", PLAIN]
-    texts += [PLAIN, f"{PLAIN} {PLAIN}", prose(1, 100_000, 50)]
+    texts = [None, "", " \n \n", "a a a a", "a b c a b c d\n\n\nx\nx\r\nx", "😀\xa0é\x0b<|>\x1c"]
+    texts += [PLAIN, PLAIN, f"{PLAIN} {PLAIN}", prose(1, 100_000, 50)]
     docs, labels = tables(spark, [(None, None, text) for text in texts], [])
     rows = judge_quality(with_clashing_columns(docs, "kept", "n_words"), labels).collect()
     assert [tuple(row[name] for name in SIGNALS) for row in rows] == [
@@ -68,7 +69,8 @@ def test_odd_rows_without_any_labels(spark):
 
 def test_query_on_the_sample_corpus(spark, corpus, column_of):
     texts, quality = column_of("documents", "text"), column_of("labels", "quality")
-    rows = queries.quality_verdicts(spark, corpus).withColumn("new", queries.is_held_out()).collect()
+    verdicts = queries.quality_verdicts(spark, corpus)
+    rows = verdicts.withColumn("new", queries.is_held_out()).collect()
     found = {row.doc_id: tuple(row[name] for name in SIGNALS) for row in rows}
     assert found == {doc_id: brute_force.quality_signals(text) for doc_id, text in texts.items()}
     calibrated = [row for row in rows if row.new and row.tolerance and not row.base_failed]

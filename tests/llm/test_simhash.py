@@ -24,8 +24,8 @@ def is_found(ring, keyed_segments, difference):
     """Whether two fingerprints with these differing bits are linked in any bucket."""
     starts = [start for start, mask in ring.key_masks(keyed_segments) if not mask & difference]
     pairs = np.array([0, difference] * len(starts), np.uint64)
-    sizes = np.full(len(starts), 2)
-    return bool(starts) and (linked_roots(pairs, sizes, np.array(starts), ring)[1::2] % 2 == 0).any()
+    roots = linked_roots(pairs, np.full(len(starts), 2), np.array(starts), ring) if starts else []
+    return len(set(roots)) < len(pairs)
 
 
 @pytest.mark.parametrize(
@@ -43,7 +43,8 @@ def test_components_of_a_long_path_and_a_star(spark, without_broadcasts):
     path = random.Random(1).sample(range(-100, 100), 200)
     edges = [*zip(path, path[1:]), *((2**63 - 1, leaf) for leaf in range(500, 600))]
     links = spark.createDataFrame([(max(e), min(e)) for e in edges], "high bigint, low bigint")
-    expected = dict.fromkeys(range(-99, 100), -100) | dict.fromkeys([*range(501, 600), 2**63 - 1], 500)
+    expected = dict.fromkeys(range(-99, 100), -100)
+    expected |= dict.fromkeys([*range(501, 600), 2**63 - 1], 500)
     assert sorted(connected_components(links).collect()) == sorted(expected.items())
 
 

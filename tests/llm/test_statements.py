@@ -10,9 +10,10 @@ from ledgerloom.llm.queries import statements
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        pytest.param(queries.url_verdicts, statements.URL_VERDICTS, id="urls"),
-        pytest.param(queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION, id="hits"),
+        (queries.url_verdicts, statements.URL_VERDICTS),
+        (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
     ],
+    ids=["url verdicts", "benchmark contamination"],
 )
 def test_query_agrees_with_its_statement(spark, corpus, query, statement):
     database = duckdb.connect()

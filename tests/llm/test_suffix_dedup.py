@@ -41,8 +41,10 @@ def test_suffix_array_with_names_too_wide_to_pack():
 )
 def test_runs_cover_each_window_once_and_no_repeat_has_a_lone_anchor(texts, anchor):
     owners, starts, sizes, hashes = minimizer_runs(texts, 10, anchor, longest=7, seed=0)
-    covered = [(o, at, h) for o, s, n, h in zip(owners, starts, sizes, hashes) for at in range(s, s + n)]
-    assert [c[:2] for c in covered] == [(o, a) for o, t in enumerate(texts) for a in range(len(t) - 9)]
+    runs = zip(owners, starts, starts + sizes, hashes)
+    covered = [(owner, at, key) for owner, start, stop, key in runs for at in range(start, stop)]
+    windows = [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - 9)]
+    assert [each[:2] for each in covered] == windows
     anchors_of = {}
     for owner, at, anchor_hash in covered:
         anchors_of.setdefault(texts[owner][at : at + 10], []).append(anchor_hash)

@@ -66,7 +66,7 @@ def test_viterbi_finds_the_cheapest_path(model, chunks):
             cost = sum(arc[1] for arc in path)
             for symbol in letters.symbol_of[characters.code_points(text + " ")].tolist():
                 cost += letters.costs[letters.row_of_context[context], symbol]
-                context = (context * characters.SYMBOLS + symbol) % characters.CONTEXTS * bool(symbol)
+                context = symbol and (context * characters.SYMBOLS + symbol) % characters.CONTEXTS
             reading = " ".join(text.split())
             found[reading] = min(cost, found.get(reading, cost))
         return found
@@ -84,7 +84,8 @@ def test_disguised_insults_are_caught_and_a_toxic_family_taints_no_clean_text(sp
 
 
 def test_odd_rows(spark, model):
-    texts = [None, "", "?!", "same", "same", "字" * 100_000, f"{prose(1, 100_000)} {'idiot ' * 3000}"]
+    texts = [None, "", "?!", "same", "same", "字" * 100_000]
+    texts += [f"{prose(1, 100_000)} {'idiot ' * 3000}"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "toxicity")
     rows = score_toxicity(docs, model).collect()
     scores = [row.toxicity for row in rows]
