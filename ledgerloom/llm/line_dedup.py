@@ -16,101 +16,127 @@ Everything is built-in Spark. As in any prefix filter, the comparisons within st
 square of the number of lines that have the same word among their rarest.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
-from operator import add
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import DOCUMENT, attach, identified_texts
-from ledgerloom.llm.expressions import WHITE_SPACE, let, or_no_elements, words_of
+from ledgerloom.llm.expressions import let, or_no_elements, words_of
 from ledgerloom.llm.workspace import Workspace, workspace
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
 
 # Words are counted in this many hash buckets, which fixes the size of the table of rarities.
 RARITY_BUCKETS = 2**20
-# A word with more occurrences skips the semi-join, whose groups cannot be split between tasks.
+# A word in more lines than this, and than the mean bucket counts, skips the semi-join, whose groups
+# cannot be split between tasks.
 CROWDED = 4096
 
 _LINE = (*DOCUMENT, "line_no")
-_BITMAP = ("low_bits", "high_bits")
+_BITMAP = ("bits", "half_bits")
 _ENTRY = (*_LINE, "size", "rank", *_BITMAP)
 _LINES_PER_LEADER = 64
 # Long lines saturate the bitmap. For every so many words, a line's prefix is one word longer and
 # a partner has to share one word more of it (Wang, Li and Feng, 2012).
 _WORDS_PER_EXTRA = 128
-# A word's code has its frequency level above 56 bits of hash. The join needs only the top 40.
-_HASH_BITS, _UNJOINED_BITS = 56, 24
+# A token is a word's 32-bit hash, above it its frequency level, and above that a length class.
+_LEVEL_SHIFT, _CLASS_SHIFT = 33, 41
+_LENGTH_CLASS_RATIO = 1.6
+_OTHER_BLANKS = "\t\v\f\r"
 
 
-def _frequency_levels(texts: DataFrame, buckets: int) -> bytes:
-    """One byte per bucket of words: twice the binary logarithm of their count in the corpus."""
-    words = texts.select(F.explode(F.split("text", WHITE_SPACE)).alias("word"))
-    occurrences = words.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id"))
-    counts = occurrences.unionByName(texts.sparkSession.range(buckets)).groupBy("id").count()
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every `line`, with all its white space as plain spaces, at which Spark splits fastest."""
+    text = F.col("text")
+    has_others = reduce(or_, map(text.contains, _OTHER_BLANKS))
+    spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
+    lines = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
+    return identified_texts(docs).select(*DOCUMENT, lines)
+
+
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """For each line: a 128-bit digest, and one of `hashes` for each of its distinct words.
+
+    Two words may share such a short hash. That only ever makes lines look more alike.
+    """
+    long_hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(long_hashes), F.xxhash64(F.lit("")))
+    return lines.where(F.trim("line") != "").select(
+        *_LINE,
+        F.xxhash64("line").alias("digest"),
+        F.xxhash64(F.lit(1), "line").alias("second_digest"),
+        F.transform(distinct, lambda hashed: F.hash(hashed)).alias("hashes"),
+    )
+
+
+def _mark_copies(work: Workspace, sets: DataFrame) -> DataFrame:
+    """Add `is_copy`: whether an earlier line has the same digest."""
+    digests = ["digest", "second_digest"]
+    repeated = work.table(
+        sets.groupBy(*digests)
+        .agg(F.count("*").alias("count"), F.min(F.struct(*_LINE)).alias("original"))
+        .where(F.col("count") > 1)
+        .drop("count")
+    )
+    is_copy = F.coalesce(F.struct(*_LINE) > F.col("original"), F.lit(False))
+    joined = sets.join(broadcast_if_small(repeated, 64), digests, "left")
+    return joined.withColumn("is_copy", is_copy)
+
+
+def _rarities(sets: DataFrame, buckets: int) -> DataFrame:
+    """One row: the buckets' `mean_count` of words, and their `levels`, ready to add to a hash.
+
+    A level is twice the binary logarithm of the count.
+    """
+    words = sets.select(F.explode("hashes").alias("word"))
+    occurrences = words.select(F.col("word").bitwiseAND(buckets - 1).alias("id"))
+    counts = occurrences.unionByName(sets.sparkSession.range(buckets)).groupBy("id").count()
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + F.floor(2 * F.log2("count"))))
-    levels = F.array_join(F.transform(in_order, lambda packed: F.char(packed % 128)), "")
-    return bytes(counts.agg(levels.cast("binary")).first()[0])
+    levels = F.transform(in_order, lambda packed: F.shiftleft(packed % 128, _LEVEL_SHIFT) + 2**31)
+    return materialize(counts.agg(levels.alias("levels"), F.avg("count").alias("mean_count")))
 
 
-def _frequency(token: str) -> Column:
-    return F.pow(2, F.shiftright(token, _HASH_BITS - _UNJOINED_BITS) / 2)
+def _frequency() -> Column:
+    return F.pow(2, F.shiftright("token", _LEVEL_SHIFT).bitwiseAND(127) / 2)
 
 
 def _extra_words(size: Column) -> Column:
-    return F.floor(size / _WORDS_PER_EXTRA)
-
+    return F.shiftright(size, _WORDS_PER_EXTRA.bit_length() - 1)
 
-def _profiles(lines: DataFrame, levels: bytes, similarity: Fraction) -> DataFrame:
-    """For each line with words: a digest, the size of its word set, its bitmap and its prefix."""
 
-    def code(hashed: Column) -> Column:
-        bucket = F.pmod(hashed, F.lit(len(levels))).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), bucket + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+def _prefix_entries(
+    sets: DataFrame, rarities: DataFrame, buckets: int, similarity: Fraction
+) -> DataFrame:
+    """Each `token` of each line's prefix with its `rank`, and the line's `size` and bitmap."""
 
-    def bitmap(half: int) -> Column:
+    def bitmap(is_included: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            is_in_half = F.shiftright(word, 6).bitwiseAND(1).bitwiseXOR(half)
-            shift = word.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", is_in_half, shift))
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_included(word), word))
 
-        return F.aggregate("codes", F.lit(0).cast("bigint"), flip)
+        return F.aggregate("hashes", F.lit(0).cast("bigint"), flip)
 
-    hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
-    size = F.size("codes")
+    size, levels = F.size("hashes"), F.col("levels")
+    tokens = F.transform("hashes", lambda word: levels[word.bitwiseAND(buckets - 1)] + word)
     least_overlap = F.ceil(size.cast("bigint") * similarity.numerator / similarity.denominator)
-    prefix = F.slice("codes", 1, (size - least_overlap + 1 + _extra_words(size)).cast("int"))
+    prefix_size = (size - least_overlap + 1 + _extra_words(size)).cast("int")
     return (
-        lines.where(F.col("line").rlike(r"\S"))
-        .withColumn("codes", F.sort_array(F.transform(hashes, code)))
+        # A lambda may not name a subquery. Used only once, this column is inlined and never copied.
+        sets.withColumn("levels", rarities.select("levels").scalar())
         .select(
             *_LINE,
-            F.xxhash64("line").alias("digest"),
-            F.xxhash64(F.lit(1), "line").alias("second_digest"),
             size.alias("size"),
-            *(bitmap(half).alias(name) for half, name in enumerate(_BITMAP)),
-            F.transform(prefix, lambda word: F.shiftright(word, _UNJOINED_BITS)).alias("prefix"),
+            bitmap(lambda _: F.lit(1).cast("bigint")).alias("bits"),
+            F.when(size > 64, bitmap(lambda word: (word < 0).cast("bigint"))).alias("half_bits"),
+            F.slice(F.sort_array(tokens), 1, prefix_size).alias("prefix"),
         )
+        .select(*_LINE, "size", *_BITMAP, F.posexplode_outer("prefix").alias("rank", "token"))
     )
 
 
-def _mark_copies(work: Workspace, profiles: DataFrame) -> DataFrame:
-    """Add `is_copy`: whether an earlier line has the same 128-bit digest."""
-    digests = ["digest", "second_digest"]
-    repeated = work.table(
-        profiles.groupBy(*digests)
-        .agg(F.count("*").alias("count"), F.min(F.struct(*_LINE)).alias("original"))
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-    is_copy = F.coalesce(F.struct(*_LINE) > F.col("original"), F.lit(False))
-    joined = profiles.join(broadcast_if_small(repeated, 64), digests, "left")
-    return joined.withColumn("is_copy", is_copy)
-
-
 def _place(side: str) -> Column:
     return F.struct(*(F.col(f"{side}.{name}").alias(name) for name in _LINE))
 
@@ -121,29 +147,58 @@ def _is_enough(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
     return overlap.cast("bigint") * (above + below) >= sizes.cast("bigint") * above
 
 
-def _plausible_partners(
-    own: DataFrame, others: DataFrame, similarity: Fraction, order: Column, how: str = "inner"
-) -> DataFrame:
-    """Join prefix entries on their word, under the length, positional and bitmap bounds."""
+def _is_plausible(similarity: Fraction) -> Column:
+    """Whether the entries `own` and `other` pass the length, positional and bitmap bounds.
+
+    Each bit in which two bitmaps differ takes a word that the lines do not share. Long lines have a
+    second bitmap of half the words, which tells the two halves apart and so doubles the bits.
+    """
     size, other_size = F.col("own.size").cast("bigint"), F.col("other.size").cast("bigint")
     smaller, sizes = F.least(size, other_size), size + other_size
     words_left = F.least(size - F.col("own.rank"), other_size - F.col("other.rank"))
-    flipped = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _BITMAP)
-    unshared = reduce(add, map(F.bit_count, flipped))
-    return own.alias("own").join(
-        others.alias("other"),
-        (F.col("own.token") == F.col("other.token"))
-        & _is_enough(smaller, sizes, similarity)
-        & _is_enough(F.shiftright(sizes - unshared, 1), sizes, similarity)
-        & _is_enough(words_left + _extra_words(smaller), sizes, similarity)
-        & order,
-        how,
+    whole, half = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _BITMAP)
+    by_halves = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.lit(0))
+    overlaps = (
+        F.shiftright(sizes - F.bit_count(whole), 1),
+        smaller,
+        words_left + _extra_words(smaller),
+        F.shiftright(sizes - by_halves, 1),
+    )
+    return reduce(and_, (_is_enough(at_most, sizes, similarity) for at_most in overlaps))
+
+
+def _with_any_partner(entries: DataFrame, crowded: float, similarity: Fraction) -> DataFrame:
+    """The entries that have a plausible partner, and those whose word is too crowded to tell.
+
+    Two lines meet in the length class of the longer, so an entry goes to its own class and to those
+    of the longer lines that its position still allows.
+    """
+    size, token = F.col("size"), F.col("token")
+    reach = (size - F.col("rank") + _extra_words(size)) * float(1 + 1 / similarity) - size
+    longest = F.greatest(size, F.floor(F.least(reach, size / float(similarity)) + 1e-6))
+    classes = F.sequence(*(F.floor(F.log(_LENGTH_CLASS_RATIO, n)) for n in (size, longest)))
+    classed = (
+        entries.withColumn("class", F.explode(classes))
+        .withColumn("token", token + F.shiftleft("class", _CLASS_SHIFT))
+        .withColumn("token", F.when(_frequency() > crowded, -token).otherwise(token))
+        .drop("class")
     )
 
+    def key(side: str) -> Column:
+        """A crowded entry, marked by its sign, has a key of its own and matches only itself."""
+        own = F.col(f"{side}.token")
+        return F.when(own < 0, F.xxhash64(own, _place(side))).otherwise(own)
+
+    is_partner = _is_plausible(similarity) & (_place("own") != _place("other"))
+    stays = (key("own") == key("other")) & ((F.col("own.token") < 0) | is_partner)
+    screened = classed.alias("own").join(classed.alias("other"), stays, "left_semi")
+    return screened.withColumn("token", F.abs(token) % 2**_CLASS_SHIFT).distinct()
+
 
 def _earlier_candidates(own: DataFrame, others: DataFrame, similarity: Fraction) -> DataFrame:
     """The distinct pairs of a line and a plausible earlier one that share enough prefix words."""
-    joined = _plausible_partners(own, others, similarity, _place("other") < _place("own"))
+    is_partner = _is_plausible(similarity) & (_place("other") < _place("own"))
+    joined = own.alias("own").join(others.alias("other"), "token").where(is_partner)
     extra = _extra_words(F.least("own.size", "other.size")).alias("extra")
     pairs = joined.groupBy(_place("own").alias("later"), _place("other").alias("earlier"), extra)
     return pairs.count().where(F.col("count") > F.col("extra")).select("later", "earlier")
@@ -154,7 +209,7 @@ def _leader_candidates(work: Workspace, entries: DataFrame, similarity: Fraction
 
     The blocks give the members of a large family further partners, in case its earliest is remote.
     """
-    blocks = F.ceil(_frequency("token") / _LINES_PER_LEADER)
+    blocks = F.ceil(_frequency() / _LINES_PER_LEADER)
     block = F.pmod(F.xxhash64("token", *_LINE), blocks)
     entries = entries.withColumn("block", F.explode(F.array_distinct(F.array(F.lit(0), block))))
     entries = entries.select(F.xxhash64("token", "block").alias("token"), *_ENTRY)
@@ -172,9 +227,14 @@ def _verified(candidates: DataFrame, lines: DataFrame, similarity: Fraction) ->
     for role in ("earlier", "later"):
         located = lines.select(F.struct(*_LINE).alias(role), F.col("line").alias(f"{role}_line"))
         candidates = candidates.join(located, role)
-    own, other = (F.array_distinct(words_of(F.col(c))) for c in ("later_line", "earlier_line"))
-    overlap = F.size(F.array_intersect(own, other))
-    is_similar = _is_enough(overlap, F.size(own) + F.size(other), similarity)
+
+    def reaches_threshold(both: Column) -> Column:
+        shared, united = (F.size(of(both[0], both[1])) for of in (F.array_intersect, F.array_union))
+        above, below = similarity.as_integer_ratio()
+        return shared.cast("bigint") * below >= united.cast("bigint") * above
+
+    words = F.array(*(words_of(F.col(line), " ") for line in ("later_line", "earlier_line")))
+    is_similar = let(words, reaches_threshold)
     return candidates.where(is_similar).select("later.*").distinct()
 
 
@@ -182,21 +242,16 @@ def duplicate_lines(
     docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = RARITY_BUCKETS
 ) -> DataFrame:
     """One row per document with duplicate lines, with their sorted `line_nos`, counted from 0."""
-    if not 0 < threshold <= 1 or rarity_buckets < 1:
-        raise ValueError("threshold must be in (0, 1] and rarity_buckets positive")
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    texts = identified_texts(docs)
-    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    if not 0 < threshold <= 1 or rarity_buckets.bit_count() != 1:
+        raise ValueError("threshold must be in (0, 1] and rarity_buckets a power of two")
+    similarity, lines = Fraction(threshold).limit_denominator(10_000), _lines(docs)
     with workspace(docs.sparkSession, "line-dedup") as work:
-        levels = _frequency_levels(texts, rarity_buckets)
-        profiles = _mark_copies(work, work.table(_profiles(lines, levels, similarity)))
-        entries = profiles.where(~F.col("is_copy")).select(
-            *_LINE, "size", *_BITMAP, F.posexplode("prefix").alias("rank", "token")
-        )
-        is_crowded = _frequency("token") > CROWDED
-        rare, is_another = entries.where(~is_crowded), _place("own") != _place("other")
-        screened = _plausible_partners(rare, rare, similarity, is_another, "left_semi")
-        suspects = work.table(screened.unionByName(entries.where(is_crowded)))
+        sets = _mark_copies(work, work.table(_word_sets(lines), compressible=False))
+        distinct = sets.where(~F.col("is_copy"))
+        rarities = _rarities(distinct, rarity_buckets)
+        entries = _prefix_entries(distinct, rarities, rarity_buckets, similarity)
+        crowded = max(CROWDED, rarities.select("mean_count").first()[0])
+        suspects = work.table(_with_any_partner(entries, crowded, similarity))
         wanted = broadcast_if_small(work.table(suspects.select(*_LINE).distinct()), 32)
         suspect_lines = work.table(lines.join(wanted, list(_LINE), "left_semi").distinct())
 
@@ -205,7 +260,7 @@ def duplicate_lines(
         unmatched = suspects.join(broadcast_if_small(led, 32), list(_LINE), "left_anti")
         candidates = _earlier_candidates(unmatched, suspects, similarity)
         duplicates = (
-            profiles.where("is_copy")
+            sets.where("is_copy")
             .select(*_LINE)
             .unionByName(led)
             .unionByName(_verified(candidates, suspect_lines, similarity))

@@ -18,10 +18,11 @@ class Workspace:
     def __init__(self, folder: str) -> None:
         self._paths = (child(folder, f"step-{number}") for number in count())
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, compressible: bool = True) -> DataFrame:
         """The rows as read back from a new table, which lasts as long as the workspace."""
         path = next(self._paths)
-        rows.write.parquet(path, compression="zstd")
+        writer = rows.write.option("parquet.enable.dictionary", compressible)
+        writer.parquet(path, compression="zstd" if compressible else "none")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

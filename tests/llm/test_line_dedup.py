@@ -30,8 +30,8 @@ def families_of_lines():
 
 
 def assert_like_brute_force(result, texts, threshold):
-    rows = result.collect()
-    assert {r.doc_id: r.removed_lines for r in rows} == brute_force.duplicate_lines(texts, threshold)
+    rows, expected = result.collect(), brute_force.duplicate_lines(texts, threshold)
+    assert {row.doc_id: row.removed_lines for row in rows} == expected
     for row in rows:
         lines = enumerate(texts[row.doc_id].split("\n"))
         assert row.text == "\n".join(line for n, line in lines if n not in row.removed_lines)
@@ -47,7 +47,7 @@ def test_agrees_with_comparing_all_pairs(spark, threshold):
 def test_crowded_words_and_shuffled_joins_give_the_same(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED", 60)
     texts = families_of_lines()
-    result = remove_duplicate_lines(documents(spark, texts), rarity_buckets=1000)
+    result = remove_duplicate_lines(documents(spark, texts), rarity_buckets=1024)
     assert_like_brute_force(result, dict(enumerate(texts)), 0.8)
 
 
