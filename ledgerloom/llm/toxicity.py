@@ -52,7 +52,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _training_texts(work: Workspace, docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct texts of `limit` labelled documents at most, chosen by a hash of the id."""
+    """One text each for `limit` labelled ids at most, which are chosen by their hash."""
     chosen = work.table(
         labels.where(F.col("toxic").isNotNull())
         .join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -62,7 +62,8 @@ def _training_texts(work: Workspace, docs: DataFrame, labels: DataFrame, limit:
         .limit(limit)
     )
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
 def _log_odds(toxic: Column, clean: Column, base_rate: float) -> Column:
