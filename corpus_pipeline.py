@@ -6,6 +6,7 @@ empty and long texts, repeated rows and empty tables are treated as each operato
 without an id is never taken for a copy. Further columns pass through, whatever their names.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ledgerloom.llm.queries import (
 )
 from ledgerloom.llm.simhash import drop_near_duplicates
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity_model
+from ledgerloom.session import build_session
 from ledgerloom.sources.files import child
 from ledgerloom.sources.scratch import fresh_folder
 
@@ -93,3 +95,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(child(output, name))
         docs = spark.read.schema(result.schema).parquet(child(output, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.source, args.output)
+
+
+if __name__ == "__main__":
+    main()
