@@ -32,7 +32,9 @@ from ledgerloom.llm.workspace import Workspace, workspace
 from ledgerloom.operators.skew import broadcast_if_small, spread
 from ledgerloom.sources.scratch import materialize
 
-BLOCK_BYTES = 2048
+# A long document is read in passages of this many windows, and dealt out in blocks of that many.
+PASSAGE_BYTES, BLOCK_BYTES = 2**18, 2048
+FAN_IN = 128
 
 # Small passages and shards are handled together, in portions that fit the processor's cache.
 _HASHED_TOGETHER = 2**16
@@ -44,6 +46,20 @@ _RUNS = "doc_id bigint, variant int, origin bigint, start bigint, size bigint, a
 _FINDINGS = "doc_id bigint, variant int, start bigint, stop bigint, content binary"
 
 
+def _passages(docs: DataFrame, window: int) -> DataFrame:
+    """The documents in overlapping passages, so that each window lies in exactly one."""
+    content, origin = F.col("content"), F.col("origin")
+    origins = F.sequence(F.lit(0), F.length(content) - window, F.lit(PASSAGE_BYTES))
+    return (
+        identified_texts(docs)
+        .select(*DOCUMENT, F.col("text").cast("binary").alias("content"))
+        .where(F.length(content) >= window)
+        .withColumn("origin", F.explode(origins))
+        .withColumn("content", F.substring(content, origin + 1, PASSAGE_BYTES + window - 1))
+        .withColumn("origin", origin.cast("bigint"))
+    )
+
+
 def _anchor_runs(
     batches: Iterator[pa.RecordBatch], window: int, anchor: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
@@ -117,7 +133,6 @@ def _routes(work: Workspace, runs: DataFrame, fan_in: int) -> DataFrame:
 def _shards(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """One row per shard, with the passages that hold its suffixes."""
     start, size = F.col("start").cast("int"), (F.col("stop") - F.col("start")).cast("int")
-    routes = broadcast_if_small(routes, 64 + 48 * F.size("routes"))
     pieces = (
         passages.join(routes, list(_PASSAGE))
         .select(*_PASSAGE, "content", F.inline("routes"))
@@ -141,16 +156,11 @@ def _shards(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 100, fan_in: int = 256) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_length: int = 100, fan_in: int = FAN_IN) -> DataFrame:
     """One row per document that repeats something, with the maximal byte ranges as `spans`."""
     if min_length < 1 or fan_in < 4:
         raise ValueError("min_length must be at least 1 and fan_in at least 4")
-    passages = identified_texts(docs).select(
-        *DOCUMENT,
-        F.lit(0).cast("bigint").alias("origin"),
-        F.col("text").cast("binary").alias("content"),
-    )
-    passages = passages.where(F.length("content") >= min_length)
+    passages = _passages(docs, min_length)
     anchor_lengths = chain([min_length * 8 // 25, min_length * 3 // 4], repeat(min_length))
     removed = []
     with workspace(docs.sparkSession, "suffix-dedup") as work:
@@ -180,7 +190,7 @@ def _outside(content: Column, spans: Column) -> Column:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_length: int = 100, fan_in: int = 256
+    docs: DataFrame, min_length: int = 100, fan_in: int = FAN_IN
 ) -> DataFrame:
     """Remove each byte covered by `min_length` bytes of UTF-8 that also start somewhere earlier.
 
