@@ -13,7 +13,10 @@ def array_sum(values: Column) -> Column:
 
 def sorted_quantile(values: Column | str, level: float) -> Column:
     """The exact, linearly interpolated quantile of ascending decimals; null without any."""
-    position = F.lit(Decimal(str(level))) * (F.size(values) - 1)
-    lower = F.get(values, F.floor(position).cast("int"))
-    upper = F.get(values, F.ceil(position).cast("int"))
-    return lower + (upper - lower) * (position % 1)
+    numerator, denominator = Decimal(str(level)).as_integer_ratio()
+    steps = (F.size(values) - 1).cast("bigint") * numerator
+    position = F.call_function("div", steps, F.lit(denominator)).cast("int")
+    lower, upper = F.get(values, position), F.get(values, position + 1)
+    past_lower = (steps % denominator).cast(f"decimal({len(str(denominator))})")
+    fraction = past_lower * F.lit(Decimal(1) / denominator)
+    return F.when(steps % denominator == 0, lower).otherwise(lower + (upper - lower) * fraction)
