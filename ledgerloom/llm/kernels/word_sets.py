@@ -1,0 +1,39 @@
+"""The words of many lines, hashed and ordered within each line."""
+
+import numpy as np
+
+# How many lines `ordered_sets` can take at once, and how many bits of a word's code it keeps.
+MAX_LINES, KEPT_BITS = 2**11, 52
+
+# The multiplier of Knuth's 64-bit congruential generator.
+_BASE = 6364136223846793005
+
+
+class WordHasher:
+    """A polynomial hash of every word, as the difference of two running sums over the bytes."""
+
+    def __init__(self) -> None:
+        self._powers = self._inverse_powers = np.empty(0, np.uint64)
+
+    def __call__(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of all words in order, and the number of words in each line."""
+        data = np.frombuffer(b"\n".join([b"", *lines, b""]), np.uint8)
+        if len(data) > len(self._powers):
+            bases = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+            self._powers, self._inverse_powers = bases.repeat(2 * len(data), axis=1).cumprod(axis=1)
+        is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        before, last = np.flatnonzero(is_blank[1:] != is_blank[:-1]).reshape(-1, 2).T
+        sums = np.cumsum((data ^ np.uint8(0xFF)) * self._powers[: len(data)])
+        hashes = (sums[last] - sums[before]) * self._inverse_powers[before]
+        for _ in range(2):
+            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_BASE)
+        return hashes, np.diff(np.searchsorted(before, np.flatnonzero(data == ord("\n"))))
+
+
+def ordered_sets(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lines with `counts` codes each: their distinct codes in ascending order, and how many."""
+    lines = np.arange(len(counts))
+    keys = np.sort(np.repeat(lines << KEPT_BITS, counts) | codes)
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    sizes = np.diff(np.searchsorted(keys, lines << KEPT_BITS), append=len(keys))
+    return keys & 2**KEPT_BITS - 1, sizes

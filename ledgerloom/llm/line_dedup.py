@@ -12,133 +12,64 @@ A line needs only one earlier match, so a family of near copies is never expande
 3. Each remaining line is verified against the earliest lines under its prefix words.
 4. Only the lines still unmatched are joined with all their plausible earlier partners.
 
-Everything is built-in Spark. As in any prefix filter, the comparisons within step 2 grow with the
-square of the number of lines that have the same word among their rarest.
+By default everything is built-in Spark. As in any prefix filter, the comparisons within step 2 grow
+with the square of the number of lines that have the same word among their rarest.
 """
 
-from collections.abc import Callable
+import math
 from fractions import Fraction
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import DOCUMENT, attach, identified_texts
-from ledgerloom.llm.expressions import let, or_no_elements, words_of
+from ledgerloom.llm.expressions import let, or_no_elements
+from ledgerloom.llm.line_profiles import (
+    HASH_BITS,
+    LEVELS,
+    LINE,
+    OTHER_BLANKS,
+    arrow_profiles,
+    extra_words,
+    line_words,
+    native_profiles,
+)
 from ledgerloom.llm.workspace import Workspace, workspace
-from ledgerloom.operators.skew import broadcast_if_small
+from ledgerloom.operators.skew import broadcast_if_small, fits_broadcast
 from ledgerloom.sources.scratch import materialize
 
 # Words are counted in this many hash buckets, which fixes the size of the table of rarities.
 RARITY_BUCKETS = 2**20
-# A word in more lines than this, and than the mean bucket counts, skips the semi-join, whose groups
-# cannot be split between tasks.
+# A word with more occurrences than this, and than the mean bucket, skips the semi-join, whose
+# groups cannot be split between tasks.
 CROWDED = 4096
 
-_LINE = (*DOCUMENT, "line_no")
-_BITMAP = ("bits", "half_bits")
-_ENTRY = (*_LINE, "size", "rank", *_BITMAP)
+_BITMAPS = ("bits", "half_bits")
+_ENTRY = (*LINE, "size", "rank", *_BITMAPS)
 _LINES_PER_LEADER = 64
-# Long lines saturate the bitmap. For every so many words, a line's prefix is one word longer and
-# a partner has to share one word more of it (Wang, Li and Feng, 2012).
-_WORDS_PER_EXTRA = 128
-# A token is a word's 32-bit hash, above it its frequency level, and above that a length class.
-_LEVEL_SHIFT, _CLASS_SHIFT = 33, 41
-_LENGTH_CLASS_RATIO = 1.6
-_OTHER_BLANKS = "\t\v\f\r"
+# A token is the top of a word's code: its frequency level and this many bits of its hash.
+_TOKEN_BITS = 32
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line`, with all its white space as plain spaces, at which Spark splits fastest."""
-    text = F.col("text")
-    has_others = reduce(or_, map(text.contains, _OTHER_BLANKS))
-    spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
-    lines = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
-    return identified_texts(docs).select(*DOCUMENT, lines)
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _word_sets(lines: DataFrame) -> DataFrame:
-    """For each line: a 128-bit digest, and one of `hashes` for each of its distinct words.
-
-    Two words may share such a short hash. That only ever makes lines look more alike.
-    """
-    long_hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    distinct = F.array_remove(F.array_distinct(long_hashes), F.xxhash64(F.lit("")))
-    return lines.where(F.trim("line") != "").select(
-        *_LINE,
-        F.xxhash64("line").alias("digest"),
-        F.xxhash64(F.lit(1), "line").alias("second_digest"),
-        F.transform(distinct, lambda hashed: F.hash(hashed)).alias("hashes"),
-    )
-
-
-def _mark_copies(work: Workspace, sets: DataFrame) -> DataFrame:
-    """Add `is_copy`: whether an earlier line has the same digest."""
-    digests = ["digest", "second_digest"]
-    repeated = work.table(
-        sets.groupBy(*digests)
-        .agg(F.count("*").alias("count"), F.min(F.struct(*_LINE)).alias("original"))
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-    is_copy = F.coalesce(F.struct(*_LINE) > F.col("original"), F.lit(False))
-    joined = sets.join(broadcast_if_small(repeated, 64), digests, "left")
-    return joined.withColumn("is_copy", is_copy)
-
-
-def _rarities(sets: DataFrame, buckets: int) -> DataFrame:
-    """One row: the buckets' `mean_count` of words, and their `levels`, ready to add to a hash.
-
-    A level is twice the binary logarithm of the count.
-    """
-    words = sets.select(F.explode("hashes").alias("word"))
-    occurrences = words.select(F.col("word").bitwiseAND(buckets - 1).alias("id"))
-    counts = occurrences.unionByName(sets.sparkSession.range(buckets)).groupBy("id").count()
-    in_order = F.sort_array(F.collect_list(F.col("id") * 128 + F.floor(2 * F.log2("count"))))
-    levels = F.transform(in_order, lambda packed: F.shiftleft(packed % 128, _LEVEL_SHIFT) + 2**31)
-    return materialize(counts.agg(levels.alias("levels"), F.avg("count").alias("mean_count")))
-
-
-def _frequency() -> Column:
-    return F.pow(2, F.shiftright("token", _LEVEL_SHIFT).bitwiseAND(127) / 2)
-
-
-def _extra_words(size: Column) -> Column:
-    return F.shiftright(size, _WORDS_PER_EXTRA.bit_length() - 1)
-
-
-def _prefix_entries(
-    sets: DataFrame, rarities: DataFrame, buckets: int, similarity: Fraction
-) -> DataFrame:
-    """Each `token` of each line's prefix with its `rank`, and the line's `size` and bitmap."""
-
-    def bitmap(is_included: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", is_included(word), word))
-
-        return F.aggregate("hashes", F.lit(0).cast("bigint"), flip)
-
-    size, levels = F.size("hashes"), F.col("levels")
-    tokens = F.transform("hashes", lambda word: levels[word.bitwiseAND(buckets - 1)] + word)
-    least_overlap = F.ceil(size.cast("bigint") * similarity.numerator / similarity.denominator)
-    prefix_size = (size - least_overlap + 1 + _extra_words(size)).cast("int")
-    return (
-        # A lambda may not name a subquery. Used only once, this column is inlined and never copied.
-        sets.withColumn("levels", rarities.select("levels").scalar())
-        .select(
-            *_LINE,
-            size.alias("size"),
-            bitmap(lambda _: F.lit(1).cast("bigint")).alias("bits"),
-            F.when(size > 64, bitmap(lambda word: (word < 0).cast("bigint"))).alias("half_bits"),
-            F.slice(F.sort_array(tokens), 1, prefix_size).alias("prefix"),
-        )
-        .select(*_LINE, "size", *_BITMAP, F.posexplode_outer("prefix").alias("rank", "token"))
-    )
+def _exact_copies(work: Workspace, lines: DataFrame) -> DataFrame:
+    """The lines that have the same 128-bit digest as an earlier one."""
+    halves = {f"digest_{seed}": F.xxhash64(F.lit(seed), "line") for seed in range(2)}
+    digests = work.table(lines.withColumns(halves).drop("line"), compressible=False)
+    repeated = work.table(digests.groupBy(*halves).count().where(F.col("count") > 1))
+    alike = digests.join(broadcast_if_small(repeated, 32), list(halves))
+    originals = work.table(alike.groupBy(*halves).agg(F.min(F.struct(*LINE)).alias("original")))
+    copies = digests.join(broadcast_if_small(originals, 64), list(halves))
+    return work.table(copies.where(F.struct(*LINE) > F.col("original")).select(*LINE))
 
 
 def _place(side: str) -> Column:
-    return F.struct(*(F.col(f"{side}.{name}").alias(name) for name in _LINE))
+    return F.struct(*(F.col(f"{side}.{name}").alias(name) for name in LINE))
 
 
 def _is_enough(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
@@ -156,52 +87,68 @@ def _is_plausible(similarity: Fraction) -> Column:
     size, other_size = F.col("own.size").cast("bigint"), F.col("other.size").cast("bigint")
     smaller, sizes = F.least(size, other_size), size + other_size
     words_left = F.least(size - F.col("own.rank"), other_size - F.col("other.rank"))
-    whole, half = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _BITMAP)
+    whole, half = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _BITMAPS)
     by_halves = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.lit(0))
     overlaps = (
         F.shiftright(sizes - F.bit_count(whole), 1),
         smaller,
-        words_left + _extra_words(smaller),
+        words_left + extra_words(smaller),
         F.shiftright(sizes - by_halves, 1),
     )
     return reduce(and_, (_is_enough(at_most, sizes, similarity) for at_most in overlaps))
 
 
-def _with_any_partner(entries: DataFrame, crowded: float, similarity: Fraction) -> DataFrame:
-    """The entries that have a plausible partner, and those whose word is too crowded to tell.
+def _prefix_entries(profiles: DataFrame, similarity: Fraction, crowded: float) -> DataFrame:
+    """Each prefix word with its `rank`, under a `key`: its token with a length class on top.
 
-    Two lines meet in the length class of the longer, so an entry goes to its own class and to those
-    of the longer lines that its position still allows.
+    Two lines meet in the class of the longer. So the first words of a prefix, those whose position
+    allows for a partner in the next class, are entered there too. Crowded words get negative keys.
     """
-    size, token = F.col("size"), F.col("token")
-    reach = (size - F.col("rank") + _extra_words(size)) * float(1 + 1 / similarity) - size
-    longest = F.greatest(size, F.floor(F.least(reach, size / float(similarity)) + 1e-6))
-    classes = F.sequence(*(F.floor(F.log(_LENGTH_CLASS_RATIO, n)) for n in (size, longest)))
-    classed = (
-        entries.withColumn("class", F.explode(classes))
-        .withColumn("token", token + F.shiftleft("class", _CLASS_SHIFT))
-        .withColumn("token", F.when(_frequency() > crowded, -token).otherwise(token))
-        .drop("class")
+    size, at, ratio = F.col("size"), F.col("at"), 1.25 / float(similarity)
+    length_class = F.floor(F.log(ratio, size))
+    next_size = F.pow(ratio, length_class + 1) - 0.01
+    overlap = (size + next_size) * float(similarity / (1 + similarity))
+    reaching = F.floor(size + extra_words(size) - overlap + 1).cast("int")
+    again = F.slice("prefix", 1, F.greatest(reaching, F.lit(0)))
+
+    token, is_again = F.shiftright("code", HASH_BITS - _TOKEN_BITS), at >= F.col("prefix_size")
+    key = token + (F.col("class") + is_again.cast("int")) * (LEVELS << _TOKEN_BITS)
+    is_crowded = token >= math.ceil(2 * math.log2(crowded)) << _TOKEN_BITS
+    return (
+        profiles.withColumns({"class": length_class, "prefix_size": F.size("prefix")})
+        .select("*", F.posexplode(F.concat("prefix", again)).alias("at", "code"))
+        .withColumn("rank", at % F.col("prefix_size"))
+        .select(F.when(is_crowded, -token).otherwise(key).alias("key"), *_ENTRY)
     )
 
-    def key(side: str) -> Column:
-        """A crowded entry, marked by its sign, has a key of its own and matches only itself."""
-        own = F.col(f"{side}.token")
-        return F.when(own < 0, F.xxhash64(own, _place(side))).otherwise(own)
+
+def _with_any_partner(entries: DataFrame, similarity: Fraction) -> DataFrame:
+    """The entries with a plausible partner or a word too crowded to tell."""
+
+    def spread_key(side: str) -> Column:
+        key = F.col(f"{side}.key")
+        return F.when(key < 0, F.xxhash64(key, _place(side))).otherwise(key)
 
     is_partner = _is_plausible(similarity) & (_place("own") != _place("other"))
-    stays = (key("own") == key("other")) & ((F.col("own.token") < 0) | is_partner)
-    screened = classed.alias("own").join(classed.alias("other"), stays, "left_semi")
-    return screened.withColumn("token", F.abs(token) % 2**_CLASS_SHIFT).distinct()
+    stays = (spread_key("own") == spread_key("other")) & ((F.col("own.key") < 0) | is_partner)
+    return (
+        entries.alias("own")
+        .join(entries.alias("other"), stays, "left_semi")
+        .select((F.abs("key") % (LEVELS << _TOKEN_BITS)).alias("token"), *_ENTRY)
+    )
 
 
 def _earlier_candidates(own: DataFrame, others: DataFrame, similarity: Fraction) -> DataFrame:
     """The distinct pairs of a line and a plausible earlier one that share enough prefix words."""
-    is_partner = _is_plausible(similarity) & (_place("other") < _place("own"))
-    joined = own.alias("own").join(others.alias("other"), "token").where(is_partner)
-    extra = _extra_words(F.least("own.size", "other.size")).alias("extra")
-    pairs = joined.groupBy(_place("own").alias("later"), _place("other").alias("earlier"), extra)
-    return pairs.count().where(F.col("count") > F.col("extra")).select("later", "earlier")
+    extra = extra_words(F.least("own.size", "other.size")).alias("extra")
+    return (
+        own.alias("own")
+        .join(others.alias("other"), "token")
+        .where(_is_plausible(similarity) & (_place("other") < _place("own")))
+        .groupBy(_place("own").alias("later"), _place("other").alias("earlier"), extra)
+        .count()
+        .where(F.col("count") > F.col("extra"))
+    )
 
 
 def _leader_candidates(work: Workspace, entries: DataFrame, similarity: Fraction) -> DataFrame:
@@ -209,8 +156,8 @@ def _leader_candidates(work: Workspace, entries: DataFrame, similarity: Fraction
 
     The blocks give the members of a large family further partners, in case its earliest is remote.
     """
-    blocks = F.ceil(_frequency() / _LINES_PER_LEADER)
-    block = F.pmod(F.xxhash64("token", *_LINE), blocks)
+    frequency = F.pow(2, F.shiftright("token", _TOKEN_BITS) / 2)
+    block = F.pmod(F.xxhash64("token", *LINE), F.ceil(frequency / _LINES_PER_LEADER))
     entries = entries.withColumn("block", F.explode(F.array_distinct(F.array(F.lit(0), block))))
     entries = entries.select(F.xxhash64("token", "block").alias("token"), *_ENTRY)
     leaders = work.table(
@@ -222,62 +169,79 @@ def _leader_candidates(work: Workspace, entries: DataFrame, similarity: Fraction
     return _earlier_candidates(entries, leaders, similarity)
 
 
+def _texts_of(work: Workspace, entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `line` at each `place` that has an entry."""
+    wanted = work.table(entries.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")))
+    return work.table(
+        texts.join(broadcast_if_small(wanted, 48 + 4 * F.size("line_nos")), list(DOCUMENT))
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("line_no", F.explode("line_nos"))
+        .select(F.struct(*LINE).alias("place"), F.col("lines")[F.col("line_no")].alias("line"))
+        .distinct()
+    )
+
+
 def _verified(candidates: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
     """The lines that truly reach the Jaccard similarity with one of their candidates."""
     for role in ("earlier", "later"):
-        located = lines.select(F.struct(*_LINE).alias(role), F.col("line").alias(f"{role}_line"))
-        candidates = candidates.join(located, role)
+        candidates = candidates.join(lines.toDF(role, f"{role}_line"), role)
 
-    def reaches_threshold(both: Column) -> Column:
+    def is_similar(both: Column) -> Column:
         shared, united = (F.size(of(both[0], both[1])) for of in (F.array_intersect, F.array_union))
         above, below = similarity.as_integer_ratio()
         return shared.cast("bigint") * below >= united.cast("bigint") * above
 
-    words = F.array(*(words_of(F.col(line), " ") for line in ("later_line", "earlier_line")))
-    is_similar = let(words, reaches_threshold)
-    return candidates.where(is_similar).select("later.*").distinct()
+    words = F.array(line_words(F.col("earlier_line")), line_words(F.col("later_line")))
+    return candidates.where(let(words, is_similar)).select("later.*").distinct()
 
 
 def duplicate_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = RARITY_BUCKETS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    rarity_buckets: int = RARITY_BUCKETS,
+    use_arrow: bool = False,
 ) -> DataFrame:
     """One row per document with duplicate lines, with their sorted `line_nos`, counted from 0."""
     if not 0 < threshold <= 1 or rarity_buckets.bit_count() != 1:
         raise ValueError("threshold must be in (0, 1] and rarity_buckets a power of two")
-    similarity, lines = Fraction(threshold).limit_denominator(10_000), _lines(docs)
+    similarity, texts = Fraction(threshold).limit_denominator(10_000), identified_texts(docs)
+    lines = _lines(texts).where(F.ltrim("line", F.lit(f" {OTHER_BLANKS}")) != "")
     with workspace(docs.sparkSession, "line-dedup") as work:
-        sets = _mark_copies(work, work.table(_word_sets(lines), compressible=False))
-        distinct = sets.where(~F.col("is_copy"))
-        rarities = _rarities(distinct, rarity_buckets)
-        entries = _prefix_entries(distinct, rarities, rarity_buckets, similarity)
-        crowded = max(CROWDED, rarities.select("mean_count").first()[0])
-        suspects = work.table(_with_any_partner(entries, crowded, similarity))
-        wanted = broadcast_if_small(work.table(suspects.select(*_LINE).distinct()), 32)
-        suspect_lines = work.table(lines.join(wanted, list(_LINE), "left_semi").distinct())
-
+        copies = _exact_copies(work, lines)
+        make_profiles = arrow_profiles if use_arrow else native_profiles
+        # Copies go as early as they can without shuffling any text.
+        if fits_broadcast(copies, 24):
+            lines = lines.join(F.broadcast(copies), list(LINE), "left_anti")
+            profiles, n_words = make_profiles(lines, rarity_buckets, similarity)
+        else:
+            profiles, n_words = make_profiles(lines, rarity_buckets, similarity)
+            profiles = profiles.join(copies, list(LINE), "left_anti")
+        entries = _prefix_entries(profiles, similarity, max(CROWDED, n_words / rarity_buckets))
+        suspects = work.table(_with_any_partner(entries, similarity))
+
+        suspect_lines = _texts_of(work, suspects, texts)
         candidates = _leader_candidates(work, suspects, similarity)
         led = work.table(_verified(candidates, suspect_lines, similarity))
-        unmatched = suspects.join(broadcast_if_small(led, 32), list(_LINE), "left_anti")
+        unmatched = suspects.join(broadcast_if_small(led, 24), list(LINE), "left_anti")
         candidates = _earlier_candidates(unmatched, suspects, similarity)
-        duplicates = (
-            sets.where("is_copy")
-            .select(*_LINE)
-            .unionByName(led)
-            .unionByName(_verified(candidates, suspect_lines, similarity))
-        )
+        duplicates = copies.union(led).union(_verified(candidates, suspect_lines, similarity))
         line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
         return materialize(duplicates.groupBy(*DOCUMENT).agg(line_nos))
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = RARITY_BUCKETS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    rarity_buckets: int = RARITY_BUCKETS,
+    use_arrow: bool = False,
 ) -> DataFrame:
     """Remove from `text` each line whose word set is similar to that of any earlier line.
 
     Lines end at line feeds, and words at ASCII white space. Similar means a Jaccard similarity of
     `threshold` or more; a tie counts. Earlier means in a document of smaller id or before in the
     same one, whether or not that line is removed itself. Adds `removed_lines`, their numbers from
-    0. More `rarity_buckets` prune better on a large vocabulary and never change the result.
+    0. More `rarity_buckets` prune better on a large vocabulary, and `use_arrow` reads the words in
+    Python workers, which is faster. Neither changes the result.
 
     Lines without words stay, so null and empty texts are unchanged, as is a row without an id. A
     text that loses every line becomes empty. A repeated row is not a copy of itself. Lines of any
@@ -295,5 +259,5 @@ def remove_duplicate_lines(
             "removed_lines": or_no_elements(found["line_nos"]),
         }
 
-    found = duplicate_lines(docs, threshold, rarity_buckets)
+    found = duplicate_lines(docs, threshold, rarity_buckets, use_arrow)
     return attach(docs, broadcast_if_small(found, 64 + 4 * F.size("line_nos")), outputs)

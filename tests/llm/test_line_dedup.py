@@ -37,10 +37,10 @@ def assert_like_brute_force(result, texts, threshold):
         assert row.text == "\n".join(line for n, line in lines if n not in row.removed_lines)
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.55])
-def test_agrees_with_comparing_all_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "use_arrow"), [(0.8, False), (0.55, False), (0.8, True)])
+def test_agrees_with_comparing_all_pairs(spark, threshold, use_arrow):
     texts = families_of_lines()
-    result = remove_duplicate_lines(documents(spark, texts), threshold, rarity_buckets=4096)
+    result = remove_duplicate_lines(documents(spark, texts), threshold, 4096, use_arrow)
     assert_like_brute_force(result, dict(enumerate(texts)), threshold)
 
 
@@ -51,7 +51,8 @@ def test_crowded_words_and_shuffled_joins_give_the_same(spark, without_broadcast
     assert_like_brute_force(result, dict(enumerate(texts)), 0.8)
 
 
-def test_ties_chains_and_odd_rows(spark):
+@pytest.mark.parametrize("use_arrow", [False, True])
+def test_ties_chains_and_odd_rows(spark, use_arrow):
     long_line = " ".join(map(str, range(30_000)))
     cases = [
         (None, "a b c d", "a b c d"),
@@ -66,10 +67,10 @@ def test_ties_chains_and_odd_rows(spark):
         (7, edited(long_line, 1, 2000), ""),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "removed_lines")
-    rows = remove_duplicate_lines(docs, rarity_buckets=4096).orderBy("doc_id").collect()
+    rows = remove_duplicate_lines(docs, 0.8, 4096, use_arrow).orderBy("doc_id").collect()
     assert [row.text for row in rows] == [case[2] for case in cases]
     assert_passed_through(rows)
-    assert remove_duplicate_lines(docs.limit(0), rarity_buckets=4).collect() == []
+    assert remove_duplicate_lines(docs.limit(0), 0.8, 4, use_arrow).collect() == []
 
 
 def test_query_on_the_smallest_corpus(spark, data_folder):
