@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.files import child
 from ledgerloom.sources.scratch import fresh_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHED_ON = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 class Workspace:
@@ -31,14 +34,17 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A workspace in a new folder that is removed at the end; checkpoint what has to outlive it.
 
     Meanwhile Spark frees each step's shuffle files as soon as its table is written, so the disk
-    holds the largest shuffle of the job rather than the sum of them all.
+    holds the largest shuffle of the job rather than the sum of them all. It also splits the hot key
+    of a join that feeds an aggregation on the same key, which by default it leaves in one task.
     """
     folder = fresh_folder(spark, purpose)
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {option: spark.conf.get(option) for option in _SWITCHED_ON}
+    for option in _SWITCHED_ON:
+        spark.conf.set(option, "true")
     try:
         yield Workspace(folder)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        for option, value in before.items():
+            spark.conf.set(option, value)
         made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
