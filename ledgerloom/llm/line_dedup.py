@@ -58,12 +58,21 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _exact_copies(work: Workspace, lines: DataFrame) -> DataFrame:
-    """The lines that have the same 128-bit digest as an earlier one."""
+    """The lines that have the same 128-bit digest as an earlier one.
+
+    The original is looked for only in the first document that has the line. So the copies of a
+    common line meet just a partial aggregate and a join that Spark can split.
+    """
     halves = {f"digest_{seed}": F.xxhash64(F.lit(seed), "line") for seed in range(2)}
     digests = work.table(lines.withColumns(halves).drop("line"), compressible=False)
-    repeated = work.table(digests.groupBy(*halves).count().where(F.col("count") > 1))
-    alike = digests.join(broadcast_if_small(repeated, 32), list(halves))
-    originals = work.table(alike.groupBy(*halves).agg(F.min(F.struct(*LINE)).alias("original")))
+    repeated = work.table(
+        digests.groupBy(*halves)
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+        .drop("count")
+    )
+    early = digests.join(broadcast_if_small(repeated, 32), [*halves, "doc_id"])
+    originals = work.table(early.groupBy(*halves).agg(F.min(F.struct(*LINE)).alias("original")))
     copies = digests.join(broadcast_if_small(originals, 64), list(halves))
     return work.table(copies.where(F.struct(*LINE) > F.col("original")).select(*LINE))
 

@@ -51,6 +51,13 @@ def test_crowded_words_and_shuffled_joins_give_the_same(spark, without_broadcast
     assert_like_brute_force(result, dict(enumerate(texts)), 0.8)
 
 
+def test_of_a_line_in_every_document_only_the_very_first_stays(spark, without_broadcasts):
+    texts = [f"only{number}\nshare this page\nshare this page" for number in range(300)]
+    docs = documents(spark, list(enumerate(texts))[::-1]).repartition(5)
+    result = remove_duplicate_lines(docs, rarity_buckets=1024).orderBy("doc_id")
+    assert [row.removed_lines for row in result.collect()] == [[2]] + [[1, 2]] * 299
+
+
 @pytest.mark.parametrize("use_arrow", [False, True])
 def test_ties_chains_and_odd_rows(spark, use_arrow):
     long_line = " ".join(map(str, range(30_000)))
