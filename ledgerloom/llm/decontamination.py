@@ -75,6 +75,14 @@ def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return located.withColumn("token", F.explode(F.array(*tokens)) if tokens[1:] else tokens[0])
 
 
+def _frequencies(corpus: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The `count` in the corpus of at least the benchmark's tokens; only partial counts shuffle."""
+    wanted = shingles.select("token").distinct()
+    if fits_broadcast(wanted, 16):
+        corpus = corpus.join(F.broadcast(wanted), "token", "left_semi")
+    return corpus.groupBy("token").count()
+
+
 def _prefixes(shingles: DataFrame, frequencies: DataFrame, containment: Fraction) -> DataFrame:
     """The rarest shingles of each phrase, one more than a stretch that contains it may lack."""
     needed = F.ceil(F.col("set_size") * containment.numerator / containment.denominator)
@@ -135,9 +143,7 @@ def benchmark_hits(
         shingles = work.table(_phrase_shingles(windows, shingle))
         widths = shingles.agg(F.collect_set("width")).first()[0] or [shingle]
         corpus = _corpus_shingles(docs, widths)
-        wanted = broadcast_if_small(shingles.select("token").distinct(), 16)
-        frequencies = corpus.join(wanted, "token", "left_semi").groupBy("token").count()
-        prefixes = work.table(_prefixes(shingles, frequencies, share))
+        prefixes = work.table(_prefixes(shingles, _frequencies(corpus, shingles), share))
         found = work.table(_occurrences(corpus, prefixes, window, share))
 
         span = F.struct("start", "stop").alias("span")
