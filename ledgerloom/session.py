@@ -29,7 +29,7 @@ SESSION_OPTIONS = {
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session. The library itself works in any session and changes no SQL option."""
+    """Get or start a session. The library works in any session and restores the options it sets."""
     builder = SparkSession.builder.appName("ledgerloom")
     if master:
         builder = builder.master(master)
