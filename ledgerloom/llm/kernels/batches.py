@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.kernels.arrays import starts_of
+from ledgerloom.kernels.arrays import nest, starts_of
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -34,3 +34,14 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[list[str]]:
 def offsets_within(lengths: np.ndarray) -> np.ndarray:
     """For lists of these lengths laid end to end, each element's position in its own list."""
     return np.arange(lengths.sum()) - np.repeat(starts_of(lengths), lengths)
+
+
+def matrix_of(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix. There must be some, and none may be null."""
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return values.astype(dtype, copy=False).reshape(len(lists), -1)
+
+
+def lists_of(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of `matrix_of`."""
+    return nest(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import groupby
 
+import numpy as np
 import xxhash
 
 
@@ -97,3 +98,28 @@ def quality_signals(text):
         len(repeated),
         len(words) < 50 or 100 * len(repeated) > 50 * len(words),
     )
+
+
+def hard_negatives(rows, is_anchor, n_positives=5, n_negatives=3):
+    """The sorted result rows, from triples of id, integer vector and label."""
+    triples = []
+    for anchor, own, label in (row for row in rows if is_anchor(row[0])):
+        ranked = sorted((-int(np.dot(own, vector)), n, kind) for n, vector, kind in rows)
+        positives = [(n, -score) for score, n, kind in ranked if kind == label and n != anchor]
+        others = [(n, -score) for score, n, kind in ranked if kind != label]
+        for positive, high in positives[:n_positives]:
+            fitting = [(n, low) for n, low in others if 50 * high <= 100 * low <= 95 * high]
+            for rank, (negative, low) in enumerate(fitting[:n_negatives], 1):
+                triples.append((anchor, positive, rank, negative, high, low))
+    return sorted(triples)
+
+
+def similar_vectors(rows, threshold=0.93):
+    """The number of links and the component of each id, from triples of id, vector and label."""
+    ids, vectors, labels = map(np.array, zip(*rows))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = (units @ units.T >= threshold) & (labels[:, None] == labels)
+    least, before = ids, None
+    while not np.array_equal(least, before):
+        least, before = np.where(is_link, least, ids.max()).min(axis=1), least
+    return dict(zip(ids.tolist(), zip((is_link.sum(axis=1) - 1).tolist(), least.tolist())))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
@@ -36,3 +37,10 @@ def edited(text, seed, edits):
     for _ in range(edits):
         words[chance.randrange(len(words))] = f"x{chance.randrange(10**6)}"
     return " ".join(words)
+
+
+def embeddings(spark, rows, element="double"):
+    """A table from triples of id, vector and label."""
+    rows = [(n, v.tolist() if isinstance(v, np.ndarray) else v, label) for n, v, label in rows]
+    schema = f"vec_id bigint, embedding array<{element}>, label int"
+    return spark.createDataFrame(rows, schema).coalesce(3)
