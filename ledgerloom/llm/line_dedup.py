@@ -8,53 +8,47 @@ more. The bounds never reject a similar pair, and what passes them is verified o
 A line needs only one earlier match, so a family of near copies is never expanded into its pairs:
 
 1. Exact copies are settled by one aggregation, and only the first takes part in the join.
-2. A semi-join, which stops at the first hit, keeps the prefix words with any plausible partner.
-3. Each remaining line is verified against the earliest lines under its prefix words.
-4. Only the lines still unmatched are joined with all their plausible earlier partners.
+2. The lines with any plausible partner are found, under keys of one or more words (`line_keys`).
+3. Each of these is verified against its likeliest partner, out of two for each of its keys.
+4. Only the lines still unmatched are joined with all their plausible earlier partners, in tiles.
 
-By default everything is built-in Spark. As in any prefix filter, the comparisons within step 2 grow
-with the square of the number of lines that have the same word among their rarest.
+Everything is built-in Spark.
 """
 
 import math
 from fractions import Fraction
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import DOCUMENT, attach, identified_texts
-from ledgerloom.llm.expressions import let, or_no_elements
-from ledgerloom.llm.line_profiles import (
-    HASH_BITS,
-    LEVELS,
-    LINE,
-    OTHER_BLANKS,
-    arrow_profiles,
-    extra_words,
-    line_words,
-    native_profiles,
-)
+from ledgerloom.llm.expressions import let, or_no_elements, words_of
+from ledgerloom.llm.line_keys import ENTRY, differing_bits, is_early, is_plausible, suspect_entries
+from ledgerloom.llm.line_profiles import extra_words, profiles_of, with_plain_spaces, word_hashes
+from ledgerloom.llm.tiles import TILE, in_tiles
 from ledgerloom.llm.workspace import Workspace, workspace
 from ledgerloom.operators.skew import broadcast_if_small, fits_broadcast
 from ledgerloom.sources.scratch import materialize
 
-# Words are counted in this many hash buckets, which fixes the size of the table of rarities.
-RARITY_BUCKETS = 2**20
-# A word with more occurrences than this, and than the mean bucket, skips the semi-join, whose
-# groups cannot be split between tasks.
-CROWDED = 4096
+# The entries of one key are sorted and compared in blocks of about this many.
+BLOCK_ENTRIES = 1024
 
-_BITMAPS = ("bits", "half_bits")
-_ENTRY = (*LINE, "size", "rank", *_BITMAPS)
-_LINES_PER_LEADER = 64
-# A token is the top of a word's code: its frequency level and this many bits of its hash.
-_TOKEN_BITS = 32
+# Where a line stands, which is also the order of the lines.
+_PLACE = (*DOCUMENT, "line_no")
+_DIGEST = ("digest_0", "digest_1")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line's place, digest and word hashes, under a number `line` that storing it makes firm."""
+    lines = F.posexplode(F.split(with_plain_spaces(F.col("text")), "\n")).alias("line_no", "text")
+    digest = (F.xxhash64(F.lit(seed), "text").alias(name) for seed, name in enumerate(_DIGEST))
+    return (
+        texts.select(*DOCUMENT, lines)
+        .where(F.col("text") != "")
+        .withColumns({"place": F.struct(*_PLACE), "words": word_hashes(F.col("text"))})
+        .select("place", *digest, "words")
+        .withColumns({"size": F.size("words"), "line": F.monotonically_increasing_id()})
+    )
 
 
 def _exact_copies(work: Workspace, lines: DataFrame) -> DataFrame:
@@ -63,194 +57,161 @@ def _exact_copies(work: Workspace, lines: DataFrame) -> DataFrame:
     The original is looked for only in the first document that has the line. So the copies of a
     common line meet just a partial aggregate and a join that Spark can split.
     """
-    halves = {f"digest_{seed}": F.xxhash64(F.lit(seed), "line") for seed in range(2)}
-    digests = work.table(lines.withColumns(halves).drop("line"), compressible=False)
+    place, digest = F.col("place"), list(_DIGEST)
+    lines = lines.withColumn("doc_id", place["doc_id"])
     repeated = work.table(
-        digests.groupBy(*halves)
+        lines.groupBy(digest)
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
         .drop("count")
     )
-    early = digests.join(broadcast_if_small(repeated, 32), [*halves, "doc_id"])
-    originals = work.table(early.groupBy(*halves).agg(F.min(F.struct(*LINE)).alias("original")))
-    copies = digests.join(broadcast_if_small(originals, 64), list(halves))
-    return work.table(copies.where(F.struct(*LINE) > F.col("original")).select(*LINE))
-
-
-def _place(side: str) -> Column:
-    return F.struct(*(F.col(f"{side}.{name}").alias(name) for name in LINE))
-
-
-def _is_enough(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
-    """Whether sets of these summed sizes reach the Jaccard similarity with this overlap."""
-    above, below = similarity.as_integer_ratio()
-    return overlap.cast("bigint") * (above + below) >= sizes.cast("bigint") * above
-
+    early = lines.join(broadcast_if_small(repeated, 32), [*digest, "doc_id"])
+    originals = work.table(early.groupBy(digest).agg(F.min(place).alias("original")))
+    copies = lines.join(broadcast_if_small(originals, 64), digest)
+    return work.table(copies.where(place > F.col("original")).select("line", place))
+
+
+def _copies_and_profiles(
+    work: Workspace, texts: DataFrame, similarity: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The exact copies, and the profiles of all other lines that have words."""
+    # The word hashes are the largest table of the job, so they go before the join begins.
+    with workspace(texts.sparkSession, "line-words") as briefly:
+        lines = briefly.table(_hashed_lines(texts), compressible=False).where(F.col("size") > 0)
+        copies = _exact_copies(work, lines)
+        # Copies go as early as they can without shuffling any words.
+        if fits_broadcast(copies, 16):
+            firsts = lines.join(F.broadcast(copies), "line", "left_anti")
+            profiles = profiles_of(firsts, lines, similarity)
+        else:
+            profiles = briefly.table(profiles_of(lines, lines, similarity), compressible=False)
+            profiles = profiles.join(copies, "line", "left_anti")
+        return copies, work.table(profiles, compressible=False)
 
-def _is_plausible(similarity: Fraction) -> Column:
-    """Whether the entries `own` and `other` pass the length, positional and bitmap bounds.
 
-    Each bit in which two bitmaps differ takes a word that the lines do not share. Long lines have a
-    second bitmap of half the words, which tells the two halves apart and so doubles the bits.
-    """
-    size, other_size = F.col("own.size").cast("bigint"), F.col("other.size").cast("bigint")
-    smaller, sizes = F.least(size, other_size), size + other_size
-    words_left = F.least(size - F.col("own.rank"), other_size - F.col("other.rank"))
-    whole, half = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _BITMAPS)
-    by_halves = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.lit(0))
-    overlaps = (
-        F.shiftright(sizes - F.bit_count(whole), 1),
-        smaller,
-        words_left + extra_words(smaller),
-        F.shiftright(sizes - by_halves, 1),
+def _texts_of(work: Workspace, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct `words` of each `line` at the given `place`."""
+    own = F.collect_list(F.struct("line", "place")).alias("wanted")
+    wanted = work.table(places.groupBy(*(f"place.{name}" for name in DOCUMENT)).agg(own))
+    words = F.array_distinct(words_of(F.col("lines")[F.col("place.line_no")], " "))
+    return work.table(
+        texts.join(broadcast_if_small(wanted, 48 + 64 * F.size("wanted")), list(DOCUMENT))
+        .withColumn("lines", F.split(with_plain_spaces(F.col("text")), "\n"))
+        .select("lines", F.inline("wanted"))
+        .select("line", "place", F.array_join(words, " ").alias("words"))
+        .distinct()
     )
-    return reduce(and_, (_is_enough(at_most, sizes, similarity) for at_most in overlaps))
 
 
-def _prefix_entries(profiles: DataFrame, similarity: Fraction, crowded: float) -> DataFrame:
-    """Each prefix word with its `rank`, under a `key`: its token with a length class on top.
+def _likeliest_partners(entries: DataFrame, keys: DataFrame, similarity: Fraction) -> DataFrame:
+    """Per line, the `earlier` one that it differs least from, of two under each of its keys.
 
-    Two lines meet in the class of the longer. So the first words of a prefix, those whose position
-    allows for a partner in the next class, are entered there too. Crowded words get negative keys.
+    One is the first under the key, which may be a family's original. The other is the line before it
+    in a random block, so that a large family keeps few unmatched even if that first is a stranger.
     """
-    size, at, ratio = F.col("size"), F.col("at"), 1.25 / float(similarity)
-    length_class = F.floor(F.log(ratio, size))
-    next_size = F.pow(ratio, length_class + 1) - 0.01
-    overlap = (size + next_size) * float(similarity / (1 + similarity))
-    reaching = F.floor(size + extra_words(size) - overlap + 1).cast("int")
-    again = F.slice("prefix", 1, F.greatest(reaching, F.lit(0)))
-
-    token, is_again = F.shiftright("code", HASH_BITS - _TOKEN_BITS), at >= F.col("prefix_size")
-    key = token + (F.col("class") + is_again.cast("int")) * (LEVELS << _TOKEN_BITS)
-    is_crowded = token >= math.ceil(2 * math.log2(crowded)) << _TOKEN_BITS
+    block = F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1)))
+    in_order, own = Window.partitionBy("key", block).orderBy("place"), F.struct("place", *ENTRY)
+    first = F.coalesce("first", F.first(own).over(in_order))
     return (
-        profiles.withColumns({"class": length_class, "prefix_size": F.size("prefix")})
-        .select("*", F.posexplode(F.concat("prefix", again)).alias("at", "code"))
-        .withColumn("rank", at % F.col("prefix_size"))
-        .select(F.when(is_crowded, -token).otherwise(key).alias("key"), *_ENTRY)
+        entries.join(broadcast_if_small(keys, 128), "key", "left")
+        .select(own.alias("own"), F.array(first, F.lag(own).over(in_order)).alias("others"))
+        .select("own", F.explode("others").alias("other"))
+        .where(is_plausible(similarity) & (F.col("other.place") < F.col("own.place")))
+        .groupBy("own.line")
+        .agg(F.min_by("other.line", differing_bits()).alias("earlier"))
     )
 
 
-def _with_any_partner(entries: DataFrame, similarity: Fraction) -> DataFrame:
-    """The entries with a plausible partner or a word too crowded to tell."""
+def _large_keys(entries: DataFrame, *aggregates: Column) -> DataFrame:
+    """The keys whose entries need several `blocks`."""
+    blocks = F.ceil(F.count("*") / BLOCK_ENTRIES).alias("blocks")
+    return entries.groupBy("key").agg(blocks, *aggregates).where(F.col("blocks") > 1)
 
-    def spread_key(side: str) -> Column:
-        key = F.col(f"{side}.key")
-        return F.when(key < 0, F.xxhash64(key, _place(side))).otherwise(key)
 
-    is_partner = _is_plausible(similarity) & (_place("own") != _place("other"))
-    stays = (spread_key("own") == spread_key("other")) & ((F.col("own.key") < 0) | is_partner)
-    return (
-        entries.alias("own")
-        .join(entries.alias("other"), stays, "left_semi")
-        .select((F.abs("key") % (LEVELS << _TOKEN_BITS)).alias("token"), *_ENTRY)
+def _all_partners(
+    work: Workspace, unmatched: DataFrame, entries: DataFrame, similarity: Fraction
+) -> DataFrame:
+    """Every pair of an unmatched `line` and a plausible `earlier` one that share enough keys."""
+    left, right = _large_keys(unmatched), _large_keys(entries)
+    sizes = right.toDF("key", "right_blocks").join(left.toDF("key", "left_blocks"), "key", "left")
+    sizes = broadcast_if_small(work.table(sizes), 32)
+    sized = (
+        side.join(sizes, "key", "left").fillna(1, ["left_blocks", "right_blocks"])
+        for side in (unmatched, entries)
     )
-
-
-def _earlier_candidates(own: DataFrame, others: DataFrame, similarity: Fraction) -> DataFrame:
-    """The distinct pairs of a line and a plausible earlier one that share enough prefix words."""
+    own, others = in_tiles(*sized, ["line"])
+    # Of two entries at least one has to be early. Lines that only share a template have none.
+    early = is_early(F.struct("size", "rank"), similarity)
+    own = own.withColumn("early", F.explode(F.array_distinct(F.array(F.lit(True), ~early))))
     extra = extra_words(F.least("own.size", "other.size")).alias("extra")
     return (
         own.alias("own")
-        .join(others.alias("other"), "token")
-        .where(_is_plausible(similarity) & (_place("other") < _place("own")))
-        .groupBy(_place("own").alias("later"), _place("other").alias("earlier"), extra)
+        .join(others.withColumn("early", early).alias("other"), ["key", "early", *TILE])
+        .where(is_plausible(similarity) & (F.col("other.place") < F.col("own.place")))
+        .groupBy("own.line", F.col("other.line").alias("earlier"), extra)
         .count()
         .where(F.col("count") > F.col("extra"))
     )
 
 
-def _leader_candidates(work: Workspace, entries: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pair lines with the earliest under each prefix word, overall and in a random small block.
-
-    The blocks give the members of a large family further partners, in case its earliest is remote.
-    """
-    frequency = F.pow(2, F.shiftright("token", _TOKEN_BITS) / 2)
-    block = F.pmod(F.xxhash64("token", *LINE), F.ceil(frequency / _LINES_PER_LEADER))
-    entries = entries.withColumn("block", F.explode(F.array_distinct(F.array(F.lit(0), block))))
-    entries = entries.select(F.xxhash64("token", "block").alias("token"), *_ENTRY)
-    leaders = work.table(
-        entries.groupBy("token")
-        .agg(F.count("*").alias("count"), F.min(F.struct(*_ENTRY)).alias("leader"))
-        .where(F.col("count") > 1)
-        .select("token", "leader.*")
-    )
-    return _earlier_candidates(entries, leaders, similarity)
-
-
-def _texts_of(work: Workspace, entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `line` at each `place` that has an entry."""
-    wanted = work.table(entries.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")))
-    return work.table(
-        texts.join(broadcast_if_small(wanted, 48 + 4 * F.size("line_nos")), list(DOCUMENT))
-        .withColumn("lines", F.split("text", "\n"))
-        .withColumn("line_no", F.explode("line_nos"))
-        .select(F.struct(*LINE).alias("place"), F.col("lines")[F.col("line_no")].alias("line"))
-        .distinct()
-    )
-
-
-def _verified(candidates: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
-    """The lines that truly reach the Jaccard similarity with one of their candidates."""
-    for role in ("earlier", "later"):
-        candidates = candidates.join(lines.toDF(role, f"{role}_line"), role)
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """The lines that truly reach the Jaccard similarity with an `earlier` one in the pairs."""
 
     def is_similar(both: Column) -> Column:
-        shared, united = (F.size(of(both[0], both[1])) for of in (F.array_intersect, F.array_union))
-        above, below = similarity.as_integer_ratio()
-        return shared.cast("bigint") * below >= united.cast("bigint") * above
+        shared = F.size(F.array_intersect(both[0], both[1])).cast("bigint")
+        sizes = F.size(both[0]).cast("bigint") + F.size(both[1])
+        return shared * sum(similarity.as_integer_ratio()) >= sizes * similarity.numerator
 
-    words = F.array(line_words(F.col("earlier_line")), line_words(F.col("later_line")))
-    return candidates.where(let(words, is_similar)).select("later.*").distinct()
+    earlier = lines.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
+    words = F.array(F.split("words", " "), F.split("earlier_words", " "))
+    similar = pairs.join(earlier, "earlier").join(lines, "line").where(let(words, is_similar))
+    return similar.select("line", "place").distinct()
 
 
-def duplicate_lines(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    rarity_buckets: int = RARITY_BUCKETS,
-    use_arrow: bool = False,
+def _near_copies(
+    work: Workspace, profiles: DataFrame, texts: DataFrame, similarity: Fraction
 ) -> DataFrame:
+    """The profiled lines that are similar to an earlier one."""
+    suspects = suspect_entries(work, profiles, similarity)
+    numbers = broadcast_if_small(work.table(suspects.select("line").distinct()), 16)
+    lines = _texts_of(work, profiles.join(numbers, "line", "left_semi"), texts)
+    entries = suspects.join(broadcast_if_small(lines.select("line", "place"), 64), "line")
+
+    first = F.min(F.struct("place", *ENTRY)).alias("first")
+    unmatched, matched = entries, lines.select("line", "place").limit(0)
+    n_blocks = math.inf
+    while True:
+        keys, before = work.table(_large_keys(unmatched, first)), n_blocks
+        n_blocks = keys.agg(F.sum("blocks")).first()[0] or 0
+        # After the first pass, go on only while passes shrink the large keys.
+        if before < math.inf and not 0 < n_blocks <= before / 2:
+            break
+        pairs = _likeliest_partners(unmatched, keys, similarity)
+        found = work.table(_verified(pairs, lines, similarity))
+        matched = matched.union(found)
+        unmatched = work.table(unmatched.join(broadcast_if_small(found, 16), "line", "left_anti"))
+    pairs = _all_partners(work, unmatched, entries, similarity)
+    return matched.union(_verified(pairs, lines, similarity))
+
+
+def duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document with duplicate lines, with their sorted `line_nos`, counted from 0."""
-    if not 0 < threshold <= 1 or rarity_buckets.bit_count() != 1:
-        raise ValueError("threshold must be in (0, 1] and rarity_buckets a power of two")
+    if not 0.01 <= threshold <= 1:
+        raise ValueError("threshold must be from 0.01 to 1")
     similarity, texts = Fraction(threshold).limit_denominator(10_000), identified_texts(docs)
-    lines = _lines(texts).where(F.ltrim("line", F.lit(f" {OTHER_BLANKS}")) != "")
     with workspace(docs.sparkSession, "line-dedup") as work:
-        copies = _exact_copies(work, lines)
-        make_profiles = arrow_profiles if use_arrow else native_profiles
-        # Copies go as early as they can without shuffling any text.
-        if fits_broadcast(copies, 24):
-            lines = lines.join(F.broadcast(copies), list(LINE), "left_anti")
-            profiles, n_words = make_profiles(lines, rarity_buckets, similarity)
-        else:
-            profiles, n_words = make_profiles(lines, rarity_buckets, similarity)
-            profiles = profiles.join(copies, list(LINE), "left_anti")
-        entries = _prefix_entries(profiles, similarity, max(CROWDED, n_words / rarity_buckets))
-        suspects = work.table(_with_any_partner(entries, similarity))
-
-        suspect_lines = _texts_of(work, suspects, texts)
-        candidates = _leader_candidates(work, suspects, similarity)
-        led = work.table(_verified(candidates, suspect_lines, similarity))
-        unmatched = suspects.join(broadcast_if_small(led, 24), list(LINE), "left_anti")
-        candidates = _earlier_candidates(unmatched, suspects, similarity)
-        duplicates = copies.union(led).union(_verified(candidates, suspect_lines, similarity))
+        copies, profiles = _copies_and_profiles(work, texts, similarity)
+        duplicates = copies.union(_near_copies(work, profiles, texts, similarity)).select("place.*")
         line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
         return materialize(duplicates.groupBy(*DOCUMENT).agg(line_nos))
 
 
-def remove_duplicate_lines(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    rarity_buckets: int = RARITY_BUCKETS,
-    use_arrow: bool = False,
-) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove from `text` each line whose word set is similar to that of any earlier line.
 
     Lines end at line feeds, and words at ASCII white space. Similar means a Jaccard similarity of
     `threshold` or more; a tie counts. Earlier means in a document of smaller id or before in the
-    same one, whether or not that line is removed itself. Adds `removed_lines`, their numbers from
-    0. More `rarity_buckets` prune better on a large vocabulary, and `use_arrow` reads the words in
-    Python workers, which is faster. Neither changes the result.
+    same one, whether or not that line is removed itself. Adds `removed_lines`, counted from 0.
 
     Lines without words stay, so null and empty texts are unchanged, as is a row without an id. A
     text that loses every line becomes empty. A repeated row is not a copy of itself. Lines of any
@@ -268,5 +229,5 @@ def remove_duplicate_lines(
             "removed_lines": or_no_elements(found["line_nos"]),
         }
 
-    found = duplicate_lines(docs, threshold, rarity_buckets, use_arrow)
+    found = duplicate_lines(docs, threshold)
     return attach(docs, broadcast_if_small(found, 64 + 4 * F.size("line_nos")), outputs)

@@ -1,57 +1,47 @@
-"""Counting the words of all lines, and reducing each line to what a similarity join needs of it.
+"""Reducing each line to what a similarity join needs of it.
 
 A profile has the `size` of the line's word set, the codes of its rarest words as `prefix`, and two
 bitmaps in which each word flips one bit: `bits` of all words and `half_bits` of a fixed half. A
-word's code is its frequency level, twice the binary logarithm of its count, above its hash. Words
-are counted in hash buckets, so the table of levels has a fixed size.
+word's code is its hash under a frequency level, twice the binary logarithm of its number of lines.
 
-These two passes touch every word and cost more than the join itself. They come as built-in
-expressions and, for where Python workers are welcome, on Arrow batches at about half the cost.
+These passes touch every word, and Spark interprets lambdas one operation at a time. So the text is
+split and hashed only once, and each lambda has as few operations as will do.
 """
 
-from collections.abc import Iterator
+import math
 from fractions import Fraction
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.kernels.arrays import nest, starts_of
-from ledgerloom.llm.documents import DOCUMENT
-from ledgerloom.llm.kernels.batches import byte_lengths, offsets_within, portions
-from ledgerloom.llm.kernels.word_sets import KEPT_BITS, MAX_LINES, WordHasher, ordered_sets
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.llm.lookup import dense_array, slots_for
 
-LINE = (*DOCUMENT, "line_no")
-HASH_BITS, LEVELS = 56, 2**7
-OTHER_BLANKS = "\t\v\f\r"
+PROFILE = ("line", "size", "bits", "half_bits")
+# A join key may have up to this many words.
+LONGEST_KEY = 4
 
+_HASH_BITS = 56
+# Words are counted in hash buckets, of which a corpus gets one per so many words.
+_WORDS_PER_BUCKET, _LEAST_BUCKETS = 512, 2**14
 # Long lines saturate the bitmaps. For every 2 ** 7 words, a line's prefix is one word longer and a
 # partner has to share one word more of it (Wang, Li and Feng, 2012).
 _EXTRA_WORD_SHIFT = 7
 # Shorter lines do without `half_bits`.
 _LONG_LINE = 64
-_PORTION_BYTES = 2**18
-_PROFILE = (
-    "doc_id bigint, variant int, line_no int, size int, bits bigint, half_bits bigint, "
-    "prefix array<bigint>"
-)
 
 
-class Profiles(NamedTuple):
-    rows: DataFrame
-    n_words: int
+def with_plain_spaces(text: Column) -> Column:
+    """The text with a space for every blank but the line feed; Spark splits fastest at one sign."""
+    has_others = reduce(or_, map(text.contains, "\t\v\f\r"))
+    return F.when(has_others, F.regexp_replace(text, r"[\t\x0B\f\r]", " ")).otherwise(text)
 
 
-def line_words(line: Column) -> Column:
-    """The words of a line that has some. Spark splits much faster at a space than at a class."""
-    is_irregular = reduce(or_, map(line.contains, ["  ", *OTHER_BLANKS]))
-    spaced = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
-    return F.split(F.trim(spaced), " ")
+def word_hashes(line: Column) -> Column:
+    """The distinct 64-bit hashes of the words of a line `with_plain_spaces`."""
+    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def extra_words(size: Column) -> Column:
@@ -59,89 +49,55 @@ def extra_words(size: Column) -> Column:
     return F.shiftright(size, _EXTRA_WORD_SHIFT)
 
 
-def _rarities(counts: DataFrame, buckets: int) -> DataFrame:
-    """From partial counts `n` per bucket `id`, one row: `n_words` and the array of `levels`."""
-    every_bucket = counts.sparkSession.range(buckets).withColumn("n", F.lit(0))
-    totals = counts.unionByName(every_bucket).groupBy("id").agg(F.sum("n").alias("n"))
-    level = F.floor(2 * F.log2(F.col("n") + 1))
-    packed = F.sort_array(F.collect_list(F.col("id") * LEVELS + level))
-    levels = F.transform(packed, lambda both: F.shiftleft(both % LEVELS, HASH_BITS))
-    return materialize(totals.agg(F.sum("n").alias("n_words"), levels.alias("levels")))
+def last_rank(size: Column, share: Fraction) -> Column:
+    """The last position in the prefix of a set that must have this share in common with another."""
+    spare = size.cast("bigint") * (share.denominator - share.numerator)
+    return (F.call_function("div", spare, F.lit(share.denominator)) + extra_words(size)).cast("int")
 
 
-def native_profiles(lines: DataFrame, buckets: int, similarity: Fraction) -> Profiles:
-    """The profiles of lines that have words, by built-in expressions alone."""
-    words = lines.select(F.explode(line_words(F.col("line"))).alias("word"))
-    ones = words.select(F.hash("word").bitwiseAND(buckets - 1).alias("id"), F.lit(1).alias("n"))
-    rarities = _rarities(ones, buckets)
+def may_exceed(code: Column, n_lines: int) -> Column:
+    """Whether the word of this code can stand in more than so many lines."""
+    return code >= math.floor(2 * math.log2(n_lines + 1)) << _HASH_BITS
+
+
+def _code_masks(lines: DataFrame, bucket_bits: int) -> Column:
+    """Per bucket, the mask that turns the top byte of its words' hashes into their level."""
+    # A task ships one count per bucket however much it has read, so a few long tasks are cheapest.
+    few_tasks = lines.coalesce(2 * lines.sparkSession.sparkContext.defaultParallelism)
+    bucket = F.shiftrightunsigned("word", 64 - bucket_bits).alias("id")
+    ones = few_tasks.select(F.explode("words").alias("word")).select(bucket, F.lit(1).alias("value"))
+    level, top_byte = F.floor(2 * F.log2(F.sum("value") + 1)), F.shiftright("id", bucket_bits - 8)
+    return dense_array(ones, 2**bucket_bits, F.shiftleft(level.bitwiseXOR(top_byte), _HASH_BITS))
+
+
+def _bitmap(halved: bool) -> Column:
+    def flip(bits: Column, word: Column) -> Column:
+        bit = word.bitwiseAND(1) if halved else F.lit(1).cast("bigint")
+        place = F.shiftrightunsigned(word, 58).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", bit, place))
+
+    return F.aggregate("words", F.lit(0).cast("bigint"), flip)
+
+
+def profiles_of(lines: DataFrame, counted: DataFrame, similarity: Fraction) -> DataFrame:
+    """The profiles of the lines, with the rarity that their words have in all `counted` lines.
+
+    Both have a number `line`, a `place`, their `word_hashes` as `words`, and the `size` of those.
+    """
+    n_words, size = counted.agg(F.sum("size")).first()[0] or 0, F.col("size")
+    bucket_bits = slots_for(n_words / _WORDS_PER_BUCKET, _LEAST_BUCKETS).bit_length() - 1
 
     def code(word: Column) -> Column:
-        level = F.col("levels")[F.hash(word).bitwiseAND(buckets - 1)]
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
-
-    def bitmap(halved: bool) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            bit = word.bitwiseAND(1) if halved else F.lit(1).cast("bigint")
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit, F.hash(word)))
-
-        return F.aggregate("codes", F.lit(0).cast("bigint"), flip)
-
-    size = F.size("codes")
-    least_overlap = F.ceil(size.cast("bigint") * similarity.numerator / similarity.denominator)
-    prefix_size = (size - least_overlap + 1 + extra_words(size)).cast("int")
-    rows = (
-        # A lambda may not name a subquery. Used only once, this column is inlined and never copied.
-        lines.withColumn("levels", rarities.select("levels").scalar())
-        .select(*LINE, F.array_distinct(F.transform(line_words(F.col("line")), code)))
-        .toDF(*LINE, "codes")
-        .select(
-            *LINE,
-            size.alias("size"),
-            bitmap(halved=False).alias("bits"),
-            F.when(size > _LONG_LINE, bitmap(halved=True)).alias("half_bits"),
-            F.slice(F.sort_array("codes"), 1, prefix_size).alias("prefix"),
-        )
+        mask = F.col("masks")[F.shiftrightunsigned(word, 64 - bucket_bits)]
+        # Spark sorts an array several times faster if it knows that there is no null in it.
+        return F.coalesce(word.bitwiseXOR(mask), F.lit(0))
+
+    rarest_first = F.sort_array(F.transform("words", code))
+    return lines.withColumn("masks", _code_masks(counted, bucket_bits)).select(
+        "line",
+        "place",
+        size,
+        _bitmap(halved=False).alias("bits"),
+        F.when(size > _LONG_LINE, _bitmap(halved=True)).alias("half_bits"),
+        F.slice(rarest_first, 1, last_rank(size, similarity) + LONGEST_KEY).alias("prefix"),
     )
-    return Profiles(rows, rarities.select("n_words").first()[0])
-
-
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Portions of the lines, each with the hashes of its words and their number per line."""
-    hash_words = WordHasher()
-    for batch in batches:
-        sizes = np.maximum(byte_lengths(batch["line"]), _PORTION_BYTES // MAX_LINES)
-        for portion in portions(sizes, _PORTION_BYTES):
-            hashes, counts = hash_words(batch["line"][portion].to_pylist())
-            yield batch[portion], (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64), counts
-
-
-def arrow_profiles(lines: DataFrame, buckets: int, similarity: Fraction) -> Profiles:
-    """The profiles of lines that have words, computed on Arrow batches."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for _, hashes, _ in _hashed(batches):
-            np.add.at(counts, hashes & buckets - 1, 1)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    lines = lines.select(*LINE, F.col("line").cast("binary"))
-    rarities = _rarities(lines.mapInArrow(count_words, "id bigint, n bigint"), buckets).toArrow()
-    levels, dropped_bits = rarities["levels"][0].values.to_numpy(), 63 - KEPT_BITS
-    spare, whole = (1 - similarity).as_integer_ratio()
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some, hashes, counts in _hashed(batches):
-            codes = (levels[hashes & buckets - 1] | hashes) >> dropped_bits
-            codes, sizes = ordered_sets(codes, counts)
-            starts, flips = starts_of(sizes), 1 << (codes & 63)
-            half_bits = np.bitwise_xor.reduceat(flips * (codes >> 6 & 1), starts)
-            kept = np.minimum(sizes * spare // whole + 1 + (sizes >> _EXTRA_WORD_SHIFT), sizes)
-            prefixes = codes[np.repeat(starts, kept) + offsets_within(kept)] << dropped_bits
-            yield pa.record_batch(
-                {name: some[name] for name in LINE}
-                | {"size": sizes.astype(np.int32), "bits": np.bitwise_xor.reduceat(flips, starts)}
-                | {"half_bits": pa.array(half_bits, mask=sizes <= _LONG_LINE)}
-                | {"prefix": nest(prefixes, kept)}
-            )
-
-    return Profiles(lines.mapInArrow(profile, _PROFILE), rarities["n_words"][0].as_py())

@@ -89,7 +89,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines whose words are 80% similar to those of an earlier line."""
     docs = read_table(spark, folder, "documents")
-    return remove_duplicate_lines(docs, threshold=0.8, use_arrow=True).select(
+    return remove_duplicate_lines(docs, threshold=0.8).select(
         "doc_id", "text", "removed_lines", F.size("removed_lines").cast("bigint").alias("n_removed")
     )
 

@@ -1,8 +1,10 @@
 """Intermediate tables of one job, kept in the shared checkpoint folder."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,35 @@ class Workspace:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class _SessionOptions:
+    """Keeps options switched on for as long as any thread of a session is inside a workspace."""
+
+    def __init__(self) -> None:
+        self._lock = Lock()
+        self._users: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, dict[str, str]] = {}
+
+    @contextmanager
+    def switched_on(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if spark not in self._before:
+                self._before[spark] = {option: spark.conf.get(option) for option in _SWITCHED_ON}
+                for option in _SWITCHED_ON:
+                    spark.conf.set(option, "true")
+            self._users[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._users -= Counter([spark])
+                if spark not in self._users:
+                    for option, value in self._before.pop(spark).items():
+                        spark.conf.set(option, value)
+
+
+_OPTIONS = _SessionOptions()
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A workspace in a new folder that is removed at the end; checkpoint what has to outlive it.
@@ -38,13 +69,9 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     of a join that feeds an aggregation on the same key, which by default it leaves in one task.
     """
     folder = fresh_folder(spark, purpose)
-    before = {option: spark.conf.get(option) for option in _SWITCHED_ON}
-    for option in _SWITCHED_ON:
-        spark.conf.set(option, "true")
     try:
-        yield Workspace(folder)
+        with _OPTIONS.switched_on(spark):
+            yield Workspace(folder)
     finally:
-        for option, value in before.items():
-            spark.conf.set(option, value)
         made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)

@@ -1,11 +1,15 @@
 """Similar lines."""
 
 import random
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.llm import line_dedup, queries
+from ledgerloom.llm import line_dedup, line_keys, queries
+from ledgerloom.llm.documents import identified_texts
 from ledgerloom.llm.line_dedup import remove_duplicate_lines
+from ledgerloom.llm.workspace import workspace
 from tests.llm import brute_force
 from tests.llm.builders import (
     assert_passed_through,
@@ -37,29 +41,63 @@ def assert_like_brute_force(result, texts, threshold):
         assert row.text == "\n".join(line for n, line in lines if n not in row.removed_lines)
 
 
-@pytest.mark.parametrize(("threshold", "use_arrow"), [(0.8, False), (0.55, False), (0.8, True)])
-def test_agrees_with_comparing_all_pairs(spark, threshold, use_arrow):
+def table_of_numbers(n_lines, sizes, n_numbers):
+    """Texts whose lines draw on a few numbers, so that every word is common."""
+    chance = random.Random(2)
+    rows = (chance.sample(range(n_numbers), chance.choice(sizes)) for _ in range(n_lines))
+    lines = ["\t".join(map(str, row)) for row in rows]
+    return ["\n".join(lines[at : at + 20]) for at in range(0, n_lines, 20)]
+
+
+@pytest.fixture
+def with_tiny_limits(monkeypatch):
+    """Makes small inputs take the ways of crowded keys: lengthening, blocks and tiles."""
+    monkeypatch.setattr(line_keys, "CROWDED", 12)
+    monkeypatch.setattr(line_keys, "COMPARISONS_PER_ENTRY", 0.5)
+    monkeypatch.setattr(line_dedup, "BLOCK_ENTRIES", 8)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.55])
+def test_agrees_with_comparing_all_pairs(spark, threshold):
     texts = families_of_lines()
-    result = remove_duplicate_lines(documents(spark, texts), threshold, 4096, use_arrow)
+    result = remove_duplicate_lines(documents(spark, texts), threshold)
     assert_like_brute_force(result, dict(enumerate(texts)), threshold)
 
 
-def test_crowded_words_and_shuffled_joins_give_the_same(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr(line_dedup, "CROWDED", 60)
-    texts = families_of_lines()
-    result = remove_duplicate_lines(documents(spark, texts), rarity_buckets=1024)
-    assert_like_brute_force(result, dict(enumerate(texts)), 0.8)
+@pytest.mark.parametrize(
+    ("threshold", "sizes", "n_numbers"), [(0.8, [8, 9, 10, 11], 22), (0.3, [1, 2, 3, 4], 50)]
+)
+def test_crowded_keys_and_shuffled_joins_give_the_same(
+    spark, without_broadcasts, with_tiny_limits, threshold, sizes, n_numbers
+):
+    texts = table_of_numbers(1500, sizes, n_numbers) + families_of_lines() * (threshold == 0.8)
+    result = remove_duplicate_lines(documents(spark, texts), threshold)
+    assert_like_brute_force(result, dict(enumerate(texts)), threshold)
+
+
+def test_lines_of_common_words_or_of_one_template_need_few_comparisons(spark, monkeypatch):
+    """Every comparison takes an early entry, so with few of those per key the work is linear."""
+    monkeypatch.setattr(line_keys, "CROWDED", 200)
+    monkeypatch.setattr(line_keys, "COMPARISONS_PER_ENTRY", 20)
+    monkeypatch.setattr(line_keys, "_with_any_partner", lambda entries, _: entries)
+    template = " ".join(f"fixed{n}" for n in range(17))
+    texts = table_of_numbers(8000, [10], 60) + [f"a{n} b{n} c{n} {template}" for n in range(900)]
+    with workspace(spark, "keys") as work:
+        texts, similarity = identified_texts(documents(spark, texts)), Fraction(4, 5)
+        _, profiles = line_dedup._copies_and_profiles(work, texts, similarity)
+        entries = line_keys.suspect_entries(work, profiles, similarity)
+        early = entries.where(line_keys.is_early(F.struct("size", "rank"), similarity))
+        assert max(size for _, size in early.groupBy("key").count().collect()) <= 200
 
 
 def test_of_a_line_in_every_document_only_the_very_first_stays(spark, without_broadcasts):
     texts = [f"only{number}\nshare this page\nshare this page" for number in range(300)]
     docs = documents(spark, list(enumerate(texts))[::-1]).repartition(5)
-    result = remove_duplicate_lines(docs, rarity_buckets=1024).orderBy("doc_id")
+    result = remove_duplicate_lines(docs).orderBy("doc_id")
     assert [row.removed_lines for row in result.collect()] == [[2]] + [[1, 2]] * 299
 
 
-@pytest.mark.parametrize("use_arrow", [False, True])
-def test_ties_chains_and_odd_rows(spark, use_arrow):
+def test_ties_chains_and_odd_rows(spark):
     long_line = " ".join(map(str, range(30_000)))
     cases = [
         (None, "a b c d", "a b c d"),
@@ -74,10 +112,10 @@ def test_ties_chains_and_odd_rows(spark, use_arrow):
         (7, edited(long_line, 1, 2000), ""),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "removed_lines")
-    rows = remove_duplicate_lines(docs, 0.8, 4096, use_arrow).orderBy("doc_id").collect()
+    rows = remove_duplicate_lines(docs).orderBy("doc_id").collect()
     assert [row.text for row in rows] == [case[2] for case in cases]
     assert_passed_through(rows)
-    assert remove_duplicate_lines(docs.limit(0), 0.8, 4, use_arrow).collect() == []
+    assert remove_duplicate_lines(docs.limit(0)).collect() == []
 
 
 def test_query_on_the_smallest_corpus(spark, data_folder):

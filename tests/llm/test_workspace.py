@@ -1,5 +1,7 @@
 """The folder and the session options under which the steps of a job run."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -43,3 +45,12 @@ def test_a_failed_job_leaves_neither_tables_nor_options_behind(spark):
     assert spark.conf.get(option) == "false"
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         spark.read.parquet(files[0])
+
+
+def test_overlapping_jobs_keep_the_options_until_the_last_one_ends(spark):
+    option, first = "spark.sql.adaptive.forceOptimizeSkewedJoin", ExitStack()
+    first.enter_context(workspace(spark, "first"))
+    with workspace(spark, "second"):
+        first.close()
+        assert spark.conf.get(option) == "true"
+    assert spark.conf.get(option) == "false"
