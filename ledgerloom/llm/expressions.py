@@ -42,3 +42,16 @@ def positions(count: Column) -> Column:
 def or_no_elements(elements: Column) -> Column:
     """The array, with null read as empty."""
     return F.coalesce(elements, F.array())
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of each beginning of an array of integers, by doubling the reach of every sum."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    def totals(bound: Column) -> Column:
+        return F.aggregate(positions(F.length(F.bin(F.size(bound)))), bound, doubled)
+
+    return let(numbers, totals)

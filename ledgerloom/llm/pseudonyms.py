@@ -9,11 +9,7 @@ This is pseudonymization, not anonymization: the secret reverses it, and names a
 Keys derived from the secret appear in query plans, so guard event logs as you guard the secret.
 """
 
-import string
-from collections.abc import Callable
-from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,231 +17,76 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.documents import with_fields
 from ledgerloom.llm.expressions import let, or_no_elements
 from ledgerloom.llm.feistel import Feistel
+from ledgerloom.llm.pii_formats import FORMATS, Format
+from ledgerloom.llm.pii_spans import personal_spans
 
-# The days from 1900 to 2099 number 73,049, which is the product of these radices.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-_ALPHANUMERIC = "[0-9A-Za-z]"
-_SECRET_LABEL = r"""(?:AKIA(?=[0-9A-Z]{16})|(?i:password|secret|token|api[_-]?key) ?= ?["']?)"""
-# Every pattern below needs one of these, and few texts have any.
-_TELLTALE = r"[0-9@=]|AKIA"
+_REPLACEMENTS = "array<struct<kind:string,value:string,start:int>>"
 
 
-class Format(NamedTuple):
-    """A kind of value. `rewrite` gives the pseudonym of a match, or null if it is not valid."""
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
-    name: str
-    pattern: str
-    rewrite: Callable[[Column, Feistel], Column]
 
+def _found() -> Column:
+    names = F.lit([kind.name for kind in FORMATS])
+    spans = let(_text(), personal_spans)
+    named = F.transform(spans, lambda span: F.struct(names[span.format], span.value, span.start))
+    return named.cast(_REPLACEMENTS)
 
-def _parts(value: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(value, F.lit(pattern), 0)
 
+def _overwritten(encoded: Column, replacements: Column) -> Column:
+    """The text with each value written from its byte offset on. Bytes can be cut at no cost."""
 
-def _numbers(value: Column, pattern: str) -> Column:
-    return _parts(value, pattern).cast("array<int>")
+    def stop_of(own: Column) -> Column:
+        return F.coalesce(own.start + F.octet_length(own.value), F.lit(0))
 
+    def with_text_before(own: Column, number: Column) -> Column:
+        since = stop_of(F.get(replacements, number - 1))
+        return F.concat(F.substr(encoded, since + 1, own.start - since).cast("string"), own.value)
 
-def _refilled(value: Column, pattern: str, parts: Column) -> Column:
-    """The value with the matches of the pattern replaced by `parts`, in order."""
-    return F.array_join(F.zip_with(F.split(value, pattern), parts, _joined), "")
+    rest = F.substr(encoded, stop_of(F.element_at(replacements, -1)) + 1).cast("string")
+    return F.concat_ws("", F.transform(replacements, with_text_before), rest)
 
 
-def _joined(before: Column, part: Column) -> Column:
-    return F.concat_ws("", before, part.cast("string"))
-
-
-def _permuted_tail(digits: Column, kept: Column, permute: Feistel) -> Column:
-    """Decimal digits with all but the first `kept` permuted."""
-    count = F.size(digits) - kept
-    tail = permute(F.slice(digits, kept + 1, count), F.array_repeat(F.lit(10), count))
-    return F.concat(F.slice(digits, 1, kept), tail)
-
-
-def _permuted_characters(value: Column, permute: Feistel) -> Column:
-    """ASCII digits, small letters and capitals permuted within their class; the rest stays."""
-
-    def alphabet_of(character: Column) -> Column:
-        holds = (F.when(F.lit(letters).contains(character), letters) for letters in _ALPHABETS)
-        return F.coalesce(*holds)
-
-    def permuted(alphabets: Column) -> Column:
-        digits = F.zip_with(characters, alphabets, lambda own, among: F.position(own, among) - 1)
-        radices = F.transform(alphabets, lambda letters: F.length(letters))
-        new = let(radices, lambda bound: permute(digits, bound))
-        return F.zip_with(alphabets, new, lambda letters, at: F.substring(letters, at + 1, 1))
-
-    characters = _parts(value, _ALPHANUMERIC)
-    return _refilled(value, _ALPHANUMERIC, let(F.transform(characters, alphabet_of), permuted))
-
-
-def _luhn_digit(payload: Column) -> Column:
-    def weighted(digit: Column, at: Column) -> Column:
-        return F.when(at % 2 == 1, digit).otherwise(2 * digit + (digit > 4).cast("int"))
-
-    terms = F.transform(F.reverse(payload), weighted)
-    return F.pmod(F.aggregate(terms, F.lit(0), lambda total, term: total - term), F.lit(10))
-
-
-def _card(value: Column, permute: Feistel) -> Column:
-    """Keeps the first digit, which names the network, and recomputes the check digit."""
-    payload = _numbers(value, r"\d(?!$)")
-    permuted = _permuted_tail(payload, F.lit(1), permute)
-    digits = let(permuted, lambda new: F.array_append(new, _luhn_digit(new)))
-    is_valid = _luhn_digit(payload) == F.right(value, F.lit(1)).cast("int")
-    return F.when(is_valid, _refilled(value, r"\d", digits))
-
-
-def _iban(value: Column, permute: Feistel) -> Column:
-    """Keeps the country and recomputes the two check digits."""
-    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
-
-    def completed(account: Column) -> Column:
-        def shift_in(remainder: Column, character: Column) -> Column:
-            number = F.conv(character, 36, 10).cast("int")
-            return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
-
-        characters = _parts(F.concat(account, country, F.lit("00")), r"\S")
-        check = 98 - F.aggregate(characters, F.lit(0), shift_in)
-        return F.format_string("%s%02d%s", country, check, account)
-
-    is_valid = completed(account) == value
-    return F.when(is_valid, let(_permuted_characters(account, permute), completed))
-
-
-def _phone(value: Column, permute: Feistel) -> Column:
-    """Keeps the country code: the 1 of a North American number, else the first three digits."""
-    digits = _numbers(value, r"\d")
-    kept = F.when(value.rlike(r"^\+[2-9]"), 3).otherwise(F.size(digits) - 10)
-    return _refilled(value, r"\d", _permuted_tail(digits, kept, permute))
-
-
-def _social_security_number(value: Column, permute: Feistel) -> Column:
-    """No field is zero, and the area is below 900 and not 666."""
-    area, group, serial = (_numbers(value, r"\d+")[at] for at in range(3))
-    digits = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
-
-    def written(new: Column) -> Column:
-        new_area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
-
-    is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(is_valid, let(permute(digits, F.lit([898, 99, 9999])), written))
-
-
-def _ip_address(value: Column, permute: Feistel) -> Column:
-    """Each octet stays among those with as many digits."""
-    octets = _numbers(value, r"\d+")
-
-    def by_width(one: int, two: int, three: int) -> Column:
-        return F.transform(octets, lambda n: F.lit([one, two, three])[F.length(n) - 1])
-
-    least = by_width(0, 10, 100)
-    new = permute(F.zip_with(octets, least, lambda n, low: n - low), by_width(10, 90, 156))
-    permuted = _refilled(value, r"\d+", F.zip_with(new, least, lambda n, low: n + low))
-    return F.when(F.array_max(octets) <= 255, permuted)
-
-
-def _date(value: Column, permute: Feistel) -> Column:
-    """Year first, or else day first with dots and month first with slashes."""
-    numbers = _numbers(value, r"\d+")
-    order = F.when(value.rlike(r"^\d{4}"), "ymd").when(value.contains("."), "dmy").otherwise("mdy")
-    year, month, day = (numbers[F.instr(order, letter) - 1] for letter in "ymd")
-    first_day, radix = F.lit(_FIRST_DAY), _DAY_RADICES[1]
-
-    def written(digits: Column) -> Column:
-        fields = F.split(F.date_add(first_day, digits[0] * radix + digits[1]).cast("string"), "-")
-        parts = F.transform(_parts(order, "."), lambda x: fields[F.position(x, F.lit("ymd")) - 1])
-        return _refilled(value, r"\d+", parts)
-
-    def permuted(days: Column) -> Column:
-        digits = F.array(F.floor(days / radix), days % radix)
-        return let(permute(digits, F.lit(list(_DAY_RADICES))), written)
-
-    month_length = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
-    exists = F.when(month.between(1, 12), day.between(1, month_length))
-    return F.when(exists, let(F.datediff(F.make_date(year, month, day), first_day), permuted))
-
-
-def _email(value: Column, permute: Feistel) -> Column:
-    """Keeps the domain."""
-    name = _permuted_characters(F.substring_index(value, "@", 1), permute)
-    return F.concat_ws("@", name, F.substring_index(value, "@", -1))
-
-
-def _secret(value: Column, permute: Feistel) -> Column:
-    """Keeps the label in front."""
-    label = F.regexp_extract(value, f"^{_SECRET_LABEL}", 0)
-    return F.concat(label, _permuted_characters(F.substr(value, F.length(label) + 1), permute))
-
-
-_OCTET, _YEAR = r"(?:0|[1-9]\d{0,2})", r"(?:19|20)\d\d"
-
-# Where several patterns match at one position, the first counts.
-FORMATS = (
-    Format(
-        "email",
-        r"(?<![\w.%+-])[\w.%+À-ɏ-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-        _email,
-    ),
-    Format("secret", rf"{_SECRET_LABEL}[\w+/-]{{8,}}+", _secret),
-    Format("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("date", rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}", _date),
-    Format(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
-        r"|\+[2-9](?:[ -]?\d){7,14}(?![./-]\d)",
-        _phone,
-    ),
-)
-
-# A value does not touch an ASCII letter or digit, except the T that joins a date to its time.
-_CANDIDATE = "(?<![0-9A-Za-z])(?:{})(?:(?![0-9A-Za-z])|(?=T[0-9]{{2}}:))".format(
-    "|".join(kind.pattern for kind in FORMATS)
-)
-
-
-def _rewritten(docs: DataFrame, secret: str, inverse: bool) -> DataFrame:
+def _rewritten(docs: DataFrame, values: Column, secret: str, inverse: bool) -> DataFrame:
     if not secret:
         raise ValueError("the secret must not be empty")
 
-    def judged(value: Column) -> Column:
+    def permuted(own: Column) -> Column:
         def with_format(cases: Column, kind: Format) -> Column:
-            new = kind.rewrite(value, Feistel(secret, kind.name, inverse))
-            finding = F.struct(F.lit(kind.name).alias("kind"), new.alias("value"))
-            return cases.when(value.rlike(f"^(?:{kind.pattern})$"), finding)
+            new = kind.rewrite(own.value, Feistel(secret, kind.name, inverse))
+            return cases.when(own.kind == kind.name, new)
 
-        return reduce(with_format, FORMATS, F.when(F.lit(False), None))
+        return own.withField("value", reduce(with_format, FORMATS, F.when(F.lit(False), None)))
 
-    def replaced(values: Column, findings: Column) -> Column:
-        new = F.zip_with(findings, values, lambda found, value: F.coalesce(found["value"], value))
-        new_text = F.when(F.size(values) > 0, _refilled(text, _CANDIDATE, new)).otherwise(text)
-        valid = F.filter(findings, lambda found: found["value"].isNotNull())
-        return F.struct(new_text.alias("text"), valid.alias("replacements"))
+    def outcome(new: Column) -> Column:
+        rewritten = let(_text().cast("binary"), lambda encoded: _overwritten(encoded, new))
+        text = F.when(F.size(new) > 0, rewritten).otherwise(F.col("text").cast("string"))
+        return F.struct(text.alias("text"), new.alias("replacements"))
 
-    text = F.col("text").cast("string")
-    candidates = or_no_elements(F.when(text.rlike(_TELLTALE), _parts(text, _CANDIDATE)))
-    return with_fields(
-        docs, let(candidates, lambda v: let(F.transform(v, judged), lambda f: replaced(v, f)))
-    )
+    return with_fields(docs, let(F.transform(values, permuted), outcome))
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace each valid value of the `FORMATS` in `text` by its pseudonym under the secret.
 
-    Adds `replacements`, the `kind` and new `value` of each in order. Lengths and separators stay,
-    and so does whatever fails validation, such as a card number with a wrong check digit. Null and
+    Adds `replacements`: in order, the `kind`, new `value` and UTF-8 byte offset `start` of each.
+    Lengths and separators stay, and so does whatever fails validation, such as a card number with a
+    wrong check digit. Of overlapping values that are worth the same, the first is replaced. Null and
     empty texts are unchanged, and long ones are read whole. Every row is rewritten on its own, so
     ids and repeated rows play no part. An input column `replacements` is replaced, and an empty
     table stays empty.
     """
-    return _rewritten(docs, secret, inverse=False)
+    return _rewritten(docs, _found(), secret, inverse=False)
 
 
 def reidentify(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo `pseudonymize` with the same secret."""
-    return _rewritten(docs, secret, inverse=True)
+    """Undo `pseudonymize` with the same secret.
+
+    With the column `replacements` beside the unchanged text, that is always exact. Without it the
+    values are found anew. That is exact too, unless a pseudonym and the digits beside it happen to
+    form another valid value that is at least as likely.
+    """
+    is_listed = dict(docs.dtypes).get("replacements") == _REPLACEMENTS
+    values = or_no_elements(F.col("replacements")) if is_listed else _found()
+    return _rewritten(docs, values, secret, inverse=True)

@@ -1,9 +1,11 @@
 """Slow and plain versions of the operators. Documents are given as a dict from id to text."""
 
 import re
+from calendar import monthrange
 from collections import Counter
 from fractions import Fraction
-from itertools import groupby
+from hashlib import sha256
+from itertools import combinations, groupby
 
 import numpy as np
 import xxhash
@@ -59,6 +61,50 @@ def contaminated_words(text, items, window, shingle, containment):
     return hit, ids
 
 
+def contamination_report(texts, items, window):
+    """Per document: id, words, hit words, items, the digest of their ids, and whether it is hit."""
+
+    def words_of(text):
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    holders, report = {}, []
+    for item_id, words in zip(items, map(words_of, items.values())):
+        for at in range(max(len(words) - window + 1, bool(words))):
+            holders.setdefault(words[at : at + window], set()).add(str(item_id))
+    for doc_id in sorted(texts):
+        words, hit, ids = words_of(texts[doc_id]), set(), set()
+        for size in range(1, window + 1):
+            for at in range(len(words) - size + 1):
+                if words[at : at + size] in holders:
+                    hit.update(range(at, at + size))
+                    ids |= holders[words[at : at + size]]
+        digest = sha256(",".join(sorted(ids)).encode()).hexdigest()
+        report.append((doc_id, len(words), len(hit), len(ids), digest, bool(hit)))
+    return report
+
+
+def url_verdict(url, rules):
+    """Host, path, rule and verdict under rules without wildcards."""
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [
+        (len(rule.name), rule.name, rule.verdict)
+        for rule in rules
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    return host, path, *max(fitting, default=(0, None, "allow"))[1:]
+
+
+def mixing_weights(tokens, target_entropy, max_epochs):
+    """The flattest weights within both limits, from trying a fine grid of exponents."""
+    sizes = np.array(list(tokens.values()))
+    powers = sizes ** np.linspace(0, 1, 2**20 + 1)[:, None]
+    weights = powers / powers.sum(axis=1, keepdims=True)
+    is_within = -(weights * np.log(weights)).sum(axis=1) <= target_entropy * np.log(len(sizes))
+    is_within &= (weights * sizes.sum() / sizes).max(axis=1) <= max_epochs
+    return dict(zip(tokens, weights[is_within.argmax() if is_within.any() else -1]))
+
+
 def simhash(text, shingle=3):
     lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
@@ -123,3 +169,58 @@ def similar_vectors(rows, threshold=0.93):
     while not np.array_equal(least, before):
         least, before = np.where(is_link, least, ids.max()).min(axis=1), least
     return dict(zip(ids.tolist(), zip((is_link.sum(axis=1) - 1).tolist(), least.tolist())))
+
+
+def _is_card(value):
+    digits = re.sub(r"\D", "", value)[::-1]
+    return sum(sum(divmod(int(d) << at % 2, 10)) for at, d in enumerate(digits)) % 10 == 0
+
+
+def _is_iban(value):
+    plain = value.replace(" ", "")
+    number = int("".join(str(int(sign, 36)) for sign in plain[4:] + plain[:4]))
+    return number % 97 == 1 and len(plain) == {"NO": 15, "BE": 16, "GB": 22, "MT": 31}[plain[:2]]
+
+
+def _is_date(value):
+    a, b, c = map(int, re.findall(r"\d+", value))
+    readings = [(a, b, c)] if a > 99 else [(c, a, b), (c, b, a)]
+    return any(
+        1900 <= year < 2100 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        for year, month, day in readings
+    )
+
+
+NUMBER_FORMATS = {
+    "card": (r"\d{13,19}|\d{4}([ -]\d{4}){3}([ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}", _is_card),
+    "iban": (r"(NO|BE|GB|MT)\d\d([0-9A-Z]+|( [0-9A-Z]{4})+ [0-9A-Z]{1,4})", _is_iban),
+    "date": (r"\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4}", _is_date),
+    "ssn": (r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", bool),
+    "phone": (
+        r"(\+?1[ .-]?)?(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[2-9]([ -]?\d){7,14}",
+        bool,
+    ),
+}
+
+
+def personal_numbers(text):
+    """The worth of every substring that is a valid number, by its start, stop and kind."""
+    found = {}
+    for start, stop in combinations(range(len(text) + 1), 2):
+        if re.search("[0-9A-Za-z]", text[:start][-1:] + text[stop : stop + 1]):
+            continue
+        value = text[start:stop]
+        for kind, (pattern, is_valid) in NUMBER_FORMATS.items():
+            if re.fullmatch(pattern, value) and is_valid(value):
+                doubt = kind == "card" and (value[0] not in "3456") + 6 * (len(value) > 19)
+                found[start, stop, kind] = len(value) - 1 - doubt
+    return found
+
+
+def greatest_worth(spans):
+    """The most that spans without overlaps are worth together."""
+    best_up_to = {0: 0}
+    for (start, stop, _), worth in sorted(spans.items()):
+        before = max(total for end, total in best_up_to.items() if end <= start)
+        best_up_to[stop] = max(best_up_to.get(stop, 0), before + worth)
+    return max(best_up_to.values())
