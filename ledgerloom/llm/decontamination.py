@@ -5,8 +5,9 @@ tagged with its offset. A stretch of a document that holds enough of them must h
 rarest few, the window's prefix (Chaudhuri, Ganti and Kaushik, 2006). So only prefixes are joined
 with the corpus, and a match fixes where the window would have to lie, which is then verified.
 
-Everything is built-in Spark. A benchmark that measures small enough is broadcast and no text is
-shuffled. A larger one is joined by shuffle, each shingle taking only its neighbourhood along.
+Everything is built-in Spark. A membership filter of bounded size drops the positions whose shingle
+is in no prefix. Only those left get the words around them, and are shuffled if the benchmark is too
+large to broadcast.
 """
 
 from fractions import Fraction
@@ -22,8 +23,9 @@ from ledgerloom.llm.expressions import (
     text_or_empty,
     words_of,
 )
+from ledgerloom.llm.membership import may_be_among
 from ledgerloom.llm.workspace import workspace
-from ledgerloom.operators.skew import broadcast_if_small, fits_broadcast
+from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
 
 # Words are parted by every ASCII character that is neither a letter nor a digit.
@@ -76,11 +78,8 @@ def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _frequencies(corpus: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The `count` in the corpus of at least the benchmark's tokens; only partial counts shuffle."""
-    wanted = shingles.select("token").distinct()
-    if fits_broadcast(wanted, 16):
-        corpus = corpus.join(F.broadcast(wanted), "token", "left_semi")
-    return corpus.groupBy("token").count()
+    """The `count` in the corpus of the benchmark's tokens, and of a few others."""
+    return corpus.where(may_be_among("token", shingles)).groupBy("token").count()
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame, containment: Fraction) -> DataFrame:
@@ -110,18 +109,17 @@ def _occurrences(
     corpus: DataFrame, prefixes: DataFrame, window: int, containment: Fraction
 ) -> DataFrame:
     """The word ranges of the documents that contain a phrase."""
-    corpus = corpus.withColumn("n_words", F.size("words"))
-    if fits_broadcast(prefixes, 128 + 16 * window + F.octet_length(F.array_join("phrase", ""))):
-        corpus, prefixes = corpus.withColumn("skipped", F.lit(0)), F.broadcast(prefixes)
-    else:
-        corpus = corpus.withColumn("skipped", F.greatest(F.col("at") - window, F.lit(0)))
-        corpus = corpus.withColumn("words", F.slice("words", F.col("skipped") + 1, 2 * window))
+    row_bytes = 128 + 16 * window + F.octet_length(F.array_join("phrase", ""))
+    skipped = F.greatest(F.col("at") - window, F.lit(0))
+    around = F.slice("words", skipped + 1, 2 * window)
     start, length = F.col("at") - F.col("offset"), F.size("phrase")
     is_long_enough = length <= F.col("n_words")
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
     stretch = F.slice("words", start - F.col("skipped") + 1, length)
     return (
-        corpus.join(prefixes, "token")
+        corpus.where(may_be_among("token", prefixes))
+        .withColumns({"n_words": F.size("words"), "skipped": skipped, "words": around})
+        .join(broadcast_if_small(prefixes, row_bytes), "token")
         .where(F.when(is_long_enough & has_room, _is_contained(stretch, containment)))
         .select(*DOCUMENT, "phrase_id", start.alias("start"), (start + length).alias("stop"))
     )
@@ -183,7 +181,6 @@ def mark_contamination(
         spans = or_no_elements(hits["spans"])
         zero = F.lit(0).cast("bigint")
         return {
-            "n_words": F.size(words_of(text_or_empty(), WORD_GAP)).cast("bigint"),
             "hit_spans": spans,
             "n_hit": F.aggregate(spans, zero, lambda n, span: n + span["stop"] - span["start"]),
             "item_ids": or_no_elements(hits["item_ids"]),
@@ -192,4 +189,5 @@ def mark_contamination(
 
     hits = benchmark_hits(docs, benchmark, window, shingle, containment)
     row_bytes = 64 + 32 * (F.size("spans") + F.size("item_ids"))
-    return attach(docs, broadcast_if_small(hits, row_bytes), outputs)
+    counted = docs.withColumn("n_words", F.size(words_of(text_or_empty(), WORD_GAP)).cast("bigint"))
+    return attach(counted, broadcast_if_small(hits, row_bytes), outputs)

@@ -37,13 +37,14 @@ def attach(
     docs: DataFrame, findings: DataFrame, outputs: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add columns that `outputs` derives from each document's row in `findings`, or from null."""
-    name = unused_name(docs, "finding")
+    name, key = unused_name(docs, "finding"), unused_name(docs, "variant")
     finding = F.col(name)
-    is_own = F.col("doc_id").cast("bigint").eqNullSafe(finding["doc_id"]) & (
-        F.hash(text_or_empty()) == finding["variant"]
-    )
-    joined = docs.join(findings.select(F.struct("*").alias(name)), is_own, "left")
-    return joined.withColumns(dict(outputs(finding))).drop(name)
+    has_id = F.col("doc_id").cast("bigint").eqNullSafe(finding["doc_id"])
+    # Hashed ahead of the join, a text is shuffled only if the caller goes on to use it.
+    keyed = docs.withColumn(key, F.hash(text_or_empty()))
+    boxed = findings.select(F.struct("*").alias(name))
+    joined = keyed.join(boxed, has_id & (F.col(key) == finding["variant"]), "left")
+    return joined.withColumns(dict(outputs(finding))).drop(name, key)
 
 
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:

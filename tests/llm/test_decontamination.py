@@ -1,8 +1,11 @@
 """Benchmark passages in documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.llm import decontamination, queries
 from ledgerloom.llm.decontamination import mark_contamination
+from ledgerloom.llm.membership import may_be_among
 from tests.llm import brute_force
 from tests.llm.builders import (
     assert_passed_through,
@@ -65,3 +68,31 @@ def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [TEN])).collect() == []
     marked = mark_contamination(documents(spark, [TEN]), benchmark(spark, []))
     assert not marked.first().contaminated
+
+
+def test_the_filter_passes_all_stored_hashes_and_hardly_any_other(spark):
+    hashes = spark.range(1_000_000).select("id", F.xxhash64("id").alias("token"))
+    passed = hashes.where(may_be_among("token", hashes.where("id < 30000")))
+    n_stored, n_all = passed.agg(F.count_if(F.col("id") < 30_000), F.count("*")).first()
+    assert n_stored == 30_000 and n_all < 30_400
+
+
+def test_without_broadcasts_only_a_sliver_of_the_corpus_reaches_the_join(
+    spark, without_broadcasts, monkeypatch
+):
+    def counted_filter(column, stored):
+        condition = may_be_among(column, stored)
+        passed.append(decontamination._corpus_shingles(docs, [5]).where(condition).count())
+        return condition
+
+    monkeypatch.setattr(decontamination, "may_be_among", counted_filter)
+    items, passed = [prose(seed, 60) for seed in range(1000, 1200)], []
+    docs = documents(spark, [*(prose(seed, 1000) for seed in range(100)), items[0]])
+    assert mark_contamination(docs, benchmark(spark, items)).where("contaminated").count() == 1
+    assert len(passed) == 2 and max(passed) < 100_000 / 500
+
+
+def test_query_agrees_with_looking_up_every_window(spark, corpus, column_of):
+    items = column_of("benchmark", "text")
+    expected = brute_force.contamination_report(column_of("documents", "text"), items, 10)
+    assert sorted(map(tuple, queries.benchmark_contamination(spark, corpus).collect())) == expected
