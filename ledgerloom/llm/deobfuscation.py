@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.expressions import text_or_empty
 from ledgerloom.llm.kernels import lattice
 from ledgerloom.llm.kernels.batches import text_portions
-from ledgerloom.llm.kernels.characters import CharacterModel, count_grams, estimate, symbol_table
+from ledgerloom.llm.kernels.characters import (
+    CharacterModel,
+    count_grams,
+    estimate,
+    kind_table,
+    symbol_table,
+)
 
 _PORTION_BYTES = 2**20
 
 
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the letter 4-grams of every text. There are 64⁴ at most, however large the corpus."""
-    symbol_of = symbol_table()
+    kind_of = kind_table()
+    symbol_of = symbol_table(kind_of)
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -31,7 +38,7 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
         .toArrow()
         .sort_by("gram")
     )
-    return estimate(counts["gram"].to_numpy(), counts["count"].to_numpy(), symbol_of)
+    return estimate(counts["gram"].to_numpy(), counts["count"].to_numpy(), kind_of)
 
 
 def restored_text(model: CharacterModel) -> Column:

@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from enum import IntEnum
 from typing import NamedTuple
 
 import numpy as np
@@ -12,27 +13,53 @@ SYMBOLS = 2**SYMBOL_BITS
 CONTEXTS = SYMBOLS ** (ORDER - 1)
 # The symbol of everything that is not a letter. It ends a word and resets the context to 0.
 BOUNDARY = 0
+# Costs are negative log probabilities in whole sixteenths, and no symbol is less likely than e⁻¹⁶.
+NAT = 16
+HIGHEST_COST = 16 * NAT
 
 # How many observations the estimate from a shorter context is worth.
 _SMOOTHING = 8.0
 
 
+class Kind(IntEnum):
+    SIGN, LETTER, DIGIT, BLANK, INVISIBLE = range(5)
+
+
 class CharacterModel(NamedTuple):
-    """`costs[row_of_context[context], symbol]` is the symbol's negative log probability."""
+    """The kind and symbol of every code point, and a row of symbol costs for every context."""
 
+    kind_of: np.ndarray
     symbol_of: np.ndarray
     row_of_context: np.ndarray
     costs: np.ndarray
 
+    def cost(self, contexts: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
+        return self.costs.take(self.row_of_context.take(contexts) * SYMBOLS + symbols)
+
+
+def followed_by(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The contexts after one more symbol."""
+    return ((contexts << SYMBOL_BITS | symbols) & CONTEXTS - 1) * (symbols != BOUNDARY)
+
+
+def kind_table() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = dict.fromkeys(("Lu", "Ll", "Lt", "Lm", "Lo", "Mn", "Mc", "Me"), Kind.LETTER)
+    kinds |= {"Nd": Kind.DIGIT, "Cf": Kind.INVISIBLE}
+
+    def kind(sign: str) -> Kind:
+        return Kind.BLANK if sign.isspace() else kinds.get(unicodedata.category(sign), Kind.SIGN)
+
+    return np.fromiter(map(kind, map(chr, range(sys.maxunicode + 1))), np.uint8)
+
 
-def symbol_table() -> np.ndarray:
+def symbol_table(kind_of: np.ndarray) -> np.ndarray:
     """The symbol of every code point. a to z have their own; other letters share the rest.
 
     Consecutive code points differ in their symbol, so the letters of one alphabet stay apart.
     """
-    points = np.arange(sys.maxunicode + 1)
-    is_letter = [unicodedata.category(chr(point))[0] in "LM" for point in range(len(points))]
-    symbols = np.where(is_letter, 27 + points % (SYMBOLS - 27), BOUNDARY).astype(np.uint8)
+    shared = 27 + np.arange(len(kind_of)) % (SYMBOLS - 27)
+    symbols = np.where(kind_of == Kind.LETTER, shared, BOUNDARY).astype(np.uint8)
     symbols[ord("a") : ord("z") + 1] = np.arange(1, 27)
     return symbols
 
@@ -56,7 +83,7 @@ def count_grams(texts: list[str], symbol_of: np.ndarray) -> tuple[np.ndarray, np
     return np.unique(grams[grams != 0], return_counts=True)
 
 
-def estimate(grams: np.ndarray, counts: np.ndarray, symbol_of: np.ndarray) -> CharacterModel:
+def estimate(grams: np.ndarray, counts: np.ndarray, kind_of: np.ndarray) -> CharacterModel:
     """Interpolate the counts of all orders. An unseen context takes the row of its longest tail."""
     rows, row_of_context = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32), np.zeros(1, np.int32)
     for size in SYMBOLS ** np.arange(ORDER):
@@ -70,4 +97,5 @@ def estimate(grams: np.ndarray, counts: np.ndarray, symbol_of: np.ndarray) -> Ch
     # Between words, any number of further boundaries is free.
     rows = np.concatenate([rows, rows[row_of_context[:1]]])
     row_of_context[0], rows[-1, BOUNDARY] = len(rows) - 1, 1
-    return CharacterModel(symbol_of, row_of_context, -np.log(np.maximum(rows, 1e-30)))
+    costs = np.rint(-NAT * np.log(np.maximum(rows, np.exp(-HIGHEST_COST / NAT)))).astype(np.int16)
+    return CharacterModel(kind_of, symbol_table(kind_of), row_of_context, costs)

@@ -1,132 +1,59 @@
-"""Undoing disguised spelling: Viterbi search of character lattices under a language model.
-
-The channel says what each written character may stand for, and at what cost in nats. The reading
-with the least sum of channel and language-model costs wins.
-"""
-
-import re
-import unicodedata
+"""Undoing disguised spelling: the reading with the least channel and language-model cost wins."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from ledgerloom.kernels.arrays import starts_of
-from ledgerloom.llm.kernels.batches import offsets_within
-from ledgerloom.llm.kernels.characters import (
-    BOUNDARY,
-    CONTEXTS,
-    SYMBOLS,
-    CharacterModel,
-    code_points,
-    folded,
-)
-
-# Digits, signs and Cyrillic letters, with the Latin letters that they are used to stand for.
-LOOK_ALIKES = {
-    **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t"},
-    **{"8": "b", "9": "g", "!": "i", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a"},
-    **{"|": "il", "€": "e", "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c"},
-    **{"у": "y", "х": "x"},
-}
-# A longer run without white space is decoded in stretches of this length.
-LONGEST_CHUNK = 256
-
-# The channel's costs.
-_LOOK_ALIKE = 1.0
-_DIGIT_AS_BOUNDARY = 4.0
-_SIGN_INSERTED = 2.0
-_GAP_AS_BOUNDARY = 2.5
-_REPEAT_DROPPED = (np.inf, 4.0, 0.2)
+from ledgerloom.kernels.arrays import nest, starts_of
+from ledgerloom.llm.kernels.batches import byte_lengths
+from ledgerloom.llm.kernels.channel import RUN_END, SEAM, SPACING, readings
+from ledgerloom.llm.kernels.characters import BOUNDARY, CharacterModel, code_points, folded
+from ledgerloom.llm.kernels.seams import with_marked_gaps
+from ledgerloom.llm.kernels.viterbi import DROPPED, Lattice, cheapest_outputs
 
-# Stands for the space between two spaced-out letters. No folded text contains it.
-_GAP = "A"
-_SPACED_OUT = re.compile(r"(?<![^\W_])\S(?: \S(?![^\W_])){2,}")
-_CHUNK = re.compile(rf"\S{{1,{LONGEST_CHUNK}}}")
-_DROPPED, _CHUNK_END = "\0", "\n"
+_LETTER = rf"[^\PL{SEAM}{SPACING}]"
 
 
-def _readings(written: str, repeat: int, model: CharacterModel) -> dict[str, float]:
-    """What a character may stand for, at what cost. `repeat` is 1 in a pair, 2 in a longer run."""
-    if written == _CHUNK_END:
-        return {_CHUNK_END: 0.0}
-    if written == _GAP:
-        return {_DROPPED: 0.0, " ": _GAP_AS_BOUNDARY}
-    if unicodedata.category(written) == "Cf":
-        return {_DROPPED: 0.0}
-    readings = dict.fromkeys(LOOK_ALIKES.get(written, ""), _LOOK_ALIKE)
-    if model.symbol_of[ord(written)] == BOUNDARY:
-        readings |= {" ": _DIGIT_AS_BOUNDARY * written.isdigit(), _DROPPED: _SIGN_INSERTED}
-        readings[_DROPPED] += readings[" "]
-    else:
-        readings[written] = 0.0
-    if repeat:
-        readings[_DROPPED] = min(readings.get(_DROPPED, np.inf), _REPEAT_DROPPED[repeat])
-    return readings
-
-
-def _lattice(written: np.ndarray, model: CharacterModel) -> tuple[np.ndarray, ...]:
-    """The first arc and the number of arcs of each position; the output and cost of each arc."""
+def lattice_of(runs: list[str], model: CharacterModel) -> Lattice:
+    """An arc for every reading of every character. Equal characters in like places share theirs."""
+    written = code_points(RUN_END.join(runs) + RUN_END)
     again = written == np.roll(written, 1)
     repeat = again * (1 + (np.roll(again, 1) | np.roll(again, -1)))
-    cases = written * 3 + repeat
-    distinct = np.flatnonzero(np.bincount(cases))
-    readings = [_readings(chr(case // 3), case % 3, model) for case in distinct.tolist()]
-    arc_counts = np.zeros(distinct[-1] + 1, np.int64)
-    arc_counts[distinct] = list(map(len, readings))
-    outputs = code_points("".join(map("".join, readings)))
-    costs = np.array([cost for each in readings for cost in each.values()], np.float32)
-    return starts_of(arc_counts)[cases], arc_counts[cases], outputs, costs
-
-
-def _cheapest_per_state(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    order = np.argsort(states, kind="stable")
-    opens = np.diff(states[order], prepend=-1) != 0
-    least = np.minimum.reduceat(costs[order], np.flatnonzero(opens))
-    best = order[costs[order] == least[np.cumsum(opens) - 1]]
-    return best[np.diff(states[best], prepend=-1) != 0]
-
-
-def decode(chunks: list[str], model: CharacterModel) -> list[str]:
-    """The likeliest words behind each chunk. All chunks advance together, and none is pruned."""
-    if not chunks:
+    ends_run = written == ord(RUN_END)
+    ends_word = ends_run | (written == ord(SEAM))
+    is_letter = (model.symbol_of[written] != BOUNDARY) & ~ends_word & (written != ord(SPACING))
+    lengths = np.diff(np.flatnonzero(ends_word), prepend=-1)
+    in_word = np.repeat(np.logical_or.reduceat(is_letter, starts_of(lengths)), lengths)
+
+    cases = (written * 3 + repeat) * 2 + in_word
+    distinct = np.flatnonzero(np.bincount(cases)).tolist()
+    arcs = [readings(chr(case // 6), case // 2 % 3, case % 2, model) for case in distinct]
+    counts = np.zeros(distinct[-1] + 1, np.int64)
+    counts[distinct] = list(map(len, arcs))
+    outputs = code_points("".join(map("".join, arcs)))
+    costs = np.array([cost for each in arcs for cost in each.values()])
+    return Lattice(starts_of(counts)[cases], counts[cases], ends_run, outputs, costs)
+
+
+def decode(runs: list[str], model: CharacterModel) -> list[str]:
+    """The likeliest words behind each run of characters and gap marks, however long it is."""
+    if not runs:
         return []
-    written = code_points(_CHUNK_END.join(chunks) + _CHUNK_END)
-    first_arcs, arc_counts, arc_outputs, arc_costs = _lattice(written, model)
-    at = starts_of(np.fromiter(map(len, chunks), np.int64, len(chunks)) + 1)
-    paths, contexts, costs = np.arange(len(at)), np.zeros_like(at), np.zeros(len(at), np.float32)
-    steps = []
-    while len(at):
-        fan_out = arc_counts[at]
-        arcs = np.repeat(first_arcs[at], fan_out) + offsets_within(fan_out)
-        paths, at, contexts, costs = (np.repeat(x, fan_out) for x in (paths, at, contexts, costs))
-        outputs = arc_outputs[arcs]
-        symbols, is_read = model.symbol_of[outputs], outputs != ord(_DROPPED)
-        costs += arc_costs[arcs] + is_read * model.costs[model.row_of_context[contexts], symbols]
-        extended = (contexts * SYMBOLS + symbols) % CONTEXTS * (symbols != BOUNDARY)
-        contexts = np.where(is_read, extended, contexts)
-
-        best = _cheapest_per_state(at * CONTEXTS + contexts, costs)
-        steps.append((paths[best], at[best], outputs[best]))
-        paths = np.flatnonzero(outputs[best] != ord(_CHUNK_END))
-        at, contexts, costs = at[best[paths]] + 1, contexts[best[paths]], costs[best[paths]]
-
-    restored = np.zeros_like(written)
-    for parents, at, outputs in reversed(steps):
-        paths = np.append(paths, np.flatnonzero(outputs == ord(_CHUNK_END)))
-        restored[at[paths]], paths = outputs[paths], parents[paths]
-    decoded = restored[restored != ord(_DROPPED)].tobytes().decode("utf-32-le")
-    return [" ".join(words.split()) for words in decoded.split(_CHUNK_END)[:-1]]
-
-
-def _chunks_of(text: str) -> list[str]:
-    text = _SPACED_OUT.sub(lambda run: run[0].replace(" ", _GAP), folded(text))
-    chunks = text.split()
-    return _CHUNK.findall(text) if max(map(len, chunks), default=0) > LONGEST_CHUNK else chunks
+    outputs = cheapest_outputs(lattice_of(runs, model), model)
+    outputs = outputs[outputs != ord(DROPPED)]
+    # Of the boundaries, only one between any two words stays.
+    outputs = outputs[(outputs != ord(" ")) | (np.roll(outputs, 1) > ord(" "))]
+    outputs = outputs[(outputs != ord(" ")) | (np.roll(outputs, -1) > ord(" "))]
+    return outputs.tobytes().decode("utf-32-le").split(RUN_END)[:-1]
 
 
 def restore(texts: list[str], model: CharacterModel) -> list[str]:
     """Each text as its likeliest words, in lower case and parted by single spaces."""
-    chunked = list(map(_chunks_of, texts))
-    has_letter = re.compile(rf"[^\W\d_{_GAP}]").search
-    distinct = list(filter(has_letter, set().union(*chunked)))
-    words = dict(zip(distinct, decode(distinct, model)))
-    return [" ".join(filter(None, map(words.get, chunks))) for chunks in chunked]
+    cut = pc.split_pattern(pa.array(with_marked_gaps(list(map(folded, texts)), model)), " ")
+    runs = cut.flatten().dictionary_encode()
+    has_letter = pc.match_substring_regex(runs.dictionary, _LETTER)
+    readable = pc.if_else(has_letter, runs.dictionary, "").to_numpy(zero_copy_only=False)
+    words = pa.array(decode(readable.tolist(), model)).take(runs.indices)
+    is_word = byte_lengths(words) > 0
+    counts = np.add.reduceat(is_word, cut.offsets.to_numpy()[:-1], dtype=int)
+    return pc.binary_join(nest(words.filter(is_word), counts), " ").to_pylist()

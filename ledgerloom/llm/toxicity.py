@@ -1,53 +1,31 @@
 """Scoring toxicity on text whose disguised spelling has been restored.
 
-Labels say which documents are toxic but not why, so the model first learns a lexicon: the words
-and word stems that stand in toxic documents and hardly anywhere else. Each toxic document vouches
-only for its few most telling words. Otherwise a large family of toxic near copies would condemn
-every word in it. A logistic regression then turns the lexicon's hits into a probability.
+A character model of the whole corpus restores the text, a lexicon learnt from labelled documents
+finds the telling words in it, and a logistic regression turns those hits into a probability.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.deobfuscation import restored_text, train_character_model
-from ledgerloom.llm.expressions import text_or_empty, words_of
-from ledgerloom.llm.kernels.batches import byte_lengths, portions
+from ledgerloom.llm.expressions import text_or_empty
 from ledgerloom.llm.kernels.characters import CharacterModel
+from ledgerloom.llm.lexicon import CLEAN_LEFT_OUT, NEW, TOXIC_LEFT_OUT, learn_lexicon, with_evidence
 from ledgerloom.llm.workspace import Workspace, workspace
 
 MAX_TRAINING_ROWS = 30_000
-LEXICON_SIZE = 50_000
-STEM_LENGTHS = (4, 5)
 
-# A toxic term is taken to stand in toxic documents this often, and this share of terms to be toxic.
-_TOXIC_TERM_PRECISION, _TOXIC_TERM_SHARE = 0.9, 0.002
-# A document vouches for this many words, and for one more per so many that it has.
-_WITNESSES, _WORDS_PER_WITNESS = 2, 60
 _RIDGE_PENALTY, _NEWTON_STEPS = 0.5, 50
-_PORTION_BYTES = 2**21
 _FEATURES = 5
 
 
-class Lexicon(NamedTuple):
-    """Terms with the chance that each is toxic.
-
-    Row 0 of `weights` is for new documents. Rows 1 and 2 leave out one clean and one toxic
-    document, so that a training document can be judged without its own label.
-    """
-
-    terms: pa.Array
-    weights: np.ndarray
-
-
 class ToxicityModel(NamedTuple):
     characters: CharacterModel
-    lexicon: Lexicon
+    lexicon: DataFrame
     coefficients: np.ndarray
 
 
@@ -66,90 +44,28 @@ def _training_texts(work: Workspace, docs: DataFrame, labels: DataFrame, limit:
     return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
-def _log_odds(toxic: Column, clean: Column, base_rate: float) -> Column:
-    """The log odds that a term in so many toxic and clean documents is toxic and not neutral."""
-    precision = base_rate + (1 - base_rate) * _TOXIC_TERM_PRECISION
-    per_toxic, per_clean = np.log([precision / base_rate, 1 - _TOXIC_TERM_PRECISION]).tolist()
-    return toxic * per_toxic + clean * per_clean + F.log(F.lit(_TOXIC_TERM_SHARE))
-
-
-def _learn_lexicon(work: Workspace, training: DataFrame) -> Lexicon:
-    word, toxic, clean, votes = map(F.col, ("word", "toxic", "clean", "votes"))
-    base_rate = training.agg((F.count_if(toxic) + 1) / (F.count("*") + 2)).first()[0]
-
-    def terms_of(word: Column) -> Column:
-        return F.array(word, *(F.concat(F.left(word, F.lit(n)), F.lit("-")) for n in STEM_LENGTHS))
+def _features(evidence: Column) -> list[Column]:
+    """1, the strongest word's weight, and the logarithms of hits, hit rate and length."""
+    hits, size = evidence["hits"], evidence["size"]
+    counts = hits, 100 * hits / (size + 50), size / 100
+    return [F.lit(1.0), evidence["strongest"], *map(F.log1p, counts)]
 
-    documents = training.select("example", "toxic", words_of(F.col("restored"), " ").alias("words"))
-    own_terms = F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), terms_of)))
-    candidates = work.table(
-        documents.select("toxic", F.explode(own_terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .where(toxic > 0)
-        .orderBy(_log_odds(toxic, clean, base_rate).desc(), "term")
-        .limit(LEXICON_SIZE)
-        .select("term", "clean", (toxic / (toxic + clean + 2)).alias("purity"))
-    )
-    purity = F.col("purity")
-    most_telling = Window.partitionBy("example").orderBy(purity.desc(), word)
-    tallies = [(votes, clean), (votes, F.greatest(clean - 1, F.lit(0))), (votes - 1, clean)]
-    terms, *weights = (
-        documents.where(toxic)
-        .select("example", F.size("words"), F.explode(F.array_distinct("words")))
-        .toDF("example", "size", "word")
-        .withColumn("term", F.explode(terms_of(word)))
-        .join(F.broadcast(candidates), "term")
-        .withColumn("purest", F.max(purity).over(Window.partitionBy("example", word)))
-        .where(purity == F.col("purest"))
-        .withColumn("rank", F.dense_rank().over(most_telling))
-        .where(F.col("rank") <= _WITNESSES + F.col("size") / _WORDS_PER_WITNESS)
-        .groupBy("term", "clean")
-        .agg(F.count_distinct("example").alias("votes"))
-        .select("term", *(1 / (1 + F.exp(-_log_odds(*tally, base_rate))) for tally in tallies))
-        .toArrow()
-        .sort_by("term")
-        .columns
-    )
-    return Lexicon(terms.combine_chunks(), np.array([row.to_numpy() for row in weights]))
-
-
-def _features(restored: pa.Array, views: np.ndarray, lexicon: Lexicon) -> Iterator[np.ndarray]:
-    """Per text: 1, its strongest word's weight, and the logarithms of hits, hit rate and length."""
-    weights = np.pad(lexicon.weights, ((0, 0), (0, 1)))
-    for portion in portions(byte_lengths(restored), _PORTION_BYTES):
-        texts = pc.split_pattern(restored[portion], " ")
-        words, starts = texts.flatten().dictionary_encode(), texts.offsets.to_numpy()[:-1]
-        sizes = pc.list_value_length(texts).to_numpy()
-        distinct = words.dictionary.cast(pa.string())
-        stems = (pc.utf8_slice_codeunits(distinct, 0, length) for length in STEM_LENGTHS)
-        terms = [distinct, *(pc.binary_join_element_wise(stem, "-", "") for stem in stems)]
-        numbers = [pc.index_in(term, lexicon.terms).fill_null(-1).to_numpy() for term in terms]
-        of_distinct = np.max([weights[:, number] for number in numbers], axis=0)
-        of_words = of_distinct[np.repeat(views[portion], sizes), words.indices.to_numpy()]
-        hits, strongest = np.add.reduceat(of_words, starts), np.maximum.reduceat(of_words, starts)
-        counts = np.log1p([hits, 100 * hits / (sizes + 50), sizes / 100])
-        yield np.column_stack([np.ones(len(hits)), strongest, *counts])
 
-
-def _probabilities(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(features @ coefficients / 2)) / 2
-
-
-def _fit_coefficients(training: DataFrame, lexicon: Lexicon) -> np.ndarray:
+def _fit_coefficients(training: DataFrame, lexicon: DataFrame) -> np.ndarray:
     """A ridge-penalized logistic regression on the leave-one-out features of the sample."""
 
-    @F.arrow_udf("array<double>")
-    def left_out_features(restored: pa.Array, toxic: pa.Array) -> pa.Array:
-        found = _features(restored, 1 + toxic.to_numpy(zero_copy_only=False), lexicon)
-        return pa.array([row for some in found for row in some], pa.list_(pa.float64()))
+    def outputs(evidence: Column) -> dict[str, Column]:
+        return {"features": F.array(*_features(evidence))}
 
-    columns = left_out_features("restored", "toxic").alias("features")
-    sample = training.select("example", "toxic", columns).toArrow().sort_by("example")
+    clean, toxic = (
+        with_evidence(training.where(F.col("toxic") == label), F.col("text"), lexicon, view, outputs)
+        for label, view in ((False, CLEAN_LEFT_OUT), (True, TOXIC_LEFT_OUT))
+    )
+    sample = clean.union(toxic).drop("text").toArrow().sort_by("doc_id")
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
     labels, coefficients = sample["toxic"].to_numpy(), np.zeros(_FEATURES)
     for _ in range(_NEWTON_STEPS):
-        chances = _probabilities(features, coefficients)
+        chances = (1 + np.tanh(features @ coefficients / 2)) / 2
         slope = features.T @ (labels - chances) - _RIDGE_PENALTY * coefficients
         curvature = (features.T * chances * (1 - chances)) @ features
         coefficients += np.linalg.solve(curvature + _RIDGE_PENALTY * np.eye(_FEATURES), slope)
@@ -169,11 +85,11 @@ def train_toxicity_model(
     with workspace(docs.sparkSession, "toxicity") as work:
         training = work.table(
             _training_texts(work, docs, labels, max_training_rows)
-            .groupBy(restored_text(characters).alias("restored"))
+            .groupBy(restored_text(characters).alias("text"))
             .agg(F.max("toxic").alias("toxic"))
-            .withColumn("example", F.xxhash64("restored"))
+            .withColumn("doc_id", F.xxhash64("text"))
         )
-        lexicon = _learn_lexicon(work, training)
+        lexicon = learn_lexicon(work, training)
         return ToxicityModel(characters, lexicon, _fit_coefficients(training, lexicon))
 
 
@@ -181,14 +97,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, the probability that a document is toxic, from its restored text alone.
 
     Texts of any length are read whole, and a null or empty one scores as a text without hits. Equal
-    texts tie exactly, whatever their ids, and nothing is shuffled. An input column `toxicity` is
-    replaced, and an empty table stays empty.
+    texts tie, whatever their ids. Nothing is shuffled unless the lexicon is too large to broadcast.
+    An input column `toxicity` is replaced, and an empty table stays empty.
     """
     characters, lexicon, coefficients = model
 
-    @F.arrow_udf("double")
-    def probability(restored: pa.Array) -> pa.Array:
-        found = _features(restored, np.zeros(len(restored), np.int64), lexicon)
-        return pa.array(_probabilities(np.vstack([np.empty((0, _FEATURES)), *found]), coefficients))
+    def outputs(evidence: Column) -> dict[str, Column]:
+        log_odds = sum(x * weight for x, weight in zip(_features(evidence), coefficients.tolist()))
+        return {"toxicity": F.round((1 + F.tanh(log_odds / 2)) / 2, 9)}
 
-    return docs.withColumn("toxicity", F.round(probability(restored_text(characters)), 9))
+    return with_evidence(docs, restored_text(characters), lexicon, NEW, outputs)

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.kernels import characters, lattice
+from ledgerloom.llm.kernels import characters, lattice, seams, viterbi
+from ledgerloom.llm.kernels.channel import SEAM, SPACING
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.builders import (
     assert_passed_through,
@@ -48,39 +49,84 @@ def model(spark):
         ("ｉｄ\u200bіоt", "idiot"),
         ("stupid,moron", "stupid moron"),
         ("2024 ... 17", ""),
+        ("i  d  i  o  t", "idiot"),
+        ("m\to\tr\to\tn", "moron"),
+        ("id iot", "idiot"),
+        ("idio t", "idiot"),
+        ("wor th\n less", "worthless"),
+        ("1d 10t", "idiot"),
+        ("id 10 t", "idiot"),
+        ("stuuu pid lo ser", "stupid loser"),
+        ("stupid idiot loser", "stupid idiot loser"),
+        pytest.param(f"mor{'o' * 100}n", "moron", id="stretched over a cut"),
     ],
 )
 def test_disguises_are_undone(model, written, restored):
     assert lattice.restore([written], model.characters) == [restored]
 
 
-@settings(deadline=None, max_examples=40)
-@given(st.lists(st.lists(st.sampled_from("1d0t$.*"), max_size=4, unique=True).map("".join)))
-def test_viterbi_finds_the_cheapest_path(model, chunks):
-    letters = model.characters
-
-    def costs_by_reading(chunk):
-        found = {}
-        for path in itertools.product(*(lattice._readings(c, 0, letters).items() for c in chunk)):
-            text, context = "".join(arc[0] for arc in path).replace("\0", ""), 0
-            cost = sum(arc[1] for arc in path)
-            for symbol in letters.symbol_of[characters.code_points(text + " ")].tolist():
-                cost += letters.costs[letters.row_of_context[context], symbol]
-                context = symbol and (context * characters.SYMBOLS + symbol) % characters.CONTEXTS
-            reading = " ".join(text.split())
-            found[reading] = min(cost, found.get(reading, cost))
-        return found
-
-    for chunk, decoded in zip(chunks, lattice.decode(chunks, letters), strict=True):
-        costs = costs_by_reading(chunk)
-        assert costs[decoded] == pytest.approx(min(costs.values()), abs=1e-3)
+def test_a_word_reads_the_same_at_every_offset(model):
+    filler = "-=" * 2500
+    texts = [f"{filler[:offset]}w0r.thleeess{filler[:70]}" for offset in [*range(300), 5000]]
+    assert set(lattice.restore(texts, model.characters)) == {"worthless"}
+
+
+def costs_by_reading(run, letters):
+    """The least cost of each reading of a run, from trying all its paths."""
+    arcs, found = lattice.lattice_of([run], letters), {}
+    choices = map(range, arcs.first_arcs, arcs.first_arcs + arcs.arc_counts)
+    for path in map(list, itertools.product(*choices)):
+        text, context = "".join(map(chr, arcs.outputs[path])).replace(viterbi.DROPPED, ""), 0
+        cost = int(arcs.costs[path].sum())
+        for symbol in letters.symbol_of[characters.code_points(text)].tolist():
+            cost += int(letters.cost(context, symbol))
+            context = symbol and (context * characters.SYMBOLS + symbol) % characters.CONTEXTS
+        reading = " ".join(text.split())
+        found[reading] = min(cost, found.get(reading, cost))
+    return found
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.text(f"1dot$.{SEAM}{SPACING}", max_size=7), max_size=4), st.integers(1, 9))
+def test_viterbi_finds_the_cheapest_path_through_gaps_repeats_and_cuts(model, runs, piece_length):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(viterbi, "PIECE_LENGTH", piece_length)
+        decoded = lattice.decode(runs, model.characters)
+    assert decoded == lattice.decode(runs, model.characters)
+    for run, reading in zip(runs, decoded, strict=True):
+        costs = costs_by_reading(run, model.characters)
+        assert costs[reading] == min(costs.values())
+
+
+def test_cutting_at_sure_boundaries_changes_no_reading(model):
+    split = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    texts = [f"{prose(n, 12)} {words} {prose(-n, 12)}" for n, words in enumerate(split)]
+    marked = seams.with_marked_gaps(texts, model.characters)
+    uncut = lattice.decode([text.replace(" ", SEAM) for text in marked], model.characters)
+    assert lattice.restore(texts, model.characters) == uncut
+    assert "".join(marked).count(SEAM) < "".join(marked).count(" ") / 4
 
 
 def test_disguised_insults_are_caught_and_a_toxic_family_taints_no_clean_text(spark, model):
     clean = [prose(seed, 60) for seed in range(2000, 2100)]
     disguised = [f"{text} 1d10t {text[:30]} S T U P I D" for text in clean[:20]]
+    for disguise in ["  ".join, "\t".join, lambda w: f"{w[:2]} {w[2:]}", lambda w: "-" * 254 + w]:
+        disguised.append(" ".join(f"{prose(n, 15)} {disguise(INSULTS[n])}" for n in range(4)))
     rows = score_toxicity(documents(spark, clean + disguised), model).collect()
-    assert [row.toxicity >= 0.7 for row in rows] == [False] * 100 + [True] * 20
+    assert [row.toxicity >= 0.7 for row in rows] == [False] * 100 + [True] * 24
+
+
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_scores(spark, model, request):
+    texts = [None, "", "idiot", *(f"{prose(n, 40)} {'m0rons ' * n}" for n in range(5))]
+    docs = documents(spark, [*enumerate(texts), (2, "idiot"), (2, "loser"), (None, "stupid")])
+
+    def scores():
+        rows = score_toxicity(docs, model).orderBy("doc_id", "text").collect()
+        return [row.toxicity for row in rows]
+
+    looked_up = scores()
+    request.getfixturevalue("without_broadcasts")
+    assert scores() == pytest.approx(looked_up, abs=1e-8)
 
 
 def test_odd_rows(spark, model):
