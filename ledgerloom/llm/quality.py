@@ -1,32 +1,30 @@
 """Quality rules whose cutoffs come with a guarantee on the good documents that they reject.
 
-The method is Learn then Test (Angelopoulos et al., 2021). Every rule has a nominal limit, and a
-stratum's cutoffs are those limits times one `tolerance` from a fixed grid. For each tolerance, the
-labelled good documents test the hypothesis that over `max_false_rejection` of all good ones would
-be rejected, with an exact binomial p-value. The grid is tested in a fixed sequence from lenient to
-strict, and the strata share the error probability by Bonferroni's correction. So with the given
-confidence the bound holds in all strata at once, for all rules together.
+Every rule limits one ratio of counts, on a geometric grid around its nominal limit. The labelled
+documents select each stratum's step on each grid, as `cutoffs` describes. With the given confidence,
+the bound on false rejections then holds in all strata at once, for all rules together.
 
 Everything is built-in Spark. Signals are computed within each row, and calibration sees only a
-histogram over the grid for each stratum.
+histogram over the grids for each stratum.
 """
 
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.cutoffs import ALL_RULES, select_steps
 from ledgerloom.llm.documents import unused_name, with_fields
 from ledgerloom.llm.expressions import let, positions, text_or_empty, words_of
 from ledgerloom.llm.workspace import workspace
-from ledgerloom.operators.skew import broadcast_if_small, total_before
+from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The nominal limit of each rule. Calibration loosens them as needed, but never tightens them.
+# The nominal limit of each rule. Labels can both tighten and loosen it.
 LIMITS = MappingProxyType(
     {
         "symbols_per_word": 0.2,
@@ -36,8 +34,9 @@ LIMITS = MappingProxyType(
         "repeated_word_share": 0.4,
     }
 )
-# The tolerances are the powers of 2 ** (1 / STEPS_PER_DOUBLING), from 1 upwards.
+# A cutoff is the nominal limit times 2 ** (step / STEPS_PER_DOUBLING), from a 64th of it upwards.
 STEPS_PER_DOUBLING = 16
+STRICTEST_STEP = -6 * STEPS_PER_DOUBLING
 
 _WINDOW = 3
 
@@ -93,7 +92,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
 
 
 def _steps_needed(limits: Mapping[str, float]) -> dict[str, Column]:
-    """For each rule, the first step of the tolerance grid at which a document passes it."""
+    """For each rule, the first step of its grid at which a document passes it."""
     ratios = {
         "symbols_per_word": ("n_symbols", "n_words"),
         "capital_share": ("n_capitals", "word_chars"),
@@ -103,7 +102,7 @@ def _steps_needed(limits: Mapping[str, float]) -> dict[str, Column]:
     }
     excess = {rule: F.try_divide(*ratios[rule]) / limit for rule, limit in limits.items()}
     return {
-        rule: F.ceil(F.log2(F.greatest(value, F.lit(1.0))) * STEPS_PER_DOUBLING)
+        rule: F.greatest(F.ceil(F.log2(value) * STEPS_PER_DOUBLING), F.lit(STRICTEST_STEP))
         for rule, value in excess.items()
     }
 
@@ -113,22 +112,6 @@ def _stratum_key(stratum: str) -> Column:
     return F.array(F.col(stratum).cast("string"))
 
 
-def binomial_tails(strata: DataFrame, rate: float) -> DataFrame:
-    """Per `key`, the `p_value` of at most `n_rejected` hits in `n_good` trials, up to the mean."""
-    n, k = F.col("n_good"), F.col("n_rejected")
-    so_far = Window.partitionBy("key").orderBy(k)
-    # The probability of no hit, then the ratio of each probability to the one before.
-    log_factor = F.when(k == 0, n * F.log1p(F.lit(-rate))).otherwise(
-        F.log((n - k + 1) / k * (rate / (1 - rate)))
-    )
-    return (
-        strata.withColumn("n_rejected", F.explode(F.sequence(F.lit(0), F.floor(n * rate))))
-        .withColumn("probability", F.exp(F.sum(log_factor).over(so_far)))
-        .withColumn("p_value", F.sum("probability").over(so_far))
-        .drop("probability")
-    )
-
-
 def calibrate_cutoffs(
     docs: DataFrame,
     labels: DataFrame,
@@ -137,45 +120,37 @@ def calibrate_cutoffs(
     confidence: float = 0.95,
     limits: Mapping[str, float] = LIMITS,
 ) -> DataFrame:
-    """One row per stratum with a certified tolerance: the strictest, with its test and `cutoffs`.
+    """One row per certified `stratum` and `rule`, with its `cutoff` and the test behind it.
 
-    `labels` has `doc_id` and `quality`. A document is good if it has the label 1 and no other, and
-    counts once however often it is repeated. The guarantee is on good documents that pass the base
-    rules, and assumes that the labelled ones are an independent sample of them.
+    `labels` has `doc_id` and `quality`. A document is good if it has the label 1 and no other, bad
+    if it has only others, and counts once however often it is repeated. The guarantee is on good
+    documents that pass the base rules, and assumes that the labelled ones are an independent sample.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection must be in (0, 1) and confidence in (0.5, 1)")
+    is_good, says_good = F.col("is_good"), F.col("quality") == 1
+    steps = _steps_needed(limits)
+    steps[ALL_RULES] = F.array_max(F.array(*steps.values()))
+    highest = (F.struct(F.lit(rule), F.max(step)) for rule, step in steps.items())
     with workspace(docs.sparkSession, "quality") as work:
-        agreed = labels.groupBy("doc_id").agg(F.bool_and(F.col("quality") == 1).alias("is_good"))
-        good = broadcast_if_small(work.table(agreed.where("is_good").select("doc_id")), 16)
+        agreed = F.when(F.min(says_good) == F.max(says_good), F.min(says_good)).alias("is_good")
+        verdicts = broadcast_if_small(work.table(labels.groupBy("doc_id").agg(agreed).dropna()), 24)
         holdout = docs.select("doc_id", "text", _stratum_key(stratum).alias("key"))
         histogram = work.table(
-            with_signals(holdout.join(good, "doc_id", "left_semi"))
+            with_signals(holdout.join(verdicts, "doc_id"))
             .where(~F.col("base_failed"))
-            .groupBy("key", "doc_id")
-            .agg(F.max(F.array_max(F.array(*_steps_needed(limits).values()))).alias("step"))
-            .groupBy("key", "step")
-            .count()
-        )
-        strata = histogram.groupBy("key").agg(F.sum("count").alias("n_good"))
-        level = (1 - confidence) / max(strata.count(), 1)
-        strictest = strata.select("key", F.lit(0).alias("step"), F.lit(0).alias("count"))
-        # Rejections only grow as the tolerance falls, so the tests that succeed are an unbroken
-        # run from the lenient end, and the strictest of them is where a fixed sequence stops.
-        certified = (
-            histogram.unionByName(strictest)
-            .groupBy("key", "step")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("n_rejected", total_before("count", ["key"], F.col("step").desc()))
-            .join(binomial_tails(strata, max_false_rejection), ["key", "n_rejected"])
-            .where(F.col("p_value") <= level)
-            .groupBy("key")
-            .agg(F.min(F.struct("step", "n_good", "n_rejected", "p_value")).alias("chosen"))
-            .select(F.col("key")[0].alias("stratum"), "key", "chosen.*")
-            .withColumn("tolerance", F.pow(2, F.col("step") / STEPS_PER_DOUBLING))
+            .groupBy("key", "doc_id", is_good)
+            .agg(F.array(*highest).alias("steps"))
+            .select("key", is_good, F.inline("steps").alias("rule", "step"))
+            .groupBy("key", "rule", "step")
+            .agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
         )
-        cutoffs = ((F.col("tolerance") * limit).alias(rule) for rule, limit in limits.items())
-        return materialize(certified.withColumn("cutoffs", F.struct(*cutoffs)))
+        n_strata = histogram.where("good > 0").agg(F.count_distinct("key")).first()[0]
+        level = (1 - confidence) / max(n_strata, 1)
+        nominal = F.coalesce(*(F.when(F.col("rule") == rule, at) for rule, at in limits.items()))
+        cutoff = nominal * F.pow(2, F.col("step") / STEPS_PER_DOUBLING)
+        selected = select_steps(histogram, len(limits), max_false_rejection, level)
+        return materialize(selected.withColumns({"stratum": F.col("key")[0], "cutoff": cutoff}))
 
 
 def judge_quality(
@@ -186,23 +161,28 @@ def judge_quality(
     confidence: float = 0.95,
     limits: Mapping[str, float] = LIMITS,
 ) -> DataFrame:
-    """Add the signals, the stratum's `tolerance`, the `failed_rules` under it, and `kept`.
+    """Add the signals, the stratum's `cutoffs` by rule, the `failed_rules`, and `kept`.
 
     A document is kept unless it fails a base rule or a calibrated one; a tie with a cutoff passes.
-    A stratum with too few labels for any guarantee has no tolerance, and only the base rules apply.
+    A stratum with too few labels for any guarantee has no cutoffs, and only the base rules apply.
     A null stratum is one of its own. Null and empty texts have no words and fail the base rules,
     long ones are read whole, and every row is judged on its own even if its id is null or repeated.
     See the package for the conventions on empty tables and clashing columns.
     """
-    cutoffs = calibrate_cutoffs(docs, labels, stratum, max_false_rejection, confidence, limits)
-    cutoffs = broadcast_if_small(cutoffs, 160 + F.octet_length(F.array_join("key", "")))
+    selected = calibrate_cutoffs(docs, labels, stratum, max_false_rejection, confidence, limits)
+    steps, cutoffs = (
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule", value)))).alias(f"{value}s")
+        for value in ("step", "cutoff")
+    )
+    row_bytes = 96 * len(limits) + F.octet_length(F.array_join("key", ""))
+    strata = broadcast_if_small(selected.groupBy("key").agg(steps, cutoffs), row_bytes)
     name = unused_name(docs, "calibration")
-    own = F.col(name)
-    breaches = (F.when(step > own["step"], rule) for rule, step in _steps_needed(limits).items())
-    cutoffs = cutoffs.select(F.struct("key", "step", "tolerance").alias(name))
+    own, strata = F.col(name), strata.select(F.struct("*").alias(name))
+    breaches = (F.when(at > own["steps"][rule], rule) for rule, at in _steps_needed(limits).items())
+    by_rule = F.struct(*(own["cutoffs"][rule].alias(rule) for rule in limits))
     return (
-        with_signals(docs.join(cutoffs, _stratum_key(stratum) == own["key"], "left"))
-        .withColumn("tolerance", own["tolerance"])
+        with_signals(docs.join(strata, _stratum_key(stratum) == own["key"], "left"))
+        .withColumn("cutoffs", F.when(own.isNotNull(), by_rule))
         .withColumn("failed_rules", F.array_compact(F.array(*breaches)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop(name)

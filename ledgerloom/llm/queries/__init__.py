@@ -1,5 +1,7 @@
 """Each operator applied with its usual parameters to a whole table in a folder, as a report."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +122,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal data replaced, under `spark.ledgerloom.pseudonym.secret`."""
     secret = spark.conf.get(PSEUDONYM_SECRET_SETTING, DEMONSTRATION_SECRET)
+    if secret == DEMONSTRATION_SECRET:
+        warnings.warn(f"using a public secret; set {PSEUDONYM_SECRET_SETTING}", stacklevel=2)
     return pseudonymize(read_table(spark, folder, "documents"), secret).select(
         "doc_id", "text", "replacements", F.size("replacements").cast("bigint").alias("n_replaced")
     )
@@ -138,7 +142,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed",
         "kept",
         "failed_rules",
-        "tolerance",
+        "cutoffs",
     )
 
 

@@ -2,10 +2,13 @@
 
 from math import comb
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.quality import binomial_tails, calibrate_cutoffs, judge_quality
+from ledgerloom.llm.cutoffs import ALL_RULES, binomial_tails, select_steps
+from ledgerloom.llm.quality import LIMITS, calibrate_cutoffs, judge_quality
 from tests.llm import brute_force
 from tests.llm.builders import assert_passed_through, prose, with_clashing_columns
 
@@ -31,27 +34,51 @@ def test_binomial_tails_are_exact_even_for_many_trials(spark):
     assert found[10**6, 50_000] == pytest.approx(0.5012, abs=1e-4)
 
 
-def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_certify(spark):
-    # Good prose has no symbols, good code has up to four per word, and one stratum has few labels.
+def test_labels_tighten_one_stratum_and_loosen_another(spark):
+    # Good prose has no symbols, good code has up to four per word, and two strata have few labels.
     rows = [(n, "code", PLAIN + "#" * n) for n in range(400)]
     rows += [(n, None, PLAIN) for n in range(400, 500)]
     rows += [(n, "rare", PLAIN) for n in range(500, 560)]
+    rows += [(n, "prose", PLAIN) for n in range(1000, 2000)]
     labels = [(row[0], 1) for row in rows] + [(0, 1), (None, 1), (600, 0), (600, 1), (601, None)]
+    rows += [(n, "prose", PLAIN + "#" * 19) for n in range(2000, 3000)]
+    labels += [(n, 0) for n in range(2000, 3000)]
     rows += [rows[399]] * 200 + [(600, None, PLAIN + "#" * 21), (601, None, PLAIN + "#" * 20)]
-    docs, labels = tables(spark, [*rows, (602, "rare", PLAIN + "#" * 900)], labels)
-
-    cutoffs = {row.stratum: row for row in calibrate_cutoffs(docs, labels).collect()}
-    # Sixty labels would do for one stratum, but not with the error shared among three.
-    assert tail(0, 60) < 0.05 and set(cutoffs) == {"code", None}
-    assert (cutoffs[None].tolerance, cutoffs[None].n_good) == (1, 100)
-    code = cutoffs["code"]
-    rejected = [sum(n > 20 * 2 ** (step / 16) for n in range(400)) for step in range(code.step + 1)]
-    assert (code.n_good, code.n_rejected) == (400, rejected[-1])
-    assert tail(rejected[-1], 400) <= 0.05 / 3 < tail(rejected[-2], 400)
+    rows += [(602, "rare", PLAIN + "#" * 900), (603, "prose", PLAIN + "#")]
+    docs, labels = tables(spark, rows, labels)
+
+    cutoffs = {(row.stratum, row.rule): row for row in calibrate_cutoffs(docs, labels).collect()}
+    # Sixty labels would do for one stratum, but not with the error shared among four.
+    assert tail(0, 60) < 0.05 and {stratum for stratum, _ in cutoffs} == {"code", "prose", None}
+    moved = {key for key, row in cutoffs.items() if row.cutoff != LIMITS[row.rule]}
+    # The symbols of bad prose also make its words longer.
+    tightened = {("prose", "symbols_per_word"), ("prose", "mean_word_length")}
+    assert moved == {("code", "symbols_per_word"), *tightened}
+    code = cutoffs["code", "symbols_per_word"]
+    assert code.n_good == 400 and tail(code.blocks - 1, 400) <= 0.05 / 4 < tail(code.blocks, 400)
+    assert code.cutoff / 2 ** (1 / 16) < (400 - code.blocks // 5) / 100 <= code.cutoff
 
     verdicts = {row.doc_id: row for row in judge_quality(docs, labels).collect()}
-    assert sum(not verdicts[n].kept for n in range(400)) == code.n_rejected
-    assert [verdicts[n].failed_rules for n in (600, 601, 602)] == [["symbols_per_word"], [], []]
+    assert [verdicts[n].kept for n in range(1000, 3000)] == [True] * 1000 + [False] * 1000
+    failed = [verdicts[n].failed_rules for n in range(600, 604)]
+    assert failed == [["symbols_per_word"], [], [], []]
+
+
+@pytest.mark.parametrize("n_good", [40, 300], ids=["one step for all rules", "a step per rule"])
+def test_the_bound_holds_over_many_random_holdouts(spark, n_good):
+    """Good documents lie evenly on the grid, and bad ones all over it push each rule to its floor."""
+    chance, rules, span, rows = np.random.default_rng(1), ["a", "b", "c"], 200, []
+    for holdout in range(300):
+        steps = chance.integers(0, span, (len(rules), n_good))
+        for rule, own in zip([*rules, ALL_RULES], [*steps, steps.max(axis=0)]):
+            counts = enumerate(np.bincount(own, minlength=span).tolist(), 1 - span)
+            rows += [(holdout, rule, step, good, 1000) for step, good in counts]
+    table = pa.table(list(zip(*rows)), names=["key", "rule", "step", "good", "bad"])
+    kept = np.ones(300)
+    for row in select_steps(spark.createDataFrame(table), len(rules), 0.1, 0.1).collect():
+        assert row.step == row.floor
+        kept[row.key] *= 1 + row.step / span
+    assert np.mean(1 - kept > 0.1) <= 0.1 and np.mean(1 - kept) > 0.03
 
 
 def test_odd_rows_without_any_labels(spark):
@@ -62,7 +89,7 @@ def test_odd_rows_without_any_labels(spark):
     assert [tuple(row[name] for name in SIGNALS) for row in rows] == [
         brute_force.quality_signals(text) for text in texts
     ]
-    assert all(row.kept != row.base_failed and row.tolerance is None for row in rows)
+    assert all(row.kept != row.base_failed and row.cutoffs is None for row in rows)
     assert_passed_through(rows)
     assert judge_quality(docs.limit(0), labels).collect() == []
 
@@ -73,6 +100,6 @@ def test_query_on_the_sample_corpus(spark, corpus, column_of):
     rows = verdicts.withColumn("new", queries.is_held_out()).collect()
     found = {row.doc_id: tuple(row[name] for name in SIGNALS) for row in rows}
     assert found == {doc_id: brute_force.quality_signals(text) for doc_id, text in texts.items()}
-    calibrated = [row for row in rows if row.new and row.tolerance and not row.base_failed]
+    calibrated = [row for row in rows if row.new and row.cutoffs and not row.base_failed]
     good, bad = ([row.kept for row in calibrated if quality.get(row.doc_id) == q] for q in (1, 0))
     assert sum(good) >= 0.95 * len(good) and sum(bad) <= 0.2 * len(bad) and bad
