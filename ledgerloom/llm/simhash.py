@@ -124,7 +124,7 @@ def fingerprint_components(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row of each of the `fingerprint_components`, one with the least id, as it is.
 
-    Rows without an id all stay.
+    Rows without an id all stay. No column is added or replaced, and an empty table stays empty.
     """
     firsts = materialize(
         fingerprint_components(docs, shingle, max_distance)

@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     The longest rule wins; on a tie a blocking one, then the first in alphabetical order. Without a
     fitting rule, `rule` is null and the verdict is `default`. A URL that is null, empty or lacks
     `://` has an empty host and path. URLs of any length are read whole, and every row is judged on
-    its own. Input columns with the names of the four outputs are replaced.
+    its own. Input columns with the names of the four outputs are replaced, and an empty table
+    stays empty.
     """
     _check_verdict(default)
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))

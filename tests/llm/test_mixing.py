@@ -1,12 +1,15 @@
 """Temperature mixing."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import mixing, queries
 from ledgerloom.llm.mixing import mix_sources, plan_mixture
+from tests.llm import brute_force
 from tests.llm.builders import assert_passed_through, with_clashing_columns
 
 COLUMNS = "doc_id bigint, source string, text string"
@@ -67,3 +70,25 @@ def test_given_token_counts_replace_the_words(skewed):
     assert plan_mixture(counted, tokens="n").select("source", "budget").collect() == [("web", 1600)]
     with pytest.raises(ValueError):
         plan_mixture(skewed, max_epochs=1, budget_share=2)
+
+
+def test_query_agrees_with_drawing_one_document_after_another(spark, corpus):
+    docs = queries.read_table(spark, corpus, "documents")
+    blocks = F.ceil(F.sqrt(F.count("*").over(Window.partitionBy("source"))))
+    key, ticket = mixing._source_key(), mixing._ticket(0)
+    orders = F.array(*(mixing._block_order(0, key, F.lit(n), ticket, blocks) for n in range(3)))
+    by_source = defaultdict(list)
+    for row in docs.withColumns({"orders": orders, "ticket": ticket}).collect():
+        by_source[row.source].append((row, len(row.text.encode().split())))
+    tokens = {source: sum(size for _, size in rows) for source, rows in by_source.items()}
+    weights = brute_force.mixing_weights(tokens, queries.TARGET_ENTROPY, queries.MAX_EPOCHS)
+
+    expected = []
+    for source, rows in by_source.items():
+        left = round(weights[source] * sum(tokens.values()))
+        for epoch in range(3):
+            for row, size in sorted(rows, key=lambda own: (own[0].orders[epoch], own[0].ticket)):
+                expected += [(row.doc_id, epoch)] * (0 < left >= size / 2)
+                left -= size
+    drawn = queries.source_mixture(spark, corpus).select("doc_id", "epoch").collect()
+    assert sorted(drawn) == sorted(expected)

@@ -7,12 +7,14 @@ from tests.llm.builders import assert_passed_through, edited, prose, with_clashi
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose(900, 15)
+LONG_TEXT = " ".join(prose(seed, 2000).replace(" ", ",") for seed in range(300, 380))
+OUTPUTS = ("toxicity", "removed_lines", "n_words", "epoch", "source_weight", "block_order")
 
 
 def write_inputs(spark, folder, texts, labels):
     rows = [(n, text, None, "rare" if n and n % 5 == 0 else "web", 7) for n, text in texts]
     tables = {
-        "documents": with_clashing_columns(spark.createDataFrame(rows, COLUMNS), "toxicity"),
+        "documents": with_clashing_columns(spark.createDataFrame(rows, COLUMNS), *OUTPUTS),
         "labels": spark.createDataFrame(labels, "doc_id bigint, toxic int"),
         "benchmark": spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string"),
     }
@@ -35,6 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (206, ""),
         (None, prose(207, 80)),
         (4, prose(4, 80)),
+        (208, LONG_TEXT),
     ]
     types = write_inputs(spark, tmp_path, texts, labels)
     mixture = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
@@ -50,12 +53,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert dropped == [[*range(100, 130), 200], [202], [4, 203, 206], [204]]
     shortened = next(row for row in kept if row.doc_id == 201)
     assert (shortened.text, shortened.n_chars) == (prose(201, 80), len(prose(201, 80)))
+    assert [row.text for row in kept if row.doc_id == 208] == [LONG_TEXT]
 
     def rare_share(rows):
         return sum(row.source == "rare" for row in rows) / len(rows)
 
     assert rare_share(mixture) == pytest.approx(2 * rare_share(kept), abs=0.02)
-    assert {row.toxicity for row in mixture} == {"mine"}
+    assert {row[name] for row in mixture for name in OUTPUTS} == {"mine"}
+    assert {row.epoch_ for row in mixture} == {0, 1}
     assert_passed_through(mixture)
 
 

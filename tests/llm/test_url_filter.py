@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ledgerloom.llm import queries
 from ledgerloom.llm.kernels.shift_and import FIELD_END, compile_globs, first_match
 from ledgerloom.llm.queries import URL_RULES
 from ledgerloom.llm.url_filter import UrlRule, judge_urls
+from tests.llm import brute_force
 from tests.llm.builders import assert_passed_through, with_clashing_columns
 
 GLOB = st.lists(st.sampled_from([*"ab字**?", "[a-b]", "[!a]"]), max_size=5).map("".join)
@@ -63,3 +65,9 @@ def test_ties_defaults_and_empty_inputs(spark):
     assert judged(spark, [], rules) == []
     with pytest.raises(ValueError):
         UrlRule("deny", "test")
+
+
+def test_query_agrees_with_trying_every_rule(spark, corpus, column_of):
+    urls = column_of("pages", "url")
+    found = {row.page_id: row[1:] for row in queries.url_verdicts(spark, corpus).collect()}
+    assert found == {n: brute_force.url_verdict(url, queries.URL_RULES) for n, url in urls.items()}
