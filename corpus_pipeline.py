@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import mark_contamination
+from ledgerloom.llm.documents import unused_name
 from ledgerloom.llm.line_dedup import remove_duplicate_lines
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.queries import (
@@ -70,8 +71,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mixture of the same size in which the sources have nearly equal shares."""
-    return mix_sources(docs, TARGET_ENTROPY, MAX_EPOCHS)
+    """Draw a mixture of the same size in which the sources have nearly equal shares.
+
+    Adds `epoch`, `source_weight` and `block_order`, with underscores appended if a name is taken.
+    """
+    boxed = _boxed(docs).withColumn("source", F.col("row.source"))
+    mixed = mix_sources(boxed, TARGET_ENTROPY, MAX_EPOCHS)
+    added = [name for name in mixed.columns if name not in boxed.columns]
+    return mixed.select("row.*", *(F.col(name).alias(unused_name(docs, name)) for name in added))
 
 
 STAGES: list[tuple[str, Stage]] = [
