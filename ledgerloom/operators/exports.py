@@ -84,9 +84,14 @@ def metric_sheets(metric_rows: DataFrame, metrics: DataFrame, as_of: datetime) -
     return replace_metrics(metric_rows, fresh)
 
 
+def is_calibrated_metric() -> Column:
+    """Whether a row of the metric sheet is one of those that calibration owns."""
+    return F.col("row_no").between(FIRST_METRIC_ROW, LAST_METRIC_ROW)
+
+
 def replace_metrics(metric_rows: DataFrame, fresh: DataFrame) -> DataFrame:
     """The metric sheets in which `fresh` rows replace all that calibration owns of their ledger."""
-    is_owned = F.col("row_no").between(FIRST_METRIC_ROW, LAST_METRIC_ROW)
+    is_owned = is_calibrated_metric()
     calibrated = fresh.where(F.col("row_no") == FIRST_METRIC_ROW)
     not_calibrated = metric_rows.where(is_owned).join(calibrated, "ledger_id", "left_anti")
     kept = metric_rows.where(~is_owned).unionByName(not_calibrated)

@@ -122,8 +122,9 @@ class MonthlyClose(ClosedMonth):
 def close_month(run: Run) -> DataFrame:
     """Close the month before the run's date for every ledger and return the written overview.
 
-    Uses the newest calibration in the output folder, or else the sheets in the source folder. A
-    short ledger or a damaged sheet never fails the run, and a rerun leaves the same tables.
+    Uses the sheets in the source folder, with the results of the newest calibration wherever owners
+    have made no edit since. A short ledger or a damaged sheet never fails the run, and a rerun
+    leaves the same tables.
     """
     close = MonthlyClose(run)
     old_goals = run.given(tables.GOAL_ROWS)

@@ -10,12 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import exports, goals, parameters
-from ledgerloom.sources import tables
+from ledgerloom.operators import edits, exports, goals, parameters
+from ledgerloom.sources import files, tables
 from ledgerloom.sources.snapshots import Snapshots
 from ledgerloom.sources.tables import Table
 
 DIAGNOSTICS = "diagnostics"
+# What a calibration found in the sheets that it replaces, so that later runs can tell edits.
+SHEET_DIGESTS = "sheet_digests"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class StoredSheets:
         return day in self.snapshots.run_dates(name)
 
     def sheet(self, table: Table, through: date = date.max) -> DataFrame:
-        """A source table under the results of the last run up to that date."""
+        """A source table with the results of the last run up to that date, but for edits since."""
         written = self.written(table, through)
         optional = replace(table, may_be_absent=table.may_be_absent or written is not None)
         given = optional.read(self.snapshots.spark, self.source)
@@ -46,14 +48,17 @@ class StoredSheets:
             return given if written is None else parameters.carry_forward(given, written)
         if written is None:
             return given
-        if table == tables.METRIC_ROWS:
-            merged = exports.replace_metrics(given, written.where(F.col("is_new")))
-        elif table == tables.GOAL_ROWS:
+        if table == tables.GOAL_ROWS:
             merged = goals.replace_goals(given, goals.not_yet_received(written, given))
-        else:
-            others = given.join(self._calibrated(written, through), "ledger_id", "left_anti")
-            merged = written.unionByName(others)
-        return merged.select(*table.schema.names)
+            return merged.select(*table.schema.names)
+        results = written.where(F.col("is_new")) if table == tables.METRIC_ROWS else written
+        # A table that was not delivered at all is not one whose rows have all been deleted.
+        if not files.exists(self.snapshots.spark, table.path(self.source)):
+            return results.select(*table.schema.names)
+        recorded = self.snapshots.newest(SHEET_DIGESTS, through)
+        if recorded is None:
+            recorded = edits.entry_digests({table: given})
+        return edits.merge_edits(table, given, results, self._calibrated(results, through), recorded)
 
     def _calibrated(self, written: DataFrame, through: date) -> DataFrame:
         """The ledgers of the last calibration, with those that were too short for a model."""
