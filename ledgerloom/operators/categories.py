@@ -1,7 +1,7 @@
 """The matrix of days by categories on which correlation and clustering work.
 
 Categories are free text, so a ledger can have any number of them. The matrix is therefore kept as
-one sparse row per category, and only the frequent ones' names are ever sorted per ledger.
+one sparse row per category, and even their names are sorted in slices rather than per ledger.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import TOTAL, cents, total_or_zero
 from ledgerloom.functions.statistics import array_sum
+from ledgerloom.operators.skew import in_slices, total_before
 from ledgerloom.settings import DEFAULTS, Settings
 
 
@@ -35,9 +36,12 @@ def category_days(habitual: DataFrame) -> DataFrame:
 
 
 def category_histories(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per category with a dated expense: its span and, if it is frequent, its `spends`."""
+    """One row per category with a dated expense: its span and, if it is frequent, its `spends`.
+
+    The result is stored `in_slices`, with each ledger's frequent categories together by name.
+    """
     spend = F.when(F.col("day").isNotNull(), F.struct("day", "amount"))
-    return (
+    histories = (
         cells.groupBy("ledger_id", "category")
         .agg(
             F.sum("txn_count").alias("txn_count"),
@@ -49,6 +53,7 @@ def category_histories(cells: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .withColumn("is_frequent", _is_frequent(settings))
         .withColumn("spends", F.when(F.col("is_frequent"), F.sort_array("spends")))
     )
+    return in_slices(histories, "is_frequent", "category")
 
 
 def category_matrix(histories: DataFrame, all_habitual_days: bool = False) -> DataFrame:
@@ -59,23 +64,35 @@ def category_matrix(histories: DataFrame, all_habitual_days: bool = False) -> Da
     category has expenses, in order, and `amounts` their sums; all other days are 0. `category_no`
     numbers the ledger's `category_count` categories from 1 by name.
     """
-    frequent = histories.where(F.col("is_frequent"))
-    first_day = F.min("first_spend")
-    day_count = F.datediff(F.max("last_spend"), first_day) + 1
-    runs = (
+    is_frequent, keys = F.col("is_frequent"), ["ledger_id", "slice"]
+    frequent = histories.where(is_frequent)
+    whole = Window.partitionBy("ledger_id").orderBy("slice")
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_day, last_day = F.min("first_spend").over(whole), F.max("last_spend").over(whole)
+    layouts = (
         (histories if all_habitual_days else frequent)
-        .groupBy("ledger_id")
+        .groupBy(keys)
         .agg(
-            F.count_if("is_frequent").alias("category_count"),
+            F.count_if(is_frequent).alias("size"),
+            F.min(F.when(is_frequent, F.col("place"))).alias("first_place"),
+            F.min("first_spend").alias("first_spend"),
+            F.max("last_spend").alias("last_spend"),
+        )
+        .select(
+            *keys,
+            (total_before("size", ["ledger_id"], "slice") - F.col("first_place")).alias("shift"),
+            F.sum("size").over(whole).alias("category_count"),
             first_day.alias("first_day"),
-            day_count.alias("day_count"),
+            (F.datediff(last_day, first_day) + 1).alias("day_count"),
         )
     )
-    category_no = F.row_number().over(Window.partitionBy("ledger_id").orderBy("category"))
-    names = frequent.select("ledger_id", "category", category_no.alias("category_no"))
-    layout = names.join(runs.hint("shuffle_hash"), "ledger_id")
-    return frequent.join(layout, ["ledger_id", "category"]).select(
-        *layout.columns,
+    return frequent.join(layouts, keys).select(
+        "ledger_id",
+        "category",
+        (F.col("place") + F.col("shift") + 1).cast("int").alias("category_no"),
+        "category_count",
+        "first_day",
+        "day_count",
         F.transform("spends.day", lambda day: F.datediff(day, "first_day")).alias("offsets"),
         F.col("spends.amount").alias("amounts"),
     )

@@ -13,7 +13,7 @@ from ledgerloom.functions.text import trimmed
 from ledgerloom.operators import monthly
 from ledgerloom.operators.series import fill_gaps
 from ledgerloom.operators.sheets import metric_texts
-from ledgerloom.operators.skew import join_ledger_facts, position_block
+from ledgerloom.operators.skew import amount_block, join_ledger_facts, position_block
 from ledgerloom.operators.spending import is_discretionary
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import BALANCE_GOAL, CATEGORY_GOAL, EVENT_GOAL, EXPENSE, INCOME, METRICS
@@ -174,14 +174,13 @@ def not_yet_received(written: DataFrame, given: DataFrame) -> DataFrame:
     return new.join(received, "ledger_id", "left").where(is_newer).drop("newest")
 
 
-def goal_measures(
-    entries: DataFrame, stored_thresholds: DataFrame, month: date, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Sum up cleaned live entries, from `month` on, into what goals measure.
+def booked_since(entries: DataFrame, month: date) -> DataFrame:
+    """The live entries that count towards the goals of a month: all from its first day on."""
+    return entries.where(F.col("entry_date") >= F.lit(month))
 
-    Gives a `progress_value` per ledger, `goal_type` and `goal_category`, the latter being empty
-    except for category goals. A threshold meets only the counts of its ledger's distinct amounts.
-    """
+
+def money_measures(entries: DataFrame) -> DataFrame:
+    """The balance and the spending per category, as `goal_measures`; works on streams too."""
 
     def measure(goal_type: str, category: Column, value: Column) -> Column:
         return F.struct(
@@ -192,25 +191,46 @@ def goal_measures(
 
     amount, kind = F.col("amount"), F.col("txn_type")
     signed = F.when(kind == INCOME, amount).when(kind == EXPENSE, -amount)
-    one = F.lit(1).cast(entries.schema["amount"].dataType)
     measures = F.array(
         measure(BALANCE_GOAL, F.lit(""), signed),
         measure(CATEGORY_GOAL, F.col("category"), F.when(kind == EXPENSE, amount)),
-        measure(EVENT_GOAL, F.lit(""), F.when(is_discretionary(settings), one)),
     )
     return (
-        entries.where(F.col("entry_date") >= F.lit(month))
-        .select("ledger_id", amount, F.inline(measures))
+        entries.select("ledger_id", F.inline(measures))
         .where(F.col("value").isNotNull())
-        .groupBy(*MEASURE_KEYS, F.when(F.col("goal_type") == EVENT_GOAL, amount).alias("amount"))
-        .agg(F.sum("value").alias("value"))
-        .join(stored_thresholds, "ledger_id", "left")
-        .where(amount.isNull() | (amount > F.col("threshold")))
         .groupBy(*MEASURE_KEYS)
         .agg(F.sum("value").cast(TOTAL).alias("progress_value"))
     )
 
 
+def event_measures(expenses: DataFrame, stored_thresholds: DataFrame) -> DataFrame:
+    """The number of discretionary expenses above the stored threshold, as `goal_measures`.
+
+    A threshold meets only the counts of its ledger's distinct amounts, one block of them at a time.
+    """
+    counts = expenses.groupBy("ledger_id", "amount").count()
+    return (
+        join_ledger_facts(counts, stored_thresholds, block=amount_block(), blocks_of=expenses)
+        .where(F.col("amount") > F.col("threshold"))
+        .groupBy("ledger_id")
+        .agg(F.lit(EVENT_GOAL), F.lit(""), F.sum("count").cast(TOTAL))
+        .toDF(*MEASURE_KEYS, "progress_value")
+    )
+
+
+def goal_measures(
+    entries: DataFrame, stored_thresholds: DataFrame, month: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Sum up cleaned live entries, from `month` on, into what goals measure.
+
+    Gives a `progress_value` per ledger, `goal_type` and `goal_category`, the latter being empty
+    except for category goals.
+    """
+    entries = booked_since(entries, month)
+    events = event_measures(entries.where(is_discretionary(settings)), stored_thresholds)
+    return money_measures(entries).unionByName(events)
+
+
 def goal_progress(
     goals: DataFrame, measures: DataFrame, how: str = "left", keep: Sequence[str] = ()
 ) -> DataFrame:

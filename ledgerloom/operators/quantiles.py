@@ -89,4 +89,4 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], level: Decimal) -> Data
     """The linearly interpolated quantile of `amount` per key; columns as in `interpolate`."""
     counts = amount_counts(rows, keys)
     bands = locate_bands(counts, keys, level)
-    return interpolate(counts.join(bands.hint("shuffle_hash"), [*keys, "band"]), keys)
+    return interpolate(counts.join(bands, [*keys, "band"]), keys)

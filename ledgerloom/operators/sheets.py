@@ -164,7 +164,7 @@ def outlook_sections(outlook_rows: DataFrame) -> DataFrame:
     section_no = (F.col("titles_before") + F.count("opens").over(so_far)).cast("int")
     title = F.coalesce(F.last("opens", ignorenulls=True).over(so_far), "title_before")
     return (
-        rows.join(carried.hint("shuffle_hash"), keys)
+        rows.join(carried, keys)
         .withColumns({"section_no": section_no, "title": title})
         .where(F.col("opens").isNull() & (F.col("section_no") > 0))
         .select("ledger_id", "row_no", "section_no", "title", *cells)

@@ -22,6 +22,11 @@ def position_block(position: str = "row_no", size: int = ROWS_PER_BLOCK) -> Colu
     return F.expr(f"{position} div {size}")
 
 
+def amount_block() -> Column:
+    """The block of `amount`. Money has two decimals, so a block has 100,000 amounts at most."""
+    return F.floor(F.col("amount") / 1000)
+
+
 def magnitude_band(value: Column) -> Column:
     """The band of a number on a signed logarithmic scale; larger numbers never get lower bands.
 
@@ -143,11 +148,21 @@ def rank_in_ledger(rows: DataFrame, value: Column, tie_break: str, name: str) ->
     )
     in_band = Window.partitionBy(*keys).orderBy(value, tie_break)
     rank = F.col("offset") + F.row_number().over(in_band)
-    return banded.join(offsets.hint("shuffle_hash"), keys).select(
+    return banded.join(offsets, keys).select(
         *rows.columns, rank.cast("int").alias(name), "ledger_total"
     )
 
 
+def in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort all rows by ledger and any further columns, and store them with their place.
+
+    Spark cuts the order into ranges of about equal size, so a huge ledger spans many. `slice` is the
+    number of a row's range, and `place` grows by one from row to row within it.
+    """
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy("ledger_id", *order).withColumns(places))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys over all shuffle partitions, ahead of work that is heavy per byte.
 

@@ -21,6 +21,8 @@ CLUSTER_ID = r"^-*[0-9]+\z"
 
 # Days whose exact scores stand for all days of a ledger in the estimated silhouette.
 PROBE_DAYS = 128
+# A ledger's days are dealt into one block for every so many centres of its model.
+CENTRES_PER_BLOCK = 1024
 
 
 def _numbers_under_categories(cells: str) -> Column:
@@ -144,6 +146,20 @@ def day_baskets(cells: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def _days_with_clusters(days: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Pair each day with its ledger's cluster rows, in as many blocks as the model's size needs.
+
+    An ordinary model needs one. A large one is copied to each block, but to no more than there are
+    days in a year.
+    """
+    needed = F.least(F.ceil(F.sum(F.size("centres")) / CENTRES_PER_BLOCK), F.lit(366))
+    sizes, blocks = clusters.groupBy("ledger_id").agg(needed.alias("blocks")), F.col("blocks")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    copies = clusters.join(sizes, "ledger_id").withColumn("block", every_block)
+    dealt = days.join(sizes, "ledger_id").withColumn("block", F.pmod(F.unix_date("day"), blocks))
+    return spread(dealt, "ledger_id", "block").join(copies, ["ledger_id", "block"])
+
+
 def nearest_patterns(baskets: DataFrame, clusters: DataFrame) -> DataFrame:
     """Give each day the usable cluster row at the least standardized `distance`.
 
@@ -164,9 +180,9 @@ def nearest_patterns(baskets: DataFrame, clusters: DataFrame) -> DataFrame:
     )
     point = F.transform("scales", lambda scale, n: spent(n) / scale)
     return (
-        baskets.join(clusters, "ledger_id")
+        _days_with_clusters(baskets, clusters)
         .withColumn("distance", F.sqrt(array_sum(gaps)))
-        .groupBy("ledger_id", "day")
+        .groupBy("ledger_id", "block", "day")
         .agg(F.min(choice).alias("nearest"), F.any_value(point).alias("point"))
         .select("ledger_id", "day", "nearest.*", "point")
         .drop("rank")

@@ -32,13 +32,12 @@ class Analysis(Stages):
     """Every analysis of a table of typed transactions, each as a property.
 
     Each of the three branches reads the transactions once, and only the columns that it needs.
-    `histories` is always kept, because laying out the category matrix reads it twice.
     """
 
     def __init__(
         self, transactions: DataFrame, settings: Settings = DEFAULTS, keep: Collection[str] = ()
     ) -> None:
-        super().__init__({"histories", *keep})
+        super().__init__(keep)
         self.transactions = transactions
         self.settings = settings
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import quantiles, skew
+from ledgerloom.operators import categories, goals, quantiles, skew, stored_model
 from ledgerloom.plans import ingest
 from ledgerloom.plans.analysis import SharedAnalysis
 from ledgerloom.plans.run import Run
@@ -130,3 +130,60 @@ def test_only_a_sliver_of_a_huge_ledger_is_sorted_for_its_threshold(spark):
     counts = quantiles.amount_counts(rows, ["ledger_id"])
     bands = quantiles.locate_bands(counts, ["ledger_id"], DEFAULTS.event_quantile)
     assert counts.join(bands, ["ledger_id", "band"]).count() < 20_000
+
+
+def rows_per_task(rows) -> list[int]:
+    return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_names_of_a_wide_ledger_are_numbered_in_many_tasks(spark, as_if_large):
+    cells = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, id % 7, 3) AS ledger_id",
+        "concat('the same beginning ', md5(string(id))) AS category",
+        "date_add('2025-01-01', int(id % 50)) AS day",
+        "1 AS amount",
+        "if(id % 5 = 0, 1, 20) AS txn_count",
+    )
+    histories = categories.category_histories(cells)
+    sizes = rows_per_task(histories.where("ledger_id = 3"))
+    assert max(sizes) < sum(sizes) / 5
+    matrix = categories.category_matrix(histories).toArrow().to_pandas().sort_values("category")
+    for _, own in matrix.groupby("ledger_id"):
+        assert list(own.category_no) == list(range(1, len(own) + 1))
+        assert set(own.category_count) == {len(own)}
+
+
+def test_a_wide_model_scores_in_many_tasks_with_equal_results(spark, as_if_large, monkeypatch):
+    def vector(seed: int) -> str:
+        return f"transform(sequence(1, 3000), n -> double(hash(id, n, {seed}) % 99))"
+
+    baskets = spark.range(200).selectExpr(
+        "1L AS ledger_id", "date_add('2025-01-01', int(id)) AS day", f"{vector(0)} AS basket"
+    )
+    clusters = spark.range(6).selectExpr(
+        "1L AS ledger_id",
+        *(f"id AS {name}" for name in ("row_no", "cluster_id", "cluster_name")),
+        f"{vector(1)} AS centres",
+        "array_repeat(2D, 3000) AS scales",
+    )
+    scored = stored_model.nearest_patterns(baskets, clusters)
+    assert max(rows_per_task(scored)) < 200 / 3
+    in_blocks = sorted(scored.collect())
+    monkeypatch.setattr(stored_model, "CENTRES_PER_BLOCK", 10**9)
+    assert sorted(stored_model.nearest_patterns(baskets, clusters).collect()) == in_blocks
+
+
+def test_the_amounts_of_a_busy_ledger_meet_its_threshold_in_many_tasks(
+    spark, as_if_large, monkeypatch
+):
+    def watched_join(*arguments, **options):
+        joined = skew.join_ledger_facts(*arguments, **options)
+        sizes.extend(rows_per_task(joined))
+        return joined
+
+    sizes = []
+    monkeypatch.setattr(goals, "join_ledger_facts", watched_join)
+    spent = spark.range(60_000).selectExpr("1L AS ledger_id", "decimal(id) AS amount")
+    thresholds = spark.range(1, 2).selectExpr("id AS ledger_id", "49999.5D AS threshold")
+    assert goals.event_measures(spent, thresholds).first().progress_value == 10_000
+    assert max(sizes) < 60_000 / 5
