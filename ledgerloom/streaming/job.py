@@ -11,8 +11,9 @@ from ledgerloom.plans.stored import StoredSheets
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import files
 from ledgerloom.sources.batches import KeyedTable
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.snapshots import Snapshots
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Table, empty_table
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,13 @@ class Feed:
         writer = self._writer(job, stream).outputMode("update").foreachBatch(apply)
         return StreamJob(writer, table)
 
+    def kept(self, batch: DataFrame) -> DataFrame:
+        """The batch of a stateful stream, computed once so that its state is updated only once.
+
+        It is handed over to the feed's session, because the stream's own has no adaptive execution.
+        """
+        return empty_table(self.spark, batch.schema).union(materialize(batch))
+
     def upserting(self, job: str, aggregate: DataFrame, *keys: str) -> StreamJob:
         """A job that keeps the latest row per key of a streaming aggregate."""
         table = self.keyed_table(job, aggregate.schema, *keys)

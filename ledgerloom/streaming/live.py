@@ -84,24 +84,30 @@ def daily_spend(feed: Feed) -> StreamJob:
 def goal_progress(feed: Feed, month: date) -> StreamJob:
     """Keep every goal's progress over the entries booked from `month` on.
 
-    The state holds what goals can measure, and a batch rewrites only the goals whose measure it
-    changed. All goals open at zero. Each month has a table and a state of its own.
+    Balances and category sums live in Spark's state store, where a batch looks up only the keys that
+    it touches. Large events take a join with the thresholds, which only a batch can split for a busy
+    ledger, so their one count per ledger is kept in a table. A batch rewrites only the goals whose
+    measure it changed. All goals open at zero. Each month has a table and a state of its own.
     """
     job, thresholds = f"goal_progress_{month:%Y-%m}", _thresholds(feed)
     goal_rows = feed.static(tables.GOAL_ROWS)
-    measures = feed.keyed_table(job, _MEASURE, *goals.MEASURE_KEYS, name="sums", part=by_ledger())
-    at_zero = goals.goal_progress(goal_rows, measures.read(before=_OPENING_BATCH))
+    events = feed.keyed_table(job, _MEASURE, *goals.MEASURE_KEYS, name="events", part=by_ledger())
+    at_zero = goals.goal_progress(goal_rows, events.read(before=_OPENING_BATCH))
     table = feed.keyed_table(job, at_zero.schema, "ledger_id", "goal_no")
     if not table.changes.batches():
         table.upsert(at_zero, _OPENING_BATCH)
 
-    def advance(entries: DataFrame, batch_no: int) -> None:
-        limits = _of_ledgers_in(entries, thresholds)
-        measures.accumulate(goals.goal_measures(entries, limits, month, feed.settings), batch_no)
-        changed = measures.changes.read([batch_no])
+    def advance(batch: DataFrame, batch_no: int) -> None:
+        batch, is_sum = feed.kept(batch), F.col("goal_type").isNotNull()
+        spent = batch.where(~is_sum)
+        events.accumulate(goals.event_measures(spent, _of_ledgers_in(spent, thresholds)), batch_no)
+        changed = events.changes.read([batch_no]).unionByName(batch.where(is_sum), True)
         table.upsert(goals.goal_progress(goal_rows, changed, "inner"), batch_no)
 
-    return feed.batchwise(job, _entries(feed), advance, table.read)
+    entries = goals.booked_since(_entries(feed), month)
+    expenses = spending.discretionary_expenses(entries, feed.settings).select("ledger_id", "amount")
+    sums_and_expenses = goals.money_measures(entries).unionByName(expenses, allowMissingColumns=True)
+    return feed.batchwise(job, sums_and_expenses, advance, table.read)
 
 
 def day_patterns(feed: Feed) -> StreamJob:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, features, monthly, spending
-from ledgerloom.operators.skew import in_blocks
+from ledgerloom.operators.skew import in_blocks, position_block
 from ledgerloom.settings import Settings
 from ledgerloom.sources.batches import DELETED, by_ledger
 from ledgerloom.sources.tables import LEDGER_ROWS, SYNCED_LEDGER_ROWS
@@ -54,19 +54,31 @@ def _streak_status(counts: DataFrame, settings: Settings) -> DataFrame:
 def low_spend_streaks(feed: Feed) -> StreamJob:
     """Keep each ledger's current and longest low-spend streak equal to the batch result.
 
-    One late row can move the threshold and with it any earlier day, so no fixed-size state would
-    do. The state counts each ledger's expenses by day and amount. A batch reads it back for just
-    the ledgers that it touches, and deletes the status of one that has no habitual day left.
+    One late row can move the threshold and with it any earlier day, so a ledger that a batch touches
+    is worked out anew from all its expenses. Spark's state store holds those from the first block of
+    each sheet under one key, and a batch looks up only the keys that it touches. The rest of a long
+    sheet could outgrow a key, so it is counted by day and amount in a table, which is opened only
+    for such ledgers. A ledger that has no habitual day left loses its status.
     """
     job, settings, keys = "low_spend_streaks", feed.settings, ("ledger_id", "day", "amount")
-    counts = feed.keyed_table(job, _EXPENSE_COUNTS, *keys, name="counts", part=by_ledger())
+    overflow = feed.keyed_table(job, _EXPENSE_COUNTS, *keys, name="overflow", part=by_ledger())
     table = feed.keyed_table(job, _STREAK_STATUS, "ledger_id")
 
-    def revise(arrived: DataFrame, batch_no: int) -> None:
-        counts.accumulate(arrived.groupBy(*keys).agg(F.count("*").alias("n")), batch_no)
-        touched = counts.changes.read([batch_no]).select("ledger_id").distinct()
-        status = _streak_status(counts.read(matching=touched), settings)
-        revised = touched.join(status, "ledger_id", "left")
+    def revise(batch: DataFrame, batch_no: int) -> None:
+        batch, is_long = feed.kept(batch), F.col("is_long")
+        touched, long_ledgers = batch.where(is_long.isNotNull()), batch.where(is_long)
+        counts = touched.select("ledger_id", F.inline("first_block"), F.lit(1).alias("n"))
+        if not long_ledgers.isEmpty():
+            arrived = batch.where(is_long.isNull()).groupBy(*keys).agg(F.count("*").alias("n"))
+            overflow.accumulate(arrived, batch_no)
+            counts = counts.unionByName(overflow.read(matching=long_ledgers.select("ledger_id")))
+        revised = touched.select("ledger_id").join(_streak_status(counts, settings), keys[0], "left")
         table.upsert(revised.withColumn(DELETED, F.col("last_day").isNull()), batch_no)
 
-    return feed.batchwise(job, _expenses(feed).select(*keys), revise, table.read)
+    expenses, is_first = _expenses(feed), position_block() == 0
+    histories = expenses.groupBy("ledger_id").agg(
+        F.collect_list(F.when(is_first, F.struct("day", "amount"))).alias("first_block"),
+        F.bool_or(~is_first).alias("is_long"),
+    )
+    stream = histories.unionByName(expenses.where(~is_first).select(*keys), allowMissingColumns=True)
+    return feed.batchwise(job, stream, revise, table.read)

@@ -8,13 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.skew import ROWS_PER_BLOCK
 from ledgerloom.sources import tables
 from ledgerloom.sources.batches import by_ledger
 from ledgerloom.streaming import live, synced
 from ledgerloom.streaming.job import Feed
-from ledgerloom.vocabulary import EXPENSE
-from tests.builders import add_file, spoil_files, values
+from ledgerloom.vocabulary import BALANCE_GOAL, EXPENSE
+from tests.builders import add_file, money, spoil_files, values
 from tests.compare import assert_rank_within, assert_same_rows, sorted_amounts, stated
 
 
@@ -84,8 +86,8 @@ def test_tracked_thresholds_stay_within_their_rank_error(in_pieces, sample, resu
             assert_rank_within(row["threshold"], amounts, 0.005)
 
 
-def expense(ledger_id: int, day: str, amount: int) -> list[tuple]:
-    return [(ledger_id, amount, day, EXPENSE, "meals", str(amount))]
+def expense(ledger_id: int, day: str, amount: int, row_no: int = 1) -> list[tuple]:
+    return [(ledger_id, row_no, day, EXPENSE, "meals", str(amount))]
 
 
 def test_a_ledger_that_loses_its_last_habitual_day_loses_its_status(spark, tmp_path):
@@ -95,20 +97,43 @@ def test_a_ledger_that_loses_its_last_habitual_day_loses_its_status(spark, tmp_p
         add_file(tmp_path, tables.LEDGER_ROWS, rows)
         return values(synced.low_spend_streaks(feed).catch_up(), "ledger_id")
 
-    assert ledgers_after(expense(1, "2025-06-01", 100)) == [(1,)]
+    assert ledgers_after(expense(1, "2025-06-01", 100, ROWS_PER_BLOCK)) == [(1,)]
     assert ledgers_after(expense(1, "", 10)) == []
     forget_last_commit(tmp_path / "out")
-    assert ledgers_after(expense(2, "2025-06-01", 5)) == [(2,)]
+    assert ledgers_after(expense(2, "2025-06-01", 5, ROWS_PER_BLOCK)) == [(2,)]
     assert len(list(tmp_path.glob("out/*/*/full/batch_no=2"))) == 2
 
 
-def test_a_batch_reads_only_the_bucket_of_the_ledger_that_it_touches(spark, tmp_path):
+def test_the_overflow_of_a_long_sheet_is_opened_only_for_its_bucket(spark, tmp_path):
     feed = Feed(spark, str(tmp_path), str(tmp_path / "out"))
-    add_file(tmp_path, tables.LEDGER_ROWS, expense(1, "2025-06-01", 7))
-    add_file(tmp_path, tables.LEDGER_ROWS, expense(2, "2025-06-01", 9))
+    add_file(tmp_path, tables.LEDGER_ROWS, expense(1, "2025-06-01", 7, ROWS_PER_BLOCK))
+    add_file(tmp_path, tables.LEDGER_ROWS, expense(2, "2025-06-01", 9, ROWS_PER_BLOCK))
     synced.low_spend_streaks(feed).catch_up()
     bucket = spark.range(1, 2).toDF("ledger_id").select(by_ledger()).first()[0]
     spoil_files(tmp_path / "out", f"part={bucket}")
-    add_file(tmp_path, tables.LEDGER_ROWS, expense(2, "2025-06-01", 9))
+    others = [row for n in range(2, 100) for row in expense(n, "2025-06-01", 9)]
+    add_file(tmp_path, tables.LEDGER_ROWS, others)
     status = synced.low_spend_streaks(feed).catch_up()
-    assert values(status, "ledger_id", "amount") == [(1, 7), (2, 18)]
+    assert values(status, "ledger_id", "amount")[:3] == [(1, 7), (2, 18), (3, 9)]
+
+
+@pytest.mark.parametrize("name", ["stream_low_spend_streak", "stream_goal_progress"])
+def test_a_batch_of_one_ledger_in_a_hundred_takes_up_as_little_of_the_state(spark, tmp_path, name):
+    def rows(ledgers: range) -> list[tuple]:
+        if table == tables.LEDGER_ROWS:
+            return [row for n in ledgers for row in expense(n, "2025-07-01", 5)]
+        return [(n, None, date(2025, 7, 1), EXPENSE, "meals", money(5)) for n in ledgers]
+
+    (start, table), feed = JOBS[name], Feed(spark, str(tmp_path), str(tmp_path / "out"))
+    add_file(tmp_path, tables.PARAM_ROWS, [])
+    add_file(tmp_path, tables.GOAL_ROWS, [(n, 1, BALANCE_GOAL) for n in range(2000)])
+    add_file(tmp_path, table, rows(range(2000)))
+    start(feed).catch_up()
+    add_file(tmp_path, table, rows(range(0, 2000, 100)))
+    job = start(feed)
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == state.numRowsTotal / 100
+    value = "amount" if table == tables.LEDGER_ROWS else "progress_value"
+    assert dict(job.table().groupBy(F.abs(value)).count().collect()) == {5: 1980, 10: 20}
