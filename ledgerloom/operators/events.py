@@ -1,8 +1,10 @@
 """How often large expenses happen and how large they get (peaks over a threshold)."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import elapsed_days
@@ -18,25 +20,29 @@ DAYS_PER_MONTH = 30
 BIN_WIDTH = 1e-4
 
 
+def monthly_rate(first_ts: Column, last_ts: Column) -> Column:
+    """`event_count` per month over a span that is taken as a month at least; null without one."""
+    days = F.greatest(elapsed_days(first_ts, last_ts), F.lit(DAYS_PER_MONTH))
+    return F.when(first_ts.isNotNull(), F.col("event_count") * DAYS_PER_MONTH / days)
+
+
 def event_rates(times: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Large events per month over the span of each ledger's expenses, taken as a month at least.
 
     `times` holds the `ts` of at least the first and last expense. `span_days` and `monthly_rate`
     are null for a ledger without any dated expense.
     """
-    spans = times.groupBy("ledger_id").agg(
-        elapsed_days(F.min("ts"), F.max("ts")).alias("span_days")
-    )
-    rate = F.col("event_count") * DAYS_PER_MONTH / F.greatest("span_days", F.lit(DAYS_PER_MONTH))
-    return thresholds.join(spans, "ledger_id").select(
+    first, last = F.col("first_ts"), F.col("last_ts")
+    spans = times.groupBy("ledger_id").agg(F.min("ts"), F.max("ts"))
+    return thresholds.join(spans.toDF("ledger_id", "first_ts", "last_ts"), "ledger_id").select(
         "ledger_id",
         "event_count",
-        "span_days",
-        F.when(F.col("span_days").isNotNull(), rate).alias("monthly_rate"),
+        elapsed_days(first, last).alias("span_days"),
+        monthly_rate(first, last).alias("monthly_rate"),
     )
 
 
-def _pooled_excesses(events: DataFrame) -> DataFrame:
+def _pooled_excesses(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ledger's excesses as a bounded array of `bins`, relative to its `max_excess`.
 
     Bins are even in the log-odds of the excess, so they narrow towards both 0 and the maximum,
@@ -45,7 +51,7 @@ def _pooled_excesses(events: DataFrame) -> DataFrame:
     """
     excess, copies = F.col("amount") - F.col("threshold"), multiplicity(events)
     log_odds = F.log(excess) - F.log(F.col("max_amount") - F.col("amount"))
-    ledger = ["ledger_id", "threshold", "max_excess"]
+    ledger = [*keys, "threshold", "max_excess"]
     bins = (
         events.withColumn("max_excess", (F.col("max_amount") - F.col("threshold")).cast("double"))
         .groupBy(*ledger, F.floor(log_odds / BIN_WIDTH).alias("bin"))
@@ -53,7 +59,7 @@ def _pooled_excesses(events: DataFrame) -> DataFrame:
     )
     relative = F.least(F.col("total") / (F.col("n") * F.col("max_excess")), F.lit(1.0))
     return (
-        spread(bins, "ledger_id")
+        spread(bins, *keys)
         .groupBy(*ledger)
         .agg(
             F.sum("n").alias("event_count"),
@@ -63,11 +69,12 @@ def _pooled_excesses(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_tails(events: DataFrame) -> DataFrame:
+def fit_tails(events: DataFrame, keys: Sequence[str] = ("ledger_id",)) -> DataFrame:
     """Fit a generalized Pareto distribution to how far each ledger's events exceed its threshold.
 
     `events` are the large rows of `spending.split_large_events`. `shape` and `scale` maximize the
     likelihood over all shapes from -1 up; `mean_log_lik` is the mean log density that they reach.
+    With further `keys`, a ledger gets one fit for each of their values.
     """
 
     @F.arrow_udf("mean_log_lik double, shape double, scale double")
@@ -77,10 +84,10 @@ def fit_tails(events: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays(list(fits.T), ["mean_log_lik", "shape", "scale"])
 
     return (
-        _pooled_excesses(events)
+        _pooled_excesses(events, keys)
         .withColumn("fit", fit_pareto("bins.relative", "bins.n"))
         .select(
-            "ledger_id",
+            *keys,
             F.col("threshold").cast("double"),
             "event_count",
             "mean_excess",
@@ -92,7 +99,9 @@ def fit_tails(events: DataFrame) -> DataFrame:
     )
 
 
-def expected_event_sizes(thresholds: DataFrame, tails: DataFrame) -> DataFrame:
+def expected_event_sizes(
+    thresholds: DataFrame, tails: DataFrame, keys: Sequence[str] = ("ledger_id",)
+) -> DataFrame:
     """The `expected_size` of each ledger's next large expense, and the `basis` of that estimate.
 
     A tail with a shape of 1 or more has no mean, so the mean observed excess stands in for it. A
@@ -105,9 +114,9 @@ def expected_event_sizes(thresholds: DataFrame, tails: DataFrame) -> DataFrame:
         .otherwise(0.0)
     )
     basis = F.when(shape < 1, "tail_mean").when(shape >= 1, "mean_excess").otherwise("no_events")
-    fits = tails.select("ledger_id", "mean_excess", "shape", "scale")
-    return thresholds.join(fits, "ledger_id", "left").select(
-        "ledger_id",
+    fits = tails.select(*keys, "mean_excess", "shape", "scale")
+    return thresholds.join(fits, list(keys), "left").select(
+        *keys,
         threshold.alias("threshold"),
         "event_count",
         "mean_excess",

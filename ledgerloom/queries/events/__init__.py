@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.event_backtest import backtest_events
 from ledgerloom.queries.inputs import analysis
 
 
@@ -18,3 +19,8 @@ def tail_fit(spark: SparkSession, folder: str) -> DataFrame:
 def expected_event_size(spark: SparkSession, folder: str) -> DataFrame:
     """How large each ledger's next large expense is expected to be."""
     return analysis(spark, folder, keep=["thresholds"]).event_sizes
+
+
+def large_event_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's large expenses as forecast from the months before, beside the actual ones."""
+    return backtest_events(analysis(spark, folder).expenses)

@@ -1,11 +1,15 @@
 """The rate and the tail of large events."""
 
+from datetime import date
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.kernels import pareto
 from ledgerloom.operators import events
+from ledgerloom.operators.event_backtest import backtest_events
 from tests import brute_force
 from tests.builders import expenses, money
 from tests.compare import select
@@ -69,3 +73,48 @@ def test_expected_size_follows_the_fit(result):
         else:
             assert row.basis == "mean_excess"
             assert row.expected_size == pytest.approx(row.threshold + row.mean_excess)
+
+
+def test_every_months_forecast_is_the_model_of_the_months_before(result, sample):
+    sql = (
+        "SELECT ledger_id, list({ts: ts, amount: amount}) FROM spend_split "
+        "JOIN clean_dates USING (ledger_id, row_no) WHERE ts IS NOT NULL GROUP BY ALL"
+    )
+    ledgers, rows = dict(zip(*select(sample, sql).to_pydict().values())), []
+    for ledger_id, spent in ledgers.items():
+        months = [each["ts"].year * 12 + each["ts"].month - 1 for each in spent]
+        for month in range(min(months) + 1, max(months) + 1):
+            history = [each for each, own in zip(spent, months) if own < month]
+            actual = [each["amount"] for each, own in zip(spent, months) if own == month]
+            rows.append((ledger_id, date(month // 12, month % 12 + 1, 1), history, actual))
+    found = {(r["ledger_id"], r["month_start"]): r for r in result("large_event_backtest").to_pylist()}
+    assert len(result("large_event_backtest")) == len(found) == len(rows)
+
+    for ledger_id, month, history, actual in rows:
+        row, amounts = found[ledger_id, month], sorted(each["amount"] for each in history)
+        lower, fraction = divmod(Decimal("0.95") * (len(amounts) - 1), 1)
+        below, above = amounts[int(lower)], amounts[int(lower) + (fraction > 0)]
+        threshold, times = below + (above - below) * fraction, [each["ts"] for each in history]
+        excess = np.array([float(amount - threshold) for amount in amounts if amount > threshold])
+        rate = len(excess) * 30 / max((max(times) - min(times)).days, 30)
+        large = [amount for amount in actual if amount > threshold]
+        assert (row["threshold"], row["monthly_rate"]) == pytest.approx((float(threshold), rate))
+        assert (row["actual_count"], row["actual_amount"]) == (len(large), sum(large))
+        assert row["expected_amount"] == pytest.approx(rate * row["expected_size"])
+        if not len(excess):
+            assert (row["shape"], row["scale"], row["expected_size"]) == (0, None, 0)
+        elif actual:
+            reached = brute_force.pareto_log_likelihood(excess, row["shape"], row["scale"])
+            assert reached >= brute_force.best_pareto_log_likelihood(excess) - 1e-8
+            mean = row["scale"] / (1 - row["shape"]) if row["shape"] < 1 else excess.mean()
+            assert row["expected_size"] == pytest.approx(row["threshold"] + mean)
+
+
+def test_empty_months_repeat_the_forecast_and_a_tie_is_no_event(spark):
+    rows = [(1, 0, "meals", 100), (1, 5, "meals", 200), (1, None, "meals", 9000)]
+    rows += [(1, 70, "meals", amount) for amount in (195, "195.01", "195.01")] + [(2, 0, "meals", 5)]
+    found = backtest_events(expenses(spark, rows)).orderBy("month_start").collect()
+    assert [tuple(row)[1:] for row in found] == [
+        (date(2024, 2, 1), 195, 1, -1, 5, 197.5, 197.5, 0, 0),
+        (date(2024, 3, 1), 195, 1, -1, 5, 197.5, 197.5, 2, money("390.02")),
+    ]
