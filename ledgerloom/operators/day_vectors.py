@@ -7,11 +7,12 @@ the empty days at zero. Since n days span at most n dimensions, any number of sl
 into one that is no wider than it has days.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.kernels.arrays import distinct_rows, flatten, nest, split, starts_of
@@ -63,16 +64,23 @@ def _merge_slabs(slabs: pa.Table) -> pa.Table:
     )
 
 
-def to_slabs(matrix: DataFrame, slabs_per_task: int = SLABS_PER_TASK) -> DataFrame:
-    """The matrix as one slab per block of categories, each merged in a task of its own.
+def apply_to_slabs(
+    matrix: DataFrame,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+    slabs_per_task: int = SLABS_PER_TASK,
+) -> DataFrame:
+    """Apply a function to each ledger's matrix, given as one merged slab per block of categories.
 
     A block has `slabs_per_task` categories, or the geometric mean of the ledger's categories and
     days if that is more. Then all merged slabs of a ledger together are no wider than one block.
+    The blocks of a wide ledger are merged in tasks of their own; any other needs just one task.
     """
     balanced = F.ceil(F.sqrt(F.col("category_count") * F.col("day_count")))
     slab_no = F.col("category_no").cast("bigint") - 1
     categories = with_scalers(matrix).select(
         "ledger_id",
+        (F.col("category_count") > slabs_per_task).alias("is_wide"),
         "first_day",
         "day_count",
         slab_no.alias("slab_no"),
@@ -81,8 +89,17 @@ def to_slabs(matrix: DataFrame, slabs_per_task: int = SLABS_PER_TASK) -> DataFra
         "offsets",
         "cents",
     )
-    blocks = spread(categories, "ledger_id", "parent").withColumn("coordinates", F.col("cents"))
-    return blocks.groupBy("ledger_id", "parent").applyInArrow(_merge_slabs, _SLAB_COLUMNS)
+
+    def grouped(is_wide: bool, *keys: str) -> GroupedData:
+        some = spread(categories.where(F.col("is_wide") == is_wide), *keys)
+        return some.withColumn("coordinates", F.col("cents")).groupBy(*keys)
+
+    def merge_and_apply(slabs: pa.Table) -> pa.Table:
+        return function(_merge_slabs(slabs))
+
+    merged = grouped(True, "ledger_id", "parent").applyInArrow(_merge_slabs, _SLAB_COLUMNS)
+    of_wide = spread(merged, "ledger_id").groupBy("ledger_id").applyInArrow(function, schema)
+    return grouped(False, "ledger_id").applyInArrow(merge_and_apply, schema).union(of_wide)
 
 
 def from_slabs(slabs: pa.Table) -> DayVectors:

@@ -14,8 +14,8 @@ from ledgerloom.functions.statistics import array_sum
 from ledgerloom.kernels import kmeans, silhouette
 from ledgerloom.kernels.arrays import nest
 from ledgerloom.operators.categories import with_scalers
-from ledgerloom.operators.day_vectors import SLABS_PER_TASK, DayVectors, from_slabs, to_slabs
-from ledgerloom.operators.skew import join_ledger_facts, position_block, spread
+from ledgerloom.operators.day_vectors import SLABS_PER_TASK, DayVectors, apply_to_slabs, from_slabs
+from ledgerloom.operators.skew import join_ledger_facts, position_block
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.vocabulary import PATTERN_NAMES
 
@@ -81,8 +81,7 @@ def partition_days(
     def partition_ledger(slabs: pa.Table) -> pa.Table:
         return _partition_days(slabs, settings)
 
-    ledgers = spread(to_slabs(matrix, slabs_per_task), "ledger_id").groupBy("ledger_id")
-    return ledgers.applyInArrow(partition_ledger, _PARTITION_COLUMNS)
+    return apply_to_slabs(matrix, partition_ledger, _PARTITION_COLUMNS, slabs_per_task)
 
 
 def day_assignments(partitions: DataFrame) -> DataFrame:

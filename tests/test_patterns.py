@@ -162,7 +162,8 @@ def test_tied_days_cluster_alike_for_any_block_size_and_beside_any_ledger(spark)
 
     alone = labels(matrix_of(spark, *tied), 2048)
     assert labels(crowd, 3) == labels(crowd, 50) == alone
-    assert day_vectors.to_slabs(crowd, 3).where("ledger_id = 6").count() == 8
+    slabs = day_vectors.apply_to_slabs(crowd, lambda own: own.select([0]), "ledger_id bigint", 3)
+    assert slabs.where("ledger_id = 6").count() == 8
 
 
 @pytest.mark.parametrize("seed", range(20))
