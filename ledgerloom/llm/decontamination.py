@@ -12,7 +12,7 @@ large to broadcast.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import DOCUMENT, attach, keyed_texts, merge_spans
@@ -24,7 +24,7 @@ from ledgerloom.llm.expressions import (
     words_of,
 )
 from ledgerloom.llm.membership import may_be_among
-from ledgerloom.llm.workspace import workspace
+from ledgerloom.llm.workspace import Workspace, workspace
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
 
@@ -53,17 +53,20 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _phrase_shingles(windows: DataFrame, shingle: int) -> DataFrame:
-    """The shingles of each distinct phrase. One shorter than a shingle is a set of single words."""
-    width, offset = F.col("width"), F.col("offset")
-    token = F.when(width == 1, _shingle("phrase", offset, 1))
+def _phrases(windows: DataFrame, shingle: int) -> DataFrame:
+    """Each distinct phrase with the `tokens` of its shingles, or of its words if it is shorter."""
+    width = F.col("width")
+
+    def token(offset: Column) -> Column:
+        of_word = F.when(width == 1, _shingle("phrase", offset, 1))
+        return of_word.otherwise(_shingle("phrase", offset, shingle))
+
     return (
         windows.select("phrase_id", "phrase")
         .distinct()
         .withColumn("width", F.when(F.size("phrase") >= shingle, shingle).otherwise(1))
         .withColumn("set_size", F.size("phrase") - width + 1)
-        .withColumn("offset", F.explode(positions(F.col("set_size"))))
-        .withColumn("token", token.otherwise(_shingle("phrase", offset, shingle)))
+        .withColumn("tokens", F.transform(positions(F.col("set_size")), token))
     )
 
 
@@ -77,20 +80,27 @@ def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return located.withColumn("token", F.explode(F.array(*tokens)) if tokens[1:] else tokens[0])
 
 
-def _frequencies(corpus: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The `count` in the corpus of the benchmark's tokens, and of a few others."""
-    return corpus.where(may_be_among("token", shingles)).groupBy("token").count()
+def _frequencies(work: Workspace, corpus: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per phrase, the `counts` by offset of those of its shingles that the corpus has at all."""
+    shingles = phrases.select("phrase_id", F.posexplode("tokens").alias("offset", "token"))
+    totals = work.table(corpus.where(may_be_among("token", shingles)).groupBy("token").count())
+    counts = F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("counts")
+    return shingles.join(broadcast_if_small(totals, 24), "token").groupBy("phrase_id").agg(counts)
 
 
-def _prefixes(shingles: DataFrame, frequencies: DataFrame, containment: Fraction) -> DataFrame:
+def _prefixes(phrases: DataFrame, frequencies: DataFrame, containment: Fraction) -> DataFrame:
     """The rarest shingles of each phrase, one more than a stretch that contains it may lack."""
+
+    def counted(token: Column, offset: Column) -> Column:
+        return F.struct(F.col("counts")[offset], offset.alias("offset"), token.alias("token"))
+
     needed = F.ceil(F.col("set_size") * containment.numerator / containment.denominator)
-    rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
+    rarest_first = F.sort_array(F.transform("tokens", counted))
+    prefix = F.slice(rarest_first, 1, (F.col("set_size") - needed + 1).cast("int"))
     return (
-        shingles.join(frequencies, "token", "left")
-        .withColumns({"needed": needed, "rank": F.row_number().over(rarest_first)})
-        .where(F.col("rank") <= F.col("set_size") - F.col("needed") + 1)
-        .drop("rank", "count")
+        phrases.join(frequencies, "phrase_id", "left")
+        .withColumns({"needed": needed, "rare": F.explode(prefix)})
+        .select("phrase_id", "phrase", "width", "set_size", "needed", "rare.offset", "rare.token")
     )
 
 
@@ -138,10 +148,10 @@ def benchmark_hits(
     share = Fraction(containment).limit_denominator(1000)
     with workspace(docs.sparkSession, "decontamination") as work:
         windows = work.table(_item_windows(benchmark, window))
-        shingles = work.table(_phrase_shingles(windows, shingle))
-        widths = shingles.agg(F.collect_set("width")).first()[0] or [shingle]
+        phrases = work.table(_phrases(windows, shingle))
+        widths = phrases.agg(F.collect_set("width")).first()[0] or [shingle]
         corpus = _corpus_shingles(docs, widths)
-        prefixes = work.table(_prefixes(shingles, _frequencies(corpus, shingles), share))
+        prefixes = work.table(_prefixes(phrases, _frequencies(work, corpus, phrases), share))
         found = work.table(_occurrences(corpus, prefixes, window, share))
 
         span = F.struct("start", "stop").alias("span")
