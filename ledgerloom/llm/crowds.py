@@ -8,13 +8,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.kernels.cosines import directions, link_masks
-from ledgerloom.llm.vectors import compare_in_tiles
+from ledgerloom.llm.vectors import compare_in_tiles, mean_embedding
 from ledgerloom.llm.workspace import Workspace
 from ledgerloom.operators.skew import broadcast_if_small
 
@@ -31,8 +29,7 @@ def _with_core(work: Workspace, members: DataFrame, threshold: float) -> DataFra
         lengths = np.linalg.norm(own, axis=1) * np.linalg.norm(centre, axis=1)
         return pa.array((own * centre).sum(axis=1) > least_cosine * lengths)
 
-    mean = Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>")))
-    centres = work.table(members.groupBy("component").agg(vector_to_array(mean).alias("centre")))
+    centres = work.table(members.groupBy("component").agg(mean_embedding().alias("centre")))
     located = members.join(broadcast_if_small(centres, 48 + 8 * F.size("centre")), "component")
     return work.table(located.withColumn("is_core", is_near("embedding", "centre")).drop("centre"))
 

@@ -23,7 +23,7 @@ from ledgerloom.llm.crowds import count_crowd_links
 from ledgerloom.llm.documents import unused_name
 from ledgerloom.llm.kernels.cosines import link_masks
 from ledgerloom.llm.neighbour_graph import Descent, GraphBuilder
-from ledgerloom.llm.vectors import labelled_vectors
+from ledgerloom.llm.vectors import labelled_vectors, mean_embedding
 from ledgerloom.llm.workspace import Workspace, workspace
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.sources.scratch import materialize
@@ -50,8 +50,10 @@ def _nodes(work: Workspace, vectors: DataFrame) -> DataFrame:
     distinct = work.table(
         vectors.groupBy("label", "embedding").agg(least_id.alias("vec_id"), size.alias("copies"))
     )
-    pools = distinct.groupBy("label").agg(least_id.alias("pool"), size.alias("pool_size"))
-    row_bytes = 48 + F.octet_length(F.col("label").cast("string"))
+    pools = distinct.groupBy("label").agg(
+        least_id.alias("pool"), size.alias("pool_size"), mean_embedding().alias("pool_mean")
+    )
+    row_bytes = 64 + 8 * F.size("pool_mean") + F.octet_length(F.col("label").cast("string"))
     return distinct.join(broadcast_if_small(work.table(pools), row_bytes), "label")
 
 

@@ -31,6 +31,12 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.swapaxes(-1, -2) / (own[..., :, None] * others[..., None, :])
 
 
+def off_axis(points: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """What is left of each point at right angles to its axis; all of it if the axis is zero."""
+    along = (points * axes).sum(axis=1) / (axes * axes).sum(axis=1).clip(np.finfo(float).tiny)
+    return points - along[:, None] * axes
+
+
 def link_masks(
     left: pa.Table | pa.RecordBatch, right: pa.Table | pa.RecordBatch, threshold: float
 ) -> Iterator[tuple[slice, np.ndarray]]:

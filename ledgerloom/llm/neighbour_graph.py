@@ -3,9 +3,9 @@
 The lists start from the cells of a few random projections. In each step of the descent, every node
 then introduces its neighbours to each other, and each keeps the best that it has met.
 
-Nodes have `vec_id`, `embedding`, the `pool` outside of which they are never compared, and the
-`pool_size`. The graph has a row per `vec_id` and `neighbour`, with their `cosine`, whether the pair
-`is_new`, and about the whole list its `worst` cosine and whether it `is_crowded`.
+Nodes have `vec_id`, `embedding`, the `pool` outside of which they are never compared, and its
+`pool_size` and `pool_mean`. The graph has a row per `vec_id` and `neighbour`, with their `cosine`,
+whether the pair `is_new`, and about the whole list its `worst` cosine and whether it `is_crowded`.
 """
 
 import itertools
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.kernels.batches import lists_of
-from ledgerloom.llm.kernels.cosines import directions, offers_within, whole_groups
+from ledgerloom.llm.kernels.cosines import directions, off_axis, offers_within, whole_groups
 from ledgerloom.llm.workspace import Workspace
 from ledgerloom.operators.skew import spread
 
@@ -81,12 +81,16 @@ class GraphBuilder:
         return shuffled.mapInArrow(compare, _EDGE)
 
     def cell_mates(self, seed: int, projections: int) -> DataFrame:
-        """Offers among the nodes on the same sides of some random planes, for each projection."""
+        """Offers among the nodes on the same sides of some random planes, for each projection.
+
+        Embeddings often fill a narrow cone, which most planes would miss. So these contain its axis.
+        """
         cell_size = self.effort.cell_size
 
         @F.arrow_udf("array<bigint>")
-        def cells(vectors: pa.Array, pool_sizes: pa.Array) -> pa.Array:
-            points, chance, found = directions(vectors), np.random.RandomState(seed), []
+        def cells(vectors: pa.Array, pool_sizes: pa.Array, means: pa.Array) -> pa.Array:
+            points = off_axis(directions(vectors), directions(means))
+            chance, found = np.random.RandomState(seed), []
             depths = np.ceil(np.log2(pool_sizes.to_numpy() / cell_size)).clip(0).astype(np.int64)
             for number in range(projections):
                 sides = points @ chance.standard_normal((points.shape[1], _PLANES)) > 0
@@ -96,7 +100,7 @@ class GraphBuilder:
 
         # A pool that fits into one cell is compared in full by the first projection.
         needed = F.when(F.col("pool_size") > cell_size, projections).otherwise(1)
-        groups = F.explode(F.slice(cells("embedding", "pool_size"), 1, needed))
+        groups = F.explode(F.slice(cells("embedding", "pool_size", "pool_mean"), 1, needed))
         fresh = {"is_new": F.lit(True), "worst": F.lit(_ANY_COSINE)}
         members = self.nodes.withColumn("group", groups).withColumns(fresh)
         return self._offers(members, 4 * cell_size)

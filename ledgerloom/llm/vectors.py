@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def quantized(vector: Column | str, scale: int, offset: int = 0) -> Column:
     return F.transform(vector, integer)
 
 
+def mean_embedding() -> Column:
+    """Aggregate: the mean of `embedding`, of which each task ships one partial sum per group."""
+    vector = array_to_vector(F.col("embedding").cast("array<double>"))
+    return vector_to_array(Summarizer.mean(vector))
+
+
 def usual_dimension(rows: DataFrame) -> int:
     """The commonest length of the finite vectors in `embedding`, the greater on a tie; else 0."""
     lengths = rows.where(is_finite("embedding")).groupBy(F.size("embedding").alias("length"))

@@ -20,6 +20,12 @@ def around(chance, centre, count, noise):
     return list(centre + noise * chance.normal(size=(count, len(centre))))
 
 
+def one_pool(spark, vectors):
+    pool = {"pool": 0, "pool_size": len(vectors), "pool_mean": vectors.mean(axis=0).tolist()}
+    nodes = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    return materialize(nodes.withColumns({name: F.lit(value) for name, value in pool.items()}))
+
+
 def verdicts(result):
     return {row.vec_id: (row.n_links, row.component_id) for row in result.collect()}
 
@@ -54,8 +60,7 @@ def test_query_on_pairs_chains_copies_and_crowds(spark, tmp_path, without_broadc
 def test_the_descent_finds_what_the_projections_miss_and_lists_grow(spark):
     vectors = np.random.default_rng(2).normal(size=(1200, 4))
     rows = [(n, vector, 0) for n, vector in enumerate(vectors)]
-    nodes = embeddings(spark, rows).withColumns({"pool": F.lit(0), "pool_size": F.lit(1200)})
-    builder = GraphBuilder(materialize(nodes), 0.93, Descent(projections=2, cell_size=2))
+    builder = GraphBuilder(one_pool(spark, vectors), 0.93, Descent(projections=2, cell_size=2))
     n_true = sum(n_links for n_links, _ in brute_force.similar_vectors(rows).values())
     graph = materialize(builder.merged(builder.cell_mates(0, 2)))
     assert graph.where(builder.is_link).count() < 0.6 * n_true
@@ -65,6 +70,15 @@ def test_the_descent_finds_what_the_projections_miss_and_lists_grow(spark):
     assert graph.where(builder.is_link).agg(F.max("rank")).first()[0] > 16
 
 
+def test_the_projections_part_even_a_narrow_cone_of_vectors(spark):
+    chance = np.random.default_rng(4)
+    lone = 20 + chance.normal(size=(1000, 32))
+    vectors = np.vstack([lone, lone + 0.05 * chance.normal(size=lone.shape)])
+    builder = GraphBuilder(one_pool(spark, vectors), 0.9999, Descent(cell_size=16))
+    linked = builder.cell_mates(0, 3).where(builder.is_link).select("vec_id").distinct()
+    assert linked.count() > 0.99 * len(vectors)
+
+
 def test_the_audit_measures_what_was_missed_and_makes_the_search_go_on(spark):
     chance = np.random.default_rng(3)
     lone = chance.normal(size=(300, 48))
