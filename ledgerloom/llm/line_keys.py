@@ -118,7 +118,8 @@ def _with_any_partner(entries: DataFrame, similarity: Fraction) -> DataFrame:
     entries = entries.select(F.inline_outer(F.array(F.struct("*"))))
     is_other_line = (F.col("own.key") == F.col("other.key")) & F.expr("own.line != other.line")
     is_partner = is_plausible(similarity) & is_other_line
-    return entries.alias("own").join(entries.alias("other"), is_partner, "left_semi")
+    # A broadcast would leave all comparisons to the few tasks that read so small a table.
+    return entries.alias("own").join(entries.hint("merge").alias("other"), is_partner, "left_semi")
 
 
 def suspect_entries(work: Workspace, profiles: DataFrame, similarity: Fraction) -> DataFrame:
