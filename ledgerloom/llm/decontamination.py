@@ -76,8 +76,9 @@ def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     located = _with_words(keyed_texts(docs), *DOCUMENT).withColumn(
         "at", F.explode(positions(F.size("words")))
     )
-    tokens = [_shingle("words", at, width) for width in widths]
-    return located.withColumn("token", F.explode(F.array(*tokens)) if tokens[1:] else tokens[0])
+    # Out of a generator, a token is hashed once. A filter would hash it anew for every mention.
+    tokens = F.array(*(_shingle("words", at, width) for width in widths))
+    return located.withColumn("token", F.explode(tokens))
 
 
 def _frequencies(work: Workspace, corpus: DataFrame, phrases: DataFrame) -> DataFrame:
