@@ -3,7 +3,7 @@
 A calibration records a digest of every entry that it found in the sheets. A later run compares the
 sheets with that record, and merges three ways:
 
-- A sheet with a row that bears the calibration's time has received its results, and counts as it is.
+- A sheet in which a row bears the calibration's time has received its results and counts as it is.
 - On any other, an entry that was added, changed or deleted since then is an edit, and wins.
 - All other entries are as calibrated.
 """
@@ -72,8 +72,8 @@ def merge_edits(
     """The `given` sheets of the owners, merged with the `results` of a calibration.
 
     `ledgers` are the calibrated ones, with or without results, and `recorded` holds the
-    `entry_digests` from that day. The sheets of other ledgers and hand-kept metric rows stay as they
-    are. Where edits and results share a sheet, the edits move below the results.
+    `entry_digests` from that day. The sheets of other ledgers and hand-kept metric rows stay as
+    they are. Where edits and results share a sheet, the edits move below the results.
     """
     columns, entry = table.schema.names, _LAYOUTS[table].entry
     owned = given.where(_is_calibrated(table))

@@ -156,8 +156,8 @@ def rank_in_ledger(rows: DataFrame, value: Column, tie_break: str, name: str) ->
 def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Sort all rows by ledger and any further columns, and store them with their place.
 
-    Spark cuts the order into ranges of about equal size, so a huge ledger spans many. `slice` is the
-    number of a row's range, and `place` grows by one from row to row within it.
+    Spark cuts the order into ranges of about equal size, so a huge ledger spans many. `slice` is
+    the number of a row's range, and `place` grows by one from row to row within it.
     """
     places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     return materialize(rows.orderBy("ledger_id", *order).withColumns(places))

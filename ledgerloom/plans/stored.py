@@ -58,7 +58,8 @@ class StoredSheets:
         recorded = self.snapshots.newest(SHEET_DIGESTS, through)
         if recorded is None:
             recorded = edits.entry_digests({table: given})
-        return edits.merge_edits(table, given, results, self._calibrated(results, through), recorded)
+        ledgers = self._calibrated(results, through)
+        return edits.merge_edits(table, given, results, ledgers, recorded)
 
     def _calibrated(self, written: DataFrame, through: date) -> DataFrame:
         """The ledgers of the last calibration, with those that were too short for a model."""

@@ -84,10 +84,10 @@ def daily_spend(feed: Feed) -> StreamJob:
 def goal_progress(feed: Feed, month: date) -> StreamJob:
     """Keep every goal's progress over the entries booked from `month` on.
 
-    Balances and category sums live in Spark's state store, where a batch looks up only the keys that
-    it touches. Large events take a join with the thresholds, which only a batch can split for a busy
-    ledger, so their one count per ledger is kept in a table. A batch rewrites only the goals whose
-    measure it changed. All goals open at zero. Each month has a table and a state of its own.
+    Balances and category sums live in Spark's state store, where a batch looks up only the keys
+    that it touches. Large events take a join with the thresholds, which only a batch can split for
+    a busy ledger, so their one count per ledger is kept in a table. A batch rewrites only the goals
+    whose measure it changed. All goals open at zero. Each month has a table and a state of its own.
     """
     job, thresholds = f"goal_progress_{month:%Y-%m}", _thresholds(feed)
     goal_rows = feed.static(tables.GOAL_ROWS)
@@ -106,8 +106,8 @@ def goal_progress(feed: Feed, month: date) -> StreamJob:
 
     entries = goals.booked_since(_entries(feed), month)
     expenses = spending.discretionary_expenses(entries, feed.settings).select("ledger_id", "amount")
-    sums_and_expenses = goals.money_measures(entries).unionByName(expenses, allowMissingColumns=True)
-    return feed.batchwise(job, sums_and_expenses, advance, table.read)
+    stream = goals.money_measures(entries).unionByName(expenses, allowMissingColumns=True)
+    return feed.batchwise(job, stream, advance, table.read)
 
 
 def day_patterns(feed: Feed) -> StreamJob:

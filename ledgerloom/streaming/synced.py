@@ -54,11 +54,11 @@ def _streak_status(counts: DataFrame, settings: Settings) -> DataFrame:
 def low_spend_streaks(feed: Feed) -> StreamJob:
     """Keep each ledger's current and longest low-spend streak equal to the batch result.
 
-    One late row can move the threshold and with it any earlier day, so a ledger that a batch touches
-    is worked out anew from all its expenses. Spark's state store holds those from the first block of
-    each sheet under one key, and a batch looks up only the keys that it touches. The rest of a long
-    sheet could outgrow a key, so it is counted by day and amount in a table, which is opened only
-    for such ledgers. A ledger that has no habitual day left loses its status.
+    One late row can move the threshold and with it any earlier day, so a ledger that a batch
+    touches is worked out anew from all its expenses. Spark's state store holds those from the first
+    block of each sheet under one key, and a batch looks up only the keys that it touches. The rest
+    of a long sheet could outgrow a key, so it is counted by day and amount in a table, which is
+    opened only for such ledgers. A ledger that has no habitual day left loses its status.
     """
     job, settings, keys = "low_spend_streaks", feed.settings, ("ledger_id", "day", "amount")
     overflow = feed.keyed_table(job, _EXPENSE_COUNTS, *keys, name="overflow", part=by_ledger())
@@ -72,7 +72,8 @@ def low_spend_streaks(feed: Feed) -> StreamJob:
             arrived = batch.where(is_long.isNull()).groupBy(*keys).agg(F.count("*").alias("n"))
             overflow.accumulate(arrived, batch_no)
             counts = counts.unionByName(overflow.read(matching=long_ledgers.select("ledger_id")))
-        revised = touched.select("ledger_id").join(_streak_status(counts, settings), keys[0], "left")
+        status = _streak_status(counts, settings)
+        revised = touched.select("ledger_id").join(status, "ledger_id", "left")
         table.upsert(revised.withColumn(DELETED, F.col("last_day").isNull()), batch_no)
 
     expenses, is_first = _expenses(feed), position_block() == 0
@@ -80,5 +81,6 @@ def low_spend_streaks(feed: Feed) -> StreamJob:
         F.collect_list(F.when(is_first, F.struct("day", "amount"))).alias("first_block"),
         F.bool_or(~is_first).alias("is_long"),
     )
-    stream = histories.unionByName(expenses.where(~is_first).select(*keys), allowMissingColumns=True)
+    later_rows = expenses.where(~is_first).select(*keys)
+    stream = histories.unionByName(later_rows, allowMissingColumns=True)
     return feed.batchwise(job, stream, revise, table.read)

@@ -87,8 +87,9 @@ def test_every_months_forecast_is_the_model_of_the_months_before(result, sample)
             history = [each for each, own in zip(spent, months) if own < month]
             actual = [each["amount"] for each, own in zip(spent, months) if own == month]
             rows.append((ledger_id, date(month // 12, month % 12 + 1, 1), history, actual))
-    found = {(r["ledger_id"], r["month_start"]): r for r in result("large_event_backtest").to_pylist()}
-    assert len(result("large_event_backtest")) == len(found) == len(rows)
+    backtest = result("large_event_backtest").to_pylist()
+    found = {(row["ledger_id"], row["month_start"]): row for row in backtest}
+    assert len(backtest) == len(found) == len(rows)
 
     for ledger_id, month, history, actual in rows:
         row, amounts = found[ledger_id, month], sorted(each["amount"] for each in history)
@@ -112,7 +113,8 @@ def test_every_months_forecast_is_the_model_of_the_months_before(result, sample)
 
 def test_empty_months_repeat_the_forecast_and_a_tie_is_no_event(spark):
     rows = [(1, 0, "meals", 100), (1, 5, "meals", 200), (1, None, "meals", 9000)]
-    rows += [(1, 70, "meals", amount) for amount in (195, "195.01", "195.01")] + [(2, 0, "meals", 5)]
+    rows += [(1, 70, "meals", amount) for amount in (195, "195.01", "195.01")]
+    rows += [(2, 0, "meals", 5)]
     found = backtest_events(expenses(spark, rows)).orderBy("month_start").collect()
     assert [tuple(row)[1:] for row in found] == [
         (date(2024, 2, 1), 195, 1, -1, 5, 197.5, 197.5, 0, 0),
