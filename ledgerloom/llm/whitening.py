@@ -57,8 +57,13 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    @property
+    def projection(self) -> np.ndarray:
+        """The matrix that whitens centred vectors."""
+        return self.components / np.sqrt(self.variances)
+
     def project(self, vectors: np.ndarray) -> np.ndarray:
-        return self.centre.centred(vectors) @ (self.components / np.sqrt(self.variances))
+        return self.centre.centred(vectors) @ self.projection
 
 
 def _centre(vectors: DataFrame) -> Centre:
@@ -122,14 +127,14 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     projected on its own, so ids and repeats play no part. An input column `whitened` is replaced,
     and an empty table stays empty.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    centre, projection = model.centre, rows.sparkSession.sparkContext.broadcast(model.projection)
 
     @F.arrow_udf("array<double>")
     def projected(vectors: pa.Array) -> pa.Array:
         is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
         if not is_given.any():
             return pa.nulls(len(vectors), pa.list_(pa.float64()))
-        found = lists_of(shared.value.project(matrix_of(vectors.drop_null())))
+        found = lists_of(centre.centred(matrix_of(vectors.drop_null())) @ projection.value)
         return found.take(pa.array(np.cumsum(is_given) - 1, mask=~is_given))
 
     usable = F.when(has_dimension(len(model.components)), F.col("embedding"))
