@@ -15,8 +15,8 @@ A line needs only one earlier match, so a family of near copies is never expande
 Everything is built-in Spark.
 """
 
-import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ _DIGEST = ("digest_0", "digest_1")
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line's place, digest and word hashes, under a number `line` that storing it makes firm."""
+    """Each line's place, digest and word hashes, and a number `line` that holds once stored."""
     lines = F.posexplode(F.split(with_plain_spaces(F.col("text")), "\n")).alias("line_no", "text")
     digest = (F.xxhash64(F.lit(seed), "text").alias(name) for seed, name in enumerate(_DIGEST))
     return (
@@ -81,10 +81,9 @@ def _copies_and_profiles(
         copies = _exact_copies(work, lines)
         # Copies go as early as they can without shuffling any words.
         if fits_broadcast(copies, 16):
-            firsts = lines.join(F.broadcast(copies), "line", "left_anti")
-            profiles = profiles_of(firsts, lines, similarity)
+            profiles = profiles_of(lines.join(F.broadcast(copies), "line", "left_anti"), similarity)
         else:
-            profiles = briefly.table(profiles_of(lines, lines, similarity), compressible=False)
+            profiles = briefly.table(profiles_of(lines, similarity), compressible=False)
             profiles = profiles.join(copies, "line", "left_anti")
         return copies, work.table(profiles, compressible=False)
 
@@ -93,28 +92,38 @@ def _texts_of(work: Workspace, places: DataFrame, texts: DataFrame) -> DataFrame
     """The distinct `words` of each `line` at the given `place`."""
     own = F.collect_list(F.struct("line", "place")).alias("wanted")
     wanted = work.table(places.groupBy(*(f"place.{name}" for name in DOCUMENT)).agg(own))
-    words = F.array_distinct(words_of(F.col("lines")[F.col("place.line_no")], " "))
+    line = with_plain_spaces(F.col("lines")[F.col("place.line_no")])
+    words = F.array_distinct(words_of(line, " "))
     return work.table(
         texts.join(broadcast_if_small(wanted, 48 + 64 * F.size("wanted")), list(DOCUMENT))
-        .withColumn("lines", F.split(with_plain_spaces(F.col("text")), "\n"))
+        .withColumn("lines", F.split("text", "\n"))
         .select("lines", F.inline("wanted"))
         .select("line", "place", F.array_join(words, " ").alias("words"))
         .distinct()
     )
 
 
-def _likeliest_partners(entries: DataFrame, keys: DataFrame, similarity: Fraction) -> DataFrame:
+def _large_keys(work: Workspace, entries: DataFrame) -> DataFrame:
+    """The keys whose entries need several `blocks`."""
+    blocks = F.ceil(F.count("*") / BLOCK_ENTRIES).alias("blocks")
+    return work.table(entries.groupBy("key").agg(blocks).where(F.col("blocks") > 1))
+
+
+def _likeliest_partners(entries: DataFrame, large: DataFrame, similarity: Fraction) -> DataFrame:
     """Per line, the `earlier` one that it differs least from, of two under each of its keys.
 
-    One is the first under the key, which may be a family's original. The other is the line before it
-    in a random block, so that a large family keeps few unmatched even if that first is a stranger.
+    One is the first under the key, which may be a family's original. The other is the line before
+    it in a random block, so that a large family keeps few unmatched even if the first is a
+    stranger.
     """
     block = F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1)))
     in_order, own = Window.partitionBy("key", block).orderBy("place"), F.struct("place", *ENTRY)
-    first = F.coalesce("first", F.first(own).over(in_order))
+    small = F.broadcast if fits_broadcast(large, 128) else lambda rows: rows
+    firsts = entries.join(small(large), "key").groupBy(large.columns).agg(F.min(own).alias("first"))
+    others = F.array(F.coalesce("first", F.first(own).over(in_order)), F.lag(own).over(in_order))
     return (
-        entries.join(broadcast_if_small(keys, 128), "key", "left")
-        .select(own.alias("own"), F.array(first, F.lag(own).over(in_order)).alias("others"))
+        entries.join(small(firsts), "key", "left")
+        .select(own.alias("own"), others.alias("others"))
         .select("own", F.explode("others").alias("other"))
         .where(is_plausible(similarity) & (F.col("other.place") < F.col("own.place")))
         .groupBy("own.line")
@@ -122,19 +131,13 @@ def _likeliest_partners(entries: DataFrame, keys: DataFrame, similarity: Fractio
     )
 
 
-def _large_keys(entries: DataFrame, *aggregates: Column) -> DataFrame:
-    """The keys whose entries need several `blocks`."""
-    blocks = F.ceil(F.count("*") / BLOCK_ENTRIES).alias("blocks")
-    return entries.groupBy("key").agg(blocks, *aggregates).where(F.col("blocks") > 1)
-
-
 def _all_partners(
-    work: Workspace, unmatched: DataFrame, entries: DataFrame, similarity: Fraction
+    unmatched: DataFrame, entries: DataFrame, sizes: DataFrame, similarity: Fraction
 ) -> DataFrame:
-    """Every pair of an unmatched `line` and a plausible `earlier` one that share enough keys."""
-    left, right = _large_keys(unmatched), _large_keys(entries)
-    sizes = right.toDF("key", "right_blocks").join(left.toDF("key", "left_blocks"), "key", "left")
-    sizes = broadcast_if_small(work.table(sizes), 32)
+    """Every pair of an unmatched `line` and a plausible `earlier` one that share enough keys.
+
+    `sizes` has the `left_blocks` and `right_blocks` of the keys that need more than one.
+    """
     sized = (
         side.join(sizes, "key", "left").fillna(1, ["left_blocks", "right_blocks"])
         for side in (unmatched, entries)
@@ -177,21 +180,20 @@ def _near_copies(
     lines = _texts_of(work, profiles.join(numbers, "line", "left_semi"), texts)
     entries = suspects.join(broadcast_if_small(lines.select("line", "place"), 64), "line")
 
-    first = F.min(F.struct("place", *ENTRY)).alias("first")
-    unmatched, matched = entries, lines.select("line", "place").limit(0)
-    n_blocks = math.inf
-    while True:
-        keys, before = work.table(_large_keys(unmatched, first)), n_blocks
-        n_blocks = keys.agg(F.sum("blocks")).first()[0] or 0
-        # After the first pass, go on only while passes shrink the large keys.
-        if before < math.inf and not 0 < n_blocks <= before / 2:
-            break
-        pairs = _likeliest_partners(unmatched, keys, similarity)
-        found = work.table(_verified(pairs, lines, similarity))
-        matched = matched.union(found)
-        unmatched = work.table(unmatched.join(broadcast_if_small(found, 16), "line", "left_anti"))
-    pairs = _all_partners(work, unmatched, entries, similarity)
-    return matched.union(_verified(pairs, lines, similarity))
+    all_large = large = _large_keys(work, suspects)
+    unmatched, matched, is_shrinking = entries, [], True
+    while is_shrinking:
+        pairs = _likeliest_partners(unmatched, large, similarity)
+        matched.append(work.table(_verified(pairs, lines, similarity)))
+        unmatched = work.table(unmatched.join(broadcast_if_small(matched[-1], 16), "line", "anti"))
+        before, large = large, _large_keys(work, unmatched)
+        n_before, n_left = (keys.agg(F.sum("blocks")).first()[0] or 0 for keys in (before, large))
+        is_shrinking = 0 < n_left <= n_before / 2
+
+    left, right = large.toDF("key", "left_blocks"), all_large.toDF("key", "right_blocks")
+    sizes = broadcast_if_small(work.table(right.join(left, "key", "left")), 32)
+    pairs = _all_partners(unmatched, entries, sizes, similarity)
+    return reduce(DataFrame.union, [*matched, _verified(pairs, lines, similarity)])
 
 
 def duplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

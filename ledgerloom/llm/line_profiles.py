@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.lookup import dense_array, slots_for
+from ledgerloom.llm.workspace import session_option
 
 PROFILE = ("line", "size", "bits", "half_bits")
 # A join key may have up to this many words.
@@ -30,6 +31,8 @@ _WORDS_PER_BUCKET, _LEAST_BUCKETS = 512, 2**14
 _EXTRA_WORD_SHIFT = 7
 # Shorter lines do without `half_bits`.
 _LONG_LINE = 64
+# The faster of the two hash maps of an aggregation holds only 2 ** 16 keys unless this is raised.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def with_plain_spaces(text: Column) -> Column:
@@ -62,29 +65,33 @@ def may_exceed(code: Column, n_lines: int) -> Column:
 
 def _code_masks(lines: DataFrame, bucket_bits: int) -> Column:
     """Per bucket, the mask that turns the top byte of its words' hashes into their level."""
+    spark, bucket = lines.sparkSession, F.shiftrightunsigned("word", 64 - bucket_bits)
     # A task ships one count per bucket however much it has read, so a few long tasks are cheapest.
-    few_tasks = lines.coalesce(2 * lines.sparkSession.sparkContext.defaultParallelism)
-    bucket = F.shiftrightunsigned("word", 64 - bucket_bits).alias("id")
-    ones = few_tasks.select(F.explode("words").alias("word")).select(bucket, F.lit(1).alias("value"))
+    ones = (
+        lines.coalesce(2 * spark.sparkContext.defaultParallelism)
+        .select(F.explode("words").alias("word"))
+        .select(bucket.alias("id"), F.lit(1).alias("value"))
+    )
     level, top_byte = F.floor(2 * F.log2(F.sum("value") + 1)), F.shiftright("id", bucket_bits - 8)
-    return dense_array(ones, 2**bucket_bits, F.shiftleft(level.bitwiseXOR(top_byte), _HASH_BITS))
+    mask = F.shiftleft(level.bitwiseXOR(top_byte), _HASH_BITS)
+    with session_option(spark, _FAST_MAP_BITS, "19"):
+        return dense_array(ones, 2**bucket_bits, mask)
 
 
 def _bitmap(halved: bool) -> Column:
-    def flip(bits: Column, word: Column) -> Column:
-        bit = word.bitwiseAND(1) if halved else F.lit(1).cast("bigint")
-        place = F.shiftrightunsigned(word, 58).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit, place))
+    """The top seven bits of a word's hash pick the bit that it flips, and its half."""
+    bits = [*(1 << place for place in range(63)), -(2**63)]
+    flips = F.lit(bits + [0] * 64 if halved else bits * 2).cast("array<bigint>")
 
-    return F.aggregate("words", F.lit(0).cast("bigint"), flip)
+    def flip(bitmap: Column, word: Column) -> Column:
+        return bitmap.bitwiseXOR(flips[F.shiftrightunsigned(word, 57)])
 
+    return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
-def profiles_of(lines: DataFrame, counted: DataFrame, similarity: Fraction) -> DataFrame:
-    """The profiles of the lines, with the rarity that their words have in all `counted` lines.
 
-    Both have a number `line`, a `place`, their `word_hashes` as `words`, and the `size` of those.
-    """
-    n_words, size = counted.agg(F.sum("size")).first()[0] or 0, F.col("size")
+def profiles_of(lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """The profiles of lines with a number `line`, a `place`, and `size` word hashes in `words`."""
+    n_words, size = lines.agg(F.sum("size")).first()[0] or 0, F.col("size")
     bucket_bits = slots_for(n_words / _WORDS_PER_BUCKET, _LEAST_BUCKETS).bit_length() - 1
 
     def code(word: Column) -> Column:
@@ -93,7 +100,7 @@ def profiles_of(lines: DataFrame, counted: DataFrame, similarity: Fraction) -> D
         return F.coalesce(word.bitwiseXOR(mask), F.lit(0))
 
     rarest_first = F.sort_array(F.transform("words", code))
-    return lines.withColumn("masks", _code_masks(counted, bucket_bits)).select(
+    return lines.withColumn("masks", _code_masks(lines, bucket_bits)).select(
         "line",
         "place",
         size,

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.files import child
 from ledgerloom.sources.scratch import fresh_folder
 
-_SWITCHED_ON = (
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# Per session and option: how many threads rely on it, and the value that it had before.
+_LOCK = Lock()
+_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_BEFORE: dict[tuple[SparkSession, str], str] = {}
 
 
 class Workspace:
@@ -31,33 +34,23 @@ class Workspace:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class _SessionOptions:
-    """Keeps options switched on for as long as any thread of a session is inside a workspace."""
-
-    def __init__(self) -> None:
-        self._lock = Lock()
-        self._users: Counter[SparkSession] = Counter()
-        self._before: dict[SparkSession, dict[str, str]] = {}
-
-    @contextmanager
-    def switched_on(self, spark: SparkSession) -> Iterator[None]:
-        with self._lock:
-            if spark not in self._before:
-                self._before[spark] = {option: spark.conf.get(option) for option in _SWITCHED_ON}
-                for option in _SWITCHED_ON:
-                    spark.conf.set(option, "true")
-            self._users[spark] += 1
-        try:
-            yield
-        finally:
-            with self._lock:
-                self._users -= Counter([spark])
-                if spark not in self._users:
-                    for option, value in self._before.pop(spark).items():
-                        spark.conf.set(option, value)
-
-
-_OPTIONS = _SessionOptions()
+@contextmanager
+def session_option(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Set an option until the last thread that has asked for it is done, and then restore it."""
+    key = spark, option
+    with _LOCK:
+        if key not in _USERS:
+            _BEFORE[key] = spark.conf.get(option)
+            spark.conf.set(option, value)
+        _USERS[key] += 1
+    try:
+        yield
+    finally:
+        with _LOCK:
+            _USERS[key] -= 1
+            if not _USERS[key]:
+                del _USERS[key]
+                spark.conf.set(option, _BEFORE.pop(key))
 
 
 @contextmanager
@@ -70,7 +63,10 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """
     folder = fresh_folder(spark, purpose)
     try:
-        with _OPTIONS.switched_on(spark):
+        with (
+            session_option(spark, _FREE_SHUFFLES, "true"),
+            session_option(spark, _SPLIT_HOT_KEYS, "true"),
+        ):
             yield Workspace(folder)
     finally:
         made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
