@@ -50,6 +50,7 @@ def restored_text(model: CharacterModel) -> Column:
     @F.arrow_udf("string")
     def restored(texts: pa.Array) -> pa.Array:
         portions = text_portions(texts, _PORTION_BYTES)
-        return pa.array([t for some in portions for t in lattice.restore(some, model)], pa.string())
+        found = [pa.array(lattice.restore(some, model)) for some in portions]
+        return pa.chunked_array(found, pa.string()).combine_chunks()
 
     return restored(text_or_empty())

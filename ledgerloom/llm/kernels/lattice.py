@@ -1,17 +1,21 @@
 """Undoing disguised spelling: the reading with the least channel and language-model cost wins."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerloom.kernels.arrays import nest, starts_of
 from ledgerloom.llm.kernels.batches import byte_lengths
-from ledgerloom.llm.kernels.channel import RUN_END, SEAM, SPACING, readings
+from ledgerloom.llm.kernels.channel import LOOK_ALIKES, RUN_END, SEAM, SPACING, readings
 from ledgerloom.llm.kernels.characters import BOUNDARY, CharacterModel, code_points, folded
 from ledgerloom.llm.kernels.seams import with_marked_gaps
 from ledgerloom.llm.kernels.viterbi import DROPPED, Lattice, cheapest_outputs
 
 _LETTER = rf"[^\PL{SEAM}{SPACING}]"
+# At either end of a run, a sign that stands for no letter can only be a boundary.
+_PLAIN_SIGNS = "".join(sign for sign in string.punctuation if sign not in LOOK_ALIKES)
 
 
 def lattice_of(runs: list[str], model: CharacterModel) -> Lattice:
@@ -50,7 +54,7 @@ def decode(runs: list[str], model: CharacterModel) -> list[str]:
 def restore(texts: list[str], model: CharacterModel) -> list[str]:
     """Each text as its likeliest words, in lower case and parted by single spaces."""
     cut = pc.split_pattern(pa.array(with_marked_gaps(list(map(folded, texts)), model)), " ")
-    runs = cut.flatten().dictionary_encode()
+    runs = pc.ascii_trim(cut.flatten(), _PLAIN_SIGNS).dictionary_encode()
     has_letter = pc.match_substring_regex(runs.dictionary, _LETTER)
     readable = pc.if_else(has_letter, runs.dictionary, "").to_numpy(zero_copy_only=False)
     words = pa.array(decode(readable.tolist(), model)).take(runs.indices)

@@ -74,7 +74,8 @@ def _joinable(points: np.ndarray, gaps: np.ndarray, model: CharacterModel) -> np
     disguises = np.sort(code_points("".join(LOOK_ALIKES)))
     is_disguise = np.isin(points, disguises) & ~is_stretched
     disguised = np.flatnonzero(is_disguise)
-    some = np.flatnonzero(disguised.searchsorted(places[0]) < disguised.searchsorted(places[-1] + 1))
+    n_near = disguised.searchsorted(places[-1], "right") - disguised.searchsorted(places[0])
+    some = np.flatnonzero(n_near)
     places, is_parted = _surroundings(is_read | is_disguise, gaps[some])
     which = np.searchsorted(disguises, points[disguised])
     for choice in range(_MOST_READINGS):

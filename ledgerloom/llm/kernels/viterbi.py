@@ -132,8 +132,10 @@ def cheapest_outputs(lattice: Lattice, model: CharacterModel) -> np.ndarray:
             paths = steps[-1].paths[~steps[-1].is_over]
         chosen = np.empty(0, np.int64)
         for step in reversed(steps):
-            past, context = np.divmod(step.paths // _COSTS, CONTEXTS)
-            arriving = np.flatnonzero(step.is_over & (context == contexts[past]))
+            over = np.flatnonzero(step.is_over)
+            past, context = np.divmod(step.paths[over] // _COSTS, CONTEXTS)
+            arriving = over[context == contexts[past]]
             chosen = np.append(np.flatnonzero(~step.is_over)[chosen], arriving)
-            outputs[past[chosen] - 1], chosen = step.outputs[chosen], step.parents[chosen]
+            outputs[step.paths[chosen] // _POSITION - 1] = step.outputs[chosen]
+            chosen = step.parents[chosen]
     return outputs
