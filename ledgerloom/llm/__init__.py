@@ -1,7 +1,8 @@
-"""Preparing text corpora for language-model training. Nothing else in the library imports this.
+"""Preparing texts and embeddings for model training. Nothing else in the library imports this.
 
-The operators take a table of documents with an integer `doc_id` and a `text`, and return the same
-rows with columns added. They share these conventions:
+The operators on embeddings state their own conventions. Those on texts take a table of documents
+with an integer `doc_id` and a `text`, and return the same rows with columns added. They share
+these:
 
 - A null text is read as empty.
 - Input columns pass through. One that has the name of an output column is replaced by it.

@@ -35,7 +35,7 @@ def _with_core(work: Workspace, members: DataFrame, threshold: float) -> DataFra
 
 
 def count_crowd_links(work: Workspace, members: DataFrame, threshold: float) -> DataFrame:
-    """Parts of each member's `n_links`, the `copies` of the others that reach the threshold with it.
+    """Parts of each member's `n_links`, the `copies` of the others that it is linked with.
 
     `members` has `vec_id`, `embedding`, its number of `copies`, and the `component` that it is in.
     """

@@ -61,12 +61,13 @@ def _floors(histogram: DataFrame, n_rules: int, rate: float, level: float) -> Da
 
 
 def select_steps(histogram: DataFrame, n_rules: int, rate: float, level: float) -> DataFrame:
-    """The cutoff `step` per certified stratum and rule, beside its `floor` and the test behind that.
+    """The cutoff `step` per certified stratum and rule, with its `floor` and that one's test.
 
     `histogram` counts the `good` and `bad` documents per stratum `key`, `rule` and `step`. In each
     stratum, the cutoffs reject over the share `rate` of all good documents with probability `level`
     at most. The mildest step that is considered is the nominal one, or the floor if that is higher.
-    It stays unless another misjudges fewer labelled documents; of those that tie, the middle counts.
+    It stays unless another misjudges fewer labelled documents; of those that tie, the middle
+    counts.
     """
     floors, keys = _floors(histogram, n_rules, rate, level), ["key", "rule"]
     step, gain, mildest = F.col("step"), F.col("gain"), F.greatest("floor", F.lit(NOMINAL))

@@ -49,7 +49,7 @@ def running_totals(numbers: Column) -> Column:
 
     def doubled(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda x, at: x + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
     def totals(bound: Column) -> Column:
         return F.aggregate(positions(F.length(F.bin(F.size(bound)))), bound, doubled)

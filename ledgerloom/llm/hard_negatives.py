@@ -6,7 +6,7 @@ tiles, where popcounts give each score an interval and only the rows whose inter
 scored. The intervals are certain, so the result is that of scoring everything. Positives are
 searched within each label, which is cut into blocks too, and negatives over all rows.
 
-No vector is broadcast or collected. The popcounts grow with anchors times rows, as in any exact scan.
+No vector is broadcast or collected. As in any exact scan, the work grows with anchors times rows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -133,13 +133,14 @@ def mine_hard_negatives(
     `is_anchor` is a condition on these. A score is the inner product with the anchor; higher ones
     come first, and on a tie the smaller id. An anchor's positives are its first `n_positives` other
     rows of the same label. Each gets the first `n_negatives` rows of other labels that score from
-    `shares[0]` to `shares[1]` times as much, both included; a score below zero leaves room for none.
-    Returns `anchor_id`, `positive_id`, `rank`, `negative_id`, `positive_score`, `negative_score`.
-    Neither `code_layers` nor `block_rows`, the expected size of a block, changes the result.
+    `shares[0]` to `shares[1]` times as much, both included; a score below zero leaves room for
+    none. Returns `anchor_id`, `positive_id`, `rank`, `negative_id`, `positive_score`,
+    `negative_score`. Neither `code_layers` nor `block_rows`, the expected size of a block, changes
+    the result.
 
     A row takes no part if its id, label, vector or any component is null, or its vector is not of
-    the commonest length or is longer than 2³¹. Of several rows under one id, only the least by label
-    and vector counts. Other columns are ignored, and an empty table gives an empty result.
+    the commonest length or is longer than 2³¹. Of several rows under one id, only the least by
+    label and vector counts. Other columns are ignored, and an empty table gives an empty result.
     """
     if not isinstance(rows.schema["embedding"].dataType.elementType, IntegralType):
         raise TypeError("embedding must hold integers; quantize it first")

@@ -40,7 +40,7 @@ def best_in_bands(
     is_allowed: np.ndarray,
     count: int,
 ) -> Hits:
-    """For each query and band, the `count` allowed rows of highest score in it; ties go to the first.
+    """Per query and band, the `count` allowed rows that score highest in it; the first wins a tie.
 
     `bands[query, band]` is the least and the greatest score, and `is_allowed[query, row]` a mask.
     """

@@ -74,7 +74,7 @@ def _products_with_signs(queries: np.ndarray, signs: np.ndarray) -> tuple[np.nda
 
 
 def score_intervals(queries: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
-    """For each query and coded vector, an estimate of their inner product and its greatest error."""
+    """Per query and coded vector, an estimate of their inner product and its greatest error."""
     turned, estimates, errors = _padded(queries), 0, []
     lengths = np.linalg.norm(turned, axis=1)
     for layer, alignments in enumerate(codes.alignments.T):

@@ -101,7 +101,7 @@ def eigenvectors(matrix: Tridiagonal, values: np.ndarray) -> np.ndarray:
         if number and values[number - 1] - value > _CLUSTER_GAP * matrix.norm:
             cluster_start = number
         vector, cluster = vectors[:, number], vectors[:, cluster_start:number]
-        # Slightly off a repeated eigenvalue, all its directions grow alike and none swamps the rest.
+        # Slightly off a repeated eigenvalue, all its directions grow alike.
         shift = value + 4 * _EPSILON * matrix.norm
         for _ in range(_INVERSE_STEPS):
             vector = _solve_shifted(matrix, shift, vector)

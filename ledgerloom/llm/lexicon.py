@@ -48,7 +48,7 @@ def _chance(toxic: Column, clean: Column, base_rate: float) -> Column:
 
 
 def learn_lexicon(work: Workspace, training: DataFrame) -> DataFrame:
-    """The lexicon of restored texts, each under a `doc_id` of its own and labelled `toxic` or not."""
+    """The lexicon of restored texts, each with a `doc_id` of its own and the label `toxic`."""
     word, toxic, clean, votes, purity = map(F.col, ("word", "toxic", "clean", "votes", "purity"))
     base_rate = training.agg((F.count_if(toxic) + 1) / (F.count("*") + 2)).first()[0]
     documents = training.select("doc_id", "toxic", words_of(F.col("text"), " ").alias("words"))

@@ -83,7 +83,7 @@ class GraphBuilder:
     def cell_mates(self, seed: int, projections: int) -> DataFrame:
         """Offers among the nodes on the same sides of some random planes, for each projection.
 
-        Embeddings often fill a narrow cone, which most planes would miss. So these contain its axis.
+        Embeddings often fill a narrow cone, which most planes would miss. These contain its axis.
         """
         cell_size = self.effort.cell_size
 

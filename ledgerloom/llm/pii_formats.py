@@ -158,7 +158,8 @@ def _is_iban(value: Column) -> Column:
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
     lengths = (F.when(F.lit(codes).contains(country), n) for n, codes in IBAN_COUNTRIES.items())
     length = F.length(F.replace(value, F.lit(" ")))
-    return (F.coalesce(*lengths, length) == length) & (_with_check_digits(country, account) == value)
+    fits = F.coalesce(*lengths, length) == length
+    return fits & (_with_check_digits(country, account) == value)
 
 
 def _iban(value: Column, permute: Feistel) -> Column:

@@ -65,7 +65,7 @@ def _best_cover(candidates: Column) -> Column:
         return F.aggregate(covers, nothing, lambda a, b: F.when(b.worth > a.worth, b).otherwise(a))
 
     def consider(covers: Column, candidate: Column) -> Column:
-        """Covers that end before this start stay free for all later ones, so one of them will do."""
+        """Covers that end before this start are free for all later ones; the best will do."""
         span = candidate.span
 
         def with_extension(best: Column) -> Column:
@@ -74,12 +74,13 @@ def _best_cover(candidates: Column) -> Column:
             overlapping = F.filter(covers, lambda each: each.stop > span.start)
             return F.concat(F.array(best), overlapping, F.array(extended))
 
-        return let(worthiest(F.filter(covers, lambda each: each.stop <= span.start)), with_extension)
+        ended = F.filter(covers, lambda each: each.stop <= span.start)
+        return let(worthiest(ended), with_extension)
 
     return F.aggregate(candidates, F.array(nothing), consider, worthiest).spans
 
 
 def personal_spans(text: Column) -> Column:
-    """The values in a text in order: the byte offset `start`, the `format`'s number, the `value`."""
+    """The values in a text in order, each as byte offset `start`, `format` number and `value`."""
     candidates = F.concat(*(_candidates(text, *numbered) for numbered in enumerate(FORMATS)))
     return or_no_elements(F.when(text.rlike(_TELLTALE), _best_cover(F.sort_array(candidates))))

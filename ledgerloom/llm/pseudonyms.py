@@ -72,9 +72,9 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
 
     Adds `replacements`: in order, the `kind`, new `value` and UTF-8 byte offset `start` of each.
     Lengths and separators stay, and so does whatever fails validation, such as a card number with a
-    wrong check digit. Of overlapping values that are worth the same, the first is replaced. Null and
-    empty texts are unchanged, and long ones are read whole. Every row is rewritten on its own, so
-    ids and repeated rows play no part. An input column `replacements` is replaced, and an empty
+    wrong check digit. Of overlapping values that are worth the same, the first is replaced. Null
+    and empty texts are unchanged, and long ones are read whole. Every row is rewritten on its own,
+    so ids and repeated rows play no part. An input column `replacements` is replaced, and an empty
     table stays empty.
     """
     return _rewritten(docs, _found(), secret, inverse=False)

@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee on the good documents that they reject.
 
 Every rule limits one ratio of counts, on a geometric grid around its nominal limit. The labelled
-documents select each stratum's step on each grid, as `cutoffs` describes. With the given confidence,
-the bound on false rejections then holds in all strata at once, for all rules together.
+documents select each stratum's step on each grid, as `cutoffs` describes. With the given
+confidence, the bound on false rejections then holds in all strata at once, for all rules together.
 
 Everything is built-in Spark. Signals are computed within each row, and calibration sees only a
 histogram over the grids for each stratum.
@@ -124,7 +124,8 @@ def calibrate_cutoffs(
 
     `labels` has `doc_id` and `quality`. A document is good if it has the label 1 and no other, bad
     if it has only others, and counts once however often it is repeated. The guarantee is on good
-    documents that pass the base rules, and assumes that the labelled ones are an independent sample.
+    documents that pass the base rules, and assumes that the labelled ones are an independent
+    sample.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection must be in (0, 1) and confidence in (0.5, 1)")

@@ -1,4 +1,4 @@
-"""Each operator applied with its usual parameters to a whole table in a folder, as a report."""
+"""The operators on texts, applied with their usual parameters to a whole table in a folder."""
 
 import warnings
 

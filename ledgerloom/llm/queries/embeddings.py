@@ -28,7 +28,7 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deviation(centre: Centre) -> Column:
-    """The sum of `(n * x - sum) ** 2` over the dimensions; null if it does not fit into a bigint."""
+    """The sum of `(n * x - sum) ** 2` over the dimensions; null if it overflows a bigint."""
     # With sum = n * whole + rest, no step overflows unless the result does.
     parts = [divmod(int(total), centre.n) for total in centre.sums]
     wholes, rests = (F.lit([part[n] for part in parts]).cast("array<bigint>") for n in range(2))

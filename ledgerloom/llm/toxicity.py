@@ -58,8 +58,8 @@ def _fit_coefficients(training: DataFrame, lexicon: DataFrame) -> np.ndarray:
         return {"features": F.array(*_features(evidence))}
 
     clean, toxic = (
-        with_evidence(training.where(F.col("toxic") == label), F.col("text"), lexicon, view, outputs)
-        for label, view in ((False, CLEAN_LEFT_OUT), (True, TOXIC_LEFT_OUT))
+        with_evidence(training.where(label), F.col("text"), lexicon, view, outputs)
+        for label, view in ((~F.col("toxic"), CLEAN_LEFT_OUT), (F.col("toxic"), TOXIC_LEFT_OUT))
     )
     sample = clean.union(toxic).drop("text").toArrow().sort_by("doc_id")
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)

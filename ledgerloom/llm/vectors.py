@@ -1,4 +1,4 @@
-"""What the operators on embeddings share: finding the usable vectors, and comparing them in tiles."""
+"""What the operators on embeddings share: finding usable vectors and comparing them in tiles."""
 
 from collections.abc import Callable, Sequence
 
@@ -46,7 +46,7 @@ def has_dimension(dimension: int) -> Column:
 
 
 def labelled_vectors(rows: DataFrame) -> DataFrame:
-    """One `label` and finite `embedding` of the usual length per `vec_id`: the least that it has."""
+    """One `label` and finite `embedding` of the usual length per `vec_id`: its least."""
     rows = rows.select(F.col("vec_id").cast("bigint"), "label", "embedding").dropna()
     return (
         rows.where(has_dimension(usual_dimension(rows)))

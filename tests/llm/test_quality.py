@@ -66,7 +66,7 @@ def test_labels_tighten_one_stratum_and_loosen_another(spark):
 
 @pytest.mark.parametrize("n_good", [40, 300], ids=["one step for all rules", "a step per rule"])
 def test_the_bound_holds_over_many_random_holdouts(spark, n_good):
-    """Good documents lie evenly on the grid, and bad ones all over it push each rule to its floor."""
+    """Good documents lie evenly on the grid, and many bad ones push each rule to its floor."""
     chance, rules, span, rows = np.random.default_rng(1), ["a", "b", "c"], 200, []
     for holdout in range(300):
         steps = chance.integers(0, span, (len(rules), n_good))
