@@ -118,11 +118,11 @@ def _likeliest_partners(entries: DataFrame, large: DataFrame, similarity: Fracti
     """
     block = F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1)))
     in_order, own = Window.partitionBy("key", block).orderBy("place"), F.struct("place", *ENTRY)
-    small = F.broadcast if fits_broadcast(large, 128) else lambda rows: rows
-    firsts = entries.join(small(large), "key").groupBy(large.columns).agg(F.min(own).alias("first"))
+    entries = entries.where(is_early(own, similarity))
+    firsts = entries.join(large, "key").groupBy(large.columns).agg(F.min(own).alias("first"))
     others = F.array(F.coalesce("first", F.first(own).over(in_order)), F.lag(own).over(in_order))
     return (
-        entries.join(small(firsts), "key", "left")
+        entries.join(F.broadcast(firsts) if fits_broadcast(large, 128) else firsts, "key", "left")
         .select(own.alias("own"), others.alias("others"))
         .select("own", F.explode("others").alias("other"))
         .where(is_plausible(similarity) & (F.col("other.place") < F.col("own.place")))
@@ -176,10 +176,14 @@ def _near_copies(
 ) -> DataFrame:
     """The profiled lines that are similar to an earlier one."""
     suspects = suspect_entries(work, profiles, similarity)
-    numbers = broadcast_if_small(work.table(suspects.select("line").distinct()), 16)
+    numbers = suspects.select("line").distinct()
+    numbers = F.broadcast(numbers) if fits_broadcast(suspects, 16) else numbers
     lines = _texts_of(work, profiles.join(numbers, "line", "left_semi"), texts)
     entries = suspects.join(broadcast_if_small(lines.select("line", "place"), 64), "line")
 
+    def n_blocks(keys: DataFrame) -> int:
+        return keys.agg(F.sum("blocks")).first()[0] or 0
+
     all_large = large = _large_keys(work, suspects)
     unmatched, matched, is_shrinking = entries, [], True
     while is_shrinking:
@@ -187,8 +191,7 @@ def _near_copies(
         matched.append(work.table(_verified(pairs, lines, similarity)))
         unmatched = work.table(unmatched.join(broadcast_if_small(matched[-1], 16), "line", "anti"))
         before, large = large, _large_keys(work, unmatched)
-        n_before, n_left = (keys.agg(F.sum("blocks")).first()[0] or 0 for keys in (before, large))
-        is_shrinking = 0 < n_left <= n_before / 2
+        is_shrinking = 0 < n_blocks(large) <= n_blocks(before) / 2
 
     left, right = large.toDF("key", "left_blocks"), all_large.toDF("key", "right_blocks")
     sizes = broadcast_if_small(work.table(right.join(left, "key", "left")), 32)

@@ -41,7 +41,10 @@ def is_plausible(similarity: Fraction) -> Column:
     smaller, sizes = F.least(size, other_size), size + other_size
     words_left = F.least(size - F.col("own.rank"), other_size - F.col("other.rank"))
     overlaps = F.shiftright(sizes - differing_bits(), 1), smaller, words_left + extra_words(smaller)
-    return reduce(and_, (at_most * (above + below) >= sizes * above for at_most in overlaps))
+    bounds = (at_most * (above + below) >= sizes * above for at_most in overlaps)
+    # The bounds imply this test, which settles nearly all pairs for a single popcount.
+    is_near = F.bit_count(F.expr("own.bits ^ other.bits")) <= size * (below / above - 1) + 0.5
+    return reduce(and_, bounds, is_near)
 
 
 def is_early(entry: Column, similarity: Fraction) -> Column:

@@ -43,8 +43,8 @@ def with_plain_spaces(text: Column) -> Column:
 
 def word_hashes(line: Column) -> Column:
     """The distinct 64-bit hashes of the words of a line `with_plain_spaces`."""
-    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def extra_words(size: Column) -> Column:
@@ -67,15 +67,16 @@ def _code_masks(lines: DataFrame, bucket_bits: int) -> Column:
     """Per bucket, the mask that turns the top byte of its words' hashes into their level."""
     spark, bucket = lines.sparkSession, F.shiftrightunsigned("word", 64 - bucket_bits)
     # A task ships one count per bucket however much it has read, so a few long tasks are cheapest.
-    ones = (
+    counts = (
         lines.coalesce(2 * spark.sparkContext.defaultParallelism)
         .select(F.explode("words").alias("word"))
-        .select(bucket.alias("id"), F.lit(1).alias("value"))
+        .groupBy(bucket.alias("id"))
+        .agg(F.count("*").alias("value"))
     )
     level, top_byte = F.floor(2 * F.log2(F.sum("value") + 1)), F.shiftright("id", bucket_bits - 8)
     mask = F.shiftleft(level.bitwiseXOR(top_byte), _HASH_BITS)
-    with session_option(spark, _FAST_MAP_BITS, "19"):
-        return dense_array(ones, 2**bucket_bits, mask)
+    with session_option(spark, _FAST_MAP_BITS, "18"):
+        return dense_array(counts, 2**bucket_bits, mask)
 
 
 def _bitmap(halved: bool) -> Column:
