@@ -17,7 +17,7 @@ from ledgerloom.llm.kernels.characters import (
     symbol_table,
 )
 
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**19
 
 
 def train_character_model(docs: DataFrame) -> CharacterModel:

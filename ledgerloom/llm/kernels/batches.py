@@ -19,6 +19,12 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. An idle worker would keep it for the executor's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     """The length in bytes of each string or binary value. None may be null."""
     return pc.binary_length(values).to_numpy().astype(np.int64)
@@ -29,6 +35,7 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[list[str]]:
     for portion in portions(byte_lengths(texts), limit):
         encoded = texts[portion].cast(pa.large_binary()).to_pylist()
         yield [text.decode(errors="replace") for text in encoded]
+    release_memory()
 
 
 def offsets_within(lengths: np.ndarray) -> np.ndarray:

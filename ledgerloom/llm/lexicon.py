@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import DOCUMENT, attach, keyed_texts
 from ledgerloom.llm.expressions import words_of
-from ledgerloom.llm.kernels.batches import byte_lengths, portions
+from ledgerloom.llm.kernels.batches import byte_lengths, portions, release_memory
 from ledgerloom.llm.workspace import Workspace
 from ledgerloom.operators.skew import broadcast_if_small, fits_broadcast
 from ledgerloom.sources.scratch import materialize
@@ -31,7 +31,7 @@ NEW, CLEAN_LEFT_OUT, TOXIC_LEFT_OUT = range(3)
 _TOXIC_TERM_PRECISION, _TOXIC_TERM_SHARE = 0.9, 0.002
 # A document vouches for this many words, and for one more per so many that it has.
 _WITNESSES, _WORDS_PER_WITNESS = 2, 60
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**19
 _EVIDENCE = ("strongest", "hits", "size")
 
 
@@ -96,6 +96,7 @@ def _looked_up(restored: Column, lexicon: DataFrame) -> Column:
             of_words = weights[np.array(numbers)].max(axis=0)[words.indices.to_numpy()]
             totals = (total.reduceat(of_words, offsets[:-1]) for total in (np.maximum, np.add))
             found[:, portion] = *totals, np.diff(offsets)
+        release_memory()
         return pa.StructArray.from_arrays(list(found), list(_EVIDENCE))
 
     return evidence(restored)
