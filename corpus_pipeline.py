@@ -31,6 +31,9 @@ from ledgerloom.sources.scratch import fresh_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Spark would hand Python workers up to 64 MB of text at a time, which both sides hold twice over.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole `row`, where no column that an operator adds can replace it."""
@@ -38,7 +41,11 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are toxic with a probability of 0.7 or more."""
+    """Drop the documents that are toxic with a probability of 0.7 or more.
+
+    As the first stage, it also gives the session small Arrow batches, unless their size is set.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
     model = train_toxicity_model(docs, training_labels(spark, sf_dir))
     scored = score_toxicity(_boxed(docs), model)
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
