@@ -88,37 +88,42 @@ def _scaler(feature_no: int) -> Column:
     )
 
 
-def _ridge_solver(settings: Settings, width: int):
-    """A function that solves the penalized normal equations of a whole batch of folds at once."""
-    days, penalty = settings.train_days, settings.ridge_penalty
+def _ridge_coefs(settings: Settings, width: int, used: Sequence[int]) -> Column:
+    """A gathered fold's coefficients for the inputs numbered `used`, out of `width`.
+
+    The penalized normal equations of a whole batch of folds are solved at once.
+    """
+    days, penalty, used = settings.train_days, settings.ridge_penalty, list(used)
 
     @F.arrow_udf("array<double>")
     def solve_ridge(training: pa.Array, means: pa.Array, scales: pa.Array) -> pa.Array:
         rows = flatten(training)[0].reshape(-1, days, width + 1)
         mean, scale = (flatten(each)[0].reshape(-1, 1, width) for each in (means, scales))
-        inputs, target = (rows[:, :, :width] - mean) / scale, rows[:, :, width:]
+        inputs, target = ((rows[:, :, :width] - mean) / scale).take(used, 2), rows[:, :, width:]
         transposed = inputs.transpose(0, 2, 1)
         coefs = np.linalg.solve(
-            transposed @ inputs + penalty * np.eye(width),
+            transposed @ inputs + penalty * np.eye(len(used)),
             transposed @ (target - target.mean(axis=1, keepdims=True)),
         )
-        return nest(coefs.ravel() + 0.0, np.full(len(coefs), width))
+        return nest(coefs.ravel() + 0.0, np.full(len(coefs), len(used)))
 
-    return solve_ridge
+    return solve_ridge(F.flatten("training"), "scalers.mean", "scalers.scale")
 
 
-def fit_folds(
-    folds: DataFrame, settings: Settings = DEFAULTS, predictors: Sequence[str] = PREDICTORS
-) -> DataFrame:
-    """Fit all three forecasters on the training days of every fold; one row per ledger and fold.
+def _ridge_forecast(coefs: Column, used: Sequence[int]) -> Column:
+    """A test day's forecast from the coefficients of its inputs numbered `used`; never below 0."""
+    inputs, scalers = F.col("inputs"), F.col("scalers")
+    effects = [
+        coefs[at] * (inputs[n] - scalers[n]["mean"]) / scalers[n]["scale"]
+        for at, n in enumerate(used)
+    ]
+    return F.greatest(sum(effects, F.col("intercept")), F.lit(0.0))
 
-    Holds the flat forecasts `ewma` and `median`, the ridge model (`intercept`, and `scalers` and
-    `coefs` in feature order) and the fold's `test_days`. Whatever a caller does not select is
-    pruned from the plan, the Python step included.
-    """
+
+def _gather_folds(folds: DataFrame, settings: Settings, predictors: Sequence[str]) -> DataFrame:
+    """One row per ledger and fold with all that aggregates can fit, and its packed `training`."""
     target = F.col("cents") / 100
     inputs = F.array(*[F.col(name).cast("double") for name in predictors])
-    solve_ridge = _ridge_solver(settings, len(predictors))
     test_day = F.when(~F.col("is_training"), F.struct("day", "amount", "inputs"))
     return (
         folds.withColumns(
@@ -137,11 +142,22 @@ def fit_folds(
             F.collect_list(_training(F.concat("inputs", F.array(target)))).alias("training"),
             F.collect_list(test_day).alias("test_days"),
         )
-        .withColumn("coefs", solve_ridge(F.flatten("training"), "scalers.mean", "scalers.scale"))
-        .drop("training")
     )
 
 
+def fit_folds(
+    folds: DataFrame, settings: Settings = DEFAULTS, predictors: Sequence[str] = PREDICTORS
+) -> DataFrame:
+    """Fit all three forecasters on the training days of every fold; one row per ledger and fold.
+
+    Holds the flat forecasts `ewma` and `median`, the ridge model (`intercept`, and `scalers` and
+    `coefs` in feature order) and the fold's `test_days`. Whatever a caller does not select is
+    pruned from the plan, the Python step included.
+    """
+    coefs = _ridge_coefs(settings, len(predictors), range(len(predictors)))
+    return _gather_folds(folds, settings, predictors).withColumn("coefs", coefs).drop("training")
+
+
 def model_terms(models: DataFrame) -> DataFrame:
     """The ridge models with one row per feature: its scaler, its `coef` and the `intercept`."""
     position = F.col("position")
@@ -161,11 +177,7 @@ def model_terms(models: DataFrame) -> DataFrame:
 
 def predict_test_days(models: DataFrame, width: int = len(PREDICTORS)) -> DataFrame:
     """Every test day with its actual `amount` and the forecasts `ewma`, `median` and `ridge`."""
-    inputs, coefs, scalers = F.col("inputs"), F.col("coefs"), F.col("scalers")
-    effects = [
-        coefs[n] * (inputs[n] - scalers[n]["mean"]) / scalers[n]["scale"] for n in range(width)
-    ]
-    ridge = F.greatest(sum(effects, F.col("intercept")), F.lit(0.0))
+    ridge = _ridge_forecast(F.col("coefs"), range(width))
     return models.select("*", F.inline("test_days")).select(
         "ledger_id", "fold", "day", "amount", "ewma", "median", ridge.alias("ridge")
     )
@@ -181,6 +193,11 @@ def mean_error(forecaster: str) -> Column:
     return F.avg(absolute_error(forecaster))
 
 
+def _tested_folds(settings: Settings) -> Column:
+    """Aggregate over predictions: their `fold_count`."""
+    return (F.count("*") / settings.test_days).cast("bigint").alias("fold_count")
+
+
 def backtest(predictions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per ledger with a fold: `fold_count`, the three errors and the `best_model`.
 
@@ -195,11 +212,10 @@ def backtest(predictions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         )
         for number, (column, name) in enumerate(FORECASTERS.items())
     ]
-    folds = (F.count("*") / settings.test_days).cast("bigint")
     errors = [mean_error(column).alias(f"mae_{column}") for column in FORECASTERS]
     return (
         predictions.groupBy("ledger_id")
-        .agg(folds.alias("fold_count"), *errors)
+        .agg(_tested_folds(settings), *errors)
         .withColumn("best_model", F.least(*contest)["name"])
     )
 
@@ -208,20 +224,28 @@ def review_weekday_buckets(folds: DataFrame, settings: Settings = DEFAULTS) -> D
     """Per ledger with a fold: the ridge error as it is, and with one predictor for each weekday.
 
     The seven take the place of the weekday number and the weekend flag. They are preferred only if
-    their error is lower as reported, to one decimal.
+    their error is lower as reported, to one decimal. Both models are fitted from one aggregation.
     """
     buckets = {f"is_weekday_{n}": (F.col("day_of_week") == n).cast("int") for n in range(7)}
     others = [name for name in PREDICTORS if name not in ("day_of_week", "is_weekend")]
-
-    def errors(predictors: Sequence[str], name: str) -> DataFrame:
-        models = fit_folds(folds.withColumns(buckets), settings, predictors)
-        scores = backtest(predict_test_days(models, len(predictors)), settings)
-        return scores.select("ledger_id", "fold_count", F.col("mae_ridge").alias(name))
-
-    bucketed = errors([*buckets, *others], "bucket_mae").drop("fold_count")
+    inputs = [*PREDICTORS, *buckets]
+    contenders = {
+        model: [inputs.index(name) for name in predictors]
+        for model, predictors in (("current", PREDICTORS), ("bucket", [*buckets, *others]))
+    }
+    coefs = {model: _ridge_coefs(settings, len(inputs), used) for model, used in contenders.items()}
+    forecasts = {model: _ridge_forecast(F.col(model), used) for model, used in contenders.items()}
+    errors = [mean_error(model).alias(f"{model}_mae") for model in contenders]
     is_better = round_half_even("bucket_mae", 1) < round_half_even("current_mae", 1)
-    both = errors(PREDICTORS, "current_mae").join(bucketed, "ledger_id")
-    return both.withColumn("prefer_buckets", is_better)
+    return (
+        _gather_folds(folds.withColumns(buckets), settings, inputs)
+        .withColumns(coefs)
+        .select("*", F.inline("test_days"))
+        .withColumns(forecasts)
+        .groupBy("ledger_id")
+        .agg(_tested_folds(settings), *errors)
+        .withColumn("prefer_buckets", is_better)
+    )
 
 
 def compare_models(scores: DataFrame, *keep: str) -> DataFrame:
