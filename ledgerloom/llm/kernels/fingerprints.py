@@ -13,6 +13,11 @@ from ledgerloom.llm.kernels.batches import offsets_within
 BITS = 64
 HASH_SEED = 42
 
+# Common shingles bias the bits of real fingerprints, so even a small corpus needs wide keys.
+_LEAST_KEY_BITS = 32
+# Wider keys are more keys. They pay once about a quarter of the buckets are taken.
+_SPARE_KEY_BITS = 2
+
 
 def _shingle_hashes(text: bytes, shingle: int) -> np.ndarray:
     words = text.lower().split()
@@ -64,6 +69,16 @@ class Ring:
             for differing in within_budget
         ]
 
+    def key_bits(self, length: int) -> int:
+        """How many bits each of the `key_masks` of a chain of this length has."""
+        return (length - self.budget(length)) * (BITS // self.segments)
+
+    def key_length(self, n_fingerprints: int) -> int:
+        """The shortest chain whose keys seldom meet by chance, or else the one with the widest."""
+        wanted = max(_LEAST_KEY_BITS, n_fingerprints.bit_length() + _SPARE_KEY_BITS)
+        lengths = range(1, self.segments + 1)
+        return max(lengths, key=lambda length: min(self.key_bits(length), wanted))
+
     def chain_masks(self) -> Iterator[tuple[np.ndarray, int]]:
         """For each chain length short of the whole ring: its mask from every start, its budget."""
         for length in range(1, self.segments):

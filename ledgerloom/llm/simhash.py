@@ -3,8 +3,9 @@
 A close pair of fingerprints has a start on the ring of segments from which every chain stays within
 its budget of differing bits. The first segments of the chain become the bucket key: with eight
 segments and three bits, two are equal and at most one of the next three differs, which gives three
-keys of 32 bits per start. Within a bucket the rest of the chain prunes the pairs, and those that
-remain get the full Hamming check. No close pair is missed.
+keys of 32 bits per start. From about a billion fingerprints on, a chain of seven gives seven keys
+of 40 bits instead. Within a bucket the rest of the chain prunes the pairs, and those that remain
+get the full Hamming check. No close pair is missed.
 
 Equal fingerprints are collapsed beforehand. A large bucket is cut into blocks, each two of which
 meet in one tile, and a tile emits only a spanning forest of its links, never the pairs.
@@ -85,25 +86,26 @@ def fingerprint_components(
     shingle: int = 3,
     max_distance: int = 3,
     segments: int = 8,
-    keyed_segments: int = 5,
+    keyed_segments: int | None = None,
     block_size: int = 512,
 ) -> DataFrame:
     """One row per document: its `fingerprint`, and `component_id`, the least id that links reach.
 
     Shingles are `shingle` words with A to Z in lower case; a shorter text is one shingle. Documents
     link if their fingerprints differ in `max_distance` bits at most. The other parameters affect
-    only the cost: more `keyed_segments` make more but longer keys, for a larger corpus.
+    only the cost: more `keyed_segments` make more but longer keys. Unless it is given, it follows
+    from the number of distinct fingerprints.
 
     Null and empty texts have the fingerprint 0 and link like any other, long ones count whole, and
     a bit on which the shingles tie is 0. Repeated rows are one document and are counted in
     `n_rows`. Documents that share an id share a component, and one without an id has none. Further
     input columns are ignored, and an empty table gives an empty result.
     """
-    if BITS % segments or not 0 <= max_distance < segments or not 0 < keyed_segments <= segments:
-        raise ValueError("segments must divide 64, exceed max_distance and cover keyed_segments")
+    if BITS % segments or not 0 <= max_distance < segments:
+        raise ValueError("segments must divide 64 and exceed max_distance")
+    if keyed_segments is not None and not 0 < keyed_segments <= segments:
+        raise ValueError("keyed_segments must be from 1 to segments")
     ring = Ring(max_distance, segments)
-    ring_starts, masks = zip(*ring.key_masks(keyed_segments))
-    find_links = partial(_forest_links, ring=ring, ring_starts=np.array(ring_starts))
     doc_id, node = F.col("doc_id"), F.col("node")
     with workspace(docs.sparkSession, "simhash") as work:
         printed = work.table(
@@ -113,6 +115,9 @@ def fingerprint_components(
         )
         identified = printed.where(doc_id.isNotNull())
         distinct = work.table(identified.groupBy("fingerprint").agg(F.min(doc_id).alias("node")))
+        key_length = keyed_segments or ring.key_length(distinct.count())
+        ring_starts, masks = zip(*ring.key_masks(key_length))
+        find_links = partial(_forest_links, ring=ring, ring_starts=np.array(ring_starts))
         tiles = _tiles(work, distinct, list(masks), block_size)
         equal = identified.join(distinct, "fingerprint").where(doc_id != node).select(doc_id, node)
         links = tiles.mapInArrow(find_links, "high bigint, low bigint").union(equal)

@@ -39,6 +39,15 @@ def test_no_placement_of_the_differing_bits_escapes(distance, segments, keyed):
             assert is_found(ring, keyed, difference) == (count <= distance)
 
 
+def test_keys_widen_with_the_number_of_fingerprints():
+    ring, finer = Ring(3, 8), Ring(3, 16)
+    lengths = [ring.key_length(count) for count in (0, 10**9, 2 * 10**9, 10**13)]
+    assert lengths == [5, 5, 7, 7]
+    for length in lengths:
+        assert {mask.bit_count() for _, mask in ring.key_masks(length)} == {ring.key_bits(length)}
+    assert ring.key_bits(7) == 40 and finer.key_bits(finer.key_length(10**13)) == 48
+
+
 def test_components_of_a_long_path_and_a_star(spark, without_broadcasts):
     path = random.Random(1).sample(range(-100, 100), 200)
     edges = [*zip(path, path[1:]), *((2**63 - 1, leaf) for leaf in range(500, 600))]
@@ -54,10 +63,12 @@ def expected_components(texts):
     return {doc_id: (prints[doc_id], least[doc_id]) for doc_id in texts}
 
 
-def test_large_buckets_are_tiled_without_losing_a_link(spark):
+@pytest.mark.parametrize("keyed", [None, 7])
+def test_large_buckets_are_tiled_without_losing_a_link(spark, keyed):
     texts = [edited(prose(seed % 3, 300), seed, seed % 4) for seed in range(400)]
     texts += [None, "", " ", "One", "one  TWO", "É b c d", "é b c d", prose(5, 20_000)]
-    rows = fingerprint_components(documents(spark, texts), block_size=4).collect()
+    docs = documents(spark, texts)
+    rows = fingerprint_components(docs, keyed_segments=keyed, block_size=4).collect()
     found = {row.doc_id: (row.fingerprint % 2**64, row.component_id) for row in rows}
     assert found == expected_components(dict(enumerate(texts)))
 
