@@ -77,15 +77,15 @@ def _copies_and_profiles(
     """The exact copies, and the profiles of all other lines that have words."""
     # The word hashes are the largest table of the job, so they go before the join begins.
     with workspace(texts.sparkSession, "line-words") as briefly:
-        lines = briefly.table(_hashed_lines(texts), compressible=False).where(F.col("size") > 0)
+        lines = briefly.hash_lists(_hashed_lines(texts)).where(F.col("size") > 0)
         copies = _exact_copies(work, lines)
         # Copies go as early as they can without shuffling any words.
         if fits_broadcast(copies, 16):
             profiles = profiles_of(lines.join(F.broadcast(copies), "line", "left_anti"), similarity)
         else:
-            profiles = briefly.table(profiles_of(lines, similarity), compressible=False)
+            profiles = briefly.hash_lists(profiles_of(lines, similarity))
             profiles = profiles.join(copies, "line", "left_anti")
-        return copies, work.table(profiles, compressible=False)
+        return copies, work.hash_lists(profiles)
 
 
 def _texts_of(work: Workspace, places: DataFrame, texts: DataFrame) -> DataFrame:

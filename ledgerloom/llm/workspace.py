@@ -13,6 +13,13 @@ from ledgerloom.sources.scratch import fresh_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_TWO_LEVEL_LISTS = "spark.sql.parquet.writeLegacyFormat"
+_BARE_VALUES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 # Per session and option: how many threads rely on it, and the value that it had before.
 _LOCK = Lock()
@@ -33,6 +40,17 @@ class Workspace:
         writer.parquet(path, compression="zstd" if compressible else "none")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def hash_lists(self, rows: DataFrame) -> DataFrame:
+        """Like `table`, for rows that consist mostly of arrays of hashes.
+
+        Parquet's usual layout opens a group for every element, which costs more than writing its
+        value. Dictionaries, statistics and compression gain nothing on hashes either.
+        """
+        path = next(self._paths)
+        with session_option(rows.sparkSession, _TWO_LEVEL_LISTS, "true"):
+            rows.write.options(**_BARE_VALUES).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 @contextmanager
 def session_option(spark: SparkSession, option: str, value: str) -> Iterator[None]:
