@@ -57,18 +57,24 @@ def _exact_copies(work: Workspace, lines: DataFrame) -> DataFrame:
     The original is looked for only in the first document that has the line. So the copies of a
     common line meet just a partial aggregate and a join that Spark can split.
     """
-    place, digest = F.col("place"), list(_DIGEST)
-    lines = lines.withColumn("doc_id", place["doc_id"])
+    place, digest, is_later = F.col("place"), list(_DIGEST), F.col("is_later")
+
+    def least_of_repeated(rows: DataFrame, value: Column) -> DataFrame:
+        groups = rows.groupBy(digest).agg(F.min(value).alias("least"), F.count("*").alias("count"))
+        return work.table(groups.where(F.col("count") > 1).drop("count"), compressible=False)
+
+    first_documents = broadcast_if_small(least_of_repeated(lines, place["doc_id"]), 32)
     repeated = work.table(
-        lines.groupBy(digest)
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
+        lines.join(first_documents, digest)
+        .withColumn("is_later", place["doc_id"] > F.col("least"))
+        .select("line", place, *digest, is_later),
+        compressible=False,
     )
-    early = lines.join(broadcast_if_small(repeated, 32), [*digest, "doc_id"])
-    originals = work.table(early.groupBy(digest).agg(F.min(place).alias("original")))
-    copies = lines.join(broadcast_if_small(originals, 64), digest)
-    return work.table(copies.where(place > F.col("original")).select("line", place))
+    early = repeated.where(~is_later)
+    originals = broadcast_if_small(least_of_repeated(early, place), 64)
+    within_first = early.join(originals, digest).where(place > F.col("least"))
+    copies = repeated.where(is_later).select("line", place)
+    return work.table(copies.union(within_first.select("line", place)))
 
 
 def _copies_and_profiles(
