@@ -129,7 +129,7 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """Triples of an anchor, one of its positives, and a negative that scores a little below it.
 
-    `rows` has `vec_id`, `label` and an integer `embedding` (see `vectors.quantized`), and
+    `rows` has `vec_id`, `label` and an integer `embedding` (see `vectors.quantize`), and
     `is_anchor` is a condition on these. A score is the inner product with the anchor; higher ones
     come first, and on a tie the smaller id. An anchor's positives are its first `n_positives` other
     rows of the same label. Each gets the first `n_negatives` rows of other labels that score from

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.embedding_dedup import mark_similar_embeddings
 from ledgerloom.llm.hard_negatives import mine_hard_negatives
 from ledgerloom.llm.queries import read_table
-from ledgerloom.llm.vectors import quantized
+from ledgerloom.llm.vectors import quantize
 from ledgerloom.llm.whitening import Centre, fit_whitening, whiten
 
 ANCHOR_EVERY = 50
@@ -17,7 +17,7 @@ WHITENING_SCALE, WHITENING_OFFSET, COMPONENTS = 64, 1_000_000, 16
 
 def training_triples(embeddings: DataFrame) -> DataFrame:
     """For every fiftieth id, five positives with three negatives each at 50 to 95% of its score."""
-    integers = embeddings.withColumn("embedding", quantized("embedding", SCORE_SCALE))
+    integers = quantize(embeddings, SCORE_SCALE)
     return mine_hard_negatives(integers, F.col("vec_id") % ANCHOR_EVERY == 0, 5, 3, (0.5, 0.95))
 
 
@@ -43,8 +43,7 @@ def _deviation(centre: Centre) -> Column:
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The coordinates of each integer-coded vector on the 16 leading whitened components."""
-    integers = quantized("embedding", WHITENING_SCALE, WHITENING_OFFSET).alias("embedding")
-    rows = read_table(spark, folder, "embeddings").select("vec_id", integers)
+    rows = quantize(read_table(spark, folder, "embeddings"), WHITENING_SCALE, WHITENING_OFFSET)
     model = fit_whitening(rows, COMPONENTS)
     deviation = F.when(F.col("whitened").isNotNull(), _deviation(model.centre))
     explained = F.lit(model.explained.tolist()).cast("array<double>")

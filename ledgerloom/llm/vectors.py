@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.documents import with_fields
 from ledgerloom.llm.tiles import TILE, in_tiles
 from ledgerloom.operators.skew import spread
 
@@ -28,6 +29,14 @@ def quantized(vector: Column | str, scale: int, offset: int = 0) -> Column:
     return F.transform(vector, integer)
 
 
+def quantize(rows: DataFrame, scale: int, offset: int = 0, source: str = "embedding") -> DataFrame:
+    """Set `embedding` to the `quantized` column `source`, computed once per row.
+
+    Spark would copy a plain projection into every later test of the vector.
+    """
+    return with_fields(rows, F.struct(quantized(source, scale, offset).alias("embedding")))
+
+
 def mean_embedding() -> Column:
     """Aggregate: the mean of `embedding`, of which each task ships one partial sum per group."""
     vector = array_to_vector(F.col("embedding").cast("array<double>"))
