@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,6 +23,12 @@ from ledgerloom.llm.workspace import workspace
 # A variance below this share of the largest is rounding noise, which whitening would blow up.
 LEAST_VARIANCE_SHARE = 1e-11
 
+# The sums are fractions in text, because no numeric type holds all of them exactly.
+_STORED_MODEL = (
+    "n bigint, sums array<string>, components array<double>, variances array<double>, "
+    "total_variance double, identity_error double"
+)
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -120,6 +126,32 @@ def fit_whitening(rows: DataFrame, n_components: int = 16) -> Whitening:
         return replace(model, identity_error=float(np.abs(gaps).max(initial=0)))
 
 
+def write_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model as a new Parquet table of one row; an existing path is an error.
+
+    Whitened vectors are comparable only under one model, so later batches and search queries need
+    the very one that the corpus was whitened with.
+    """
+    row = (
+        model.centre.n,
+        [str(total) for total in model.centre.sums],
+        model.components.ravel().tolist(),
+        model.variances.tolist(),
+        float(model.total_variance),
+        model.identity_error,
+    )
+    spark.createDataFrame([row], _STORED_MODEL).coalesce(1).write.parquet(path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that `write_whitening` stored, equal to the last bit."""
+    row = spark.read.parquet(path).first()
+    centre = Centre(row.n, tuple(map(Fraction, row.sums)))
+    components = np.reshape(row.components, (len(row.sums), len(row.variances)))
+    variances = np.array(row.variances)
+    return Whitening(centre, components, variances, row.total_variance, row.identity_error)
+
+
 def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     """Add `whitened`, the coordinates of `embedding` on the model's components; nothing shuffles.
 

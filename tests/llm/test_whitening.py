@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerloom.llm.kernels import eigen
 from ledgerloom.llm.queries.embeddings import whitened_embeddings
-from ledgerloom.llm.whitening import fit_whitening, whiten
+from ledgerloom.llm.vectors import has_dimension, quantize, quantized
+from ledgerloom.llm.whitening import fit_whitening, read_whitening, whiten, write_whitening
 from tests.llm.builders import assert_passed_through, embeddings, with_clashing_columns
 
 
@@ -51,6 +53,31 @@ def test_copies_and_a_huge_offset_leave_the_fit_alone(spark):
     assert model.identity_error < 1e-12
 
 
+@pytest.mark.parametrize("n_fitted", [0, 30])
+def test_a_stored_model_whitens_later_rows_alike(spark, tmp_path, n_fitted):
+    points = np.random.default_rng(3).normal(10**6, 1, (40, 5))
+    table, path = embeddings(spark, [(n, x, 0) for n, x in enumerate(points)]), f"{tmp_path}/model"
+    model = fit_whitening(table.where(f"vec_id < {n_fitted}"), 3)
+    write_whitening(spark, model, path)
+    stored = read_whitening(spark, path)
+    assert (stored.centre, stored.identity_error) == (model.centre, model.identity_error)
+    assert np.array_equal(stored.explained, model.explained)
+    assert whiten(table, stored).collect() == whiten(table, model).collect()
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_whitening(spark, model, path)
+
+
+def test_vectors_are_quantized_once_however_often_they_are_tested(spark, capsys):
+    def n_passes(rows):
+        rows.where(has_dimension(2)).explain()
+        return capsys.readouterr().out.count("FLOOR(")
+
+    table = embeddings(spark, [(1, [0.5, -0.3], 0), (2, None, 0), (3, [float("nan"), 1.0], 0)])
+    once, plain = quantize(table, 4, 10), table.withColumn("embedding", quantized("embedding", 4))
+    assert [row.embedding for row in once.collect()] == [[12, 8], None, [None, 14]]
+    assert n_passes(once) == 1 < n_passes(plain)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
     vectors = [[1.0, 1.0], [3.0, 3.0], [3.0, 3.0], *unusable]
