@@ -85,3 +85,14 @@ def test_the_digest_is_the_same_in_parts_and_without_broadcasts(spark, monkeypat
             in_parts = SharedAnalysis(spent).digest.collect()
     assert sorted(in_parts, key=repr) == sorted(whole, key=repr)
     assert not scratch_entries(spark) - before
+
+
+def test_scalers_come_from_the_packed_days_and_not_from_aggregates(spark, capsys):
+    amounts = np.arange(1, 125) % 17 + 1
+    rows = features.model_rows(features.with_features(daily_series(spark, amounts)))
+    folds = forecasting.walk_forward_folds(rows).withColumn("level", rows.ledger_id + 0.1)
+    models = forecasting.fit_folds(folds, predictors=["amount", "level"])
+    assert "stddev_pop" not in plan_of(models, capsys)
+    varying, level = models.first().scalers
+    assert varying[:2] == pytest.approx((amounts[4:94].mean(), amounts[4:94].std()))
+    assert (varying.is_constant, *level) == (False, 0.1, 1.0, True)
