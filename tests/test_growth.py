@@ -96,3 +96,11 @@ def test_scalers_come_from_the_packed_days_and_not_from_aggregates(spark, capsys
     varying, level = models.first().scalers
     assert varying[:2] == pytest.approx((amounts[4:94].mean(), amounts[4:94].std()))
     assert (varying.is_constant, *level) == (False, 0.1, 1.0, True)
+
+
+def test_readers_of_an_edited_sheet_do_not_repeat_its_merge(spark, run, capsys):
+    grid = sheet(spark, tables.CENTROID_ROWS, [(0, 1, ["a", "b"])])
+    run.snapshots.write(tables.CENTROID_ROWS.name, date(2025, 6, 3), grid)
+    merged = run.current(tables.CENTROID_ROWS)
+    assert "Join" not in plan_of(merged, capsys)
+    assert merged.collect() == grid.collect()
