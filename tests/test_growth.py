@@ -104,3 +104,16 @@ def test_readers_of_an_edited_sheet_do_not_repeat_its_merge(spark, run, capsys):
     merged = run.current(tables.CENTROID_ROWS)
     assert "Join" not in plan_of(merged, capsys)
     assert merged.collect() == grid.collect()
+
+
+def test_both_jobs_of_a_cycle_share_one_analysis(run, monkeypatch):
+    def stop(_, analysis):
+        analyses.append(analysis)
+        raise InterruptedError
+
+    analyses = []
+    monkeypatch.setattr(cycle, "calibrate", lambda _, analysis: analyses.append(analysis))
+    monkeypatch.setattr(cycle, "close_month", stop)
+    with pytest.raises(InterruptedError):
+        cycle.run_cycle(run)
+    assert isinstance(analyses[0], SharedAnalysis) and analyses[0] is analyses[1]
