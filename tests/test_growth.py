@@ -117,3 +117,12 @@ def test_both_jobs_of_a_cycle_share_one_analysis(run, monkeypatch):
     with pytest.raises(InterruptedError):
         cycle.run_cycle(run)
     assert isinstance(analyses[0], SharedAnalysis) and analyses[0] is analyses[1]
+
+
+def test_one_step_of_many_runs_gives_a_tied_point_to_the_first_centre():
+    points, weights = np.array([[-2.0], [0], [2]]), np.array([1.0, 5, 1])
+    centres = np.array([[[-2.0, -2], [2, 0], [0, 2]]])
+    in_use = np.array([[True, True], [True, True], [False, True]])
+    totals, sizes = kmeans._LloydStep(points, weights, in_use.size)(centres, in_use)
+    assert sizes.T.tolist() == [[6, 1, 0], [1, 5, 1]]
+    assert totals[0].T.tolist() == [[-2, 2, 0], [-2, 0, 2]]
