@@ -93,6 +93,11 @@ class KeyedTable:
         since = copy[0] if copy else float("-inf")
         return copy, [number for number in self.changes.batches() if since <= number < before]
 
+    def size_bound(self, before: float = float("inf")) -> int:
+        """At least the number of rows that `read` gives, counted without a shuffle."""
+        copy, changes = self._layers(before)
+        return self._copies.read(copy).unionByName(self.changes.read(changes)).count()
+
     def read(self, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch.
 

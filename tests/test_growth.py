@@ -126,3 +126,18 @@ def test_one_step_of_many_runs_gives_a_tied_point_to_the_first_centre():
     totals, sizes = kmeans._LloydStep(points, weights, in_use.size)(centres, in_use)
     assert sizes.T.tolist() == [[6, 1, 0], [1, 5, 1]]
     assert totals[0].T.tolist() == [[-2, 2, 0], [-2, 0, 2]]
+
+
+def test_fetches_are_compared_narrowly_and_in_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    def watched_spread(*arguments, **options):
+        sides.append(skew.spread(*arguments, **options))
+        return sides[-1]
+
+    sides = []
+    shrink_tasks(monkeypatch)
+    monkeypatch.setattr(resync, "spread", watched_spread)
+    resync.apply_fetch(sheet(spark, tables.LEDGER_ROWS, TYPED), str(tmp_path), 1)
+    (month,) = resync.resync(sheet(spark, tables.LEDGER_ROWS, TYPED[:-1]), tmp_path, 2).collect()
+    assert (month.deleted_rows, month.new_balance - month.old_balance) == (1, SPENT[-1][-1])
+    assert [side.rdd.getNumPartitions() for side in sides] == [12, 12, 13, 13]
+    assert not any("day:" in side.schema.simpleString() for side in sides)
