@@ -141,3 +141,10 @@ def test_fetches_are_compared_narrowly_and_in_more_tasks_as_they_grow(spark, tmp
     assert (month.deleted_rows, month.new_balance - month.old_balance) == (1, SPENT[-1][-1])
     assert [side.rdd.getNumPartitions() for side in sides] == [12, 12, 13, 13]
     assert not any("day:" in side.schema.simpleString() for side in sides)
+
+
+def test_the_reports_outlive_their_working_storage(spark, run, monkeypatch):
+    monkeypatch.setattr(report, "report_records", lambda _: scratch.materialize(spark.range(3)))
+    before = scratch_entries(spark)
+    assert report.write_reports(run).count() == 3
+    assert not scratch_entries(spark) - before
