@@ -148,3 +148,9 @@ def test_the_reports_outlive_their_working_storage(spark, run, monkeypatch):
     before = scratch_entries(spark)
     assert report.write_reports(run).count() == 3
     assert not scratch_entries(spark) - before
+
+
+def test_health_rates_and_models_share_one_pass_of_windows(run, capsys):
+    analysis = calibration.Calibration(run, calibration.DIAGNOSTIC_STAGES).analysis
+    for reader in (features.low_spend_rates(analysis.features), analysis.model_rows):
+        assert "Window" not in plan_of(reader, capsys)
