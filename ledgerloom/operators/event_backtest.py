@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numeric import total_or_zero
 from ledgerloom.operators import events, quantiles
-from ledgerloom.operators.skew import amount_block, join_ledger_facts, magnitude_band
+from ledgerloom.operators.skew import (
+    amount_block,
+    in_parts,
+    join_ledger_facts,
+    magnitude_band,
+    spread,
+)
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.scratch import materialize
 
@@ -29,7 +35,7 @@ def _origins(counts: DataFrame) -> DataFrame:
     )
 
 
-def _thresholds(counts: DataFrame, settings: Settings) -> DataFrame:
+def _thresholds(counts: DataFrame, row_count: int, settings: Settings) -> DataFrame:
     """The origins with the exact `threshold` and the `event_count` of the expenses up to them.
 
     Only the histogram over magnitude bands is repeated for each origin.
@@ -38,10 +44,11 @@ def _thresholds(counts: DataFrame, settings: Settings) -> DataFrame:
     histogram = counts.groupBy("ledger_id", "month", "band").agg(
         F.sum("n").alias("n"), F.max("amount").alias("amount")
     )
+    histogram = spread(histogram, "ledger_id", row_count=row_count)
     histories = histogram.join(origins, "ledger_id").where(is_history)
     bands = quantiles.locate_bands(histories, origins.columns, settings.event_quantile)
     candidates = (
-        counts.drop("first_ts", "last_ts")
+        spread(counts.drop("first_ts", "last_ts"), "ledger_id", "band", row_count=row_count)
         .join(bands, ["ledger_id", "band"])
         .where(is_history)
         .groupBy(*bands.columns, "amount")
@@ -59,13 +66,17 @@ def backtest_events(expenses: DataFrame, settings: Settings = DEFAULTS) -> DataF
     figures count the month's expenses that lie strictly above the threshold of its forecast.
     """
     counts = materialize(
-        expenses.groupBy("ledger_id", month_start("ts").alias("month"), "amount")
+        in_parts(expenses.select("ledger_id", "ts", "amount"), "amount")
+        .groupBy("ledger_id", "part", month_start("ts").alias("month"), "amount")
         .agg(F.count("ts").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .where(F.col("n") > 0)
+        .drop("part")
         .withColumn("band", magnitude_band(F.col("amount")))
     )
-    thresholds, month = materialize(_thresholds(counts, settings)), F.col("month")
-    large = join_ledger_facts(counts.drop("first_ts", "last_ts"), thresholds, block=amount_block())
+    row_count, month = counts.count(), F.col("month")
+    thresholds = materialize(_thresholds(counts, row_count, settings))
+    amounts = counts.drop("first_ts", "last_ts")
+    large = join_ledger_facts(amounts, thresholds, block=amount_block(), row_count=row_count)
     large = large.where(F.col("amount") > F.col("threshold"))
 
     tails = events.fit_tails(large.where(month <= F.col("origin")), _ORIGIN)

@@ -154,3 +154,12 @@ def test_health_rates_and_models_share_one_pass_of_windows(run, capsys):
     analysis = calibration.Calibration(run, calibration.DIAGNOSTIC_STAGES).analysis
     for reader in (features.low_spend_rates(analysis.features), analysis.model_rows):
         assert "Window" not in plan_of(reader, capsys)
+
+
+def test_the_event_backtest_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    whole = event_backtest.backtest_events(expenses(spark, SPENT)).toArrow()
+    shrink_tasks(monkeypatch)
+    in_parts = event_backtest.backtest_events(expenses(spark, SPENT))
+    tasks = re.findall(r"block#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(in_parts, capsys))
+    assert min(map(int, tasks)) > 4
+    assert_same_rows(in_parts.toArrow(), whole)
