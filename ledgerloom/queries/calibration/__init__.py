@@ -58,7 +58,8 @@ def calibration_cluster_model(
 ) -> DataFrame:
     """The day-pattern centres in money with their scaler, as read back from the written grids."""
     run = scratch_run(spark, folder, as_of)
-    grids = run.write(CENTROID_ROWS.name, Calibration(run).pattern_grids())
+    fitted = Calibration(run, calibration.PATTERN_STAGES).pattern_grids()
+    grids = run.write(CENTROID_ROWS.name, fitted)
     return stored_model.cluster_centres(grids).select(
         "ledger_id",
         F.col("cluster_id").cast("int").alias("cluster_no"),

@@ -163,3 +163,10 @@ def test_the_event_backtest_takes_more_tasks_for_more_rows(spark, monkeypatch, c
     tasks = re.findall(r"block#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(in_parts, capsys))
     assert min(map(int, tasks)) > 4
     assert_same_rows(in_parts.toArrow(), whole)
+
+
+def test_only_a_ledger_with_more_categories_than_days_is_rotated(spark):
+    amounts = np.random.default_rng(3).integers(1, 500, (9, 3))
+    matrix = matrix_of(spark, amounts, amounts.T)
+    slabs = day_vectors.apply_to_slabs(matrix, lambda own: own.select([0]), "ledger_id bigint")
+    assert sorted(row.ledger_id for row in slabs.collect()) == [0, 0, 0, 1]
