@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import categories, patterns, stored_model
-from ledgerloom.queries.inputs import analysis
+from ledgerloom.queries.inputs import analysis, digested
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import CENTROID_ROWS
 
@@ -27,7 +27,7 @@ def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return patterns.describe_patterns(analysis(spark, folder, keep=["matrix"]).centres)
+    return patterns.describe_patterns(digested(spark, folder, keep=["matrix"]).centres)
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,3 +170,14 @@ def test_only_a_ledger_with_more_categories_than_days_is_rotated(spark):
     matrix = matrix_of(spark, amounts, amounts.T)
     slabs = day_vectors.apply_to_slabs(matrix, lambda own: own.select([0]), "ledger_id bigint")
     assert sorted(row.ledger_id for row in slabs.collect()) == [0, 0, 0, 1]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_pattern",
+    ],
+)
+def test_day_patterns_do_not_sort_expenses_to_meet_few_thresholds(spark, run, monkeypatch, name):
+    monkeypatch.setattr(spending, "join_block_facts", lambda *_: pytest.fail("expenses sorted"))
+    assert "ledger_id" in catalog()[name](spark, run.source).columns
