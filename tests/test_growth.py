@@ -181,3 +181,12 @@ def test_only_a_ledger_with_more_categories_than_days_is_rotated(spark):
 def test_day_patterns_do_not_sort_expenses_to_meet_few_thresholds(spark, run, monkeypatch, name):
     monkeypatch.setattr(spending, "join_block_facts", lambda *_: pytest.fail("expenses sorted"))
     assert "ledger_id" in catalog()[name](spark, run.source).columns
+
+
+def test_amounts_meet_the_cluster_labels_only_as_cents(spark, capsys):
+    matrix = matrix_of(spark, np.array([[1, 2], [3, 4], [5, 6]]))
+    best = spark.range(1).selectExpr("id AS ledger_id", "2 AS k", "array(0, 0, 1) AS labels")
+    with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        centres = patterns.pattern_centres(matrix, best)
+        assert not re.search(r"Exchange\nInput .*amounts#", plan_of(centres, capsys))
+    assert sorted(row.latest_amount for row in centres.collect()) == [5, 5, 6, 6]
