@@ -21,7 +21,7 @@ def day_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia and silhouette of every cluster count, with each ledger's best one marked."""
-    return analysis(spark, folder).partitions.select(
+    return digested(spark, folder).partitions.select(
         "ledger_id", "k", F.col("day_count").cast("bigint"), "inertia", "silhouette", "is_best"
     )
 
