@@ -12,7 +12,9 @@ from ledgerloom.functions.numeric import EXACT_NUMBER, plain_text
 from ledgerloom.functions.parsing import parse_exact_number
 from ledgerloom.functions.text import or_empty
 from ledgerloom.operators import quantiles
+from ledgerloom.operators.skew import in_parts, spread
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.vocabulary import CALIBRATED_ON_PARAM
 
 PARAM_DECIMALS = 1
@@ -154,15 +156,17 @@ def replay_thresholds(
         return F.add_months(dates.month_start(moment), 1)
 
     run = ["ledger_id", "run_date"]
-    counts = quantiles.amount_counts(
-        expenses.withColumn("first_run", first_run_after("synced_at")).where(
-            F.col("first_run").isNotNull()
-        ),
-        ["ledger_id", "first_run"],
+    seen = expenses.where(F.col("synced_at").isNotNull())
+    seen = seen.withColumn("first_run", first_run_after("synced_at"))
+    dealt = in_parts(seen, "first_run", "amount")
+    counts = quantiles.amount_counts(dealt, ["ledger_id", "part", "first_run"])
+    counts = materialize(counts.drop("part"))
+    row_count = counts.count()
+    arrivals = counts.groupBy("ledger_id", "first_run", "band").agg(
+        F.sum("n").alias("n"), F.max("amount").alias("amount")
     )
     histogram = (
-        counts.groupBy("ledger_id", "first_run", "band")
-        .agg(F.sum("n").alias("n"), F.max("amount").alias("amount"))
+        spread(arrivals, "ledger_id", row_count=row_count)
         .withColumn("last_run", first_run_after(latest_sync))
         .withColumn(
             "run_date", F.explode(F.sequence("first_run", "last_run", F.expr("interval 1 month")))
@@ -170,7 +174,8 @@ def replay_thresholds(
     )
     bands = quantiles.locate_bands(histogram, run, settings.event_quantile)
     is_seen = F.col("first_run") <= F.col("run_date")
-    candidates = counts.join(bands, ["ledger_id", "band"]).where(is_seen)
+    amounts = spread(counts, "ledger_id", "band", row_count=row_count)
+    candidates = amounts.join(bands, ["ledger_id", "band"]).where(is_seen)
     so_far = F.collect_list("quantile").over(Window.partitionBy("ledger_id").orderBy("run_date"))
     smoothed = F.aggregate(
         "so_far", F.lit(None).cast(_SMOOTHED), lambda stored, fresh: blend(fresh, stored, settings)

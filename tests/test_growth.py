@@ -191,3 +191,14 @@ def test_amounts_meet_the_cluster_labels_only_as_cents(spark, capsys):
         centres = patterns.pattern_centres(matrix, best)
         assert not re.search(r"Exchange\nInput .*amounts#", plan_of(centres, capsys))
     assert sorted(row.latest_amount for row in centres.collect()) == [5, 5, 6, 6]
+
+
+def test_the_replay_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    spent, synced = expenses(spark, SPENT), AS_OF - timedelta(days=450)
+    spent = spent.withColumn("synced_at", spent.ts)
+    whole = parameters.replay_thresholds(spent, local_time(synced)).toArrow()
+    shrink_tasks(monkeypatch)
+    in_parts = parameters.replay_thresholds(spent, local_time(synced))
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(in_parts, capsys))
+    assert min(map(int, tasks)) > 4
+    assert_same_rows(in_parts.toArrow(), whole)
