@@ -202,3 +202,11 @@ def test_the_replay_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
     tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(in_parts, capsys))
     assert min(map(int, tasks)) > 4
     assert_same_rows(in_parts.toArrow(), whole)
+
+
+def test_the_quality_report_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    shrink_tasks(monkeypatch)
+    counts = cleaning.quality_report(sheet(spark, tables.LEDGER_ROWS, TYPED[:300] * 2))
+    assert "12), REPARTITION_BY_NUM" in plan_of(counts, capsys)
+    found = counts.select("ledger_id", "row_count", "repeated_entries").collect()
+    assert sorted(found) == [(0, 450, 225), (1, 150, 75)]
