@@ -61,7 +61,7 @@ def latest_pattern(spark: SparkSession, folder: str) -> DataFrame:
 def _scored_days(spark: SparkSession, folder: str) -> DataFrame:
     stored = materialize(stored_model.cluster_rows(CENTROID_ROWS.read(spark, folder)))
     return stored_model.score_series(
-        analysis(spark, folder).cells, stored_model.usable_clusters(stored)
+        digested(spark, folder).cells, stored_model.usable_clusters(stored)
     )
 
 
