@@ -7,7 +7,9 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerloom.functions import parsing
 from ledgerloom.functions.parsing import parse_amount, parse_number, parse_timestamp
 from ledgerloom.functions.text import WHITE_SPACE, trimmed
 from tests.builders import money
@@ -97,3 +99,13 @@ def test_trimming_takes_all_white_space_but_only_from_the_ends(spark):
         f"{ZERO_WIDTH_SPACE}🍰": f"{ZERO_WIDTH_SPACE}🍰",
     }
     assert read(spark, trimmed, expected) == expected
+
+
+def test_plain_cells_read_like_padded_ones_without_the_full_patterns(spark, monkeypatch):
+    amounts = ["0", "70.", "007.5", "12.34", "9" * 16, "9" * 14 + ".99"]
+    dates = ["2025/3/7", "2025-03/09", "2024-02-29", "2025-02-29", "2025-0-1", "2099-12-31"]
+    cases = {parse_amount: amounts, parse_timestamp: dates}
+    padded = {parse: read(spark, parse, [f" {c}" for c in cells]) for parse, cells in cases.items()}
+    monkeypatch.setattr(parsing, "_matching", lambda *_: F.lit(None).cast("string"))
+    for parse, cells in cases.items():
+        assert read(spark, parse, cells) == {cell: padded[parse][f" {cell}"] for cell in cells}
