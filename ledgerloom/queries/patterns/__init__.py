@@ -16,7 +16,7 @@ def standardized_day_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every day's cluster, and its distance to the cluster's mean, for two to six clusters."""
-    return patterns.day_assignments(analysis(spark, folder).partitions)
+    return patterns.day_assignments(digested(spark, folder).partitions)
 
 
 def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,6 +178,7 @@ def test_only_a_ledger_with_more_categories_than_days_is_rotated(spark):
         "latest_pattern",
         "cluster_count_selection",
         "approx_stored_model_silhouette",
+        "day_clusters",
     ],
 )
 def test_day_patterns_do_not_sort_expenses_to_meet_few_thresholds(spark, run, monkeypatch, name):
