@@ -80,8 +80,10 @@ def backtest_events(expenses: DataFrame, settings: Settings = DEFAULTS) -> DataF
     large = large.where(F.col("amount") > F.col("threshold"))
 
     tails = events.fit_tails(large.where(month <= F.col("origin")), _ORIGIN)
+    # An equality would become a join key, and Spark would then choose the tasks afresh.
+    is_next_month = (month > F.col("origin")) & (month <= F.col("next_month"))
     outcomes = (
-        large.where(month == F.col("next_month"))
+        large.where(is_next_month)
         .groupBy(_ORIGIN)
         .agg(F.sum("n").alias("count"), F.sum(F.col("amount") * F.col("n")).alias("total"))
     )
